@@ -1,0 +1,56 @@
+"""Matching fetch requests to the payloads that they ask for."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pulselake.operators.screening import DEFAULT_DAYS_BACK, age_in_days
+from pulselake.plans.joins import join_users
+from pulselake.vocabulary import PENDING
+
+
+def pending(fetch_triggers: DataFrame) -> DataFrame:
+    """The open requests, each with its ``reach``: how many dates it covers, today included."""
+    reach = F.coalesce("days_back", F.lit(DEFAULT_DAYS_BACK))
+    return fetch_triggers.where(F.col("status") == PENDING).withColumn("reach", reach)
+
+
+def covered_payloads(payloads: DataFrame, requests: DataFrame, today: date) -> DataFrame:
+    """The payloads that some request of their user covers, each once, with its ``age`` in days."""
+    furthest = requests.groupBy("user_id").agg(F.max("reach").alias("reach"))
+    return (
+        join_users(payloads, furthest, "inner", spread_by=["payload_id"])
+        .withColumn("age", age_in_days(today))
+        .where((F.col("age") >= 0) & (F.col("age") < F.col("reach")))
+        .drop("reach")
+    )
+
+
+def with_amounts_covered(requests: DataFrame, payloads: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add to each request how many of the covered payloads, and of their rows, are its own.
+
+    All requests end today, so a running total over a user's days by age answers each of them in
+    full, without pairing every request with every payload.
+    """
+    row_counts = rows.groupBy("payload_id").agg(F.count("*").alias("rows"))
+    days = (
+        payloads.join(row_counts, "payload_id", "left")
+        .groupBy("user_id", (F.col("age") + 1).alias("reach"))
+        .agg(F.count("*").alias("payloads"), F.sum("rows").alias("rows"))
+    )
+    asked = requests.select("user_id", "reach", F.lit(True).alias("is_asked")).distinct()
+    within_reach = Window.partitionBy("user_id").orderBy("reach")
+    totals = (
+        days.unionByName(asked, allowMissingColumns=True)
+        .withColumns(
+            {
+                "stored_payloads": F.sum("payloads").over(within_reach),
+                "shredded_rows": F.sum("rows").over(within_reach),
+            }
+        )
+        .where("is_asked")
+        .select("user_id", "reach", "stored_payloads", "shredded_rows")
+    )
+    answered = requests.join(totals, ["user_id", "reach"], "left")
+    return answered.fillna(0, ["stored_payloads", "shredded_rows"])
