@@ -13,6 +13,16 @@ from pulselake.plans.reuse import checkpointed
 MIN_VALIDITY_RATE = 95
 MAX_ERROR_RATE = 10
 
+_ADVICE = {
+    "low_validity": (
+        f"Under {MIN_VALIDITY_RATE}% of the records are valid; look for a pattern in the errors."
+    ),
+    "missing_types": "No records arrived for:",
+    "high_error_rate": f"Over {MAX_ERROR_RATE}% of the records are invalid; check the device for:",
+    "few_records": "There are fewer records than days; consider a backfill of:",
+    "all_clear": "Nothing needs attention.",
+}
+
 PREVIEW_ROWS = 5
 _PREVIEW_ORDER = ["data_type", "ts", "user_id", "metric_name"]
 
@@ -67,39 +77,28 @@ def recommendations(
     scores: DataFrame, ruled_types: Sequence[str], day_count: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ordered findings for each row of scores, or one all-clear if it has none."""
+    validity, completeness = F.col("validity_rate"), F.col("data_completeness")
     missing = F.array_join(F.array_except(F.lit(sorted(ruled_types)), "ruled.data_type"), ",")
-    low_validity = _finding(
-        "low_validity",
-        "Only %2$.1f%% of the records are valid; look for a pattern in the errors.",
-        figure=F.col("validity_rate"),
-    )
-    missing_types = _finding(
-        "missing_types", "No records arrived for: %1$s.", missing, F.col("data_completeness")
-    )
     general = F.array(
-        F.when(F.col("validity_rate") < MIN_VALIDITY_RATE, low_validity),
-        F.when(F.size("ruled") < len(ruled_types), missing_types),
+        F.when(validity < MIN_VALIDITY_RATE, _finding("low_validity", figure=validity)),
+        F.when(completeness < 100, _finding("missing_types", missing, completeness)),
     )
 
     def high_error_rate(counts: Column) -> Column:
         rate = percent(counts["invalid_records"], counts["total_records"])
-        advice = "%2$.1f%% of the %1$s records are invalid; check the device and its loader."
-        finding = _finding("high_error_rate", advice, counts["data_type"], rate)
-        return F.when(rate > MAX_ERROR_RATE, finding)
+        return F.when(rate > MAX_ERROR_RATE, _finding("high_error_rate", counts["data_type"], rate))
 
     def few_records(counts: Column) -> Column:
-        advice = f"%1$s has only %2$.0f records for {day_count} days; consider a backfill."
-        finding = _finding("few_records", advice, counts["data_type"], counts["total_records"])
-        return F.when(counts["total_records"] < day_count, finding)
+        records = counts["total_records"]
+        return F.when(records < day_count, _finding("few_records", counts["data_type"], records))
 
     findings = F.array_compact(
         F.concat(general, F.transform("ruled", high_error_rate), F.transform("ruled", few_records))
     )
-    all_clear = _finding("all_clear", "Nothing needs attention.")
     return (
         scores.select(*by, F.posexplode_outer(findings).alias("position", "finding"))
         .withColumn("ordinal", F.coalesce("position", F.lit(0)) + 1)
-        .withColumn("finding", F.coalesce("finding", all_clear))
+        .withColumn("finding", F.coalesce("finding", _finding("all_clear")))
         .select(*by, "ordinal", "finding.*")
     )
 
@@ -127,14 +126,11 @@ def _scored(totals: DataFrame, ruled_types: Sequence[str]) -> DataFrame:
     )
 
 
-def _finding(
-    kind: str, advice: str, subject: Column | None = None, figure: Column | None = None
-) -> Column:
-    """``advice`` is a format in which ``%1$`` is the subject and ``%2$`` the figure."""
-    subject, figure = F.lit(subject).cast("string"), F.lit(figure).cast("double")
+def _finding(kind: str, subject: Column | None = None, figure: Column | None = None) -> Column:
+    subject = F.lit(subject).cast("string")
     return F.struct(
         F.lit(kind).alias("kind"),
         subject.alias("subject"),
-        figure.alias("figure"),
-        F.format_string(advice, subject, figure).alias("message"),
+        F.lit(figure).cast("double").alias("figure"),
+        F.concat_ws(" ", F.lit(_ADVICE[kind]), subject).alias("message"),
     )

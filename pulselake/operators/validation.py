@@ -187,8 +187,8 @@ def _judged(matched: DataFrame, is_ruled: Column) -> DataFrame:
         F.when(code == "invalid_json", "The value is not valid JSON")
         .when(code == "missing", F.format_string("%s needs a value", rule["rule_key"]))
         .when(code == "wrong_type", F.format_string("A JSON %s is not allowed here", kind))
-        .when(code == "below_min", F.format_string("%s is under the minimum %s", checked, bound))
-        .when(code == "above_max", F.format_string("%s is over the maximum %s", checked, bound))
+        .when(code == "below_min", F.format_string("%s is under the minimum %s", number, bound))
+        .when(code == "above_max", F.format_string("%s is over the maximum %s", number, bound))
     )
     return (
         _with_checked_value(matched, is_ruled)
