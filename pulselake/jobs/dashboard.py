@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from pulselake.operators import insights
 from pulselake.plans.concurrency import run_together
-from pulselake.plans.reuse import cached
+from pulselake.plans.reuse import checkpointed
 from pulselake.vocabulary import PERIOD_KEY
 
 INSIGHT_TABLES = {
@@ -27,13 +27,13 @@ def publish_insights(user_analytics: DataFrame, folder: str) -> dict[str, DataFr
     """
     spark = user_analytics.sparkSession
     newest = insights.with_members(insights.latest_documents(user_analytics))
-    with cached(newest.select(*PERIOD_KEY, "end_date", "created_at", "members")) as parsed:
-        tables = {name: derive(parsed) for name, derive in INSIGHT_TABLES.items()}
-        writes = [
-            partial(rows.hint("rebalance").write.parquet, f"{folder}/{name}", mode="overwrite")
-            for name, rows in tables.items()
-        ]
-        run_together(spark, writes)
+    parsed = checkpointed(newest.select(*PERIOD_KEY, "end_date", "created_at", "members"))
+    tables = {name: derive(parsed) for name, derive in INSIGHT_TABLES.items()}
+    writes = [
+        partial(rows.hint("rebalance").write.parquet, f"{folder}/{name}", mode="overwrite")
+        for name, rows in tables.items()
+    ]
+    run_together(spark, writes)
     return {
         name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
         for name, rows in tables.items()

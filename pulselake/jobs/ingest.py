@@ -1,6 +1,5 @@
 """Loading payloads and feed rows into the stored time series."""
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -13,8 +12,8 @@ from pulselake.operators import constraints, dialects, screening, shredding, ver
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.joins import of_users
 from pulselake.plans.ordering import keep_first
-from pulselake.plans.reuse import cached, checkpointed
-from pulselake.sources.tables import OBSERVATIONS, REJECTED_FEED, REJECTED_PAYLOADS, USERS
+from pulselake.plans.reuse import checkpointed
+from pulselake.sources.tables import OBSERVATIONS, REJECTED_FEED, REJECTED_PAYLOADS, USERS, Table
 from pulselake.sources.warehouse import Warehouse
 from pulselake.vocabulary import OBSERVATION_KEY
 
@@ -36,27 +35,19 @@ def load_payloads(warehouse: Warehouse, payloads: DataFrame, now: datetime) -> N
 
     The latest fetch of a reading wins, so an older version that arrives late changes nothing.
     """
-    with cached(screening.screened(payloads, warehouse.read(USERS))) as screened:
-        accepted = screened.where(screening.is_accepted())
-        rows = versions.newest_shredded(shredding.shred(accepted))
-        run_together(
-            warehouse.spark,
-            [
-                partial(warehouse.upsert, OBSERVATIONS, rows),
-                partial(
-                    warehouse.upsert, REJECTED_PAYLOADS, screened.where(~screening.is_accepted())
-                ),
-            ],
-        )
-        queue_analytics(warehouse, accepted, now)
+    screened = checkpointed(screening.screened(payloads, warehouse.read(USERS)))
+    accepted = screened.where(screening.is_accepted())
+    rows = versions.newest_shredded(shredding.shred(accepted))
+    _store(warehouse, rows, REJECTED_PAYLOADS, screened.where(~screening.is_accepted()))
+    queue_analytics(warehouse, accepted, now)
 
 
 def load_bare_summaries(warehouse: Warehouse, payloads: DataFrame, now: datetime) -> None:
     """Upsert registered users' daily objects in the bare dialect, then queue analytics."""
     known = of_users(screening.readable(payloads), warehouse.read(USERS), ["payload_id"])
-    with cached(versions.newest_shredded(shredding.shred_bare(known))) as rows:
-        warehouse.upsert(OBSERVATIONS, rows)
-        queue_analytics(warehouse, rows, now)
+    rows = checkpointed(shredding.shred_bare(known))
+    warehouse.upsert(OBSERVATIONS, versions.newest_shredded(rows))
+    queue_analytics(warehouse, rows, now)
 
 
 def rebuild_observations(target: Warehouse, payloads: DataFrame, users: DataFrame) -> None:
@@ -70,25 +61,13 @@ def rebuild_observations(target: Warehouse, payloads: DataFrame, users: DataFram
     target.create(OBSERVATIONS, versions.newest_shredded(rows))
 
 
-def merge_feed(
-    warehouse: Warehouse, feed: DataFrame, then: Callable[[DataFrame], object] | None = None
-) -> None:
-    """Upsert the feed rows that meet the constraints, and record the others with their faults.
-
-    ``then`` is called with the accepted rows once they are stored.
-    """
-    with cached(constraints.with_violations(feed, warehouse.read(USERS))) as checked:
-        accepted = checked.where(constraints.is_storable())
-        rejected = checked.where(~constraints.is_storable()).distinct()
-        run_together(
-            warehouse.spark,
-            [
-                partial(warehouse.upsert, OBSERVATIONS, versions.newest_fed(accepted)),
-                partial(warehouse.upsert, REJECTED_FEED, rejected),
-            ],
-        )
-        if then is not None:
-            then(accepted)
+def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Upsert and return the feed rows that meet the constraints; record the others' faults."""
+    checked = constraints.with_violations(feed, warehouse.read(USERS))
+    accepted = checked.where("is_storable")
+    rejected = checked.where(~F.col("is_storable")).distinct()
+    _store(warehouse, versions.newest_fed(accepted), REJECTED_FEED, rejected)
+    return accepted
 
 
 def migrate_bare_rows(warehouse: Warehouse) -> DataFrame:
@@ -98,3 +77,9 @@ def migrate_bare_rows(warehouse: Warehouse) -> DataFrame:
     additions = keep_first(lifted.where(~F.col("is_shadowed")), OBSERVATION_KEY, ["bare_name"])
     warehouse.append(OBSERVATIONS, additions)
     return lifted
+
+
+def _store(warehouse: Warehouse, rows: DataFrame, rejects: Table, rejected: DataFrame) -> None:
+    upsert = warehouse.upsert
+    writes = [partial(upsert, OBSERVATIONS, rows), partial(upsert, rejects, rejected)]
+    run_together(warehouse.spark, writes)

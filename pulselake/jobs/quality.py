@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulselake.operators import daily, quality, scans, validation
 from pulselake.plans.concurrency import run_together
-from pulselake.plans.reuse import cached
+from pulselake.plans.reuse import checkpointed
 from pulselake.sources.landing import JSON_WRITE_OPTIONS
 from pulselake.sources.tables import QUARANTINE, VALIDATED_DAILY_METRICS
 from pulselake.sources.warehouse import Warehouse
@@ -49,31 +49,26 @@ def write_quality_report(
         raise ValueError(f"the range ends on {end_date}, before its start on {start_date}")
     rows = scans.matching(scans.on_dates(observations, start_date, end_date), user_id=user_id)
     ruled_types = validation.ruled_types()
-    judged = validation.validate(rows).select(
-        *OBSERVATION_KEY,
-        F.when(~F.col("is_valid"), F.col("value_json")).alias("value_json"),
-        "error_code",
-        "error_message",
-    )
-    with cached(judged) as verdicts, cached(quality.type_statistics(verdicts)) as by_type:
-        scores = quality.overall_scores(by_type, ruled_types)
-        day_count = (end_date - start_date).days + 1
-        details = {
-            "errors": verdicts.where(F.col("error_code").isNotNull()),
-            "data_type_stats": by_type,
-            "recommendations": quality.recommendations(scores, ruled_types, day_count),
+    errors = checkpointed(_invalid(rows))
+    by_type = checkpointed(quality.type_statistics(quality.counts_apart(rows, errors)))
+    scores = quality.overall_scores(by_type, ruled_types)
+    day_count = (end_date - start_date).days + 1
+    details = {
+        "errors": errors.drop("created_at"),
+        "data_type_stats": by_type,
+        "recommendations": quality.recommendations(scores, ruled_types, day_count),
+    }
+    writes = [partial(_write_part, part, folder, name) for name, part in details.items()]
+    run_together(observations.sparkSession, writes)
+    summary = scores.drop("ruled").withColumns(
+        {
+            "start_date": F.lit(start_date),
+            "end_date": F.lit(end_date),
+            "user_id": F.lit(user_id).cast("bigint"),
+            "validation_time": F.lit(now),
         }
-        writes = [partial(_write_part, part, folder, name) for name, part in details.items()]
-        run_together(observations.sparkSession, writes)
-        summary = scores.drop("ruled").withColumns(
-            {
-                "start_date": F.lit(start_date),
-                "end_date": F.lit(end_date),
-                "user_id": F.lit(user_id).cast("bigint"),
-                "validation_time": F.lit(now),
-            }
-        )
-        _write_part(summary, folder, "summary")
+    )
+    _write_part(summary, folder, "summary")
 
 
 def read_report_part(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,17 +77,23 @@ def read_report_part(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_validated_daily_metrics(warehouse: Warehouse, observations: DataFrame) -> None:
-    """Put invalid rows in quarantine and derive the daily metrics from the valid ones only."""
-    judged = validation.validate(scans.with_obs_date(observations))
-    with cached(judged.select(*QUARANTINE.columns, "obs_date", "is_valid")) as verdicts:
-        invalid = verdicts.where(~F.col("is_valid"))
-        warehouse.replace(QUARANTINE, invalid)
-        rejected = invalid.groupBy("user_id", F.col("obs_date").alias("metric_date")).agg(
-            F.count("*").alias("rejected_rows")
-        )
-        metrics = daily.daily_metrics(verdicts.where("is_valid"))
-        counted = metrics.join(rejected, ["user_id", "metric_date"], "left")
-        warehouse.replace(VALIDATED_DAILY_METRICS, counted.fillna(0, ["rejected_rows"]))
+    """Put invalid rows in quarantine and derive the daily metrics from all the others.
+
+    Rows are judged once. The few that failed are then taken out of a second scan by their key,
+    which is cheaper than keeping a verdict for every row.
+    """
+    warehouse.replace(QUARANTINE, _invalid(observations))
+    invalid = scans.with_obs_date(warehouse.read(QUARANTINE))
+    valid = observations.join(invalid, list(OBSERVATION_KEY), "left_anti")
+    rejected = invalid.groupBy("user_id", F.col("obs_date").alias("metric_date")).agg(
+        F.count("*").alias("rejected_rows")
+    )
+    counted = daily.daily_metrics(valid).join(rejected, ["user_id", "metric_date"], "left")
+    warehouse.replace(VALIDATED_DAILY_METRICS, counted.fillna(0, ["rejected_rows"]))
+
+
+def _invalid(observations: DataFrame) -> DataFrame:
+    return validation.validate(observations).where(~F.col("is_valid")).select(*QUARANTINE.columns)
 
 
 def _write_part(rows: DataFrame, folder: str, name: str) -> None:

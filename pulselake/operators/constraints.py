@@ -1,6 +1,6 @@
 """The time series' constraints, which Parquet cannot enforce, as checks on incoming rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.plans.joins import with_is_registered
@@ -11,21 +11,19 @@ MAX_LENGTHS = {"data_type": 50, "metric_name": 100}
 
 
 def with_violations(feed: DataFrame, users: DataFrame) -> DataFrame:
-    """Add ``violations``: the not-null, length and user constraints that a row breaks."""
+    """Add ``is_storable``, and as ``violations`` the not-null, length and user rules broken."""
     unknown_user = F.col("user_id").isNotNull() & ~F.col("is_registered")
     checks = {
         **{f"null_{column}": F.col(column).isNull() for column in OBSERVATION_KEY},
         **{f"long_{column}": F.length(column) > most for column, most in MAX_LENGTHS.items()},
         "unknown_user": unknown_user,
     }
-    broken = F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks.items()]))
-    marked = with_is_registered(feed, users, spread_by=["feed_id"])
-    return marked.select(*feed.columns, broken.alias("violations"))
-
-
-def is_storable() -> Column:
-    """Whether a row from :func:`with_violations` can go into the time series."""
-    return F.size("violations") == 0
+    broken = [F.when(failed, name) for name, failed in checks.items()]
+    return with_is_registered(feed, users, spread_by=["feed_id"]).select(
+        *feed.columns,
+        F.coalesce(*broken).isNull().alias("is_storable"),
+        F.array_compact(F.array(*broken)).alias("violations"),
+    )
 
 
 def violations(feed: DataFrame, users: DataFrame) -> DataFrame:

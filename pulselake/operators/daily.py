@@ -11,13 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions import json_values
-from pulselake.functions.columns import bind
 from pulselake.functions.times import SECONDS_PER_HOUR
 from pulselake.operators.scans import with_obs_date
 from pulselake.vocabulary import DAILY_METRICS, STEP_COUNT_NAME, STEP_INTERVAL_PREFIX
 
 # Per data type, the members that can decide a row, by priority, and the role that each gives it.
-# The catch-all member "value" counts only in rows whose name starts with their type.
+# Except for resting_hr, the catch-all member "value" counts only if the name starts with the type.
 MEMBER_ROLES = {
     "heart_rate": {
         "restingHeartRate": "general_resting_hr",
@@ -50,8 +49,14 @@ MEMBER_ROLES = {
 }
 DAILY_TYPES = ("steps", *MEMBER_ROLES)
 
-# The one member whose value may be a list of samples.
-_SAMPLE_LIST_MEMBER = "heartRateValues"
+# Every way in which a row can contribute, as type, member and role. A row carries the position of
+# its way, because each aggregate tests it again and numbers compare faster than names.
+_WAYS = (
+    ("steps", "count", "step_total"),
+    ("steps", "steps", "step_interval"),
+    ("steps", None, "step_total"),
+    *((data_type, *entry) for data_type, roles in MEMBER_ROLES.items() for entry in roles.items()),
+)
 
 
 def collapse_daily(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -116,53 +121,57 @@ def _by_day(observations: DataFrame) -> DataFrame:
 
 
 def _with_roles(rows: DataFrame, data_types: Sequence[str]) -> DataFrame:
-    """Add ``role``, ``amount`` and ``samples``, the number of readings summed in ``amount``."""
-    choices = [
+    """Add ``way``, ``amount`` and ``samples``, the number of readings summed in ``amount``."""
+    text, value, way = F.col("value_json"), F.col("value"), F.col("way")
+    ways = [
         F.when(
             F.col("data_type") == data_type,
-            _step_choice() if data_type == "steps" else _first_with_content(data_type),
+            _way_of_steps() if data_type == "steps" else _first_way_with_content(data_type),
         )
         for data_type in data_types
     ]
-    chosen = (
-        rows.withColumn("members", json_values.members(F.col("value_json"), unwrap=True))
-        .withColumn("choice", F.coalesce(*choices))
-        .select(*rows.columns, "choice.*")
+    member = F.lit([member for _, member, _ in _WAYS])[way]
+    chosen_value = F.when(way == _way("steps", None), json_values.decoded(text)).otherwise(
+        F.col("members")[member]
     )
-    value = F.col("value")
-    whole_steps = bind(json_values.any_count(value), lambda steps: steps - steps % 1)
+    is_sample_list = (way == _way("heart_rate", "heartRateValues")) & value.startswith("[")
+    whole_steps = json_values.any_count(value).try_cast("bigint").cast("double")
     tally = (
         F.when(F.col("data_type") == "steps", _tally(whole_steps, F.lit(1)))
-        .when((F.col("member") == _SAMPLE_LIST_MEMBER) & value.startswith("["), _list_tally(value))
+        .when(is_sample_list, _list_tally(value))
         .otherwise(_tally(json_values.any_number(value), F.lit(1)))
     )
-    return chosen.withColumn("tally", tally).select(*rows.columns, "role", "tally.*")
+    return (
+        rows.withColumn("members", json_values.members(text, unwrap=True))
+        .withColumn("way", F.coalesce(*ways))
+        .withColumn("value", chosen_value)
+        .withColumn("tally", tally)
+        .select(*rows.columns, "way", "tally.*")
+    )
 
 
-def _choice(role: str, member: str, value: Column | None = None) -> Column:
-    value = F.col("members")[member] if value is None else value
-    return F.struct(F.lit(role).alias("role"), F.lit(member).alias("member"), value.alias("value"))
+def _way(data_type: str, member: str | None) -> int:
+    return [way[:2] for way in _WAYS].index((data_type, member))
 
 
-def _first_with_content(data_type: str) -> Column:
+def _first_way_with_content(data_type: str) -> Column:
     """Blank members are passed over. Any other decides the row, even if it is not a number."""
     candidates = []
-    for member, role in MEMBER_ROLES[data_type].items():
+    for member in MEMBER_ROLES[data_type]:
         decides = json_values.has_content(F.col("members")[member])
-        if member == "value":
+        if member == "value" and data_type != "resting_hr":
             decides &= F.col("metric_name").startswith(data_type)
-        candidates.append(F.when(decides, _choice(role, member)))
+        candidates.append(F.when(decides, _way(data_type, member)))
     return F.coalesce(*candidates)
 
 
-def _step_choice() -> Column:
+def _way_of_steps() -> Column:
     """Step rows go by name. The oldest loader wrote the day's total inside a JSON string."""
-    name, text = F.col("metric_name"), F.col("value_json")
-    is_legacy_total = (name == "steps") & json_values.is_quoted(text)
+    name = F.col("metric_name")
     return (
-        F.when(name == STEP_COUNT_NAME, _choice("step_total", "count"))
-        .when(name.startswith(STEP_INTERVAL_PREFIX), _choice("step_interval", "steps"))
-        .when(is_legacy_total, _choice("step_total", "steps", json_values.decoded(text)))
+        F.when(name.startswith(STEP_INTERVAL_PREFIX), _way("steps", "steps"))
+        .when(name == STEP_COUNT_NAME, _way("steps", "count"))
+        .when((name == "steps") & json_values.is_quoted(F.col("value_json")), _way("steps", None))
     )
 
 
@@ -208,7 +217,8 @@ def _metric_aggregates() -> dict[str, Column]:
 
 
 def _amount(role: str) -> Column:
-    return F.when(F.col("role") == role, F.col("amount"))
+    ways = [position for position, way in enumerate(_WAYS) if way[-1] == role]
+    return F.when(F.col("way").isin(ways), F.col("amount"))
 
 
 def _sample_count(role: str) -> Column:

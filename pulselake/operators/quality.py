@@ -36,28 +36,32 @@ def errors_with_preview(verdicts: DataFrame) -> DataFrame:
     return marked.select(*errors.columns, F.col("shown").isNotNull().alias("in_preview"))
 
 
-def record_counts(verdicts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def record_counts(verdicts: DataFrame, by: str = "metric_name") -> DataFrame:
     """``total_records`` and ``invalid_records`` per data type and ``by``."""
-    return verdicts.groupBy("data_type", *by).agg(
+    return verdicts.groupBy("data_type", by).agg(
         F.count("*").alias("total_records"),
         F.count("error_code").alias("invalid_records"),
     )
 
 
-def type_statistics(verdicts: DataFrame) -> DataFrame:
-    """Per data type: record counts, the error rate and the metric names found."""
+def counts_apart(observations: DataFrame, errors: DataFrame) -> DataFrame:
+    """Like :func:`record_counts`, from unjudged rows and the errors already found among them."""
+    key = ["data_type", "metric_name"]
+    totals = observations.groupBy(*key).agg(F.count("*").alias("total_records"))
+    invalid = errors.groupBy(*key).agg(F.count("*").alias("invalid_records"))
+    return totals.join(invalid, key, "left").fillna(0, ["invalid_records"])
+
+
+def type_statistics(counts: DataFrame) -> DataFrame:
+    """From record counts by name: each data type's counts, error rate and metric names."""
     total, invalid = F.sum("total_records"), F.sum("invalid_records")
-    return (
-        record_counts(verdicts, by=["metric_name"])
-        .groupBy("data_type")
-        .agg(
-            total.alias("total_records"),
-            (total - invalid).alias("valid_records"),
-            invalid.alias("invalid_records"),
-            percent(invalid, total).alias("error_rate"),
-            F.count("*").cast("int").alias("metric_count"),
-            F.array_join(F.sort_array(F.collect_list("metric_name")), ",").alias("metrics_found"),
-        )
+    return counts.groupBy("data_type").agg(
+        total.alias("total_records"),
+        (total - invalid).alias("valid_records"),
+        invalid.alias("invalid_records"),
+        percent(invalid, total).alias("error_rate"),
+        F.count("*").cast("int").alias("metric_count"),
+        F.array_join(F.sort_array(F.collect_list("metric_name")), ",").alias("metrics_found"),
     )
 
 
@@ -69,7 +73,7 @@ def overall_scores(counts: DataFrame, ruled_types: Sequence[str]) -> DataFrame:
 
 def user_scores(verdicts: DataFrame, users: DataFrame, ruled_types: Sequence[str]) -> DataFrame:
     """Validity and completeness of every registered user, with zeros for those without rows."""
-    totals = record_counts(verdicts, by=["user_id"]).groupBy("user_id").agg(*_totals(ruled_types))
+    totals = record_counts(verdicts, by="user_id").groupBy("user_id").agg(*_totals(ruled_types))
     return _scored(users.select("user_id").join(totals, "user_id", "left"), ruled_types)
 
 

@@ -1,12 +1,13 @@
 """A verdict for every observation under a set of quality rules.
 
-Rules come either from code, as :class:`Rule` objects, or from a table. Both ways attach a ``rule``
-struct to each row, and the same expressions then judge it. The first failure wins, in the order
+Rules come either from code, as :class:`Rule` objects, or from a table. Both ways put the rule's
+terms beside each row, and the same expressions judge it. The first failure wins, in the order
 ``invalid_json``, ``missing``, ``wrong_type``, ``below_min``, ``above_max``, and last the caller's
 own check, which gives ``rejected`` or ``check_error``.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -17,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions import json_values
-from pulselake.functions.columns import or_empty
 from pulselake.plans.reuse import with_costly_column
 
 Check = Callable[[Any], tuple[bool, str | None]]
@@ -29,24 +29,24 @@ class Rule:
 
     Attributes:
         data_type: The type whose rows the rule looks at.
-        key: Selects the rule for a metric name. A key equal to the name's last dot-separated
+        rule_key: Selects the rule for a metric name. A key equal to the name's last dotted
             part wins; otherwise the first rule whose key occurs anywhere in the name does.
         min_value: Inclusive lower bound for numbers, and for booleans as 0 and 1.
         max_value: Inclusive upper bound, likewise.
         is_required: Whether a null or absent value is an error.
-        expected_types: The allowed JSON kinds; empty allows all.
+        expected_types: The allowed JSON kinds, if only some are.
         json_path: Member names joined by dots that lead to the value. Without it, the value is
-            an object's member ``key``, else its member ``value``, else its only member.
+            an object's member ``rule_key``, else its member ``value``, else its only member.
         check: A function from the parsed value to ``(is_valid, reason)``. It must depend on
             nothing but the value, since equal values are checked once per batch.
     """
 
     data_type: str
-    key: str
+    rule_key: str
     min_value: float | None = None
     max_value: float | None = None
     is_required: bool = True
-    expected_types: tuple[str, ...] = ()
+    expected_types: list[str] | None = None
     json_path: str | None = None
     check: Check | None = None
 
@@ -61,8 +61,7 @@ DEFAULT_RULES = (
     Rule("fitness_age", "fitnessAge", 10, 100, is_required=False),
 )
 
-_RULE_FIELDS = {
-    "rule_id": "bigint",
+_RULE_TERMS = {
     "rule_key": "string",
     "min_value": "double",
     "max_value": "double",
@@ -84,8 +83,8 @@ def validate(observations: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
     The new columns are ``rule_id`` (the rule's position), ``rule_key``, ``is_valid``,
     ``error_code``, ``error_message``, ``checked_number`` and ``broken_bound``.
     """
-    matched = observations.withColumn("rule", _matching_rule(rules))
-    verdicts = _judged(matched, is_ruled=F.col("data_type").isin(ruled_types(rules)))
+    is_ruled = F.col("data_type").isin(ruled_types(rules))
+    verdicts = _judged(_with_listed_rule(observations, rules), is_ruled)
     checks = {position: rule.check for position, rule in enumerate(rules) if rule.check}
     if checks:
         verdicts = _with_checks_applied(verdicts, checks)
@@ -99,103 +98,99 @@ def validate_by_table(observations: DataFrame, rules: DataFrame) -> DataFrame:
     left to Spark, which broadcasts the rules only while their size allows it.
     """
     by_type = rules.groupBy("data_type").agg(
-        F.sort_array(F.collect_list(F.struct(*_RULE_FIELDS))).alias("rules")
+        F.sort_array(F.collect_list(F.struct("rule_id", *_RULE_TERMS))).alias("rules")
     )
     named = F.filter("rules", lambda rule: rule["rule_key"] == _last_name_part())
     contained = F.filter("rules", lambda rule: F.col("metric_name").contains(rule["rule_key"]))
     rule = F.coalesce(F.get(named, 0), F.get(contained, 0))
     matched = observations.join(by_type, "data_type").withColumn("rule", rule)
-    return _published(_judged(matched, is_ruled=F.lit(True)), observations.columns)
+    verdicts = _judged(matched.select(*observations.columns, "rule.*"), is_ruled=F.lit(True))
+    return _published(verdicts, observations.columns)
 
 
 def _last_name_part() -> Column:
     return F.substring_index("metric_name", ".", -1)
 
 
-def _matching_rule(rules: Sequence[Rule]) -> Column:
+def _with_listed_rule(observations: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Match names once to a rule's position, and look each of its terms up by that."""
     if not rules:
         raise ValueError("validation needs at least one rule")
+    rules_of_type = Counter(rule.data_type for rule in rules)
     named, contained = [], []
     for position, rule in enumerate(rules):
-        values = (
-            position,
-            rule.key,
-            rule.min_value,
-            rule.max_value,
-            rule.is_required,
-            list(rule.expected_types),
-            rule.json_path,
-        )
-        fields = zip(_RULE_FIELDS.items(), values, strict=True)
-        literal = F.struct(*[F.lit(value).cast(kind).alias(name) for (name, kind), value in fields])
         of_type = F.col("data_type") == rule.data_type
-        named.append(F.when(of_type & (_last_name_part() == rule.key), literal))
-        contained.append(F.when(of_type & F.col("metric_name").contains(rule.key), literal))
-    return F.coalesce(*named, *contained)
+        contained.append(F.when(of_type & F.col("metric_name").contains(rule.rule_key), position))
+        if rules_of_type[rule.data_type] > 1:
+            named.append(F.when(of_type & (_last_name_part() == rule.rule_key), position))
+
+    def term(name: str) -> Column:
+        values = [getattr(rule, name) for rule in rules]
+        choices = [
+            F.when(F.col("rule_id") == position, F.lit(value))
+            for position, value in enumerate(values)
+            if value is not None
+        ]
+        return F.coalesce(*choices, F.lit(None)).cast(_RULE_TERMS[name])
+
+    matched = observations.withColumn("rule_id", F.coalesce(*named, *contained))
+    return matched.withColumns({name: term(name) for name in _RULE_TERMS})
 
 
 def _with_checked_value(matched: DataFrame, is_ruled: Column) -> DataFrame:
     """Add ``is_malformed``, and ``checked``: the JSON text of the non-null value under the rule."""
-    text, members = F.when(is_ruled, F.col("value_json")), F.col("members")
+    text, members, found = F.col("value_json"), F.col("members"), F.col("found")
     usual_place = F.coalesce(
-        members[F.col("rule.rule_key")],
+        members[F.col("rule_key")],
         members["value"],
         F.when(F.size(members) == 1, F.map_values(members)[0]),
-        json_values.decoded(F.col("text")),
+        json_values.decoded(text),
     )
-    steps = F.split("rule.json_path", r"\.")
+    steps = F.split("json_path", r"\.")
     at_path = F.aggregate(
         F.slice(steps, 2, F.size(steps)),
         members[steps[0]],
         lambda parent, step: json_values.members(parent)[step],
     )
-    checked = F.when(F.col("rule.json_path") != "", at_path).when(
-        F.col("rule").isNotNull(), F.col("usual_place")
-    )
-    finding = F.struct(
-        (F.col("text").isNotNull() & F.col("usual_place").isNull()).alias("is_malformed"),
-        checked.alias("checked"),
-    )
-    opened = (
-        matched.withColumn("text", text)
-        .withColumn("members", json_values.members(F.col("text"), unwrap=True))
-        .withColumn("usual_place", usual_place)
-    )
-    return with_costly_column(opened, "finding", finding).withColumns(
+    # Well-formed JSON always yields some value here, even if only a JSON null.
+    is_json = members.isNotNull() | json_values.decoded(text).isNotNull()
+    by_path = F.when(is_json, F.coalesce(at_path, F.lit("null")))
+    value = F.when(F.col("json_path") != "", by_path).otherwise(usual_place)
+
+    opened = matched.withColumn("members", F.when(is_ruled, json_values.members(text, unwrap=True)))
+    return with_costly_column(opened, "found", F.when(is_ruled, value)).withColumns(
         {
-            "is_malformed": F.col("finding.is_malformed"),
-            "checked": json_values.non_null(F.col("finding.checked")),
+            "is_malformed": found.isNull() & text.isNotNull() & is_ruled,
+            "checked": F.when(F.col("rule_id").isNotNull(), json_values.non_null(found)),
         }
     )
 
 
 def _judged(matched: DataFrame, is_ruled: Column) -> DataFrame:
-    rule, checked, number = F.col("rule"), F.col("checked"), F.col("checked_number")
-    kind, allowed = json_values.kind(checked), or_empty(rule["expected_types"])
+    checked, number = F.col("checked"), F.col("checked_number")
+    low, high = F.col("min_value"), F.col("max_value")
+    kind, allowed = json_values.kind(checked), F.col("expected_types")
     error_code = (
         F.when(F.col("is_malformed"), "invalid_json")
-        .when(checked.isNull(), F.when(rule["is_required"], "missing"))
+        .when(checked.isNull(), F.when(F.col("is_required"), "missing"))
         .when((F.size(allowed) > 0) & ~F.array_contains(allowed, kind), "wrong_type")
-        .when(number < rule["min_value"], "below_min")
-        .when(number > rule["max_value"], "above_max")
-    )
-    code, bound = F.col("error_code"), F.col("broken_bound")
-    broken_bound = F.when(code == "below_min", rule["min_value"]).when(
-        code == "above_max", rule["max_value"]
+        .when(number < low, "below_min")
+        .when(number > high, "above_max")
     )
+    code = F.col("error_code")
+    broken_bound = F.when(code == "below_min", low).when(code == "above_max", high)
     error_message = (
         F.when(code == "invalid_json", "The value is not valid JSON")
-        .when(code == "missing", F.format_string("%s needs a value", rule["rule_key"]))
+        .when(code == "missing", F.format_string("%s needs a value", "rule_key"))
         .when(code == "wrong_type", F.format_string("A JSON %s is not allowed here", kind))
-        .when(code == "below_min", F.format_string("%s is under the minimum %s", number, bound))
-        .when(code == "above_max", F.format_string("%s is over the maximum %s", number, bound))
+        .when(code == "below_min", F.format_string("%s is under the minimum %s", number, low))
+        .when(code == "above_max", F.format_string("%s is over the maximum %s", number, high))
     )
     return (
         _with_checked_value(matched, is_ruled)
         .withColumn("checked_number", json_values.number_or_boolean(checked))
         .withColumn("error_code", error_code)
-        .withColumn("broken_bound", broken_bound)
-        .withColumn("error_message", error_message)
+        .withColumns({"broken_bound": broken_bound, "error_message": error_message})
     )
 
 
@@ -214,8 +209,8 @@ def _with_checks_applied(verdicts: DataFrame, checks: dict[int, Check]) -> DataF
         found = map(cache(objection), rule_ids.to_pylist(), values.to_pylist())
         return pa.array(list(found), _ARROW_OBJECTION)
 
-    is_due = F.col("error_code").isNull() & F.col("rule.rule_id").isin(*checks)
-    found = objections("rule.rule_id", F.when(is_due, F.col("checked")))
+    is_due = F.col("error_code").isNull() & F.col("rule_id").isin(*checks)
+    found = objections("rule_id", F.when(is_due, F.col("checked")))
     return verdicts.withColumn("objection", found).withColumns(
         {
             "error_code": F.coalesce("error_code", "objection.code"),
@@ -227,8 +222,8 @@ def _with_checks_applied(verdicts: DataFrame, checks: dict[int, Check]) -> DataF
 def _published(verdicts: DataFrame, own_columns: Sequence[str]) -> DataFrame:
     return verdicts.select(
         *own_columns,
-        "rule.rule_id",
-        "rule.rule_key",
+        "rule_id",
+        "rule_key",
         F.col("error_code").isNull().alias("is_valid"),
         "error_code",
         "error_message",

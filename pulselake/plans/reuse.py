@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,21 +34,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now into the shared folder, so that later writes cannot change them."""
+    """Compute ``rows`` now into the shared folder.
+
+    The result outlives any executor, and stays the same when its source tables are rewritten.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside the block; lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row, whatever is done with it later.
 

@@ -57,8 +57,8 @@ def validate_custom_check(
 ) -> DataFrame:
     """The outcome of the caller's ``check`` on every intraday heart-rate reading."""
     rule = validation.Rule("heart_rate", "heartRate", is_required=False, check=check)
-    observations = scans.matching(Snapshot(spark, data_dir).observations(), data_type=rule.data_type)
-    readings = observations.where(F.col("metric_name").contains(rule.key))
+    of_type = scans.matching(Snapshot(spark, data_dir).observations(), data_type=rule.data_type)
+    readings = of_type.where(F.col("metric_name").contains(rule.rule_key))
     return validation.validate(readings, [rule]).select(
         "user_id",
         "ts",
@@ -87,7 +87,7 @@ def validation_type_stats(
     spark: SparkSession, data_dir: str, dates: tuple[date, date] = REPORT_DATES
 ) -> DataFrame:
     """Valid and invalid records, the error rate and the metric names of each data type."""
-    return quality.type_statistics(_verdicts(spark, data_dir, dates))
+    return quality.type_statistics(quality.record_counts(_verdicts(spark, data_dir, dates)))
 
 
 def quality_metrics(

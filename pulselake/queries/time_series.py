@@ -83,7 +83,7 @@ def refresh_heart_rate_hourly(
     rollup.build_heart_rate_rollup(warehouse, snapshot.observations())
 
     feed = constraints.with_violations(snapshot.read(OBSERVATION_FEED), snapshot.read(USERS))
-    merged = versions.overlaid(snapshot.read(OBSERVATIONS), feed.where(constraints.is_storable()))
+    merged = versions.overlaid(snapshot.read(OBSERVATIONS), feed.where("is_storable"))
     rollup.refresh_heart_rate_rollup(warehouse, merged, as_of)
     return warehouse.read(HEART_RATE_HOURLY).select(*HEART_RATE_HOURLY.columns)
 

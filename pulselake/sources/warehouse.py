@@ -7,11 +7,12 @@ writer at a time, and the folders of an upsert are swapped in one by one when th
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.plans.ordering import keep_first
-from pulselake.plans.reuse import cached
+from pulselake.plans.reuse import checkpointed
 from pulselake.sources.tables import Table, as_ddl
 
 
@@ -33,6 +34,11 @@ class Warehouse:
 
     def read_or_create(self, table: Table) -> DataFrame:
         """A table's rows, after creating it empty if it is missing."""
+        try:
+            return self.read(table)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
         nothing = self.spark.range(0).withColumns(dict.fromkeys(table.columns, F.lit(None)))
         _writer(_conform(nothing, table), table).mode("ignore").parquet(self.path(table))
         return self.read(table)
@@ -63,10 +69,9 @@ class Warehouse:
         partition = table.partitioning.column
         key = list(dict.fromkeys([partition, *table.key]))
         stored = self.read_or_create(table)
-        with cached(_conform(rows, table)) as incoming:
-            touched = [row[0] for row in incoming.select(partition).distinct().collect()]
-            if not touched:
-                return touched
+        incoming = checkpointed(_conform(rows, table))
+        touched = [row[0] for row in incoming.select(partition).distinct().collect()]
+        if touched:
             rivals = (
                 stored.where(F.col(partition).isin(touched))
                 .withColumn("_incoming", F.lit(False))

@@ -31,12 +31,9 @@ def start_analytics_refresh(
 ) -> StreamingQuery:
     """Merge each batch of feed rows, then recompute only the users that it touched."""
 
-    def refresh(accepted: DataFrame) -> None:
-        users = accepted.select("user_id").distinct()
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        users = ingest.merge_feed(warehouse, batch).select("user_id").distinct()
         merged = warehouse.read(OBSERVATIONS)
         analytics.refresh_users(warehouse, merged, users, clock(), keep_statistics=True)
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        ingest.merge_feed(warehouse, batch, then=refresh)
-
     return start(feed, warehouse, "analytics_refresh", apply_batch, interval)

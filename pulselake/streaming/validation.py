@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulselake.functions.statistics import percent
 from pulselake.operators import scans, validation
 from pulselake.plans.concurrency import run_together
-from pulselake.plans.reuse import cached
+from pulselake.plans.reuse import checkpointed
 from pulselake.sources.tables import FEED_ERROR_COUNTS, FEED_ERRORS
 from pulselake.sources.warehouse import Warehouse
 from pulselake.streaming.runner import start
@@ -32,15 +32,13 @@ def start_feed_validation(
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(validation.validate(batch)) as verdicts:
-            counts = _updated_counts(warehouse, verdicts, batch_id)
-            run_together(
-                warehouse.spark,
-                [
-                    partial(warehouse.upsert, FEED_ERRORS, verdicts.where(~F.col("is_valid"))),
-                    partial(warehouse.upsert, FEED_ERROR_COUNTS, counts),
-                ],
-            )
+        verdicts = checkpointed(validation.validate(batch))
+        counts = _updated_counts(warehouse, verdicts, batch_id)
+        writes = [
+            partial(warehouse.upsert, FEED_ERRORS, verdicts.where(~F.col("is_valid"))),
+            partial(warehouse.upsert, FEED_ERROR_COUNTS, counts),
+        ]
+        run_together(warehouse.spark, writes)
 
     first_deliveries = feed.dropna(subset=list(OBSERVATION_KEY)).dropDuplicates(["feed_id"])
     stream = scans.with_obs_date(first_deliveries)
