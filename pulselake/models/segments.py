@@ -31,7 +31,7 @@ def segment_users(values: DataFrame, segments: int = 4) -> DataFrame:
         F.count("*").alias("users"),
         *[F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in _FEATURES],
     ).first()
-    if overall["users"] == 0:
+    if overall["users"] == 0 or all(_is_constant(*overall[name]) for name in _FEATURES):
         return profiles.withColumns({"segment": F.lit(1), "distance": F.lit(0.0)})
 
     point = F.array(*[_standardised(name, *overall[name]) for name in _FEATURES])
@@ -57,7 +57,12 @@ def segment_users(values: DataFrame, segments: int = 4) -> DataFrame:
     return labelled.select("user_id", *_FEATURES, "segment", distance.alias("distance"))
 
 
+def _is_constant(mean: float, deviation: float) -> bool:
+    return deviation <= abs(mean) * 1e-12
+
+
 def _standardised(name: str, mean: float, deviation: float) -> Column:
     """Cut to a fixed precision, so that noise in the last bits cannot steer the clustering."""
-    is_constant = deviation <= abs(mean) * 1e-12
-    return F.lit(0.0) if is_constant else F.round((F.col(name) - mean) / deviation, _DECIMALS)
+    if _is_constant(mean, deviation):
+        return F.lit(0.0)
+    return F.round((F.col(name) - mean) / deviation, _DECIMALS)

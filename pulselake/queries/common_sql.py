@@ -62,7 +62,9 @@ def lone_number(text: str = "value_json") -> str:
 
 def respelled(value: str) -> str:
     """JSON text as Spark writes it: compact, with sorted members and no ``.0``."""
-    return rf"regexp_replace(json_normalize({value})::VARCHAR, '(\d)\.0($|[,\]}}])', '\1\2', 'g')"
+    string_or_whole_number = r"""("(?:[^"\\]|\\.)*")|(\d)\.0($|[,\]}])"""
+    text = f"json_normalize({value})::VARCHAR"
+    return rf"regexp_replace({text}, '{string_or_whole_number}', '\1\2\3', 'g')"
 
 
 def snapped(value: str) -> str:

@@ -33,13 +33,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("pulselake").config(map=chosen).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
+def local_session(cores: int, memory: str = "8g", java_options: str = "") -> SparkSession:
     """Return a session sized for one machine and tables of a few gigabytes at most."""
+    java_options = f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m {java_options}"
     return build_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": java_options,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             # Readings compress so well that a small shuffle block is still worth a core.

@@ -21,7 +21,7 @@ class Partitioning:
     derive: Callable[[], Column]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """What a table holds and how it is stored.
 
@@ -309,3 +309,14 @@ FEED_ERROR_COUNTS = Table(
     key=("obs_date", "data_type"),
     partitioning=_by_month_of("obs_date"),
 )
+
+# The tables that hold the service's state. All others are inputs or can be derived again.
+CORE_TABLES = (
+    OBSERVATIONS,
+    USERS,
+    METRIC_CATALOG,
+    ANALYTICS_JOBS,
+    FETCH_TRIGGERS,
+    DETAILED_METRICS,
+    USER_ANALYTICS,
+)

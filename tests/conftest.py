@@ -7,13 +7,13 @@ import pytest
 
 from pulselake.session import local_session
 from pulselake.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import write_awkward_snapshot
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores=8)
+    # On tables this small, the optimising compiler costs more time than it wins back.
+    session = local_session(cores=4, java_options="-XX:TieredStopAtLevel=1")
     session.sparkContext.setLogLevel("ERROR")
     # Far from UTC and off the full hour, so that any use of the session's zone shows.
     session.conf.set("spark.sql.session.timeZone", "Pacific/Marquesas")
@@ -34,3 +34,11 @@ def sample(data_root) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def awkward(sample, tmp_path_factory) -> str:
+    """The sample snapshot together with the awkward rows."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_snapshot(Path(sample), folder)
+    return str(folder)

@@ -2,8 +2,10 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pulselake.sources.tables import DETAILED_METRICS, OBSERVATIONS, PAYLOADS, USERS, Table
+from pulselake.sources.warehouse import Warehouse
 
 NOW = datetime(2025, 6, 10, 12, tzinfo=UTC)
 TODAY = NOW.date()
@@ -102,6 +105,24 @@ def only(rows: DataFrame) -> dict:
     return record
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping(method: str, table: Table, after: bool = False) -> AbstractContextManager:
+    """Within the block, stop any job just before or just ``after`` one kind of write."""
+    write = getattr(Warehouse, method)
+
+    def interrupted(warehouse, target, rows):
+        if target is not table:
+            return write(warehouse, target, rows)
+        if after:
+            write(warehouse, target, rows)
+        raise Stop
+
+    return patch.object(Warehouse, method, interrupted)
+
+
 def data_files(folder: str) -> dict[str, int]:
     """The Parquet files under a folder, with the times they were written."""
     files = Path(folder).rglob("*.parquet")
