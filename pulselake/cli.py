@@ -49,6 +49,7 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "most files in one batch"},
     "--url": {"required": True, "help": "JDBC URL of the relational store"},
     "--connection": {"type": Path, "help": "JSON file of JDBC options, such as user and password"},
+    "--replace": {"action": "store_true", "help": "empty the relational table first"},
     "--split-column": {"required": True, "help": "numeric or time column to read ranges of"},
     "--tables": {"nargs": "+", "choices": _CORE_TABLES, "required": True, "help": "to query"},
     "--parameters": {"type": json.loads, "help": "JSON object of values for :name markers"},
@@ -187,11 +188,12 @@ def _sql(warehouse: Warehouse, args: Arguments) -> None:
     run_sql(warehouse.spark, views, args.statement, args.parameters).show(args.rows, truncate=False)
 
 
-@_command("export", "table", "--url", "--connection")
+@_command("export", "table", "--url", "--connection", "--replace")
 def _export(warehouse: Warehouse, args: Arguments) -> None:
-    """Append a table to its namesake in a relational store."""
+    """Copy a table to its namesake in a relational store."""
     table = _CORE_TABLES[args.table]
-    relational.export_table(warehouse.read(table).select(*table.columns), _store(args), table.name)
+    rows = warehouse.read(table).select(*table.columns)
+    relational.export_table(rows, _store(args), table.name, args.replace)
 
 
 @_command("import", "table", "--url", "--connection", "--split-column")

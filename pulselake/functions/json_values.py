@@ -77,7 +77,9 @@ def members(text: Column, *, unwrap: bool = False) -> Column:
     """
     first = _cut_member(F.substring_index(text, ",", 1))
     second = _cut_member(F.substring_index(text, ",", -1))
-    cut = F.when(text.contains(","), F.create_map(*first, *second)).otherwise(F.create_map(*first))
+    cut = F.when(text.contains(","), F.create_map(*first, *second)).otherwise(
+        F.create_map(*_cut_member(text))
+    )
     parsed = bind(unwrapped(text), _parsed_members) if unwrap else _parsed_members(text)
     return F.when(text.rlike(_SMALL_OBJECT), cut).otherwise(parsed)
 

@@ -11,11 +11,9 @@ from pulselake.jobs.analytics import queue_analytics
 from pulselake.operators import constraints, dialects, screening, shredding, versions
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.joins import of_users
-from pulselake.plans.ordering import keep_first
 from pulselake.plans.reuse import checkpointed
 from pulselake.sources.tables import OBSERVATIONS, REJECTED_FEED, REJECTED_PAYLOADS, USERS, Table
 from pulselake.sources.warehouse import Warehouse
-from pulselake.vocabulary import OBSERVATION_KEY
 
 
 def run_ingest_cycle(
@@ -73,9 +71,7 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 def migrate_bare_rows(warehouse: Warehouse) -> DataFrame:
     """Add the qualified form of every bare row whose new key is free; return all lifted rows."""
     lifted = checkpointed(dialects.lift_bare_rows(warehouse.read(OBSERVATIONS)))
-    # Two bare names can lift to one key: "steps" and "count" both become "steps.count".
-    additions = keep_first(lifted.where(~F.col("is_shadowed")), OBSERVATION_KEY, ["bare_name"])
-    warehouse.append(OBSERVATIONS, additions)
+    warehouse.append(OBSERVATIONS, dialects.additions(lifted))
     return lifted
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions import json_values
+from pulselake.operators.scans import with_obs_date
+from pulselake.plans.ordering import keep_first
 from pulselake.plans.reuse import with_costly_column
 from pulselake.vocabulary import OBSERVATION_KEY
 
@@ -35,7 +37,20 @@ def lift_bare_rows(observations: DataFrame) -> DataFrame:
         "created_at",
     )
     taken = observations.where(is_qualified).select(*OBSERVATION_KEY, F.lit(True).alias("taken"))
-    return (
-        lifted.join(taken, list(OBSERVATION_KEY), "left")
-        .select(*lifted.columns, F.col("taken").isNotNull().alias("is_shadowed"))
-    )
+    marked = lifted.join(taken, list(OBSERVATION_KEY), "left")
+    return marked.select(*lifted.columns, F.col("taken").isNotNull().alias("is_shadowed"))
+
+
+def additions(lifted: DataFrame) -> DataFrame:
+    """The lifted rows to add to the time series: those that are not shadowed, one per key.
+
+    Two bare names can lift to one key, since ``steps`` and ``count`` both become ``steps.count``.
+    """
+    free = keep_first(lifted.where(~F.col("is_shadowed")), OBSERVATION_KEY, ["bare_name"])
+    return free.select(*OBSERVATION_KEY, "value_json", "created_at")
+
+
+def with_bare_rows_lifted(observations: DataFrame) -> DataFrame:
+    """What the observations would hold after a migration, without storing anything."""
+    added = with_obs_date(additions(lift_bare_rows(observations)))
+    return with_obs_date(observations).unionByName(added, allowMissingColumns=True)

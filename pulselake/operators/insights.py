@@ -92,9 +92,10 @@ def correlation_grid(parsed: DataFrame) -> DataFrame:
     """The stored matrix as a heat map: a row per inner name and a column per daily metric."""
     inner_names = F.transform(F.map_values("matrix"), lambda cells: or_empty(F.map_keys(cells)))
     row_metric = F.explode(F.array_distinct(F.flatten(inner_names)))
-    cells = [_cell(F.lit(metric), F.col("row_metric")).alias(metric) for metric in DAILY_METRICS]
-    rows = _with_matrix(parsed).withColumn("row_metric", row_metric)
-    return rows.select(*PERIOD_KEY, "row_metric", *cells)
+    cells = F.transform(F.lit(list(DAILY_METRICS)), lambda name: _cell(name, F.col("row_metric")))
+    columns = [F.col("cells")[index].alias(name) for index, name in enumerate(DAILY_METRICS)]
+    rows = _with_matrix(parsed).withColumn("row_metric", row_metric).withColumn("cells", cells)
+    return rows.select(*PERIOD_KEY, "row_metric", *columns)
 
 
 def top_correlations(parsed: DataFrame, count: int = 5) -> DataFrame:

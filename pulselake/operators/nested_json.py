@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Where a new word starts inside a camelCase name.
 _WORD_START = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=.)(?=[A-Z][a-z])", re.DOTALL)
 
+# Half of a surrogate pair is valid in JSON but not in UTF-8. The group matches what is harmless.
+_LONE_SURROGATE = re.compile(r"(?i)\\(?:(\\|ud[89ab]..\\ud[c-f]..)|ud[89a-f]..)")
+
 _LEAVES = "array<struct<leaf_path:string,leaf_kind:string,leaf_number:double,leaf_text:string>>"
 _ARROW_LEAF = pa.struct(
     {
@@ -36,7 +39,7 @@ def leaves(documents: DataFrame, json_column: str, keep: Sequence[str]) -> DataF
 
     @F.arrow_udf(_LEAVES)
     def list_leaves(texts: pa.Array) -> pa.Array:
-        found = [list(_leaves_of(json.loads(text, parse_int=float))) for text in texts.to_pylist()]
+        found = [list(_leaves_of(document)) for document in _decoded(texts, parse_int=float)]
         return pa.array(found, pa.list_(_ARROW_LEAF))
 
     return documents.select(*keep, F.inline(list_leaves(json_column)))
@@ -61,15 +64,21 @@ def rename_members(
     @F.arrow_udf(_RENAMED)
     def rewrite(texts: pa.Array) -> pa.Array:
         new_name = cache(rename)
-        decoder = json.JSONDecoder(
-            object_pairs_hook=lambda pairs: {new_name(name): value for name, value in pairs}
+        renamed = _decoded(
+            texts, object_pairs_hook=lambda pairs: {new_name(name): value for name, value in pairs}
         )
-        rewritten = [_with_names(decoder.decode(text)) for text in texts.to_pylist()]
-        return pa.array(rewritten, _ARROW_RENAMED)
+        return pa.array([_with_names(document) for document in renamed], _ARROW_RENAMED)
 
     return documents.select(*keep, rewrite(json_column).alias("new")).select(*keep, "new.*")
 
 
+def _decoded(texts: pa.Array, **options: Callable) -> Iterator:
+    """Parse each text, with a question mark for a lone surrogate, as Spark's parser has it."""
+    decoder = json.JSONDecoder(**options)
+    for text in texts.to_pylist():
+        yield decoder.decode(_LONE_SURROGATE.sub(lambda found: found[0] if found[1] else "?", text))
+
+
 def _leaves_of(document: dict | list) -> Iterator[tuple[str, str, float | None, str | None]]:
     pending = [("", document)]
     while pending:

@@ -13,6 +13,7 @@ from pulselake.functions import json_values
 from pulselake.functions.columns import lookup
 from pulselake.functions.times import utc_midnight
 from pulselake.operators.scans import with_obs_date
+from pulselake.plans.reuse import with_costly_column
 from pulselake.vocabulary import (
     HRV_STATUS_CODES,
     OBSERVATION_KEY,
@@ -155,26 +156,21 @@ def _points(observations: DataFrame) -> DataFrame:
         .withColumn("entries", entries)
         .select("*", F.inline_outer("entries").alias("member_name", "value"))
     )
+    listed = {
+        f"{listed_type}/{listed_member}": series
+        for listed_type, series_of_member in SERIES_OF_MEMBER.items()
+        for listed_member, series in series_of_member.items()
+    }
     series_name = (
         F.when(member.isNull(), name)
-        .when(is_generic, F.concat(name, F.lit("."), member))
-        .when(~_is_outranked(), _listed_series())
+        .when(is_generic, F.concat_ws(".", name, member))
+        .when(~_is_outranked(), lookup(listed, F.concat_ws("/", data_type, member)))
     )
-    return members.select(
-        *OBSERVATION_KEY,
-        "member_name",
-        "obs_date",
-        series_name.alias("series_name"),
-        _point_value().alias("point_value"),
-    ).dropna(subset=["series_name", "point_value"])
-
-
-def _listed_series() -> Column:
-    return F.coalesce(
-        *[
-            F.when(F.col("data_type") == data_type, lookup(series, F.col("member_name")))
-            for data_type, series in SERIES_OF_MEMBER.items()
-        ]
+    point = F.struct(series_name.alias("series_name"), _point_value().alias("point_value"))
+    return (
+        with_costly_column(members, "point", point)
+        .select(*OBSERVATION_KEY, "member_name", "obs_date", "point.*")
+        .dropna(subset=["series_name", "point_value"])
     )
 
 

@@ -14,8 +14,8 @@ SCAN_USER_WINDOW = f"{_EXTRACT} WHERE ts BETWEEN {MONTH_AGO} AND {AS_OF}"
 SCAN_DATE_RANGE = f"{_EXTRACT} WHERE obs_date BETWEEN '2025-05-30' AND '2025-06-04'"
 
 RECENT_INVENTORY = f"""
-SELECT user_id, data_type, email, count(*) AS row_count, count(DISTINCT metric_name) AS metric_count,
-    min(ts) AS first_ts, max(ts) AS last_ts
+SELECT user_id, data_type, email, count(*) AS row_count,
+    count(DISTINCT metric_name) AS metric_count, min(ts) AS first_ts, max(ts) AS last_ts
 FROM observations JOIN users USING (user_id)
 WHERE ts >= {MONTH_AGO} AND data_type <> 'x'' OR ''1''=''1' GROUP BY ALL
 """

@@ -7,8 +7,8 @@ _RECENT = f"""(
     WHERE ts >= {MONTH_AGO})"""
 
 _MEMBERS = f"""(
-    SELECT user_id, ts, data_type, metric_name, m.key AS member_name, obs_date, doc, m.value, m.type,
-        {number("m.value", text=True, boolean=True)} AS figure
+    SELECT user_id, ts, data_type, metric_name, m.key AS member_name, obs_date, doc,
+        m.value, m.type, {number("m.value", text=True, boolean=True)} AS figure
     FROM {_RECENT}, json_each(doc) m WHERE json_type(doc) = 'OBJECT')"""
 
 

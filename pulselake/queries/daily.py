@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.jobs.quality import write_validated_daily_metrics
-from pulselake.operators import daily
+from pulselake.operators import daily, dialects
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import VALIDATED_DAILY_METRICS
-from pulselake.vocabulary import HRV_DETAIL_METRICS
+from pulselake.vocabulary import HRV_DETAIL_METRICS, STEP_COUNT_NAME
 
 _DAY = ("user_id", "metric_date")
 
@@ -27,10 +27,22 @@ def daily_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.to_long(daily_metrics(spark, data_dir))
 
 
-def daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The greatest of a day's count row, its summed intervals and its legacy total."""
+def daily_metrics_with_bare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics when older loaders' bare rows count too, as they would once migrated."""
+    observations = Snapshot(spark, data_dir).observations()
+    return daily.daily_metrics(dialects.with_bare_rows_lifted(observations))
+
+
+def daily_steps(spark: SparkSession, data_dir: str, use_count: bool = True) -> DataFrame:
+    """The greatest of a day's count row, its summed intervals and its legacy total.
+
+    A count row may only be the length of the interval list; ``use_count=False`` leaves it out.
+    """
+    rows = Snapshot(spark, data_dir).observations()
+    if not use_count:
+        rows = rows.where(F.col("metric_name") != STEP_COUNT_NAME)
     steps = F.col("steps").try_cast("bigint").alias("steps")
-    return _from_types(spark, data_dir, "steps").select(*_DAY, steps)
+    return daily.daily_metrics(rows, ["steps"]).select(*_DAY, steps)
 
 
 def daily_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """DuckDB statements of the results of :mod:`pulselake.queries.daily`."""
 
-from pulselake.queries.common_sql import decoded, number, parsed, utc_date
+from pulselake.queries.common_sql import KEY, decoded, number, parsed, utc_date
+from pulselake.queries.loading_sql import MIGRATE_BARE_ROWS
 from pulselake.queries.quality_sql import verdicts_of
 
 METRICS = """steps, resting_hr, avg_hr, sleep_duration, deep_sleep, avg_stress, avg_hrv,
@@ -119,6 +120,14 @@ DAILY_METRICS_LONG = f"""
 SELECT * FROM ({DAILY_METRICS}) UNPIVOT (metric_value FOR metric_name IN ({METRICS}))
 """
 
+_MIGRATED = f"""(
+    SELECT * FROM observations
+    UNION ALL BY NAME
+    SELECT {KEY}, arg_min(value_json, bare_name) AS value_json
+    FROM ({MIGRATE_BARE_ROWS}) WHERE NOT is_shadowed GROUP BY ALL)"""
+
+DAILY_METRICS_WITH_BARE_ROWS = daily_metrics_of(_MIGRATED)
+
 DAILY_STEPS = _of_types("steps::BIGINT AS steps", "'steps'")
 
 DAILY_HEART_RATE = _of_types("resting_hr, avg_hr", "'heart_rate', 'resting_hr'")

@@ -98,7 +98,9 @@ def backfill_requests(
     return stored.join(amounts, "trigger_id", "left")
 
 
-def register_users(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def register_users(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The users after all sign-ups are registered, with earlier ids and how often each asked."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(USERS)

@@ -5,7 +5,8 @@ from pulselake.queries.common_sql import RANGES, TODAY, pearson, snapped
 _VALUES = "(SELECT * EXCLUDE (created_at) FROM detailed_metrics WHERE isfinite(metric_value))"
 
 _RANGED_VALUES = f"""(
-    SELECT * FROM {_VALUES} JOIN {RANGES} ON metric_date BETWEEN {TODAY} - range_days AND {TODAY})"""
+    SELECT * FROM {_VALUES} JOIN {RANGES}
+    ON metric_date BETWEEN {TODAY} - range_days AND {TODAY})"""
 
 _IS_SUMMARISED = """metric_name IN ('steps', 'resting_hr', 'avg_hr', 'sleep_duration',
     'deep_sleep', 'avg_stress', 'avg_hrv', 'avg_body_battery', 'avg_spo2')"""

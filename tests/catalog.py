@@ -46,6 +46,7 @@ SQL_OF_QUERY = {
     daily.collapse_daily: daily_sql.COLLAPSE_DAILY,
     daily.daily_metrics: daily_sql.DAILY_METRICS,
     daily.daily_metrics_long: daily_sql.DAILY_METRICS_LONG,
+    daily.daily_metrics_with_bare_rows: daily_sql.DAILY_METRICS_WITH_BARE_ROWS,
     daily.daily_steps: daily_sql.DAILY_STEPS,
     daily.daily_heart_rate: daily_sql.DAILY_HEART_RATE,
     daily.daily_sleep: daily_sql.DAILY_SLEEP,

@@ -12,22 +12,28 @@ IDLE_DAY = [(f"steps.item_{index}", {"steps": 0}) for index in range(96)]
 # One user's rows of one day, and all the metrics that they give.
 CASES = {
     "only the first reading of a series counts": (
-        [("heart_rate.heartRate", {"value": 80}, NINE), ("heart_rate.heartRate", {"value": 60}, EIGHT)],
+        [
+            ("heart_rate.heartRate", {"value": 80}, NINE),
+            ("heart_rate.heartRate", {"value": 60}, EIGHT),
+        ],
         {"avg_hr": 60},
     ),
     "even if it is null": (
         [("heart_rate.heartRate", None, EIGHT), ("heart_rate.heartRate", {"value": 80}, NINE)],
         {},
     ),
-    "the count row is taken at face value": ([("steps.count", {"count": 96}), *IDLE_DAY], {"steps": 96}),
+    "the count row is taken at face value": (
+        [("steps.count", {"count": 96}), *IDLE_DAY],
+        {"steps": 96},
+    ),
     "intervals are cut before summing": (
-        [("steps.item_0", {"steps": 9.9}), ("steps.item_1", {"steps": "3"}), ("steps.item_2", {"steps": "2.5"})],
+        [(f"steps.item_{index}", {"steps": n}) for index, n in enumerate([9.9, "3", "2.5"])],
         {"steps": 12},
     ),
     "a bare total is ignored": ([("steps", 8000)], {"steps": 0}),
     "unless it is inside a string": ([("steps", '"8000.7"')], {"steps": 8000}),
     "the dedicated resting source wins": (
-        [("heart_rate.restingHeartRate", {"restingHeartRate": 58}), ("resting_hr.value", {"value": 55})],
+        [("heart_rate.x", {"restingHeartRate": 58}), ("resting_hr.x", {"value": 55})],
         {"resting_hr": 55},
     ),
     "the name that finished first wins": (

@@ -38,8 +38,8 @@ def test_percentiles_are_within_one_percent_of_rank(spark, awkward, query, state
 
 
 def test_active_users_are_close_to_the_exact_counts(spark, awkward):
-    found, exact = tuples(approx_active_users(spark, awkward)), exact_rows(awkward, EXACT_ACTIVE_USERS)
-    for row, wanted in zip(found, exact, strict=True):
+    found = tuples(approx_active_users(spark, awkward))
+    for row, wanted in zip(found, exact_rows(awkward, EXACT_ACTIVE_USERS), strict=True):
         assert row[:3] == wanted[:3]
         assert row[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)
 

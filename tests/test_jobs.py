@@ -105,7 +105,8 @@ def test_requests_are_completed_only_after_their_rows_are_stored(spark, warehous
     with stopping("upsert", tables.OBSERVATIONS), pytest.raises(Stop):
         backfill.serve_requests(warehouse, landed, NOW)
     served = backfill.serve_requests(warehouse, landed, NOW)
-    assert tuples(served, "trigger_id", "stored_payloads", "shredded_rows") == [(1, 1, 3), (2, 0, 0)]
+    amounts = tuples(served, "trigger_id", "stored_payloads", "shredded_rows")
+    assert amounts == [(1, 1, 3), (2, 0, 0)]
     assert tuples(warehouse.read(tables.OBSERVATIONS), "user_id") == [(1,)] * 3
     assert tuples(warehouse.read(tables.ANALYTICS_JOBS), "user_id") == [(1,)]
     assert backfill.serve_requests(warehouse, landed, NOW).isEmpty()
@@ -113,9 +114,10 @@ def test_requests_are_completed_only_after_their_rows_are_stored(spark, warehous
 
 def test_a_refresh_never_shows_a_document_that_it_did_not_save(spark, warehouse):
     stale = (1, "biometric", "week", days_ago(7), TODAY, '{"avg_steps": 5}', NOW)
+    request = (1, 1, None, "pending")
     warehouse.create(tables.USERS, users(spark, 1))
     warehouse.create(tables.USER_ANALYTICS, frame(spark, tables.USER_ANALYTICS, [stale]))
-    warehouse.create(tables.FETCH_TRIGGERS, frame(spark, tables.FETCH_TRIGGERS, [(1, 1, None, "pending")]))
+    warehouse.create(tables.FETCH_TRIGGERS, frame(spark, tables.FETCH_TRIGGERS, [request]))
     cards = backfill.refresh_requesters(warehouse, payloads(spark), NOW)
     assert tuples(cards) == [(1, 1, None, None, None, None)]
     assert tuples(warehouse.read(tables.FETCH_TRIGGERS), "status") == [("completed",)]

@@ -43,7 +43,8 @@ def table(values) -> pd.DataFrame:
 
 def test_huber_lines_have_no_gradient_left(spark, awkward, table):
     quarter = table[table["metric_date"].between(days_ago(90), TODAY)]
-    series = {key: rows for key, rows in quarter.groupby(["user_id", "metric_name"]) if len(rows) > 9}
+    grouped = quarter.groupby(["user_id", "metric_name"])
+    series = {key: rows for key, rows in grouped if len(rows) >= 10}
     lines = records(models.robust_metric_trends(spark, awkward))
     assert len(lines) == len(series)
     for line in lines:
@@ -89,7 +90,7 @@ def test_every_distinct_profile_gets_a_segment_while_there_are_enough(spark, ste
 
 def test_the_heart_rate_model_equals_a_direct_least_squares_fit(spark, awkward, table, tmp_path):
     columns = [*resting_heart_rate.PREDICTORS, "resting_hr"]
-    wide = table.pivot(index=["user_id", "metric_date"], columns="metric_name", values="metric_value")
+    wide = table.set_index(["user_id", "metric_date", "metric_name"])["metric_value"].unstack()
     days = wide[columns].dropna()
     is_training = days.index.get_level_values("metric_date") < date(2025, 5, 27)
     usual = days[is_training].groupby("user_id").mean().reindex(days.index, level="user_id")
@@ -119,7 +120,8 @@ def test_an_undetermined_fit_takes_the_smallest_coefficients(spark):
 def test_the_forecast_beats_the_mean_without_looking_ahead(spark, awkward, values):
     found = models.steps_forecast(spark, awkward).toArrow()
     days = found.to_pandas()
-    errors = days[["predicted_steps", "history_avg"]].sub(days["actual_steps"], axis=0).dropna().abs()
+    known = days.dropna()
+    errors = known[["predicted_steps", "history_avg"]].sub(known["actual_steps"], axis=0).abs()
     assert set(days.groupby("user_id").size()) == {7} and (days["predicted_steps"] >= 0).all()
     assert len(errors) >= 100
     assert errors["predicted_steps"].mean() < 0.9 * errors["history_avg"].mean()
@@ -136,8 +138,9 @@ def test_the_classifier_beats_any_constant_guess_without_seeing_later_labels(spa
     assert len(labelled) >= 200
     assert accuracy > labelled["actual_status"].value_counts(normalize=True).max() + 0.1
 
-    is_later_label = (F.col("metric_name") == "sleep.hrvStatus") & (F.col("obs_date") >= days_ago(21))
-    blind = classify_nights(Snapshot(spark, awkward).observations().where(~is_later_label), days_ago(21))
+    cutoff = days_ago(21)
+    is_later_label = (F.col("metric_name") == "sleep.hrvStatus") & (F.col("obs_date") >= cutoff)
+    blind = classify_nights(Snapshot(spark, awkward).observations().where(~is_later_label), cutoff)
     assert_same_table(blind.drop("actual_status").toArrow(), found.drop_columns("actual_status"))
 
 

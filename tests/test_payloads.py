@@ -112,7 +112,8 @@ def test_screening_names_the_first_reason_only(spark):
 
 def test_leaves_are_found_at_any_depth_and_shared_paths_all_stay(spark):
     document = {"a": {"b": [1, {"c": True}]}, "e": {}, "a.b": ["x"], "": {"n": None}}
-    rows = payloads(spark, payload(1, "stats", document), payload(2, "stats", "[" * 90 + "7" + "]" * 90))
+    deep = "[" * 90 + "7" + "]" * 90
+    rows = payloads(spark, payload(1, "stats", document), payload(2, "stats", deep))
     assert tuples(nested_json.leaves(rows, "payload", keep=[])) == [
         ("[0]" * 90, "number", 7.0, None),
         ("a.b[0]", "number", 1.0, None),
@@ -122,9 +123,17 @@ def test_leaves_are_found_at_any_depth_and_shared_paths_all_stay(spark):
     ]
 
 
+def test_half_a_surrogate_pair_does_not_fail_the_job(spark):
+    # The torn character is made up for the test.
+    rows = payloads(spark, payload(1, "stats", ["a\ud83d", "😀", "\\ud83d"]))
+    found = tuples(nested_json.leaves(rows, "payload", keep=[]), "leaf_path", "leaf_text")
+    assert found == [("[0]", "a?"), ("[1]", "😀"), ("[2]", "\\ud83d")]
+
+
 def test_renaming_lets_the_later_member_win_and_leaves_values_alone(spark):
     document = {"avgHRV": {"lostName": 1}, "avg_hrv": [{"GPSFixCount": "keepMe"}], "a5MinHigh": 2}
-    renamed = only(nested_json.rename_members(payloads(spark, payload(1, "hrv", document)), "payload", []))
+    rows = payloads(spark, payload(1, "hrv", document))
+    renamed = only(nested_json.rename_members(rows, "payload", keep=[]))
     expected = {"avg_hrv": [{"gps_fix_count": "keepMe"}], "a5_min_high": 2}
     assert json.loads(renamed["normalized_json"]) == expected
     assert renamed["member_names"] == "a5_min_high,avg_hrv,gps_fix_count"

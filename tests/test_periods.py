@@ -45,7 +45,8 @@ def test_summary_and_trend(week_documents, metric, mean, slope, r_squared, p_val
 
 def test_figures_that_do_not_exist_are_left_out(week_documents):
     assert week_documents[1]["deep_sleep_ratio"] == pytest.approx(0.2)
-    assert not {"deep_sleep_trend", "deep_sleep_pct_change", "avg_hrv_5min_low"} & {*week_documents[1]}
+    absent = {"deep_sleep_trend", "deep_sleep_pct_change", "avg_hrv_5min_low"}
+    assert absent.isdisjoint(week_documents[1])
     assert week_documents[2] == {}
 
 

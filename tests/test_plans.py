@@ -13,7 +13,6 @@ from pulselake.operators import (
     daily,
     documents,
     ranges,
-    scans,
     screening,
     series,
     shredding,
@@ -63,8 +62,8 @@ def test_daily_values_prune_dates_types_and_columns_in_one_scan(stored):
 
 
 def test_rows_are_combined_before_every_shuffle(snapshot, stored):
-    feed = snapshot.read(OBSERVATION_FEED)
-    for rows in (daily.daily_metrics(stored), series.chart_points(stored), versions.newest_fed(feed)):
+    newest = versions.newest_fed(snapshot.read(OBSERVATION_FEED))
+    for rows in (daily.daily_metrics(stored), series.chart_points(stored), newest):
         steps = steps_of(rows)
         below_shuffles = [below for below, step in zip(steps, steps[1:]) if step == "Exchange"]
         assert below_shuffles

@@ -22,7 +22,7 @@ from tests.support import (
 
 def test_an_upsert_keeps_the_newest_version_and_rewrites_only_touched_days(spark, warehouse):
     other_day = reading("a.other", "stored", "2025-06-01")
-    stored = [reading(f"a.{name}", "stored", created="2025-06-09") for name in ("new", "old", "tie")]
+    stored = [reading(name, "stored", created="2025-06-09") for name in ("a.new", "a.old", "a.tie")]
     warehouse.create(OBSERVATIONS, observations(spark, other_day, *stored))
     untouched = f"{warehouse.path(OBSERVATIONS)}/obs_date=2025-06-01"
     before = data_files(untouched)
@@ -51,7 +51,8 @@ def test_a_missing_table_is_an_error_and_an_existing_one_is_never_recreated(spar
 def test_landed_payloads_come_back_exactly(spark, tmp_path):
     # The texts are made up for the test.
     texts = [None, "", "null", ' {"é": "\\u00e9\n\r\u2028', "\x00😀"]
-    rows = [payload(n, "hrv", text, fetched="2025-06-09T01:02:03.000004") for n, text in enumerate(texts)]
+    fetched = "2025-06-09T01:02:03.000004"
+    rows = [payload(index, "hrv", text, fetched=fetched) for index, text in enumerate(texts)]
     landing.land(payloads(spark, *rows), PAYLOADS, str(tmp_path))
     landed = landing.read_landed(spark, PAYLOADS, str(tmp_path))
     assert_same_table(landed.toArrow(), payloads(spark, *rows).toArrow())
@@ -76,8 +77,10 @@ def test_pages_and_bounds_do_not_change_a_relational_round_trip(spark, database)
 def test_an_empty_relational_table_imports_but_failures_are_raised(spark, database):
     relational.export_table(users(spark), database, "nobody", column_types="email VARCHAR(3)")
     assert relational.import_table(spark, database, "nobody", "user_id").isEmpty()
-    with pytest.raises(Py4JJavaError, match="truncation"):
+    with pytest.raises(AnalysisException, match="already exists"):
         relational.export_table(users(spark, 1), database, "nobody")
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        relational.export_table(users(spark, 1), database, "nobody", replace=True)
     with pytest.raises(Exception, match="(?i)absent"):
         relational.import_table(spark, database, "absent", "user_id")
 

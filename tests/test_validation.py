@@ -4,7 +4,6 @@ import json
 from datetime import date
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from pulselake.jobs.quality import read_report_part, write_quality_report
