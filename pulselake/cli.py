@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.jobs import analytics, backfill, dashboard, ingest, quality, registry, rollup
+from pulselake.operators.scans import matching
 from pulselake.operators.screening import DEFAULT_DAYS_BACK
 from pulselake.session import build_session
 from pulselake.sources import landing, relational, tables
@@ -51,7 +52,6 @@ _OPTIONS = {
     "--connection": {"type": Path, "help": "JSON file of JDBC options, such as user and password"},
     "--replace": {"action": "store_true", "help": "empty the relational table first"},
     "--split-column": {"required": True, "help": "numeric or time column to read ranges of"},
-    "--tables": {"nargs": "+", "choices": _CORE_TABLES, "required": True, "help": "to query"},
     "--parameters": {"type": json.loads, "help": "JSON object of values for :name markers"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
     "stream": {"choices": _STREAMS},
@@ -120,6 +120,13 @@ def _rebuild(warehouse: Warehouse, args: Arguments) -> None:
     ingest.rebuild_observations(target, payloads, warehouse.read(tables.USERS))
 
 
+@_command("request", "--user-id", "--days-back")
+def _request(warehouse: Warehouse, args: Arguments) -> None:
+    """File a fetch request for one user or for all."""
+    users = matching(warehouse.read(tables.USERS), user_id=args.user_id)
+    backfill.request_fetch(warehouse, users, args.as_of, args.days_back)
+
+
 @_command("backfill", "--source", "--format")
 def _backfill(warehouse: Warehouse, args: Arguments) -> None:
     """Serve the pending fetch requests and queue analytics."""
@@ -181,11 +188,10 @@ def _stream(warehouse: Warehouse, args: Arguments) -> None:
     start(rows, warehouse, interval=args.interval).awaitTermination()
 
 
-@_command("sql", "statement", "--tables", "--parameters", "--rows")
+@_command("sql", "statement", "--parameters", "--rows")
 def _sql(warehouse: Warehouse, args: Arguments) -> None:
     """Print the result of a parameterised SQL statement."""
-    views = {name: warehouse.read(_CORE_TABLES[name]) for name in args.tables}
-    run_sql(warehouse.spark, views, args.statement, args.parameters).show(args.rows, truncate=False)
+    run_sql(warehouse, args.statement, args.parameters).show(args.rows, truncate=False)
 
 
 @_command("export", "table", "--url", "--connection", "--replace")

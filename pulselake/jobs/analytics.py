@@ -23,7 +23,7 @@ from pulselake.vocabulary import COMPLETED, FAILED, PENDING, PERIOD_KEY
 
 def queue_analytics(warehouse: Warehouse, rows: DataFrame, now: datetime) -> None:
     """Make sure that every user in ``rows`` has a pending job; one that is waiting will do."""
-    jobs = warehouse.read_or_create(ANALYTICS_JOBS)
+    jobs = warehouse.open(ANALYTICS_JOBS)
     waiting = jobs.where(F.col("status") == PENDING).select("user_id").distinct()
     users = rows.select("user_id").distinct().join(waiting, "user_id", "left_anti")
     queued = with_fresh_ids(users, "user_id", "job_id", jobs).withColumns(
@@ -40,7 +40,7 @@ def process_pending_jobs(
     A job fails if its user has no observation in any range. Returns the closed jobs with their
     ``documents_saved``.
     """
-    jobs = warehouse.read_or_create(ANALYTICS_JOBS)
+    jobs = warehouse.open(ANALYTICS_JOBS)
     pending = checkpointed(jobs.where(F.col("status") == PENDING))
     saved = refresh_users(warehouse, observations, pending.select("user_id").distinct(), as_of)
     counts = saved.groupBy("user_id").agg(F.count("*").cast("int").alias("documents_saved"))
@@ -107,4 +107,4 @@ def save_statistics(
 
 def current_statistics(warehouse: Warehouse) -> DataFrame:
     """The figures kept by :func:`save_statistics`, one row per user, range and metric."""
-    return warehouse.read_or_create(CURRENT_STATISTICS).select(*PERIOD_KEY, F.inline("statistics"))
+    return warehouse.open(CURRENT_STATISTICS).select(*PERIOD_KEY, F.inline("statistics"))

@@ -70,7 +70,7 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 def migrate_bare_rows(warehouse: Warehouse) -> DataFrame:
     """Add the qualified form of every bare row whose new key is free; return all lifted rows."""
-    lifted = checkpointed(dialects.lift_bare_rows(warehouse.read(OBSERVATIONS)))
+    lifted = checkpointed(dialects.lift_bare_rows(warehouse.open(OBSERVATIONS)))
     warehouse.append(OBSERVATIONS, dialects.additions(lifted))
     return lifted
 

@@ -30,7 +30,7 @@ STANDARD_METRICS = (
 
 def register_users(warehouse: Warehouse, signups: DataFrame, now: datetime) -> None:
     """Add each storable email that is not registered yet, exactly as it is spelled."""
-    users = warehouse.read_or_create(USERS)
+    users = warehouse.open(USERS)
     emails = signups.select("email").where(F.length("email") <= MAX_EMAIL_LENGTH).distinct()
     newcomers = with_fresh_ids(emails.join(users, "email", "left_anti"), "email", "user_id", users)
     warehouse.append(USERS, newcomers.withColumn("created_at", F.lit(now)))

@@ -17,7 +17,7 @@ DEFAULT_DAYS_BACK = 7
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """Drop repeated deliveries. They are whole-row copies, so each task drops its own first."""
-    return payloads.distinct()
+    return payloads.dropDuplicates(["payload_id"])
 
 
 def fetched_for(payloads: DataFrame, today: date, days_back: int = DEFAULT_DAYS_BACK) -> DataFrame:
@@ -34,15 +34,7 @@ def age_in_days(today: date) -> Column:
 
 def described(payloads: DataFrame) -> DataFrame:
     """One row per payload with its ``base_ts`` and ``shape``, each null if unreadable."""
-    text = F.col("payload")
-    shape = (
-        F.when(_is_absent() | json_values.parse(text).isNull(), None)
-        .when(text.rlike(r"\A\s*\{"), "object")
-        .when(text.rlike(r"\A\s*\["), "array")
-        .otherwise("scalar")
-    )
-    dated = distinct_payloads(payloads).withColumn("base_ts", report_time(F.col("report_date")))
-    return with_costly_column(dated, "shape", shape)
+    return _describe(distinct_payloads(payloads))
 
 
 def readable(payloads: DataFrame) -> DataFrame:
@@ -60,8 +52,9 @@ def screened(payloads: DataFrame, users: DataFrame) -> DataFrame:
         .when(~F.col("is_registered"), "unknown_user")
         .otherwise(ACCEPTED)
     )
+    marked = with_is_registered(distinct_payloads(payloads), users, spread_by=["payload_id"])
     return (
-        with_is_registered(described(payloads), users, spread_by=["payload_id"])
+        _describe(marked)
         .withColumn("outcome", outcome)
         .withColumn("shape", F.when(is_accepted(), F.col("shape")))
         .drop("is_registered")
@@ -73,5 +66,17 @@ def is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
 
+def _describe(payloads: DataFrame) -> DataFrame:
+    text = F.col("payload")
+    shape = (
+        F.when(_is_absent() | json_values.parse(text).isNull(), None)
+        .when(text.rlike(r"\A\s*\{"), "object")
+        .when(text.rlike(r"\A\s*\["), "array")
+        .otherwise("scalar")
+    )
+    dated = payloads.withColumn("base_ts", report_time(F.col("report_date")))
+    return with_costly_column(dated, "shape", shape)
+
+
 def _is_absent() -> Column:
     return F.col("payload").isNull() | F.col("payload").rlike(r"\A\s*null\s*\z")

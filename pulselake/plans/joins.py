@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.plans.reuse import checkpointed
+
 BROADCAST_USER_LIMIT = 2_000_000
-_SALTS = 32
+
+# A user is hot above one part in this many of all rows, so fewer than this many users can be.
+_SHARES = 10_000
 
 
 def join_users(
@@ -19,15 +23,22 @@ def join_users(
     """Join on ``user_id`` to ``users``, which has a few fixed-width columns per user.
 
     ``users`` is counted first and broadcast only if it is within ``broadcast_limit`` rows.
-    Beyond that, each user's rows are salted by the ``spread_by`` columns. A plain shuffle join
-    would not do: a later aggregation by user reuses its partitioning, and Spark then declines to
-    split the hot user's partition.
+    Beyond that, the hot users' rows are salted by the ``spread_by`` columns, in proportion to
+    their share. A plain shuffle join would not do: a later aggregation by user reuses its
+    partitioning, and Spark then declines to split the hot user's partition.
     """
     if users.count() <= broadcast_limit:
         return rows.join(F.broadcast(users), "user_id", how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    copies = users.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, ["user_id", "_salt"], how).drop("_salt")
+    hot = F.broadcast(_hot_users(rows))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, "user_id", "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*spread_by), salts)
+    )
+    copies = users.join(hot, "user_id", "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    joined = salted.drop("_salts").join(copies.drop("_salts"), ["user_id", "_salt"], how)
+    return joined.drop("_salt")
 
 
 def of_users(rows: DataFrame, users: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -40,3 +51,10 @@ def with_is_registered(rows: DataFrame, users: DataFrame, spread_by: Sequence[st
     marks = users.select("user_id", F.lit(True).alias("is_registered"))
     joined = join_users(rows, marks, "left", spread_by)
     return joined.withColumn("is_registered", F.col("is_registered").isNotNull())
+
+
+def _hot_users(rows: DataFrame) -> DataFrame:
+    """Each hot user with the number of ``_salts`` that brings their slices down to one share."""
+    counts = checkpointed(rows.groupBy("user_id").count())
+    salts = F.ceil(F.col("count") / counts.select(F.sum("count")).scalar() * _SHARES)
+    return counts.select("user_id", salts.alias("_salts")).where("_salts > 1")

@@ -128,7 +128,7 @@ def seed_metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_readings(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read_or_create(OBSERVATIONS).select(
+    return warehouse.open(OBSERVATIONS).select(
         *OBSERVATION_KEY,
         "value_json",
         json_values.lone_number(F.col("value_json")).alias("reading"),

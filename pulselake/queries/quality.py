@@ -135,7 +135,7 @@ def stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = snapshot.working_copy()
     feed = replay(snapshot.read(OBSERVATION_FEED), OBSERVATION_FEED)
     start_feed_validation(feed, warehouse).awaitTermination()
-    counts = warehouse.read_or_create(FEED_ERROR_COUNTS)
+    counts = warehouse.open(FEED_ERROR_COUNTS)
     return counts.select(*FEED_ERROR_COUNTS.columns).drop("batch_id")
 
 

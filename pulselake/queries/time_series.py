@@ -96,7 +96,7 @@ def stream_heart_rate_hourly(
     warehouse = snapshot.working_copy()
     feed = replay(snapshot.read(OBSERVATION_FEED), OBSERVATION_FEED)
     start_hourly_heart_rate(feed, warehouse, rollup.refresh_range(as_of)).awaitTermination()
-    return warehouse.read_or_create(HEART_RATE_HOURLY).select(*HEART_RATE_HOURLY.columns)
+    return warehouse.open(HEART_RATE_HOURLY).select(*HEART_RATE_HOURLY.columns)
 
 
 def stream_daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def stream_daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = snapshot.working_copy()
     feed = replay(snapshot.read(OBSERVATION_FEED), OBSERVATION_FEED)
     start_daily_steps(feed, warehouse).awaitTermination()
-    return warehouse.read_or_create(DAILY_STEPS).select(*DAILY_STEPS.columns)
+    return warehouse.open(DAILY_STEPS).select(*DAILY_STEPS.columns)
 
 
 def _observations(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:

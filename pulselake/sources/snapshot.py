@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.times import utc_date
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.reuse import scratch_folder
+from pulselake.sources import files
 from pulselake.sources.tables import OBSERVATIONS, PAYLOADS, Table
 from pulselake.sources.warehouse import Warehouse
 
@@ -25,6 +26,10 @@ class Snapshot:
         """Where a table's export lies."""
         return f"{str(self.folder).rstrip('/')}/{table.name}.parquet"
 
+    def has(self, table: Table) -> bool:
+        """Whether a table was exported."""
+        return bool(files.find(self.spark, self.path(table)))
+
     def read(self, table: Table) -> DataFrame:
         """A table's rows under its declared schema."""
         return self.spark.read.schema(table.schema).parquet(self.path(table))

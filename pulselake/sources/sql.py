@@ -1,22 +1,26 @@
-"""Ad-hoc SQL over named tables."""
+"""Ad-hoc SQL over stored tables."""
 
-from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from pulselake.sources.snapshot import Snapshot
+from pulselake.sources.tables import ALL_TABLES
+from pulselake.sources.warehouse import Warehouse
 
 
 def run_sql(
-    spark: SparkSession,
-    tables: Mapping[str, DataFrame],
+    store: Snapshot | Warehouse,
     statement: str,
     parameters: dict[str, Any] | list[Any] | None = None,
 ) -> DataFrame:
-    """Run ``statement`` with each of ``tables`` visible as a temporary view of its name.
+    """Run ``statement`` with the store's tables visible as temporary views of their names.
 
-    ``parameters`` fill ``:name`` or ``?`` markers. They are bound as values after parsing, so
-    their content can never change the statement. Errors are raised, not turned into no rows.
+    ``parameters`` fill ``:name`` or ``?`` markers. They are bound as values, so their content can
+    never change the statement. Errors are raised, not turned into an empty result.
     """
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(statement, args=parameters)
+    for table in ALL_TABLES:
+        # Opening a table lists its files, which is not worth doing for one that is never named.
+        if table.name in statement.lower() and store.has(table):
+            store.read(table).createOrReplaceTempView(table.name)
+    return store.spark.sql(statement, args=parameters)

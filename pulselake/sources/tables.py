@@ -320,3 +320,22 @@ CORE_TABLES = (
     DETAILED_METRICS,
     USER_ANALYTICS,
 )
+
+ALL_TABLES = (
+    *CORE_TABLES,
+    PAYLOADS,
+    OBSERVATION_FEED,
+    SIGNUPS,
+    VALIDATION_RULES,
+    HEART_RATE_READINGS,
+    STEP_INTERVALS,
+    CURRENT_STATISTICS,
+    HEART_RATE_HOURLY,
+    DAILY_STEPS,
+    VALIDATED_DAILY_METRICS,
+    REJECTED_PAYLOADS,
+    REJECTED_FEED,
+    QUARANTINE,
+    FEED_ERRORS,
+    FEED_ERROR_COUNTS,
+)

@@ -1,18 +1,18 @@
 """Keyed Parquet tables under one folder.
 
-Every write is a single Spark write, so a lost executor or a failed job leaves the table as it
-was, and every write can be repeated. Plain Parquet has no transactions, though: a table takes one
-writer at a time, and the folders of an upsert are swapped in one by one when the job commits.
+Every change is a single Spark write, which survives lost executors and can be repeated after a
+stop. Plain Parquet has no transactions, though: a table takes one writer at a time, and readers
+see the partitions of an upsert change one by one.
 """
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.plans.ordering import keep_first
 from pulselake.plans.reuse import checkpointed
+from pulselake.sources import files
 from pulselake.sources.tables import Table, as_ddl
 
 
@@ -27,20 +27,21 @@ class Warehouse:
         """The folder of a table."""
         return f"{self.root.rstrip('/')}/{table.name}"
 
+    def has(self, table: Table) -> bool:
+        """Whether a table exists."""
+        return bool(files.find(self.spark, self.path(table)))
+
     def read(self, table: Table) -> DataFrame:
         """A table's rows with its partition column. Raises if the table does not exist."""
-        columns = _stored_columns(table)
-        return self.spark.read.schema(as_ddl(columns)).parquet(self.path(table)).select(*columns)
-
-    def read_or_create(self, table: Table) -> DataFrame:
-        """A table's rows, after creating it empty if it is missing."""
-        try:
-            return self.read(table)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-        nothing = self.spark.range(0).withColumns(dict.fromkeys(table.columns, F.lit(None)))
-        _writer(_conform(nothing, table), table).mode("ignore").parquet(self.path(table))
+        return self._read_folder(table, self.path(table))
+
+    def open(self, table: Table) -> DataFrame:
+        """Read a table as its writer: create it if missing, and finish an interrupted upsert."""
+        if self.has(table):
+            self._finish_interrupted_swaps(table)
+        else:
+            nothing = self.spark.range(0).withColumns(dict.fromkeys(table.columns, F.lit(None)))
+            _writer(_conform(nothing, table), table).mode("ignore").parquet(self.path(table))
         return self.read(table)
 
     def create(self, table: Table, rows: DataFrame) -> None:
@@ -57,7 +58,7 @@ class Warehouse:
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, that the table lacks. Stored rows never change."""
-        self.append(table, rows.join(self.read_or_create(table), list(table.key), "left_anti"))
+        self.append(table, rows.join(self.open(table), list(table.key), "left_anti"))
 
     def upsert(self, table: Table, rows: DataFrame) -> list:
         """Merge ``rows``, one per key, into a partitioned table; return the partitions touched.
@@ -68,7 +69,7 @@ class Warehouse:
         """
         partition = table.partitioning.column
         key = list(dict.fromkeys([partition, *table.key]))
-        stored = self.read_or_create(table)
+        stored = self.open(table)
         incoming = checkpointed(_conform(rows, table))
         touched = [row[0] for row in incoming.select(partition).distinct().collect()]
         if touched:
@@ -80,9 +81,29 @@ class Warehouse:
             )
             newest_first = [F.desc(column) for column in (*table.version, "_incoming")]
             merged = keep_first(rivals, key, newest_first).drop("_incoming")
-            _writer(merged, table, "dynamic").mode("overwrite").parquet(self.path(table))
+            self._swap_partitions(table, merged)
         return touched
 
+    def _read_folder(self, table: Table, folder: str) -> DataFrame:
+        columns = _stored_columns(table)
+        return self.spark.read.schema(as_ddl(columns)).parquet(folder).select(*columns)
+
+    def _swap_partitions(self, table: Table, rows: DataFrame) -> None:
+        _writer(rows, table, "dynamic").mode("overwrite").parquet(self.path(table))
+
+    def _finish_interrupted_swaps(self, table: Table) -> None:
+        """Bring in partitions that were fully written when their application was killed.
+
+        Spark stages new partitions in a hidden folder, marks that complete, and then drops each
+        old partition before it moves the new one in. A kill in between leaves the only copy of a
+        partition in the staging folder, and a plain rerun would lose its stored rows.
+        """
+        for marker in files.find(self.spark, f"{self.path(table)}/.spark-staging-*/_SUCCESS"):
+            staging = marker.removesuffix("/_SUCCESS")
+            if not files.find(self.spark, f"{staging}/_SWAPPED_IN"):
+                self._swap_partitions(table, self._read_folder(table, staging))
+                files.touch(self.spark, f"{staging}/_SWAPPED_IN")
+
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         # Rebalancing splits a large partition over many tasks and packs small ones together.
         folders = _partition_columns(table)

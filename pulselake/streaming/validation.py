@@ -55,7 +55,7 @@ def _updated_counts(warehouse: Warehouse, verdicts: DataFrame, batch_id: int) ->
             for name, codes in ERROR_COUNTS.items()
         ],
     )
-    stored = warehouse.read_or_create(FEED_ERROR_COUNTS)
+    stored = warehouse.open(FEED_ERROR_COUNTS)
     totals = [
         (added[name] + F.coalesce(stored[name], F.lit(0))).alias(name)
         for name in ("total_records", *ERROR_COUNTS)

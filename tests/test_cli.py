@@ -18,11 +18,14 @@ def test_a_new_warehouse_is_filled_and_queried_step_by_step(spark, warehouse, tm
     steps = payload(1, "steps", [{"steps": 12000}, {"steps": 345}], user=user)
     landing.land(payloads(spark, steps), tables.PAYLOADS, landed)
 
-    run("ingest", "--source", landed)
+    run("ingest", "--source", landed, "--days-back", "1")
+    assert warehouse.read(tables.OBSERVATIONS).isEmpty()
+    run("request", "--user-id", str(user), "--days-back", "3")
+    run("backfill", "--source", landed)
     run("analytics")
     run("insights", "--output", reports)
     statement = "SELECT metric_value FROM detailed_metrics WHERE metric_name = :name"
-    run("sql", statement, "--parameters", '{"name": "steps"}', "--tables", "detailed_metrics")
+    run("sql", statement, "--parameters", '{"name": "steps"}')
 
     cards = spark.read.parquet(f"{reports}/kpi_summary").where("time_range = 'week'")
     assert only(cards.where("kpi = 'avg_steps'"))["display_text"] == "12,345"

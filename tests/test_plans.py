@@ -98,6 +98,16 @@ def test_the_salted_join_gives_what_the_broadcast_gives(spark, skewed, how):
     assert_same_table(salted.toArrow(), joins.join_users(skewed, known, how, ["id"]).toArrow())
 
 
+def test_the_salted_join_spreads_the_hot_user_over_all_tasks(spark, skewed):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plain.conf.set("spark.sql.adaptive.enabled", False)
+    rows = plain.createDataFrame(skewed.toArrow())
+    joined = joins.join_users(rows, plain.range(50).toDF("user_id"), "inner", ["id"], 0)
+    sizes = [size for (size,) in tuples(joined.groupBy(F.spark_partition_id()).count(), "count")]
+    assert len(sizes) > 1 and max(sizes) < 1.2 * min(sizes)
+
+
 def test_counting_in_slices_equals_one_window_per_group(skewed):
     counted = ordering.with_count_before(skewed, "user_id", ["id"], F.floor(F.col("id") / 70))
     whole = F.row_number().over(Window.partitionBy("user_id").orderBy("id")) - 1

@@ -1,5 +1,7 @@
 """Stored tables, landing folders, relational stores and SQL."""
 
+from pathlib import Path
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -40,10 +42,24 @@ def test_an_upsert_keeps_the_newest_version_and_rewrites_only_touched_days(spark
     assert before and data_files(untouched) == before
 
 
+def test_a_partition_that_a_killed_commit_left_in_staging_is_brought_back_once(spark, warehouse):
+    warehouse.create(OBSERVATIONS, observations(spark, reading("a.stored", 1)))
+    folder = Path(warehouse.path(OBSERVATIONS))
+    staging = folder / ".spark-staging-killed"
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    (folder / "obs_date=2025-06-09").rename(staging / "obs_date=2025-06-09")
+
+    for name in ("a.first", "a.second"):
+        warehouse.upsert(OBSERVATIONS, observations(spark, reading(name, 1)))
+    names = tuples(warehouse.read(OBSERVATIONS), "metric_name")
+    assert names == [("a.first",), ("a.second",), ("a.stored",)]
+
+
 def test_a_missing_table_is_an_error_and_an_existing_one_is_never_recreated(spark, warehouse):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         warehouse.read(USERS)
-    assert warehouse.read_or_create(USERS).isEmpty()
+    assert warehouse.open(USERS).isEmpty()
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         warehouse.create(USERS, users(spark, 1))
 
@@ -85,9 +101,10 @@ def test_an_empty_relational_table_imports_but_failures_are_raised(spark, databa
         relational.import_table(spark, database, "absent", "user_id")
 
 
-def test_sql_parameters_are_only_values_and_errors_are_raised(spark):
-    tables, statement = {"people": users(spark, 1, 2)}, "SELECT user_id FROM people WHERE email = ?"
-    assert tuples(run_sql(spark, tables, statement, ["user2@example.com"])) == [(2,)]
-    assert tuples(run_sql(spark, tables, statement, ["x' OR '1'='1"])) == []
+def test_sql_parameters_are_only_values_and_errors_are_raised(spark, warehouse):
+    warehouse.create(USERS, users(spark, 1, 2))
+    statement = "SELECT user_id FROM Users WHERE email = ?"
+    assert tuples(run_sql(warehouse, statement, ["user2@example.com"])) == [(2,)]
+    assert tuples(run_sql(warehouse, statement, ["x' OR '1'='1"])) == []
     with pytest.raises(AnalysisException):
-        run_sql(spark, tables, "SELECT shoe_size FROM people")
+        run_sql(warehouse, "SELECT shoe_size FROM users")
