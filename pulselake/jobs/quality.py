@@ -52,11 +52,10 @@ def write_quality_report(
     errors = checkpointed(_invalid(rows))
     by_type = checkpointed(quality.type_statistics(quality.counts_apart(rows, errors)))
     scores = quality.overall_scores(by_type, ruled_types)
-    day_count = (end_date - start_date).days + 1
     details = {
         "errors": errors.drop("created_at"),
         "data_type_stats": by_type,
-        "recommendations": quality.recommendations(scores, ruled_types, day_count),
+        "recommendations": quality.recommendations(scores, ruled_types, (start_date, end_date)),
     }
     writes = [partial(_write_part, part, folder, name) for name, part in details.items()]
     run_together(observations.sparkSession, writes)

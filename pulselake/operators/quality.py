@@ -1,6 +1,7 @@
 """Rates, error lists and recommendations from verdicts; see :mod:`.validation`."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,9 +79,10 @@ def user_scores(verdicts: DataFrame, users: DataFrame, ruled_types: Sequence[str
 
 
 def recommendations(
-    scores: DataFrame, ruled_types: Sequence[str], day_count: int, by: Sequence[str] = ()
+    scores: DataFrame, ruled_types: Sequence[str], dates: tuple[date, date], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The ordered findings for each row of scores, or one all-clear if it has none."""
+    """The ordered findings for each row of scores over ``dates``, or else one all-clear."""
+    day_count = (dates[1] - dates[0]).days + 1
     validity, completeness = F.col("validity_rate"), F.col("data_completeness")
     missing = F.array_join(F.array_except(F.lit(sorted(ruled_types)), "ruled.data_type"), ",")
     general = F.array(

@@ -5,7 +5,10 @@ session's shared folder, and returns what the job stored. Beside each module, a
 states the same results in DuckDB SQL, which the tests compare them with.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 # The instant at which the sample snapshot was exported. Pass `as_of` to look at another.
 SNAPSHOT_TIME = datetime(2025, 6, 10, 12, tzinfo=UTC)
+
+# The first and last UTC date that the quality reports cover unless told otherwise.
+REPORT_DATES = (date(2025, 5, 30), date(2025, 6, 4))

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from pulselake.jobs.dashboard import publish_insights
 from pulselake.operators import insights
 from pulselake.plans.reuse import scratch_folder
-from pulselake.sources.snapshot import Snapshot, spread
-from pulselake.sources.tables import USER_ANALYTICS
+from pulselake.sources.snapshot import Snapshot
 from pulselake.vocabulary import PERIOD_KEY
 
 # For each published table: the name of its count, and the column whose values are counted.
@@ -22,7 +21,7 @@ _PUBLISHED_COUNTS = {
 
 def dashboard_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the page's tables, and count what each document contributed to them."""
-    tables = publish_insights(_documents(spark, data_dir), scratch_folder(spark))
+    tables = publish_insights(Snapshot(spark, data_dir).documents(), scratch_folder(spark))
     summary = tables["insight_documents"].select(*PERIOD_KEY, "end_date")
     for table, (name, counted) in _PUBLISHED_COUNTS.items():
         counts = tables[table].groupBy(*PERIOD_KEY).agg(F.count(counted).alias(name))
@@ -32,7 +31,7 @@ def dashboard_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest document of each user and range, unchanged."""
-    return insights.latest_documents(_documents(spark, data_dir))
+    return insights.latest_documents(Snapshot(spark, data_dir).documents())
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +59,5 @@ def trend_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.trend_labels(_parsed(spark, data_dir))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(Snapshot(spark, data_dir).read(USER_ANALYTICS), PERIOD_KEY)
-
-
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.with_members(latest_analytics(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pulselake.jobs import quality as quality_jobs
 from pulselake.operators import constraints, coverage, quality, scans, validation
 from pulselake.plans.reuse import scratch_folder
-from pulselake.queries import SNAPSHOT_TIME
+from pulselake.queries import REPORT_DATES, SNAPSHOT_TIME
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import (
     FEED_ERROR_COUNTS,
@@ -22,9 +22,6 @@ from pulselake.streaming.runner import replay
 from pulselake.streaming.validation import start_feed_validation
 from pulselake.vocabulary import OBSERVATION_KEY
 
-# The first and last UTC date that the reports cover unless told otherwise.
-REPORT_DATES = (date(2025, 5, 30), date(2025, 6, 4))
-
 _SCORE_COLUMNS = ("total_records", "valid_records", "invalid_records")
 _RATE_COLUMNS = ("validity_rate", "data_completeness")
 
@@ -102,8 +99,16 @@ def quality_recommendations(
 ) -> DataFrame:
     """What to look into for each registered user, in order."""
     scores = _user_scores(spark, data_dir, dates)
-    day_count = (dates[1] - dates[0]).days + 1
-    return quality.recommendations(scores, validation.ruled_types(), day_count, by=["user_id"])
+    return quality.recommendations(scores, validation.ruled_types(), dates, by=["user_id"])
+
+
+def overall_recommendations(
+    spark: SparkSession, data_dir: str, dates: tuple[date, date] = REPORT_DATES
+) -> DataFrame:
+    """What to look into across all users' data, as the quality report words it."""
+    by_type = validation_type_stats(spark, data_dir, dates)
+    ruled_types = validation.ruled_types()
+    return quality.recommendations(quality.overall_scores(by_type, ruled_types), ruled_types, dates)
 
 
 def write_quality_report(

@@ -108,10 +108,15 @@ SELECT data_type, {_COUNTS}, 100 * invalid_records / total_records AS error_rate
 FROM ({_REPORTED}) GROUP BY data_type
 """
 
-QUALITY_METRICS = f"""
-SELECT user_id, {_COUNTS}, {_RATES}
-FROM users LEFT JOIN ({_REPORTED}) USING (user_id) GROUP BY user_id
-"""
+
+def _scores_of(users: str, verdicts: str) -> str:
+    return f"""
+    SELECT user_id, {_COUNTS}, {_RATES}
+    FROM {users} LEFT JOIN ({verdicts}) USING (user_id) GROUP BY user_id
+    """
+
+
+QUALITY_METRICS = _scores_of("users", _REPORTED)
 
 QUALITY_REPORT_SUMMARY = f"""
 SELECT DATE '2025-05-30' AS start_date, DATE '2025-06-04' AS end_date, {_COUNTS},
@@ -120,31 +125,45 @@ SELECT DATE '2025-05-30' AS start_date, DATE '2025-06-04' AS end_date, {_COUNTS}
 FROM ({_REPORTED})
 """
 
-QUALITY_RECOMMENDATIONS = f"""
-WITH scores AS ({QUALITY_METRICS}), types AS (
-    SELECT user_id, data_type, {_COUNTS} FROM ({_REPORTED}) GROUP BY user_id, data_type
-), findings(user_id, place, kind, subject, figure) AS (
-    SELECT user_id, 1, 'low_validity', NULL, validity_rate FROM scores WHERE validity_rate < 95
-    UNION ALL
-    SELECT user_id, 2, 'missing_types', string_agg(data_type, ',' ORDER BY data_type),
-        data_completeness
-    FROM (SELECT *, unnest({_RULED_TYPES}) AS data_type FROM scores)
-    ANTI JOIN types USING (user_id, data_type) GROUP BY user_id, data_completeness
-    UNION ALL
-    SELECT user_id, 3, 'high_error_rate', data_type, 100 * invalid_records / total_records
-    FROM types WHERE 10 * invalid_records > total_records
-    UNION ALL
-    SELECT user_id, 4, 'few_records', data_type, total_records
-    FROM types WHERE total_records < 6 AND data_type IN {_RULED_TYPES}
-)
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY place, subject)::INT AS ordinal,
-    coalesce(kind, 'all_clear') AS kind, subject, figure,
-    CASE place WHEN 1 THEN 'Under 95% of the records are valid; look for a pattern in the errors.'
-        WHEN 2 THEN 'No records arrived for: ' || subject
-        WHEN 3 THEN 'Over 10% of the records are invalid; check the device for: ' || subject
-        WHEN 4 THEN 'There are fewer records than days; consider a backfill of: ' || subject
-        ELSE 'Nothing needs attention.' END AS message
-FROM users LEFT JOIN findings USING (user_id)
+_MESSAGE = """CASE place
+    WHEN 1 THEN 'Under 95% of the records are valid; look for a pattern in the errors.'
+    WHEN 2 THEN 'No records arrived for: ' || subject
+    WHEN 3 THEN 'Over 10% of the records are invalid; check the device for: ' || subject
+    WHEN 4 THEN 'There are fewer records than days; consider a backfill of: ' || subject
+    ELSE 'Nothing needs attention.' END"""
+
+
+def _recommendations_for(users: str, verdicts: str) -> str:
+    return f"""
+    WITH scores AS ({_scores_of(users, verdicts)}), types AS (
+        SELECT user_id, data_type, {_COUNTS} FROM ({verdicts}) GROUP BY user_id, data_type
+    ), findings(user_id, place, kind, subject, figure) AS (
+        SELECT user_id, 1, 'low_validity', NULL, validity_rate FROM scores WHERE validity_rate < 95
+        UNION ALL
+        SELECT user_id, 2, 'missing_types', string_agg(data_type, ',' ORDER BY data_type),
+            data_completeness
+        FROM (SELECT *, unnest({_RULED_TYPES}) AS data_type FROM scores)
+        ANTI JOIN types USING (user_id, data_type) GROUP BY user_id, data_completeness
+        UNION ALL
+        SELECT user_id, 3, 'high_error_rate', data_type, 100 * invalid_records / total_records
+        FROM types WHERE 10 * invalid_records > total_records
+        UNION ALL
+        SELECT user_id, 4, 'few_records', data_type, total_records
+        FROM types WHERE total_records < 6 AND data_type IN {_RULED_TYPES}
+    )
+    SELECT user_id,
+        row_number() OVER (PARTITION BY user_id ORDER BY place, subject)::INT AS ordinal,
+        coalesce(kind, 'all_clear') AS kind, subject, figure, {_MESSAGE} AS message
+    FROM {users} LEFT JOIN findings USING (user_id)
+    """
+
+
+QUALITY_RECOMMENDATIONS = _recommendations_for("users", _REPORTED)
+
+_AS_ONE_USER = f"SELECT * REPLACE (0 AS user_id) FROM ({_REPORTED})"
+
+OVERALL_RECOMMENDATIONS = f"""
+SELECT * EXCLUDE (user_id) FROM ({_recommendations_for("(SELECT 0 AS user_id)", _AS_ONE_USER)})
 """
 
 _KEYED_FEED = """(SELECT DISTINCT * FROM observation_feed WHERE user_id IS NOT NULL

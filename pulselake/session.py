@@ -43,7 +43,8 @@ def local_session(cores: int, memory: str = "8g", java_options: str = "") -> Spa
             "spark.driver.extraJavaOptions": java_options,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
-            # Readings compress so well that a small shuffle block is still worth a core.
+            # Readings compress so well that a small split or shuffle block is still worth a core.
+            "spark.sql.files.openCostInBytes": "64k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
             # Listing local folders directly is quicker than starting a job to list them.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

@@ -1,16 +1,26 @@
-"""The two file-system calls that DataFrames lack, on any file system that Spark can reach."""
+"""The few file-system calls that DataFrames lack, on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, hidden ones included."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or ()]
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def size(spark: SparkSession, file_or_folder: str) -> int:
+    """The number of bytes in a file, or in all files under a folder."""
+    file_system, path = _locate(spark, file_or_folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file unless it exists."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(file)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(path)
+    file_system, path = _locate(spark, file)
+    file_system.createNewFile(path)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -11,8 +11,11 @@ from pulselake.functions.times import utc_date
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.reuse import scratch_folder
 from pulselake.sources import files
-from pulselake.sources.tables import OBSERVATIONS, PAYLOADS, Table
+from pulselake.sources.tables import OBSERVATIONS, PAYLOADS, USER_ANALYTICS, Table
 from pulselake.sources.warehouse import Warehouse
+from pulselake.vocabulary import PERIOD_KEY
+
+_SMALL_BYTES_PER_CORE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -37,11 +40,15 @@ class Snapshot:
     def observations(self) -> DataFrame:
         """The observations with their ``obs_date``, laid out for parsing their values."""
         dated = self.read(OBSERVATIONS).withColumn("obs_date", utc_date(F.col("ts")))
-        return spread(dated, ["user_id", "obs_date"])
+        return self._spread_if_small(OBSERVATIONS, dated, ["user_id", "obs_date"])
 
     def payloads(self) -> DataFrame:
         """The payloads, laid out for parsing."""
-        return spread(self.read(PAYLOADS), PAYLOADS.key)
+        return self._spread_if_small(PAYLOADS, self.read(PAYLOADS), PAYLOADS.key)
+
+    def documents(self) -> DataFrame:
+        """The stored period documents, laid out for parsing."""
+        return self._spread_if_small(USER_ANALYTICS, self.read(USER_ANALYTICS), PERIOD_KEY)
 
     def working_copy(self, *tables: Table) -> Warehouse:
         """A new warehouse in the shared folder, holding copies of ``tables``."""
@@ -54,12 +61,15 @@ class Snapshot:
         copies = [partial(warehouse.create, table, self.read(table)) for table in tables]
         run_together(self.spark, copies)
 
-
-def spread(scan: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Deal a file scan out to all cores if it would leave more than half of them idle.
-
-    A few megabytes of Parquet are one split, yet can hold a million JSON values to parse. A
-    larger scan has enough splits of its own and is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    def _spread_if_small(self, table: Table, scan: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Deal a table out to all cores if it is too small to be split among them.
+
+        A few megabytes of Parquet are one split, yet can hold a million JSON values to parse. A
+        larger table has enough splits of its own and is not shuffled here.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = (
+            len(scan.inputFiles()) < cores
+            and files.size(self.spark, self.path(table)) < cores * _SMALL_BYTES_PER_CORE
+        )
+        return scan.repartition(cores, *by) if is_small else scan

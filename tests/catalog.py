@@ -95,6 +95,7 @@ SQL_OF_QUERY = {
     quality.validation_type_stats: quality_sql.VALIDATION_TYPE_STATS,
     quality.quality_metrics: quality_sql.QUALITY_METRICS,
     quality.quality_recommendations: quality_sql.QUALITY_RECOMMENDATIONS,
+    quality.overall_recommendations: quality_sql.OVERALL_RECOMMENDATIONS,
     quality.write_quality_report: quality_sql.QUALITY_REPORT_SUMMARY,
     quality.stream_validation: quality_sql.STREAM_VALIDATION,
     quality.check_constraints: quality_sql.CHECK_CONSTRAINTS,

@@ -70,6 +70,13 @@ def test_rows_are_combined_before_every_shuffle(snapshot, stored):
         assert all(step.endswith(("Aggregate", "GroupLimit")) for step in below_shuffles)
 
 
+def test_only_a_table_too_small_to_split_is_dealt_out_to_the_cores(spark, snapshot, tmp_path):
+    in_many_files = Snapshot(spark, str(tmp_path))
+    snapshot.read(OBSERVATIONS).repartition(16).write.parquet(in_many_files.path(OBSERVATIONS))
+    assert "Exchange" in steps_of(snapshot.observations())
+    assert "Exchange" not in steps_of(in_many_files.observations())
+
+
 def test_shredding_and_judging_need_no_shuffle_and_no_python(snapshot, stored):
     described = reuse.checkpointed(screening.readable(snapshot.read(PAYLOADS)))
     for rows in (shredding.shred(described), validation.validate(stored)):

@@ -91,7 +91,7 @@ def test_a_rate_exactly_on_its_threshold_is_no_finding(spark):
         [*rows(1, "sleep", 9, 1), *rows(1, "steps", 10, 0), *rows(2, "steps", 1, 1)],
     )
     scores = quality.user_scores(verdicts, users(spark, 1, 2, 3), ["sleep", "steps"])
-    found = quality.recommendations(scores, ["sleep", "steps"], day_count=10, by=["user_id"])
+    found = quality.recommendations(scores, ["sleep", "steps"], (days_ago(9), TODAY), ["user_id"])
     assert tuples(found.drop("message")) == [
         (1, 1, "all_clear", None, None),
         (2, 1, "low_validity", None, 50),
