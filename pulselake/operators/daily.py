@@ -1,11 +1,12 @@
 """The fourteen daily health metrics.
 
-Each observation is first given a *role*, which says what its number is for, and an ``amount``.
-One aggregation per user and day then folds the roles into metrics. No join is involved, and both
-aggregations in this module combine rows before they shuffle.
+Each observation is first matched to the *source* that it counts as, which gives it a role and an
+``amount``. One aggregation per user and day then folds the roles into metrics. No join is
+involved, and both aggregations in this module combine rows before they shuffle.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,48 +16,54 @@ from pulselake.functions.times import SECONDS_PER_HOUR
 from pulselake.operators.scans import with_obs_date
 from pulselake.vocabulary import DAILY_METRICS, STEP_COUNT_NAME, STEP_INTERVAL_PREFIX
 
-# Per data type, the members that can decide a row, by priority, and the role that each gives it.
-# Except for resting_hr, the catch-all member "value" counts only if the name starts with the type.
-MEMBER_ROLES = {
-    "heart_rate": {
-        "restingHeartRate": "general_resting_hr",
-        "value": "avg_hr",
-        "avgHeartRate": "avg_hr",
-        "heartRateValues": "avg_hr",
-    },
-    "resting_hr": {"value": "resting_hr", "restingHeartRate": "resting_hr"},
-    "sleep": {
-        "sleepTimeSeconds": "sleep_duration",
-        "totalSleepTimeSeconds": "sleep_duration",
-        "deepSleepSeconds": "deep_sleep",
-    },
-    "stress": {
-        "avgStressLevel": "avg_stress",
-        "overallStressLevel": "avg_stress",
-        "value": "avg_stress",
-    },
-    "hrv": {
-        "weeklyAvg": "hrv_weekly_avg",
-        "lastNightAvg": "hrv_last_night_avg",
-        "lastNight5MinHigh": "hrv_5min_high",
-        "lastNight5MinLow": "hrv_5min_low",
-        "hrvValue": "hrv_readings_avg",
-        "avgHRV": "legacy_hrv",
-        "value": "legacy_hrv",
-    },
-    "body_battery": {"bodyBatteryValue": "avg_body_battery", "value": "avg_body_battery"},
-    "spo2": {"avgSpo2": "avg_spo2", "value": "avg_spo2"},
-}
-DAILY_TYPES = ("steps", *MEMBER_ROLES)
-
-# Every way in which a row can contribute, as type, member and role. A row carries the position of
-# its way, because each aggregate tests it again and numbers compare faster than names.
-_WAYS = (
-    ("steps", "count", "step_total"),
-    ("steps", "steps", "step_interval"),
-    ("steps", None, "step_total"),
-    *((data_type, *entry) for data_type, roles in MEMBER_ROLES.items() for entry in roles.items()),
+
+class Source(NamedTuple):
+    """A member of one data type's values, and the role that its number plays in a day."""
+
+    data_type: str
+    member: str
+    role: str
+    name_prefix: str = ""
+
+
+# Step rows are told apart by name. The oldest loader wrote a day's total inside a JSON string.
+_STEP_INTERVAL = Source("steps", "steps", "step_interval")
+_STEP_COUNT = Source("steps", "count", "step_total")
+_LEGACY_STEPS = Source("steps", "total", "step_total")
+
+# In any other row, the first of its type's members that is not blank decides.
+SOURCES = (
+    _STEP_INTERVAL,
+    _STEP_COUNT,
+    _LEGACY_STEPS,
+    Source("heart_rate", "restingHeartRate", "general_resting_hr"),
+    Source("heart_rate", "value", "avg_hr", name_prefix="heart_rate"),
+    Source("heart_rate", "avgHeartRate", "avg_hr"),
+    Source("heart_rate", "heartRateValues", "avg_hr"),
+    Source("resting_hr", "value", "resting_hr"),
+    Source("resting_hr", "restingHeartRate", "resting_hr"),
+    Source("sleep", "sleepTimeSeconds", "sleep_duration"),
+    Source("sleep", "totalSleepTimeSeconds", "sleep_duration"),
+    Source("sleep", "deepSleepSeconds", "deep_sleep"),
+    Source("stress", "avgStressLevel", "avg_stress"),
+    Source("stress", "overallStressLevel", "avg_stress"),
+    Source("stress", "value", "avg_stress", name_prefix="stress"),
+    Source("hrv", "weeklyAvg", "hrv_weekly_avg"),
+    Source("hrv", "lastNightAvg", "hrv_last_night_avg"),
+    Source("hrv", "lastNight5MinHigh", "hrv_5min_high"),
+    Source("hrv", "lastNight5MinLow", "hrv_5min_low"),
+    Source("hrv", "hrvValue", "hrv_readings_avg"),
+    Source("hrv", "avgHRV", "legacy_hrv"),
+    Source("hrv", "value", "legacy_hrv", name_prefix="hrv"),
+    Source("body_battery", "bodyBatteryValue", "avg_body_battery"),
+    Source("body_battery", "value", "avg_body_battery", name_prefix="body_battery"),
+    Source("spo2", "avgSpo2", "avg_spo2"),
+    Source("spo2", "value", "avg_spo2", name_prefix="spo2"),
 )
+DAILY_TYPES = tuple(dict.fromkeys(source.data_type for source in SOURCES))
+
+# The one member whose value may be a list of samples.
+_SAMPLE_LIST_MEMBER = "heartRateValues"
 
 
 def collapse_daily(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -83,7 +90,7 @@ def daily_metrics(
     implausible ones are not filtered.
     """
     wanted = observations.where(F.col("data_type").isin(*data_types))
-    rows = _with_roles(collapse_daily(wanted, by), data_types)
+    rows = _with_amounts(collapse_daily(wanted, by), data_types)
     metrics = _metric_aggregates()
     return rows.groupBy("user_id", "metric_date", *by).agg(
         *[metrics[name].alias(name) for name in DAILY_METRICS]
@@ -95,7 +102,7 @@ def intraday_means(observations: DataFrame) -> DataFrame:
     data_types = ("heart_rate", "stress")
     wanted = _by_day(observations.where(F.col("data_type").isin(*data_types)))
     return (
-        _with_roles(wanted, data_types)
+        _with_amounts(wanted, data_types)
         .groupBy("user_id", "metric_date")
         .agg(
             _mean("avg_hr").alias("avg_hr"),
@@ -120,61 +127,56 @@ def _by_day(observations: DataFrame) -> DataFrame:
     return with_obs_date(observations).withColumnRenamed("obs_date", "metric_date")
 
 
-def _with_roles(rows: DataFrame, data_types: Sequence[str]) -> DataFrame:
-    """Add ``way``, ``amount`` and ``samples``, the number of readings summed in ``amount``."""
-    text, value, way = F.col("value_json"), F.col("value"), F.col("way")
-    ways = [
-        F.when(
-            F.col("data_type") == data_type,
-            _way_of_steps() if data_type == "steps" else _first_way_with_content(data_type),
-        )
-        for data_type in data_types
-    ]
-    member = F.lit([member for _, member, _ in _WAYS])[way]
-    chosen_value = F.when(way == _way("steps", None), json_values.decoded(text)).otherwise(
-        F.col("members")[member]
+def _with_amounts(rows: DataFrame, data_types: Sequence[str]) -> DataFrame:
+    """Add ``source``, ``amount`` and ``samples``, the number of readings summed in ``amount``.
+
+    ``source`` is a position in :data:`SOURCES`, since every aggregate tests it again.
+    """
+    text, name, value = F.col("value_json"), F.col("metric_name"), F.col("value")
+    is_steps = F.col("data_type") == "steps"
+    is_legacy_steps = is_steps & (name == "steps") & json_values.is_quoted(text)
+    members = F.when(
+        is_legacy_steps, F.create_map(F.lit(_LEGACY_STEPS.member), json_values.decoded(text))
+    ).otherwise(json_values.members(text, unwrap=True))
+
+    source = F.when(
+        is_steps,
+        F.when(name.startswith(STEP_INTERVAL_PREFIX), SOURCES.index(_STEP_INTERVAL))
+        .when(name == STEP_COUNT_NAME, SOURCES.index(_STEP_COUNT))
+        .when(is_legacy_steps, SOURCES.index(_LEGACY_STEPS)),
     )
-    is_sample_list = (way == _way("heart_rate", "heartRateValues")) & value.startswith("[")
+    for data_type in data_types:
+        if data_type != "steps":
+            source = source.when(F.col("data_type") == data_type, _deciding_source(data_type))
+
     whole_steps = json_values.any_count(value).try_cast("bigint").cast("double")
     tally = (
-        F.when(F.col("data_type") == "steps", _tally(whole_steps, F.lit(1)))
-        .when(is_sample_list, _list_tally(value))
+        F.when(is_steps, _tally(whole_steps, F.lit(1)))
+        .when(value.startswith("[") & (F.col("member") == _SAMPLE_LIST_MEMBER), _list_tally(value))
         .otherwise(_tally(json_values.any_number(value), F.lit(1)))
     )
     return (
-        rows.withColumn("members", json_values.members(text, unwrap=True))
-        .withColumn("way", F.coalesce(*ways))
-        .withColumn("value", chosen_value)
+        rows.withColumn("members", members)
+        .withColumn("source", source)
+        .withColumn("member", F.lit([each.member for each in SOURCES])[F.col("source")])
+        .withColumn("value", F.col("members")[F.col("member")])
         .withColumn("tally", tally)
-        .select(*rows.columns, "way", "tally.*")
+        .select(*rows.columns, "source", "tally.*")
     )
 
 
-def _way(data_type: str, member: str | None) -> int:
-    return [way[:2] for way in _WAYS].index((data_type, member))
-
-
-def _first_way_with_content(data_type: str) -> Column:
+def _deciding_source(data_type: str) -> Column:
     """Blank members are passed over. Any other decides the row, even if it is not a number."""
     candidates = []
-    for member in MEMBER_ROLES[data_type]:
-        decides = json_values.has_content(F.col("members")[member])
-        if member == "value" and data_type != "resting_hr":
-            decides &= F.col("metric_name").startswith(data_type)
-        candidates.append(F.when(decides, _way(data_type, member)))
+    for position, source in enumerate(SOURCES):
+        if source.data_type == data_type:
+            decides = json_values.has_content(F.col("members")[source.member])
+            if source.name_prefix:
+                decides &= F.col("metric_name").startswith(source.name_prefix)
+            candidates.append(F.when(decides, position))
     return F.coalesce(*candidates)
 
 
-def _way_of_steps() -> Column:
-    """Step rows go by name. The oldest loader wrote the day's total inside a JSON string."""
-    name = F.col("metric_name")
-    return (
-        F.when(name.startswith(STEP_INTERVAL_PREFIX), _way("steps", "steps"))
-        .when(name == STEP_COUNT_NAME, _way("steps", "count"))
-        .when((name == "steps") & json_values.is_quoted(F.col("value_json")), _way("steps", None))
-    )
-
-
 def _tally(amount: Column, samples: Column) -> Column:
     return F.struct(amount.alias("amount"), samples.alias("samples"))
 
@@ -217,8 +219,8 @@ def _metric_aggregates() -> dict[str, Column]:
 
 
 def _amount(role: str) -> Column:
-    ways = [position for position, way in enumerate(_WAYS) if way[-1] == role]
-    return F.when(F.col("way").isin(ways), F.col("amount"))
+    positions = [position for position, source in enumerate(SOURCES) if source.role == role]
+    return F.when(F.col("source").isin(positions), F.col("amount"))
 
 
 def _sample_count(role: str) -> Column:
