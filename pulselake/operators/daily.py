@@ -158,7 +158,7 @@ def _with_amounts(rows: DataFrame, data_types: Sequence[str]) -> DataFrame:
     return (
         rows.withColumn("members", members)
         .withColumn("source", source)
-        .withColumn("member", F.lit([each.member for each in SOURCES])[F.col("source")])
+        .withColumn("member", F.get(F.lit([each.member for each in SOURCES]), "source"))
         .withColumn("value", F.col("members")[F.col("member")])
         .withColumn("tally", tally)
         .select(*rows.columns, "source", "tally.*")

@@ -21,7 +21,7 @@ def percentiles(
 ) -> DataFrame:
     """Each group's exact size and estimated percentiles, from sketches merged across tasks."""
     estimates = F.percentile_approx(value, [point / 100 for point in points], _SKETCH_ACCURACY)
-    columns = [estimates[index].alias(f"p{point:02}") for index, point in enumerate(points)]
+    columns = [F.get(estimates, index).alias(f"p{point:02}") for index, point in enumerate(points)]
     return rows.groupBy(*by).agg(F.count(value).alias(count_name), *columns)
 
 

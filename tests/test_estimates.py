@@ -4,14 +4,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pulselake.operators import coverage
+from pulselake.operators import coverage, rollups
 from pulselake.queries.quality import approx_active_users
 from pulselake.queries.quality_sql import EXACT_ACTIVE_USERS
 from pulselake.queries.statistics import approx_metric_norms
 from pulselake.queries.statistics_sql import MONTHLY_VALUES
 from pulselake.queries.time_series import approx_heart_rate_percentiles
 from pulselake.queries.time_series_sql import HEART_RATES_BY_USER
-from tests.support import records, run_duckdb, tuples
+from tests.support import observations, reading, records, run_duckdb, tuples
 
 
 def exact_rows(snapshot, statement):
@@ -37,6 +37,13 @@ def test_percentiles_are_within_one_percent_of_rank(spark, awkward, query, state
             assert (values <= estimate).mean() >= fraction - 0.01
 
 
+def test_a_user_with_only_unreadable_heart_rates_gets_no_percentiles(spark):
+    values = {1: {"value": "n/a"}, 2: {"value": 60}}
+    rows = [reading("heart_rate.heartRate", value, user=user) for user, value in values.items()]
+    found = rollups.heart_rate_percentiles(observations(spark, *rows))
+    assert tuples(found) == [(2, 1, 60, 60, 60)]
+
+
 def test_active_users_are_close_to_the_exact_counts(spark, awkward):
     found = tuples(approx_active_users(spark, awkward))
     for row, wanted in zip(found, exact_rows(awkward, EXACT_ACTIVE_USERS), strict=True):
