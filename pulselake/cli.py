@@ -147,7 +147,7 @@ def _analytics(warehouse: Warehouse, args: Arguments) -> None:
 
 @_command("build-rollup")
 def _build_rollup(warehouse: Warehouse, _: Arguments) -> None:
-    """Compute the hourly heart-rate rollup of all time."""
+    """Create the hourly heart-rate rollup."""
     rollup.build_heart_rate_rollup(warehouse, warehouse.read(tables.OBSERVATIONS))
 
 
@@ -157,10 +157,10 @@ def _refresh_rollup(warehouse: Warehouse, args: Arguments) -> None:
     rollup.refresh_heart_rate_rollup(warehouse, warehouse.read(tables.OBSERVATIONS), args.as_of)
 
 
-@_command("validated-daily")
-def _validated_daily(warehouse: Warehouse, _: Arguments) -> None:
+@_command("validated-daily", "--output")
+def _validated_daily(warehouse: Warehouse, args: Arguments) -> None:
     """Quarantine invalid rows and derive the daily metrics from the rest."""
-    quality.write_validated_daily_metrics(warehouse, warehouse.read(tables.OBSERVATIONS))
+    quality.write_validated_daily_metrics(warehouse.read(tables.OBSERVATIONS), args.output)
 
 
 @_command("quality-report", "--start-date", "--end-date", "--user-id", "--output")

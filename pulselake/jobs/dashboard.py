@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pulselake.operators import insights
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.reuse import checkpointed
+from pulselake.sources.editions import new_edition
 from pulselake.vocabulary import PERIOD_KEY
 
 INSIGHT_TABLES = {
@@ -20,7 +21,7 @@ INSIGHT_TABLES = {
 
 
 def publish_insights(user_analytics: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write each of :data:`INSIGHT_TABLES` anew under ``folder``; return them as stored.
+    """Publish a new edition of :data:`INSIGHT_TABLES` in ``folder``; return them as stored.
 
     All stem from the same parse of each user's newest document per range. ``insight_documents``
     records which document that was.
@@ -29,12 +30,13 @@ def publish_insights(user_analytics: DataFrame, folder: str) -> dict[str, DataFr
     newest = insights.with_members(insights.latest_documents(user_analytics))
     parsed = checkpointed(newest.select(*PERIOD_KEY, "end_date", "created_at", "members"))
     tables = {name: derive(parsed) for name, derive in INSIGHT_TABLES.items()}
-    writes = [
-        partial(rows.hint("rebalance").write.parquet, f"{folder}/{name}", mode="overwrite")
-        for name, rows in tables.items()
-    ]
-    run_together(spark, writes)
+    with new_edition(spark, folder) as edition:
+        writes = [
+            partial(rows.hint("rebalance").write.parquet, f"{edition}/{name}")
+            for name, rows in tables.items()
+        ]
+        run_together(spark, writes)
     return {
-        name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+        name: spark.read.schema(rows.schema).parquet(f"{edition}/{name}")
         for name, rows in tables.items()
     }

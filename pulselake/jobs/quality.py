@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pulselake.operators import daily, quality, scans, validation
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.reuse import checkpointed
+from pulselake.sources.editions import current_edition, new_edition
 from pulselake.sources.landing import JSON_WRITE_OPTIONS
 from pulselake.sources.tables import QUARANTINE, VALIDATED_DAILY_METRICS
 from pulselake.sources.warehouse import Warehouse
@@ -25,10 +26,7 @@ REPORT_PARTS = {
         "data_type string, total_records bigint, valid_records bigint, invalid_records bigint,"
         " error_rate double, metric_count int, metrics_found string"
     ),
-    "errors": (
-        "user_id bigint, ts timestamp, data_type string, metric_name string, value_json string,"
-        " error_code string, error_message string"
-    ),
+    "errors": QUARANTINE.schema,
     "recommendations": "ordinal int, kind string, subject string, figure double, message string",
 }
 
@@ -41,10 +39,7 @@ def write_quality_report(
     now: datetime,
     user_id: int | None = None,
 ) -> None:
-    """Validate the given UTC dates, for one user or all, and write the report's parts.
-
-    The summary is written last, so its ``validation_time`` tells which run last finished.
-    """
+    """Validate the given UTC dates, for one user or all, and publish the report in ``folder``."""
     if end_date < start_date:
         raise ValueError(f"the range ends on {end_date}, before its start on {start_date}")
     rows = scans.matching(scans.on_dates(observations, start_date, end_date), user_id=user_id)
@@ -52,49 +47,53 @@ def write_quality_report(
     errors = checkpointed(_invalid(rows))
     by_type = checkpointed(quality.type_statistics(quality.counts_apart(rows, errors)))
     scores = quality.overall_scores(by_type, ruled_types)
-    details = {
-        "errors": errors.drop("created_at"),
+    parameters = {
+        "start_date": F.lit(start_date),
+        "end_date": F.lit(end_date),
+        "user_id": F.lit(user_id).cast("bigint"),
+        "validation_time": F.lit(now),
+    }
+    parts = {
+        "summary": scores.drop("ruled").withColumns(parameters),
         "data_type_stats": by_type,
+        "errors": errors,
         "recommendations": quality.recommendations(scores, ruled_types, (start_date, end_date)),
     }
-    writes = [partial(_write_part, part, folder, name) for name, part in details.items()]
-    run_together(observations.sparkSession, writes)
-    summary = scores.drop("ruled").withColumns(
-        {
-            "start_date": F.lit(start_date),
-            "end_date": F.lit(end_date),
-            "user_id": F.lit(user_id).cast("bigint"),
-            "validation_time": F.lit(now),
-        }
-    )
-    _write_part(summary, folder, "summary")
+    spark = observations.sparkSession
+    with new_edition(spark, folder) as edition:
+        writes = [partial(_write_json, part, f"{edition}/{name}") for name, part in parts.items()]
+        run_together(spark, writes)
 
 
 def read_report_part(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the :data:`REPORT_PARTS` of a written report."""
-    return spark.read.json(f"{folder}/{name}", REPORT_PARTS[name], mode="FAILFAST")
+    """One of the :data:`REPORT_PARTS` of the report published in ``folder``."""
+    path = f"{current_edition(spark, folder)}/{name}"
+    return spark.read.json(path, REPORT_PARTS[name], mode="FAILFAST")
 
 
-def write_validated_daily_metrics(warehouse: Warehouse, observations: DataFrame) -> None:
-    """Put invalid rows in quarantine and derive the daily metrics from all the others.
+def write_validated_daily_metrics(observations: DataFrame, folder: str) -> Warehouse:
+    """Publish a quarantine of the invalid rows and the daily metrics of all the others.
 
     Rows are judged once. The few that failed are then taken out of a second scan by their key,
-    which is cheaper than keeping a verdict for every row.
+    which is cheaper than keeping a verdict for every row. Returns the published tables.
     """
-    warehouse.replace(QUARANTINE, _invalid(observations))
-    invalid = scans.with_obs_date(warehouse.read(QUARANTINE))
-    valid = observations.join(invalid, list(OBSERVATION_KEY), "left_anti")
-    rejected = invalid.groupBy("user_id", F.col("obs_date").alias("metric_date")).agg(
-        F.count("*").alias("rejected_rows")
-    )
-    counted = daily.daily_metrics(valid).join(rejected, ["user_id", "metric_date"], "left")
-    warehouse.replace(VALIDATED_DAILY_METRICS, counted.fillna(0, ["rejected_rows"]))
+    spark = observations.sparkSession
+    with new_edition(spark, folder) as edition:
+        tables = Warehouse(spark, edition)
+        tables.create(QUARANTINE, _invalid(observations))
+        invalid = scans.with_obs_date(tables.read(QUARANTINE))
+        valid = observations.join(invalid, list(OBSERVATION_KEY), "left_anti")
+        rejected = invalid.groupBy("user_id", F.col("obs_date").alias("metric_date")).agg(
+            F.count("*").alias("rejected_rows")
+        )
+        counted = daily.daily_metrics(valid).join(rejected, ["user_id", "metric_date"], "left")
+        tables.create(VALIDATED_DAILY_METRICS, counted.fillna(0, ["rejected_rows"]))
+    return tables
 
 
 def _invalid(observations: DataFrame) -> DataFrame:
     return validation.validate(observations).where(~F.col("is_valid")).select(*QUARANTINE.columns)
 
 
-def _write_part(rows: DataFrame, folder: str, name: str) -> None:
-    writer = rows.hint("rebalance").write.options(**JSON_WRITE_OPTIONS, ignoreNullFields=False)
-    writer.json(f"{folder}/{name}", mode="overwrite")
+def _write_json(rows: DataFrame, path: str) -> None:
+    rows.hint("rebalance").write.options(**JSON_WRITE_OPTIONS, ignoreNullFields=False).json(path)

@@ -12,8 +12,8 @@ _HOUR = timedelta(hours=1)
 
 
 def build_heart_rate_rollup(warehouse: Warehouse, observations: DataFrame) -> None:
-    """Compute the rollup of all time anew."""
-    warehouse.replace(HEART_RATE_HOURLY, rollups.hourly_heart_rate(observations))
+    """Create the rollup from all observations so far."""
+    warehouse.create(HEART_RATE_HOURLY, rollups.hourly_heart_rate(observations))
 
 
 def refresh_heart_rate_rollup(warehouse: Warehouse, observations: DataFrame, now: datetime) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pulselake.jobs.quality import write_validated_daily_metrics
 from pulselake.operators import daily, dialects
+from pulselake.plans.reuse import scratch_folder
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import VALIDATED_DAILY_METRICS
 from pulselake.vocabulary import HRV_DETAIL_METRICS, STEP_COUNT_NAME
@@ -79,10 +80,9 @@ def daily_intraday_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validated_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily metrics of the valid rows, with the number of rows put in quarantine."""
-    snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.working_copy()
-    write_validated_daily_metrics(warehouse, snapshot.observations())
-    return warehouse.read(VALIDATED_DAILY_METRICS).select(*VALIDATED_DAILY_METRICS.columns)
+    observations = Snapshot(spark, data_dir).observations()
+    published = write_validated_daily_metrics(observations, scratch_folder(spark))
+    return published.read(VALIDATED_DAILY_METRICS).select(*VALIDATED_DAILY_METRICS.columns)
 
 
 def _from_types(spark: SparkSession, data_dir: str, *data_types: str) -> DataFrame:

@@ -48,10 +48,6 @@ class Warehouse:
         """Write a new table. Raises if it exists already."""
         self._write(table, rows, "errorifexists")
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Write a derived table anew."""
-        self._write(table, rows, "overwrite")
-
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
         self._write(table, rows, "append")
@@ -89,7 +85,9 @@ class Warehouse:
         return self.spark.read.schema(as_ddl(columns)).parquet(folder).select(*columns)
 
     def _swap_partitions(self, table: Table, rows: DataFrame) -> None:
-        _writer(rows, table, "dynamic").mode("overwrite").parquet(self.path(table))
+        writer = _writer(rows, table).option("partitionOverwriteMode", "dynamic")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self.path(table), mode="overwrite")
 
     def _finish_interrupted_swaps(self, table: Table) -> None:
         """Bring in partitions that were fully written when their application was killed.
@@ -134,6 +132,5 @@ def _conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows
 
 
-def _writer(rows: DataFrame, table: Table, overwrite_mode: str = "static") -> DataFrameWriter:
-    writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-    return writer.partitionBy(*_partition_columns(table))
+def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
+    return rows.write.partitionBy(*_partition_columns(table))

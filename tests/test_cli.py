@@ -2,6 +2,7 @@
 
 from pulselake.cli import main
 from pulselake.sources import landing, tables
+from pulselake.sources.editions import current_edition
 from tests.support import frame, only, payload, payloads
 
 
@@ -27,8 +28,9 @@ def test_a_new_warehouse_is_filled_and_queried_step_by_step(spark, warehouse, tm
     statement = "SELECT metric_value FROM detailed_metrics WHERE metric_name = :name"
     run("sql", statement, "--parameters", '{"name": "steps"}')
 
-    cards = spark.read.parquet(f"{reports}/kpi_summary").where("time_range = 'week'")
-    assert only(cards.where("kpi = 'avg_steps'"))["display_text"] == "12,345"
+    cards = spark.read.parquet(f"{current_edition(spark, reports)}/kpi_summary")
+    card = only(cards.where("time_range = 'week' AND kpi = 'avg_steps'"))
+    assert card["display_text"] == "12,345"
     assert "12345.0" in capsys.readouterr().out
 
 

@@ -133,12 +133,12 @@ def test_migration_never_overwrites_or_repeats_a_key(spark, warehouse):
     assert tuples(qualified, "metric_name", "value_json") == expected
 
 
-def test_the_earliest_valid_row_takes_the_place_of_a_quarantined_one(spark, warehouse):
+def test_the_earliest_valid_row_takes_the_place_of_a_quarantined_one(spark, tmp_path):
     rates = {"2025-06-09T01:00": 500, "2025-06-09T02:00": 60}
     rows = [reading(RESTING, {"restingHeartRate": rate}, ts) for ts, rate in rates.items()]
-    write_validated_daily_metrics(warehouse, observations(spark, *rows))
-    assert only(warehouse.read(tables.QUARANTINE))["error_code"] == "above_max"
-    day = only(warehouse.read(tables.VALIDATED_DAILY_METRICS))
+    published = write_validated_daily_metrics(observations(spark, *rows), str(tmp_path))
+    assert only(published.read(tables.QUARANTINE))["error_code"] == "above_max"
+    day = only(published.read(tables.VALIDATED_DAILY_METRICS))
     assert (day["resting_hr"], day["rejected_rows"]) == (60, 1)
 
 

@@ -7,9 +7,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
 from pulselake.sources import landing, relational
+from pulselake.sources.editions import current_edition, new_edition
 from pulselake.sources.sql import run_sql
 from pulselake.sources.tables import OBSERVATIONS, PAYLOADS, USERS
 from tests.support import (
+    Stop,
     assert_same_table,
     data_files,
     days_ago,
@@ -64,6 +66,28 @@ def test_a_missing_table_is_an_error_and_an_existing_one_is_never_recreated(spar
         warehouse.create(USERS, users(spark, 1))
 
 
+def test_an_edition_replaces_the_last_one_only_once_it_is_complete(spark, tmp_path):
+    folder = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        current_edition(spark, folder)
+
+    def publish(user, stop=False):
+        with new_edition(spark, folder) as edition:
+            users(spark, user).write.parquet(f"{edition}/part")
+            if stop:
+                raise Stop
+
+    def published():
+        return tuples(spark.read.parquet(f"{current_edition(spark, folder)}/part"), "user_id")
+
+    publish(1)
+    with pytest.raises(Stop):
+        publish(2, stop=True)
+    assert published() == [(1,)]
+    publish(3)
+    assert published() == [(3,)]
+
+
 def test_landed_payloads_come_back_exactly(spark, tmp_path):
     # The texts are made up for the test.
     texts = [None, "", "null", ' {"é": "\\u00e9\n\r\u2028', "\x00😀"]

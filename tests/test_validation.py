@@ -107,7 +107,7 @@ def test_the_report_holds_every_error_and_a_rerun_replaces_it(spark, tmp_path):
     too_high = [reading(RESTING, 121, "2025-06-09T00:00:00.000007", user=user) for user in (1, 2)]
     rows, folder = observations(spark, *too_high), str(tmp_path)
     write_quality_report(rows, days_ago(1), TODAY, folder, NOW, user_id=1)
-    (written,) = Path(folder, "errors").glob("*.json")
+    (written,) = Path(folder, "edition-00000001", "errors").glob("*.json")
     error = json.loads(written.read_text())
     assert (error["ts"], error["value_json"]) == ("2025-06-09T00:00:00.000007Z", "121")
     assert error["error_message"] == "121.0 is over the maximum 120.0"
