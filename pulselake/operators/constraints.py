@@ -9,6 +9,8 @@ from pulselake.vocabulary import OBSERVATION_KEY
 # The most characters that a key column may hold.
 MAX_LENGTHS = {"data_type": 50, "metric_name": 100}
 
+_DUPLICATE_KEY = "duplicate_key"
+
 
 def with_violations(feed: DataFrame, users: DataFrame) -> DataFrame:
     """Add ``is_storable``, and as ``violations`` the not-null, length and user rules broken."""
@@ -30,13 +32,13 @@ def violations(feed: DataFrame, users: DataFrame) -> DataFrame:
     """One row per feed row and constraint that it breaks, the unique key included."""
     key = list(OBSERVATION_KEY)
     rows = feed.select("feed_id", *key).distinct()
-    own = with_violations(rows, users).select(
-        "feed_id",
-        F.explode("violations").alias("violation"),
-        *key,
-        F.lit(None).cast("bigint").alias("versions"),
-    )
     # Counting and joining back, unlike a window, lets Spark split a key with very many versions.
     contested = rows.groupBy(*key).agg(F.count("*").alias("versions")).where("versions > 1")
-    duplicates = rows.join(contested, key).withColumn("violation", F.lit("duplicate_key"))
-    return own.unionByName(duplicates)
+    checked = with_violations(rows, users).join(contested.hint("merge"), key, "left")
+    duplicate = F.when(F.col("versions").isNotNull(), _DUPLICATE_KEY)
+    return (
+        checked.withColumn("violation", F.explode(F.array_append("violations", duplicate)))
+        .where(F.col("violation").isNotNull())
+        .withColumn("versions", F.when(F.col("violation") == _DUPLICATE_KEY, F.col("versions")))
+        .select("feed_id", "violation", *key, "versions")
+    )

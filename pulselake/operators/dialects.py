@@ -37,7 +37,8 @@ def lift_bare_rows(observations: DataFrame) -> DataFrame:
         "created_at",
     )
     taken = observations.where(is_qualified).select(*OBSERVATION_KEY, F.lit(True).alias("taken"))
-    marked = lifted.join(taken, list(OBSERVATION_KEY), "left")
+    # Keys compress so well that their file size could tempt Spark to broadcast all of them.
+    marked = lifted.join(taken.hint("merge"), list(OBSERVATION_KEY), "left")
     return marked.select(*lifted.columns, F.col("taken").isNotNull().alias("is_shadowed"))
 
 

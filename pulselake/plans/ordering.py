@@ -45,7 +45,7 @@ def with_count_before(
     )
     return (
         sliced.withColumn("_within", F.sum(weight).over(earlier_rows) - weight)
-        .join(offsets, [group, "_slice"])
+        .join(offsets.hint("merge"), [group, "_slice"])
         .select(*rows.columns, (F.col("_offset") + F.col("_within")).alias("count_before"))
     )
 
