@@ -39,6 +39,7 @@ _CORE_TABLES = {table.name: table for table in tables.CORE_TABLES}
 
 _OPTIONS = {
     "--snapshot": {"required": True, "help": "folder with one <table>.parquet per table"},
+    "--user-buckets": {"type": int, "required": True, "help": "about one per gigabyte a day"},
     "--source": {"required": True, "help": "landing folder or file to read"},
     "--format": {"choices": landing.FILE_FORMATS, "default": "json", "help": "of the source"},
     "--days-back": {"type": int, "default": DEFAULT_DAYS_BACK, "help": "dates to load, with today"},
@@ -69,10 +70,16 @@ def _command(name: str, *options: str) -> Callable[[Handler], Handler]:
     return register
 
 
+@_command("start", "--user-buckets")
+def _start(warehouse: Warehouse, args: Arguments) -> None:
+    """Start an empty warehouse that is split into buckets of users."""
+    Warehouse.start(warehouse.spark, warehouse.root, args.user_buckets)
+
+
 @_command("load-snapshot", "--snapshot")
 def _load_snapshot(warehouse: Warehouse, args: Arguments) -> None:
     """Start a warehouse from an export of the service's tables."""
-    Snapshot(warehouse.spark, args.snapshot).copy_into(warehouse, tables.CORE_TABLES)
+    Snapshot(warehouse.spark, args.snapshot).copy_to(warehouse.root, tables.CORE_TABLES)
 
 
 @_command("register-users", "--source", "--format")
@@ -142,7 +149,7 @@ def _refresh(warehouse: Warehouse, args: Arguments) -> None:
 @_command("analytics")
 def _analytics(warehouse: Warehouse, args: Arguments) -> None:
     """Work off the pending analytics jobs."""
-    analytics.process_pending_jobs(warehouse, warehouse.read(tables.OBSERVATIONS), args.as_of)
+    analytics.process_pending_jobs(warehouse, args.as_of)
 
 
 @_command("build-rollup")

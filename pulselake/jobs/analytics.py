@@ -15,6 +15,7 @@ from pulselake.sources.tables import (
     ANALYTICS_JOBS,
     CURRENT_STATISTICS,
     DETAILED_METRICS,
+    OBSERVATIONS,
     USER_ANALYTICS,
 )
 from pulselake.sources.warehouse import Warehouse
@@ -33,16 +34,16 @@ def queue_analytics(warehouse: Warehouse, rows: DataFrame, now: datetime) -> Non
 
 
 def process_pending_jobs(
-    warehouse: Warehouse, observations: DataFrame, as_of: datetime
+    warehouse: Warehouse, as_of: datetime, observations: DataFrame | None = None
 ) -> DataFrame:
     """Recompute every user with a pending job, all in one pass, and only then close the jobs.
 
-    A job fails if its user has no observation in any range. Returns the closed jobs with their
-    ``documents_saved``.
+    The warehouse's own observations are read unless others are given. A job fails if its user has
+    none in any range. Returns the closed jobs with their ``documents_saved``.
     """
     jobs = warehouse.open(ANALYTICS_JOBS)
     pending = checkpointed(jobs.where(F.col("status") == PENDING))
-    saved = refresh_users(warehouse, observations, pending.select("user_id").distinct(), as_of)
+    saved = refresh_users(warehouse, pending, as_of, observations)
     counts = saved.groupBy("user_id").agg(F.count("*").cast("int").alias("documents_saved"))
     status = F.when(F.col("documents_saved") > 0, COMPLETED).otherwise(FAILED)
     closed = (
@@ -56,16 +57,19 @@ def process_pending_jobs(
 
 def refresh_users(
     warehouse: Warehouse,
-    observations: DataFrame,
     users: DataFrame,
     as_of: datetime,
+    observations: DataFrame | None = None,
     keep_statistics: bool = False,
 ) -> DataFrame:
-    """Save the daily values and documents of some distinct users; return their saved periods.
+    """Save the daily values and documents of everyone in ``users``; return the saved periods.
 
     The observations are parsed once for all results. With ``keep_statistics``, the figures of the
     documents are also kept in typed form.
     """
+    users = checkpointed(users.select("user_id").distinct())
+    if observations is None:
+        observations = warehouse.read_buckets_of(OBSERVATIONS, users)
     rows = of_users(observations, users, spread_by=["ts"])
     values = checkpointed(ranges.daily_values(rows, as_of))
     observed = checkpointed(ranges.observed_periods(rows, as_of))

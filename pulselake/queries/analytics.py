@@ -69,7 +69,8 @@ def upsert_user_analytics(
         .join(earlier_today.select(*key, F.lit("replaced").alias("outcome")), key, "left")
         .fillna("inserted", ["outcome"])
     )
-    return warehouse.read(USER_ANALYTICS).join(outcomes, key, "left").fillna("kept", ["outcome"])
+    stored = warehouse.read(USER_ANALYTICS).select(*USER_ANALYTICS.columns)
+    return stored.join(outcomes, key, "left").fillna("kept", ["outcome"])
 
 
 def process_analytics_jobs(
@@ -78,7 +79,7 @@ def process_analytics_jobs(
     """The job table after all pending jobs are worked off, with the documents that each saved."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(ANALYTICS_JOBS, DETAILED_METRICS, USER_ANALYTICS)
-    closed = analytics.process_pending_jobs(warehouse, snapshot.observations(), as_of)
+    closed = analytics.process_pending_jobs(warehouse, as_of, snapshot.observations())
     jobs = warehouse.read(ANALYTICS_JOBS).select("job_id", "user_id", "status", "updated_at")
     return jobs.join(closed.select("job_id", "documents_saved"), "job_id", "left")
 

@@ -17,6 +17,9 @@ from pulselake.vocabulary import PERIOD_KEY
 
 _SMALL_BYTES_PER_CORE = 2_000_000
 
+# With a hundred days of history, this makes one day of one bucket about a gigabyte.
+_BYTES_PER_USER_BUCKET = 100_000_000_000
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -27,7 +30,7 @@ class Snapshot:
 
     def path(self, table: Table) -> str:
         """Where a table's export lies."""
-        return f"{str(self.folder).rstrip('/')}/{table.name}.parquet"
+        return f"{self.folder}/{table.name}.parquet"
 
     def has(self, table: Table) -> bool:
         """Whether a table was exported."""
@@ -52,14 +55,15 @@ class Snapshot:
 
     def working_copy(self, *tables: Table) -> Warehouse:
         """A new warehouse in the shared folder, holding copies of ``tables``."""
-        warehouse = Warehouse(self.spark, scratch_folder(self.spark))
-        self.copy_into(warehouse, tables)
-        return warehouse
+        return self.copy_to(scratch_folder(self.spark), tables)
 
-    def copy_into(self, warehouse: Warehouse, tables: Sequence[Table]) -> None:
-        """Create ``tables`` in a warehouse from their exports."""
+    def copy_to(self, root: str, tables: Sequence[Table]) -> Warehouse:
+        """Start a warehouse from the exports of ``tables``, with as many buckets as suit them."""
+        size = sum(files.size(self.spark, self.path(table)) for table in tables)
+        warehouse = Warehouse.start(self.spark, root, 1 + size // _BYTES_PER_USER_BUCKET)
         copies = [partial(warehouse.create, table, self.read(table)) for table in tables]
         run_together(self.spark, copies)
+        return warehouse
 
     def _spread_if_small(self, table: Table, scan: DataFrame, by: Sequence[str]) -> DataFrame:
         """Deal a table out to all cores if it is too small to be split among them.

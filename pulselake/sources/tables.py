@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pulselake.functions.times import utc_date
 from pulselake.vocabulary import DAILY_METRICS
 
+# Neighbouring ids share a block, and the blocks wrap around so that their number is bounded.
 _IDS_PER_BLOCK = 10_000_000
+_BLOCKS = 1024
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,7 @@ class Table:
         columns: Column names and SQL types.
         key: The columns that identify a row, in the order in which files are sorted.
         partitioning: The split into folders. An upsert rewrites only the folders it touches.
+        is_per_user: Whether a large warehouse splits those folders again into buckets of users.
         version: Columns whose greatest values decide between two rows of one key. Null is
             oldest, and on a tie an incoming row replaces the stored one.
     """
@@ -38,6 +41,7 @@ class Table:
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
+    is_per_user: bool = False
     version: tuple[str, ...] = ()
 
     @property
@@ -51,8 +55,8 @@ def as_ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
 
 
-def _by_day_of(timestamp: str, column: str = "obs_date") -> Partitioning:
-    return Partitioning(column, "date", lambda: utc_date(F.col(timestamp)))
+def _by_day_of(timestamp: str) -> Partitioning:
+    return Partitioning("obs_date", "date", lambda: utc_date(F.col(timestamp)))
 
 
 def _by_date(column: str) -> Partitioning:
@@ -64,7 +68,10 @@ def _by_month_of(day: str) -> Partitioning:
 
 
 def _by_block_of(id_column: str) -> Partitioning:
-    return Partitioning("id_block", "bigint", lambda: F.floor(F.col(id_column) / _IDS_PER_BLOCK))
+    def block() -> Column:
+        return F.pmod(F.floor(F.col(id_column) / _IDS_PER_BLOCK), F.lit(_BLOCKS))
+
+    return Partitioning("id_block", "bigint", block)
 
 
 _READING = {
@@ -122,6 +129,7 @@ OBSERVATIONS = Table(
     {**_READING, "delivery_id": "bigint"},
     key=_READING_KEY,
     partitioning=_by_day_of("ts"),
+    is_per_user=True,
     version=("created_at", "delivery_id"),
 )
 
@@ -189,6 +197,7 @@ DETAILED_METRICS = Table(
     },
     key=("user_id", "metric_name", "metric_date"),
     partitioning=_by_month_of("metric_date"),
+    is_per_user=True,
 )
 
 USER_ANALYTICS = Table(
@@ -204,6 +213,7 @@ USER_ANALYTICS = Table(
     },
     key=("user_id", "analytics_type", "time_range", "start_date", "end_date"),
     partitioning=_by_date("end_date"),
+    is_per_user=True,
 )
 
 # One row holds all metrics of a period, so replacing it also withdraws a metric that has gone.
@@ -220,6 +230,7 @@ CURRENT_STATISTICS = Table(
     },
     key=("user_id", "time_range"),
     partitioning=_by_block_of("user_id"),
+    is_per_user=True,
 )
 
 HEART_RATE_HOURLY = Table(
@@ -234,6 +245,7 @@ HEART_RATE_HOURLY = Table(
     },
     key=("user_id", "hour_start"),
     partitioning=_by_day_of("hour_start"),
+    is_per_user=True,
 )
 
 DAILY_STEPS = Table(
@@ -247,6 +259,7 @@ DAILY_STEPS = Table(
     },
     key=("user_id", "obs_date"),
     partitioning=_by_month_of("obs_date"),
+    is_per_user=True,
 )
 
 VALIDATED_DAILY_METRICS = Table(

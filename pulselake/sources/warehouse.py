@@ -6,14 +6,18 @@ see the partitions of an upsert change one by one.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.plans.ordering import keep_first
 from pulselake.plans.reuse import checkpointed
 from pulselake.sources import files
-from pulselake.sources.tables import Table, as_ddl
+from pulselake.sources.tables import Partitioning, Table, as_ddl
+
+_BUCKET_COUNT_MARK = "_user_buckets_"
 
 
 @dataclass(frozen=True)
@@ -23,25 +27,51 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def start(cls, spark: SparkSession, root: str, user_buckets: int = 1) -> Self:
+        """Begin a warehouse whose per-user tables split each partition into ``user_buckets``.
+
+        Work for a few users then reads and rewrites only their buckets. The number is recorded in
+        the folder, since it cannot change once rows are stored.
+        """
+        if files.find(spark, f"{root}/*"):
+            raise FileExistsError(f"{root} is not empty")
+        if user_buckets > 1:
+            files.touch(spark, f"{root}/{_BUCKET_COUNT_MARK}{user_buckets}")
+        return cls(spark, root)
+
+    @cached_property
+    def user_buckets(self) -> int:
+        """The number that the warehouse was started with."""
+        marks = files.find(self.spark, f"{self.root}/{_BUCKET_COUNT_MARK}*")
+        return int(marks[0].rpartition("_")[2]) if marks else 1
+
     def path(self, table: Table) -> str:
         """The folder of a table."""
-        return f"{self.root.rstrip('/')}/{table.name}"
+        return f"{self.root}/{table.name}"
 
     def has(self, table: Table) -> bool:
         """Whether a table exists."""
         return bool(files.find(self.spark, self.path(table)))
 
     def read(self, table: Table) -> DataFrame:
-        """A table's rows with its partition column. Raises if the table does not exist."""
+        """A table's rows with its partition columns. Raises if the table does not exist."""
         return self._read_folder(table, self.path(table))
 
+    def read_buckets_of(self, table: Table, users: DataFrame) -> DataFrame:
+        """Like :meth:`read`, but skipping the buckets that hold none of ``users``."""
+        rows = self.read(table)
+        if not self._is_bucketed(table):
+            return rows
+        buckets = users.select(self._user_bucket()).distinct().collect()
+        return rows.where(F.col("user_bucket").isin([bucket for (bucket,) in buckets]))
+
     def open(self, table: Table) -> DataFrame:
         """Read a table as its writer: create it if missing, and finish an interrupted upsert."""
         if self.has(table):
             self._finish_interrupted_swaps(table)
         else:
-            nothing = self.spark.range(0).withColumns(dict.fromkeys(table.columns, F.lit(None)))
-            _writer(_conform(nothing, table), table).mode("ignore").parquet(self.path(table))
+            files.touch(self.spark, f"{self.path(table)}/_SUCCESS")
         return self.read(table)
 
     def create(self, table: Table, rows: DataFrame) -> None:
@@ -56,36 +86,73 @@ class Warehouse:
         """Add those of ``rows``, one per key, that the table lacks. Stored rows never change."""
         self.append(table, rows.join(self.open(table), list(table.key), "left_anti"))
 
-    def upsert(self, table: Table, rows: DataFrame) -> list:
-        """Merge ``rows``, one per key, into a partitioned table; return the partitions touched.
+    def upsert(self, table: Table, rows: DataFrame) -> Column:
+        """Merge ``rows``, one per key, into a partitioned table.
 
-        Only those partitions are read and rewritten. One range shuffle on the whole key serves
-        both the merge and the file layout: tasks stay even whichever user or day is hot, and
-        each writes a sorted run into as few folders as possible.
+        Only the partitions that they fall in are read and rewritten, and the returned condition
+        selects these. One range shuffle on the whole key serves both the merge and the file
+        layout: tasks stay even whichever user or day is hot, and each writes one sorted run.
         """
-        partition = table.partitioning.column
-        key = list(dict.fromkeys([partition, *table.key]))
+        folders = self._folder_columns(table)
         stored = self.open(table)
-        incoming = checkpointed(_conform(rows, table))
-        touched = [row[0] for row in incoming.select(partition).distinct().collect()]
+        incoming = checkpointed(self._conform(table, rows))
+        partition = F.concat_ws("/", *folders)
+        touched = [name for (name,) in incoming.select(partition).distinct().collect()]
+        is_touched = partition.isin(touched)
         if touched:
+            key = list(dict.fromkeys([*folders, *table.key]))
             rivals = (
-                stored.where(F.col(partition).isin(touched))
+                stored.where(is_touched)
                 .withColumn("_incoming", F.lit(False))
                 .unionByName(incoming.withColumn("_incoming", F.lit(True)))
                 .repartitionByRange(*key)
             )
             newest_first = [F.desc(column) for column in (*table.version, "_incoming")]
-            merged = keep_first(rivals, key, newest_first).drop("_incoming")
-            self._swap_partitions(table, merged)
-        return touched
+            self._swap_partitions(table, keep_first(rivals, key, newest_first).drop("_incoming"))
+        return is_touched
+
+    def _is_bucketed(self, table: Table) -> bool:
+        return table.is_per_user and self.user_buckets > 1
+
+    def _user_bucket(self) -> Column:
+        return F.pmod(F.xxhash64("user_id"), F.lit(self.user_buckets))
+
+    def _partitionings(self, table: Table) -> list[Partitioning]:
+        levels = [table.partitioning] if table.partitioning else []
+        if self._is_bucketed(table):
+            levels.append(Partitioning("user_bucket", "bigint", self._user_bucket))
+        return levels
+
+    def _folder_columns(self, table: Table) -> list[str]:
+        return [level.column for level in self._partitionings(table)]
 
     def _read_folder(self, table: Table, folder: str) -> DataFrame:
-        columns = _stored_columns(table)
+        folders = {level.column: level.sql_type for level in self._partitionings(table)}
+        columns = {**table.columns, **folders}
         return self.spark.read.schema(as_ddl(columns)).parquet(folder).select(*columns)
 
+    def _conform(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Select the table's own and partition columns. Only version columns may be absent."""
+        absent = set(table.version) - set(rows.columns)
+        columns = [
+            (F.lit(None) if name in absent else F.col(name)).cast(sql_type).alias(name)
+            for name, sql_type in table.columns.items()
+        ]
+        folders = {level.column: level.derive() for level in self._partitionings(table)}
+        return rows.select(*columns).withColumns(folders)
+
+    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(*self._folder_columns(table))
+
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+        # Rebalancing splits a large partition over many tasks and packs small ones together.
+        folders = self._folder_columns(table)
+        arranged = self._conform(table, rows).hint("rebalance", *folders)
+        arranged = arranged.sortWithinPartitions(*folders, *(table.key or table.columns))
+        self._writer(table, arranged).parquet(self.path(table), mode)
+
     def _swap_partitions(self, table: Table, rows: DataFrame) -> None:
-        writer = _writer(rows, table).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self.path(table), mode="overwrite")
 
@@ -101,36 +168,3 @@ class Warehouse:
             if not files.find(self.spark, f"{staging}/_SWAPPED_IN"):
                 self._swap_partitions(table, self._read_folder(table, staging))
                 files.touch(self.spark, f"{staging}/_SWAPPED_IN")
-
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        # Rebalancing splits a large partition over many tasks and packs small ones together.
-        folders = _partition_columns(table)
-        arranged = _conform(rows, table).hint("rebalance", *folders)
-        arranged = arranged.sortWithinPartitions(*folders, *(table.key or table.columns))
-        _writer(arranged, table).mode(mode).parquet(self.path(table))
-
-
-def _partition_columns(table: Table) -> list[str]:
-    return [table.partitioning.column] if table.partitioning else []
-
-
-def _stored_columns(table: Table) -> dict[str, str]:
-    folders = {column: table.partitioning.sql_type for column in _partition_columns(table)}
-    return {**table.columns, **folders}
-
-
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Select the table's columns and its partition column. Only version columns may be absent."""
-    absent = set(table.version) - set(rows.columns)
-    columns = [
-        (F.lit(None) if name in absent else F.col(name)).cast(sql_type).alias(name)
-        for name, sql_type in table.columns.items()
-    ]
-    rows = rows.select(*columns)
-    if table.partitioning:
-        rows = rows.withColumn(table.partitioning.column, table.partitioning.derive())
-    return rows
-
-
-def _writer(rows: DataFrame, table: Table) -> DataFrameWriter:
-    return rows.write.partitionBy(*_partition_columns(table))

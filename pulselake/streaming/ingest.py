@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.jobs import analytics, ingest
-from pulselake.sources.tables import OBSERVATIONS
 from pulselake.sources.warehouse import Warehouse
 from pulselake.streaming.runner import Clock, start, wall_clock
 
@@ -32,8 +31,7 @@ def start_analytics_refresh(
     """Merge each batch of feed rows, then recompute only the users that it touched."""
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        users = ingest.merge_feed(warehouse, batch).select("user_id").distinct()
-        merged = warehouse.read(OBSERVATIONS)
-        analytics.refresh_users(warehouse, merged, users, clock(), keep_statistics=True)
+        accepted = ingest.merge_feed(warehouse, batch)
+        analytics.refresh_users(warehouse, accepted, clock(), keep_statistics=True)
 
     return start(feed, warehouse, "analytics_refresh", apply_batch, interval)

@@ -8,7 +8,6 @@ a batch touched.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.operators import rollups, scans, series, versions
@@ -59,7 +58,7 @@ def _keyed(feed: DataFrame) -> DataFrame:
 
 
 def _merge_and_read_touched_days(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
-    dates = warehouse.upsert(table, versions.newest_fed(batch))
+    is_touched = warehouse.upsert(table, versions.newest_fed(batch))
     user_days = batch.select("user_id", "obs_date").distinct()
-    stored = warehouse.read(table).where(F.col("obs_date").isin(dates))
+    stored = warehouse.read(table).where(is_touched)
     return stored.join(user_days, ["user_id", "obs_date"], "left_semi")

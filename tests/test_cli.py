@@ -14,6 +14,7 @@ def test_a_new_warehouse_is_filled_and_queried_step_by_step(spark, warehouse, tm
     signups, landed, reports = (str(tmp_path / name) for name in ("signups", "landed", "reports"))
     # The address is made up for the test.
     landing.land(frame(spark, tables.SIGNUPS, [("sam@example.com",)]), tables.SIGNUPS, signups)
+    run("start", "--user-buckets", "4")
     run("register-users", "--source", signups)
     user = only(warehouse.read(tables.USERS))["user_id"]
     steps = payload(1, "steps", [{"steps": 12000}, {"steps": 345}], user=user)

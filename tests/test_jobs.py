@@ -83,11 +83,11 @@ def test_jobs_stay_pending_until_their_results_are_saved(spark, warehouse):
         return [row[1] for row in tuples(warehouse.read(tables.ANALYTICS_JOBS), "job_id", "status")]
 
     with stopping("upsert", tables.USER_ANALYTICS), pytest.raises(Stop):
-        analytics.process_pending_jobs(warehouse, rows, NOW)
+        analytics.process_pending_jobs(warehouse, NOW, rows)
     assert statuses() == ["pending", "processing", "pending", "pending"]
 
-    analytics.process_pending_jobs(warehouse, rows, NOW)
-    assert analytics.process_pending_jobs(warehouse, rows, NOW).isEmpty()
+    analytics.process_pending_jobs(warehouse, NOW, rows)
+    assert analytics.process_pending_jobs(warehouse, NOW, rows).isEmpty()
     assert statuses() == ["completed", "processing", "completed", "failed"]
     values = tuples(warehouse.read(tables.DETAILED_METRICS), "user_id", "metric_value")
     saved = tuples(warehouse.read(tables.USER_ANALYTICS), "user_id", "metrics_json")

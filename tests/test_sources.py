@@ -10,6 +10,7 @@ from pulselake.sources import landing, relational
 from pulselake.sources.editions import current_edition, new_edition
 from pulselake.sources.sql import run_sql
 from pulselake.sources.tables import OBSERVATIONS, PAYLOADS, USERS
+from pulselake.sources.warehouse import Warehouse
 from tests.support import (
     Stop,
     assert_same_table,
@@ -33,7 +34,9 @@ def test_an_upsert_keeps_the_newest_version_and_rewrites_only_touched_days(spark
 
     times = {"new": "2025-06-10", "old": None, "tie": "2025-06-09", "unseen": None}
     rows = [reading(f"a.{name}", "incoming", created=time) for name, time in times.items()]
-    assert warehouse.upsert(OBSERVATIONS, observations(spark, *rows)) == [days_ago(1)]
+    is_touched = warehouse.upsert(OBSERVATIONS, observations(spark, *rows))
+    touched = warehouse.read(OBSERVATIONS).where(is_touched)
+    assert tuples(touched.select("obs_date").distinct()) == [(days_ago(1),)]
     assert dict(tuples(warehouse.read(OBSERVATIONS), "metric_name", "value_json")) == {
         "a.new": "incoming",
         "a.old": "stored",
@@ -44,6 +47,22 @@ def test_an_upsert_keeps_the_newest_version_and_rewrites_only_touched_days(spark
     assert before and data_files(untouched) == before
 
 
+def test_work_for_one_user_stays_inside_that_users_bucket(spark, tmp_path):
+    everyone = observations(spark, *[reading("a.b", 1, user=user) for user in range(40)])
+    Warehouse.start(spark, str(tmp_path), user_buckets=4).create(OBSERVATIONS, everyone)
+    reopened = Warehouse(spark, str(tmp_path))
+    before = data_files(reopened.path(OBSERVATIONS))
+
+    reopened.upsert(OBSERVATIONS, observations(spark, reading("a.b", 2, user=7)))
+    changed = before.items() ^ data_files(reopened.path(OBSERVATIONS)).items()
+    nearby = reopened.read_buckets_of(OBSERVATIONS, users(spark, 7))
+    assert len(before) == 4 and len({Path(file).parent for file, _ in changed}) == 1
+    assert (7, "2") in tuples(nearby, "user_id", "value_json")
+    assert nearby.count() < reopened.read(OBSERVATIONS).count() == 40
+    with pytest.raises(FileExistsError):
+        Warehouse.start(spark, str(tmp_path), user_buckets=8)
+
+
 def test_a_partition_that_a_killed_commit_left_in_staging_is_brought_back_once(spark, warehouse):
     warehouse.create(OBSERVATIONS, observations(spark, reading("a.stored", 1)))
     folder = Path(warehouse.path(OBSERVATIONS))

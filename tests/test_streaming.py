@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from pulselake.jobs.analytics import current_statistics
 from pulselake.sources import landing, tables
+from pulselake.sources.warehouse import Warehouse
 from pulselake.streaming.ingest import start_analytics_refresh, start_payload_ingest
 from pulselake.streaming.rollups import start_daily_steps, start_hourly_heart_rate
 from pulselake.streaming.runner import replay, start
@@ -14,6 +15,11 @@ from tests.support import NOW, at, days_ago, fed, frame, payload, stopping, tupl
 FEED = tables.OBSERVATION_FEED
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    return Warehouse.start(spark, str(tmp_path / "warehouse"), user_buckets=3)
+
+
 @pytest.fixture
 def run(spark, warehouse, tmp_path):
     """Deliver two batches, stop the second at a write, and restart from the checkpoint."""
