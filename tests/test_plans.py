@@ -22,7 +22,7 @@ from pulselake.operators import (
 from pulselake.plans import joins, ordering, reuse
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import OBSERVATION_FEED, OBSERVATIONS, PAYLOADS
-from tests.support import NOW, assert_same_table, tuples
+from tests.support import NOW, assert_same_table, observations, reading, tuples
 
 
 def plan_of(rows) -> str:
@@ -61,6 +61,13 @@ def test_daily_values_prune_dates_types_and_columns_in_one_scan(stored):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts.*In\(data_type", plan)
 
 
+def test_the_partitions_that_an_upsert_touched_are_found_by_pruning(spark, warehouse):
+    is_touched = warehouse.upsert(OBSERVATIONS, observations(spark, reading("a.b", 1)))
+    touched = warehouse.read(OBSERVATIONS).where(is_touched)
+    assert re.search(r"PartitionFilters: .*2025-06-09", plan_of(touched))
+    assert "Filter" not in steps_of(touched)
+
+
 def test_rows_are_combined_before_every_shuffle(snapshot, stored):
     newest = versions.newest_fed(snapshot.read(OBSERVATION_FEED))
     for rows in (daily.daily_metrics(stored), series.chart_points(stored), newest):
