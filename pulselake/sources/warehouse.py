@@ -101,11 +101,15 @@ class Warehouse:
         is_touched = partition.isin(touched)
         if touched:
             key = list(dict.fromkeys([*folders, *table.key]))
+            # Opening a file per folder takes time even for few rows, so with at least a folder
+            # per task, Spark is kept from merging small tasks.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            layout = [tasks, *key] if tasks <= len(touched) else key
             rivals = (
                 stored.where(is_touched)
                 .withColumn("_incoming", F.lit(False))
                 .unionByName(incoming.withColumn("_incoming", F.lit(True)))
-                .repartitionByRange(*key)
+                .repartitionByRange(*layout)
             )
             newest_first = [F.desc(column) for column in (*table.version, "_incoming")]
             self._swap_partitions(table, keep_first(rivals, key, newest_first).drop("_incoming"))
