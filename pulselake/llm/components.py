@@ -5,8 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.llm.lookup import Lookup
-from pulselake.plans.reuse import checkpointed
+from pulselake.llm.lookup import Lookup, as_table
 
 
 def relabel_by_component(nodes: DataFrame, links: DataFrame, spread_by: str) -> DataFrame:
@@ -18,7 +17,7 @@ def relabel_by_component(nodes: DataFrame, links: DataFrame, spread_by: str) ->
     logarithm of the graph's size (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). ``spread_by`` tells apart the rows that share a label.
     """
-    links = checkpointed(links.where(F.col("a") != F.col("b")))
+    links = as_table(links.where(F.col("a") != F.col("b")))
     for step in count():
         if links.isEmpty():
             return nodes
@@ -26,11 +25,11 @@ def relabel_by_component(nodes: DataFrame, links: DataFrame, spread_by: str) ->
         neighbours = links.withColumn("label", ends).withColumn("neighbour", ends)
         order = F.xxhash64("neighbour", F.lit(step // 2)) if step >= 2 else F.col("neighbour")
         names = Lookup(neighbours.groupBy("label").agg(F.min_by("neighbour", order).alias("_name")))
-        nodes = checkpointed(_renamed(nodes, "label", names, spread_by))
+        nodes = as_table(_renamed(nodes, "label", names, spread_by))
         links = links.withColumn("link", F.xxhash64("a", "b"))
         links = _renamed(_renamed(links, "a", names, "link"), "b", names, "link")
         links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = checkpointed(links.where(F.col("a") != F.col("b")).distinct())
+        links = as_table(links.where(F.col("a") != F.col("b")).distinct())
 
 
 def _renamed(rows: DataFrame, column: str, names: Lookup, spread_by: str) -> DataFrame:

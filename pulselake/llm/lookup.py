@@ -3,18 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.plans.reuse import checkpointed
+from pulselake.plans.reuse import scratch_folder
 
 BROADCAST_ROWS_SETTING = "spark.pulselake.llm.broadcastRows"
 _BROADCAST_ROWS = 200_000
 _SALTS = 16_384
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
+
+    Unlike a checkpoint, a table also forgets its plan's size estimate. Joins multiply those
+    estimates, so in a chain of joins they grow until planning takes longer than the work.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 class Lookup:
     """A table of a few fixed-width columns, the first being its key, computed once and counted."""
 
     def __init__(self, table: DataFrame):
-        self.table = checkpointed(table)
+        self.table = as_table(table)
         self.size = self.table.count()
 
     def join(

@@ -188,13 +188,20 @@ class Decoder:
         offsets = id_lists.offsets.to_numpy() - id_lists.offsets[0].as_py()
         ids = id_lists.flatten().fill_null(self._unknown).to_numpy()
         ids = np.where((ids >= 0) & (ids < size), ids, self._unknown)
-        visible = np.append(np.flatnonzero(~self._is_control[ids]), len(ids))
+        is_control = self._is_control[ids]
+        visible = np.append(np.flatnonzero(~is_control), len(ids))
         first = visible[np.searchsorted(visible, offsets[:-1])]
         ids[first[first < offsets[1:]]] += size
         data, piece_offsets = buffers(self._surfaces.take(ids))
-        raw = from_buffers(data, piece_offsets[offsets], pa.binary())
-        try:
-            return raw.cast(pa.string())
-        except pa.ArrowInvalid:
-            texts = (text.decode(errors="surrogateescape") for text in raw.to_pylist())
-            return pa.array([_ESCAPED_BYTE.sub("�", text) for text in texts], pa.string())
+        # Bytes form no character across a control piece.
+        cuts = np.union1d(offsets, np.flatnonzero(is_control))
+        data, run_offsets = buffers(_as_text(from_buffers(data, piece_offsets[cuts], pa.binary())))
+        return from_buffers(data, run_offsets[np.searchsorted(cuts, offsets)])
+
+
+def _as_text(runs: pa.Array) -> pa.Array:
+    try:
+        return runs.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = (run.decode(errors="surrogateescape") for run in runs.to_pylist())
+        return pa.array([_ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", text) for text in texts])
