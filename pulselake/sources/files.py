@@ -15,6 +15,12 @@ def size(spark: SparkSession, file_or_folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as an absolute URI, with the session's default file system filled in."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file unless it exists."""
     file_system, path = _locate(spark, file)
