@@ -61,7 +61,9 @@ class PieceModel:
     def merge_pieces(self) -> dict[str, int]:
         """The id of each piece that takes part in merges."""
         return {
-            piece: number for number, piece in enumerate(self.pieces) if self.types[number] == NORMAL
+            piece: number for number, piece in enumerate(
+                self.pieces
+            ) if self.types[number] == NORMAL
         }
 
     def byte_pieces(self) -> dict[int, int]:

@@ -6,19 +6,25 @@ place of bulky outputs, so that two runs or two implementations are cheap to com
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulselake.llm import personal_data, secret_scan
 from pulselake.llm.batches import text_or_empty
 from pulselake.llm.decontamination import find_contamination
 from pulselake.llm.exact_dedup import SAME_BUT_FOR_WHITE_SPACE, exact_copies
+from pulselake.llm.licenses import find_licenses
 from pulselake.llm.near_dedup import near_copies
 from pulselake.llm.piece_model import PieceModel
 from pulselake.llm.sentence_pieces import encode_and_decode
+from pulselake.llm.spans import Detector
+from pulselake.llm.starter_examples import personal_data_examples, secret_examples
 from pulselake.llm.string_kernel import KernelMachine
 from pulselake.llm.token_counts import Tokenizer, count_tokens
 from pulselake.llm.toxicity import fit_toxicity, labelled_sentences, toxicity
+from pulselake.llm.warc import archive_inventory, write_archive
 from pulselake.plans.reuse import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -55,6 +61,19 @@ def sentence_piece_digests(
     return piece_digests(read_table(spark, sf_dir, "documents"), model_path).drop("ids")
 
 
+def personal_data_spans(
+    spark: SparkSession, sf_dir: str, detector: Detector | None = None
+) -> DataFrame:
+    """Each document's personal data, listed by kind and then by position.
+
+    Without a ``detector``, one is fitted on the starter examples.
+    """
+    detector = detector or personal_data.fit_personal_data(personal_data_examples(spark))
+    docs = read_table(spark, sf_dir, "documents")
+    kinds, base_kinds = personal_data.KINDS, personal_data.BASE_KINDS
+    return _span_report(docs, detector, kinds, base_kinds, order=["rank", "start"])
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word phrases of the benchmark, and where."""
     found = find_contamination(
@@ -71,6 +90,36 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all pages as WARC, into the shared folder by default, and list what is read back."""
+    folder = folder or scratch_folder(spark)
+    write_archive(read_table(spark, sf_dir, "pages"), folder)
+    return archive_inventory(spark, folder)
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's licences, the best coverage of a template, and where the findings lie."""
+    docs = read_table(spark, sf_dir, "documents")
+    return docs.select("doc_id", find_licenses("text").alias("found")).select(
+        "doc_id",
+        F.size("found").cast("long").alias("n_findings"),
+        F.array_join(F.array_sort(F.array_distinct("found.license")), ",").alias("licenses"),
+        F.array_max("found.coverage").alias("coverage"),
+        _listed(F.col("found"), "license", "start", "end").alias("spans"),
+    )
+
+
+def secret_spans(spark: SparkSession, sf_dir: str, detector: Detector | None = None) -> DataFrame:
+    """Each document's secrets, listed by position and then by kind.
+
+    Without a ``detector``, one is fitted on the starter examples.
+    """
+    detector = detector or secret_scan.fit_secrets(secret_examples(spark))
+    docs = read_table(spark, sf_dir, "documents")
+    kinds, base_kinds = secret_scan.KINDS, secret_scan.BASE_KINDS
+    return _span_report(docs, detector, kinds, base_kinds, order=["start", "rank"])
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that differ in white space at most. The longest of each stays."""
     rule = SAME_BUT_FOR_WHITE_SPACE
@@ -116,6 +165,38 @@ def token_counts(
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def _span_report(
+    docs: DataFrame,
+    detector: Detector,
+    kinds: Sequence[str],
+    base_kinds: Sequence[str],
+    order: Sequence[str],
+) -> DataFrame:
+    """Counts and a digest of the base spans, and all spans as ``kind:start:end``.
+
+    ``order`` sorts the spans by their ``start`` and the ``rank`` of their kind in ``kinds``.
+    """
+
+    def sortable(span: Column) -> Column:
+        ranked = span.withField("rank", F.array_position(F.lit(list(kinds)), span["kind"]))
+        return F.struct(*(ranked[name].alias(name) for name in [*order, "end", "kind", "is_base"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    return (
+        docs.select("doc_id", detector.scan("text").alias("scan"))
+        .select("doc_id", F.sort_array(F.transform("scan.spans", sortable)).alias("spans"))
+        .withColumn("base", F.filter("spans", lambda span: span["is_base"]))
+        .select(
+            "doc_id",
+            *(count(kind).alias(f"n_{kind}") for kind in base_kinds),
+            F.sha2(_listed(F.col("base"), "kind", "start", "end"), 256).alias("base_sha256"),
+            _listed(F.col("spans"), "kind", "start", "end").alias("spans"),
+        )
+    )
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 

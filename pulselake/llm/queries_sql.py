@@ -12,3 +12,16 @@ SELECT doc_id, first_value(doc_id) OVER copies AS keep_id,
 FROM contents
 WINDOW copies AS (PARTITION BY content ORDER BY code_points DESC, doc_id NULLS LAST)
 """
+
+ARCHIVED_PAGES = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+records AS (
+    SELECT page_id, payload,
+           CASE WHEN strlen(payload) >= 100
+                THEN nullif(min(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+       if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM records
+"""

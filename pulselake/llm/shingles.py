@@ -72,7 +72,9 @@ def map_blocks(
     ``texts`` has ``digest`` and ``text``, and its distinct texts take up ``total_bytes``. A text
     with fewer than ``shingle_words`` words is one shingle.
     """
-    n_blocks = max(1 + total_bytes // block_bytes, texts.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = max(
+        1 + total_bytes // block_bytes, texts.sparkSession.sparkContext.defaultParallelism
+    )
     n_ranges = max(n_blocks // 2, _MIN_RANGES)
     blocks = (
         texts.mapInArrow(partial(_hash_words, shingle_words), "digest string, words binary")

@@ -115,9 +115,9 @@ def fit_toxicity(
         if not positives:
             break
         clean_words = counts.where("clean >= toxic").withColumn("difficulty", difficulty)
-        hardest = _top_words(clean_words, "difficulty", negatives_per_pass)["word"].to_pylist()
-        negatives = dict.fromkeys([*hardest, *negatives])
-        model = _fit_words(positives, list(negatives), landmarks, model)
+        hardest = _top_words(clean_words, "difficulty", negatives_per_pass).to_pydict()
+        negatives.update(zip(hardest["word"], hardest["clean"]))
+        model = _fit_words(positives, negatives, landmarks, model)
         scorer, difficulty = model.scorer, _worst_word(model.scorer, "word")["score"]
     return model
 
@@ -133,13 +133,14 @@ def _witnesses(
 
 
 def _fit_words(
-    positives: Sequence[str], negatives: Sequence[str], landmarks: int, earlier: KernelMachine
+    positives: Sequence[str], clean_counts: dict[str, int], landmarks: int, earlier: KernelMachine
 ) -> KernelMachine:
     """Solve for the given words, and for the positives with a letter inserted.
 
     The landmarks are the commonest positives and the negatives that ``earlier`` found hardest.
+    The commoner a clean word is, the more it costs to get it wrong.
     """
-    chance = random.Random(0)
+    chance, negatives = random.Random(0), list(clean_counts)
     misspelled = [
         word[:at] + chance.choice([word[at], chance.choice(ascii_lowercase)]) + word[at:]
         for word in positives
@@ -147,11 +148,11 @@ def _fit_words(
     ]
     hardest_first = np.argsort(-earlier.scorer()(pa.array(negatives, pa.string())), kind="stable")
     chosen = [*positives[: landmarks // 2], *(negatives[row] for row in hardest_first)]
-    sizes = [len(positives), len(misspelled), len(negatives)]
+    costs = [_COST] * len(positives) + [_MISSPELLING_COST] * len(misspelled)
     return KernelMachine.fit(
         [*positives, *misspelled, *negatives],
-        np.repeat([True, True, False], sizes),
-        np.repeat([_COST, _MISSPELLING_COST, _COST], sizes),
+        np.repeat([True, False], [len(costs), len(negatives)]),
+        np.append(costs, _COST * (1 + np.log(list(clean_counts.values())))),
         chosen[:landmarks],
     )
 
@@ -180,7 +181,7 @@ def _odds(counts: DataFrame) -> Callable[[], Scorer]:
 
 
 def _top_words(words: DataFrame, by: str, limit: int) -> pa.Table:
-    return words.select("word", by).orderBy(F.desc(by), "word").limit(limit).toArrow()
+    return words.orderBy(F.desc(by), "word").limit(limit).toArrow()
 
 
 def _worst_word(make_scorer: Callable[[], Scorer], text: Column | str) -> Column:

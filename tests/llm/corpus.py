@@ -12,7 +12,7 @@ ODD_TEXTS = [
     "?!",
     "x",
     "\x00nul\x00",
-    "Ünïcödé ß İstanbul 漢字かな 🙂🙂  nbsp    　 wide",
+    "Ünïcödé ß İstanbul 漢字かな 🙂🙂 \xa0nbsp\xa0 \u2028 \u3000 wide",
     "▁mark ▁▁ <s> </s> <unk> <0x41> <|endoftext|> a<|endoftext|> b",
     "it's  we'll   they're\n\n  indented\r\n" + " " * 70 + "far 12345 ",
     "ab" * 3000,

@@ -46,8 +46,12 @@ def brute_force(texts: dict[int, str | None]) -> dict[int, int]:
         total.update({doc_id: count * idf for doc_id, count in counts.items()})
         for a, b in combinations(counts, 2):
             common[a, b] += min(counts[a], counts[b]) * idf
-    links = [(a, b) for (a, b), both in common.items() if both >= 0.8 * (total[a] + total[b] - both)]
-    return components(texts, links + [(doc_id, first[text or ""]) for doc_id, text in texts.items()])
+    links = [
+        (a, b) for (a, b), both in common.items() if both >= 0.8 * (total[a] + total[b] - both)
+    ]
+    return components(
+        texts, links + [(doc_id, first[text or ""]) for doc_id, text in texts.items()]
+    )
 
 
 def assert_classes(found, texts):
@@ -63,7 +67,9 @@ def test_samples_agree_as_often_as_the_weighted_similarity():
     elements = chance.integers(0, 2**56, 700).astype(np.uint64)
     a, b = chance.uniform(0.2, 9, (2, 700))
     a[600:], b[:50] = 0, 0
-    agree = weighted_samples(elements[:600], a[:600], 4000) == weighted_samples(elements[50:], b[50:], 4000)
+    agree = weighted_samples(elements[:600], a[:600], 4000) == weighted_samples(
+        elements[50:], b[50:], 4000
+    )
     assert agree.mean() == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.025)
 
 
@@ -77,7 +83,9 @@ def test_no_link_is_lost_between_cells(spark, either_join):
     offshoots = [edited(text, 1000 + seed, 1) for seed, text in enumerate(family[:60])]
     chain = [" ".join(prose(4, 600).split()[at : at + 200]) for at in range(0, 400, 15)]
     boilerplate = [f"{prose(100 + seed, 10 + seed)} {footer}" for seed in range(40)]
-    texts = [*ODD_TEXTS, "X!", *family, *offshoots, *chain, *boilerplate, long, edited(long, 0, 300)]
+    texts = [
+        *ODD_TEXTS, "X!", *family, *offshoots, *chain, *boilerplate, long, edited(long, 0, 300)
+    ]
     random.Random(0).shuffle(texts)
     rule = NearCopyRule(block_bytes=100_000, cell_shingles=5000)
     assert_classes(near_copies(documents(spark, texts), rule), dict(enumerate(texts)))

@@ -59,7 +59,12 @@ def test_any_texts_get_the_library_ids(encoder, library, texts):
 
 
 def test_runs_whose_pieces_tie_in_score(encoder, library):
-    texts = [f"{a}{unit * n}{b}" for a, b in product(["", "x"], repeat=2) for unit in " =-" for n in range(70)]
+    texts = [
+        f"{a}{unit * n}{b}"
+        for a, b in product(["", "x"], repeat=2)
+        for unit in " =-"
+        for n in range(70)
+    ]
     assert encoder.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
@@ -74,7 +79,9 @@ def test_any_scores_give_the_same_ids_as_merging(seed):
     texts = ["".join(chance.choices("aaabbbc", k=chance.randint(0, 30))) for _ in range(200)]
     for text, ids in zip(texts, encoder.encode(pa.array(texts)).to_pylist()):
         symbols = list(text)
-        while ranked := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
+        while ranked := [
+            (-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores
+        ]:
             at = min(ranked)[1]
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         assert [pieces[number].replace("<0x63>", "c") for number in ids] == symbols
@@ -90,7 +97,9 @@ def test_any_ids_decode_as_in_the_library(model, library):
 
 def test_null_and_foreign_ids_and_an_empty_table(spark, model):
     rows = spark.createDataFrame([(None,), ([None],), ([-1, 2**40],)], "ids array<long>")
-    assert [text for (text,) in rows.select(decode(model, "ids")).collect()] == ["", " ⁇ ", " ⁇  ⁇ "]
+    assert [
+        text for (text,) in rows.select(decode(model, "ids")).collect()
+    ] == ["", " ⁇ ", " ⁇  ⁇ "]
     assert queries.piece_digests(documents(spark, [])).collect() == []
 
 

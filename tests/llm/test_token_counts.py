@@ -37,7 +37,7 @@ def test_report_matches_the_library(spark, sample, sample_texts):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_odd_and_very_long_texts(spark, tmp_path, name):
     blanks = [chr(point) for point in range(0x3001) if chr(point).isspace()]
-    spaced = [f"a{blank} {blank}  b {blank}'s {blank} " for blank in [*blanks, "᠎", "​"]]
+    spaced = [f"a{blank} {blank}  b {blank}'s {blank} " for blank in [*blanks, "\u180e", "\u200b"]]
     texts = [*ODD_TEXTS, *spaced, prose(1, 60_000)]
     tokenizer, count = Tokenizer(queries.tokenizer_file(name)), library_count(name)
     counted = by_id(count_tokens(documents(spark, texts), tokenizer, str(tmp_path)))
