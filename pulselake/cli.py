@@ -9,16 +9,29 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.jobs import analytics, backfill, dashboard, ingest, quality, registry, rollup
+from pulselake.jobs import (
+    analytics,
+    backfill,
+    dashboard,
+    ingest,
+    quality,
+    registry,
+    repairs,
+    rollup,
+)
 from pulselake.operators.scans import matching
 from pulselake.operators.screening import DEFAULT_DAYS_BACK
 from pulselake.session import build_session
-from pulselake.sources import landing, relational, tables
+from pulselake.sources import files, landing, relational, tables
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.sql import run_sql
-from pulselake.sources.warehouse import Warehouse
+from pulselake.sources.warehouse import Warehouse, user_buckets_for
 from pulselake.streaming.ingest import start_analytics_refresh, start_payload_ingest
-from pulselake.streaming.rollups import start_daily_steps, start_hourly_heart_rate
+from pulselake.streaming.rollups import (
+    start_daily_steps,
+    start_hourly_heart_rate,
+    start_sliding_heart_rate,
+)
 from pulselake.streaming.runner import wall_clock
 from pulselake.streaming.validation import start_feed_validation
 
@@ -32,6 +45,7 @@ _STREAMS = {
     "ingest": (tables.PAYLOADS, start_payload_ingest),
     "analytics": (tables.OBSERVATION_FEED, start_analytics_refresh),
     "heart-rate": (tables.OBSERVATION_FEED, start_hourly_heart_rate),
+    "sliding-heart-rate": (tables.OBSERVATION_FEED, start_sliding_heart_rate),
     "steps": (tables.OBSERVATION_FEED, start_daily_steps),
     "validation": (tables.OBSERVATION_FEED, start_feed_validation),
 }
@@ -43,6 +57,7 @@ _OPTIONS = {
     "--source": {"required": True, "help": "landing folder or file to read"},
     "--format": {"choices": landing.FILE_FORMATS, "default": "json", "help": "of the source"},
     "--days-back": {"type": int, "default": DEFAULT_DAYS_BACK, "help": "dates to load, with today"},
+    "--max-items": {"type": int, "help": "store only the length of longer lists; default: no cap"},
     "--output": {"required": True, "help": "folder to write to"},
     "--start-date": {"type": date.fromisoformat, "required": True, "help": "first UTC date"},
     "--end-date": {"type": date.fromisoformat, "required": True, "help": "last UTC date"},
@@ -94,11 +109,19 @@ def _seed_catalog(warehouse: Warehouse, _: Arguments) -> None:
     registry.seed_metric_catalog(warehouse)
 
 
-@_command("ingest", "--source", "--format", "--days-back")
+@_command("ingest", "--source", "--format", "--days-back", "--max-items")
 def _ingest(warehouse: Warehouse, args: Arguments) -> None:
     """Load the last days' payloads and queue analytics."""
     payloads = _landed(warehouse, tables.PAYLOADS, args)
-    ingest.run_ingest_cycle(warehouse, payloads, args.as_of, args.days_back)
+    ingest.run_ingest_cycle(warehouse, payloads, args.as_of, args.days_back, args.max_items)
+
+
+@_command("restore-lists", "--source", "--format", "--output")
+def _restore_lists(warehouse: Warehouse, args: Arguments) -> None:
+    """Store the items of long lists that a capped load left out, and publish what changed."""
+    payloads = _landed(warehouse, tables.PAYLOADS, args)
+    report = repairs.restore_cut_lists(warehouse, payloads, args.as_of)
+    dashboard.publish({"cut_lists": report}, args.output)
 
 
 @_command("load-bare", "--source", "--format")
@@ -119,12 +142,13 @@ def _merge_feed(warehouse: Warehouse, args: Arguments) -> None:
     ingest.merge_feed(warehouse, _landed(warehouse, tables.OBSERVATION_FEED, args))
 
 
-@_command("rebuild", "--source", "--format", "--output")
+@_command("rebuild", "--source", "--format", "--output", "--max-items")
 def _rebuild(warehouse: Warehouse, args: Arguments) -> None:
     """Write the time series of the newest payloads into another warehouse."""
-    target = Warehouse(warehouse.spark, args.output)
+    buckets = user_buckets_for(files.size(warehouse.spark, args.source))
+    target = Warehouse.start(warehouse.spark, args.output, buckets)
     payloads = _landed(warehouse, tables.PAYLOADS, args)
-    ingest.rebuild_observations(target, payloads, warehouse.read(tables.USERS))
+    ingest.rebuild_observations(target, payloads, warehouse.read(tables.USERS), args.max_items)
 
 
 @_command("request", "--user-id", "--days-back")
@@ -134,16 +158,19 @@ def _request(warehouse: Warehouse, args: Arguments) -> None:
     backfill.request_fetch(warehouse, users, args.as_of, args.days_back)
 
 
-@_command("backfill", "--source", "--format")
+@_command("backfill", "--source", "--format", "--max-items")
 def _backfill(warehouse: Warehouse, args: Arguments) -> None:
     """Serve the pending fetch requests and queue analytics."""
-    backfill.serve_requests(warehouse, _landed(warehouse, tables.PAYLOADS, args), args.as_of)
+    payloads = _landed(warehouse, tables.PAYLOADS, args)
+    backfill.serve_requests(warehouse, payloads, args.as_of, args.max_items)
 
 
-@_command("refresh", "--source", "--format")
+@_command("refresh", "--source", "--format", "--max-items", "--output")
 def _refresh(warehouse: Warehouse, args: Arguments) -> None:
-    """Serve the pending fetch requests and recompute their users at once."""
-    backfill.refresh_requesters(warehouse, _landed(warehouse, tables.PAYLOADS, args), args.as_of)
+    """Serve the pending fetch requests, recompute their users at once and publish their cards."""
+    payloads = _landed(warehouse, tables.PAYLOADS, args)
+    cards = backfill.refresh_requesters(warehouse, payloads, args.as_of, args.max_items)
+    dashboard.publish({"cards": cards}, args.output)
 
 
 @_command("analytics")
@@ -185,14 +212,37 @@ def _insights(warehouse: Warehouse, args: Arguments) -> None:
     dashboard.publish_insights(warehouse.read(tables.USER_ANALYTICS), args.output)
 
 
-@_command("stream", "stream", "--source", "--format", "--interval", "--files-per-batch")
+@_command("pages", "--output")
+def _pages(warehouse: Warehouse, args: Arguments) -> None:
+    """Publish every user's overview and detail pages for the week, month and quarter."""
+    dashboard.publish_pages(warehouse.read(tables.OBSERVATIONS), args.as_of, args.output)
+
+
+@_command("ingest-and-publish", "--source", "--format", "--days-back", "--max-items", "--output")
+def _ingest_and_publish(warehouse: Warehouse, args: Arguments) -> None:
+    """Load the last days' payloads, then publish the overview and detail pages."""
+    _ingest(warehouse, args)
+    _pages(warehouse, args)
+
+
+@_command("compact")
+def _compact(warehouse: Warehouse, _: Arguments) -> None:
+    """Merge all update files into their partitions, which makes reads plain scans again."""
+    for table in filter(warehouse.has, tables.ALL_TABLES):
+        warehouse.compact(table)
+
+
+@_command(
+    "stream", "stream", "--source", "--format", "--interval", "--files-per-batch", "--max-items"
+)
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Run a stream over a landing folder, by default until it has caught up."""
     table, start = _STREAMS[args.stream]
     rows = landing.stream_landed(
         warehouse.spark, table, args.source, args.format, args.files_per_batch
     )
-    start(rows, warehouse, interval=args.interval).awaitTermination()
+    options = {"max_items": args.max_items} if table is tables.PAYLOADS else {}
+    start(rows, warehouse, interval=args.interval, **options).awaitTermination()
 
 
 @_command("sql", "statement", "--parameters", "--rows")

@@ -26,13 +26,15 @@ _PLAIN_SCALAR = r'(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?|"\w*+"|true|false|null)'
 _SMALL_OBJECT = rf'\A\{{"(\w++)": ?{_PLAIN_SCALAR}(?:, ?"(?!\1")\w++": ?{_PLAIN_SCALAR})?\}}\z'
 _DECIMAL_TEXT = r'\A" *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *"\z'
 _INTEGER_TEXT = r'\A" *[+-]?\d++ *"\z'
+_HUGE_NUMBER = r"\d(?:[eE]\+?\d{3}|\d{209})"
 _BLANK = r'\A(?:-?0(?:\.0+)?|null|false|""|\[\]|\{\})\z'
 
 
 def parse(text: Column, as_type: str = "variant") -> Column:
     """Parse strict JSON as ``as_type``; null if it is malformed or of another type.
 
-    An object that repeats a member name counts as malformed. Spark's parser ignores whatever
+    Spark's parser also refuses an object that repeats a member name, and a thousand levels of
+    nesting; ``payload_audit.refused`` lists the payloads that this concerns. It ignores whatever
     follows the first value, so the text is parsed as the first item of an array that ends in the
     text's own hash. That hash is the second item only if the text was exactly one value.
     """
@@ -49,7 +51,20 @@ def parse(text: Column, as_type: str = "variant") -> Column:
 
 def compact(text: Column) -> Column:
     """Respell raw JSON without padding, as the converters expect it; null if it is malformed."""
-    return F.when(text.rlike(rf"\A{_PLAIN_SCALAR}\z"), text).otherwise(F.to_json(parse(text)))
+    respelled = keep_numbers(F.to_json(parse(text)), may_overflow(text))
+    return F.when(text.rlike(rf"\A{_PLAIN_SCALAR}\z"), text).otherwise(respelled)
+
+
+def may_overflow(text: Column) -> Column:
+    """Whether raw JSON may hold a number beyond a double, and has no word for one."""
+    return text.rlike(_HUGE_NUMBER) & ~text.contains("Infinity")
+
+
+def keep_numbers(respelled: Column, has_overflow: Column) -> Column:
+    """Spark respells a number beyond a double as the string "Infinity". Make it a number again."""
+    positive = F.when(has_overflow, '"Infinity"').otherwise("")
+    negative = F.when(has_overflow, '"-Infinity"').otherwise("")
+    return F.replace(F.replace(respelled, positive, F.lit("1e999")), negative, F.lit("-1e999"))
 
 
 def is_quoted(text: Column) -> Column:
@@ -92,7 +107,12 @@ def _cut_member(text: Column) -> tuple[Column, Column]:
 
 def _parsed_members(text: Column) -> Column:
     values = F.when(text.contains("{"), parse(text, "map<string,variant>"))
-    return F.transform_values(values, lambda _, value: F.to_json(value))
+    return bind(
+        may_overflow(text),
+        lambda flag: F.transform_values(
+            values, lambda _, value: keep_numbers(F.to_json(value), flag)
+        ),
+    )
 
 
 def single_member_object(name: Column, value: Column) -> Column:

@@ -1,11 +1,12 @@
 """Recomputing users' daily values and period documents, and the queue that asks for it."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.functions.times import date_of
 from pulselake.operators import documents, periods, ranges
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.joins import of_users
@@ -19,11 +20,22 @@ from pulselake.sources.tables import (
     USER_ANALYTICS,
 )
 from pulselake.sources.warehouse import Warehouse
-from pulselake.vocabulary import COMPLETED, FAILED, PENDING, PERIOD_KEY
+from pulselake.vocabulary import (
+    COMPLETED,
+    FAILED,
+    PENDING,
+    PERIOD_KEY,
+    PROCESSING,
+    WIDEST_RANGE_DAYS,
+)
 
 
 def queue_analytics(warehouse: Warehouse, rows: DataFrame, now: datetime) -> None:
-    """Make sure that every user in ``rows`` has a pending job; one that is waiting will do."""
+    """Make sure that every user in ``rows`` has a pending job.
+
+    One that is waiting will do. One that a run has claimed will not, as that run may have read
+    the observations already. Call this after the new rows are stored.
+    """
     jobs = warehouse.open(ANALYTICS_JOBS)
     waiting = jobs.where(F.col("status") == PENDING).select("user_id").distinct()
     users = rows.select("user_id").distinct().join(waiting, "user_id", "left_anti")
@@ -36,20 +48,35 @@ def queue_analytics(warehouse: Warehouse, rows: DataFrame, now: datetime) -> Non
 def process_pending_jobs(
     warehouse: Warehouse, as_of: datetime, observations: DataFrame | None = None
 ) -> DataFrame:
-    """Recompute every user with a pending job, all in one pass, and only then close the jobs.
+    """Claim the pending jobs, recompute all their users in one pass, and only then close the jobs.
 
-    The warehouse's own observations are read unless others are given. A job fails if its user has
-    none in any range. Returns the closed jobs with their ``documents_saved``.
+    The warehouse's own observations are read unless others are given. Returns the closed jobs.
     """
-    jobs = warehouse.open(ANALYTICS_JOBS)
-    pending = checkpointed(jobs.where(F.col("status") == PENDING))
-    saved = refresh_users(warehouse, pending, as_of, observations)
+    claimed = claim_jobs(warehouse, as_of)
+    saved = refresh_users(warehouse, claimed, as_of, observations)
+    return close_jobs(warehouse, claimed, saved, as_of)
+
+
+def claim_jobs(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Store as processing, and return, the pending jobs and those that a stopped run claimed."""
+    is_abandoned = (F.col("status") == PROCESSING) & F.col("claimed_at").isNotNull()
+    jobs = warehouse.open(ANALYTICS_JOBS).where((F.col("status") == PENDING) | is_abandoned)
+    claim = {"status": F.lit(PROCESSING), "updated_at": F.lit(now), "claimed_at": F.lit(now)}
+    claimed = checkpointed(jobs.withColumns(claim))
+    warehouse.upsert(ANALYTICS_JOBS, claimed)
+    return claimed
+
+
+def close_jobs(
+    warehouse: Warehouse, claimed: DataFrame, saved: DataFrame, now: datetime
+) -> DataFrame:
+    """Close and return the claimed jobs, with their ``documents_saved``. One with none fails."""
     counts = saved.groupBy("user_id").agg(F.count("*").cast("int").alias("documents_saved"))
     status = F.when(F.col("documents_saved") > 0, COMPLETED).otherwise(FAILED)
     closed = (
-        pending.join(counts, "user_id", "left")
+        claimed.join(counts, "user_id", "left")
         .fillna(0, ["documents_saved"])
-        .withColumns({"status": status, "updated_at": F.lit(as_of)})
+        .withColumns({"status": status, "updated_at": F.lit(now)})
     )
     warehouse.upsert(ANALYTICS_JOBS, closed)
     return closed
@@ -60,25 +87,24 @@ def refresh_users(
     users: DataFrame,
     as_of: datetime,
     observations: DataFrame | None = None,
-    keep_statistics: bool = False,
+    is_streamed: bool = False,
 ) -> DataFrame:
     """Save the daily values and documents of everyone in ``users``; return the saved periods.
 
-    The observations are parsed once for all results. With ``keep_statistics``, the figures of the
-    documents are also kept in typed form.
+    The observations are scanned and parsed once for all results. A stream, with ``is_streamed``,
+    also keeps the documents' figures in typed form and takes back its own earlier daily values.
     """
     users = checkpointed(users.select("user_id").distinct())
     if observations is None:
         observations = warehouse.read_buckets_of(OBSERVATIONS, users)
     rows = of_users(observations, users, spread_by=["ts"])
-    values = checkpointed(ranges.daily_values(rows, as_of))
-    observed = checkpointed(ranges.observed_periods(rows, as_of))
-    savers = [
-        partial(save_daily_values, warehouse, values, as_of),
-        partial(save_documents, warehouse, values, observed, as_of),
-    ]
-    if keep_statistics:
+    values, observed = ranges.values_and_periods(rows, as_of)
+    savers = [partial(save_documents, warehouse, values, observed, as_of)]
+    if is_streamed:
+        savers.append(partial(revise_daily_values, warehouse, users, values, as_of))
         savers.append(partial(save_statistics, warehouse, values, observed, as_of))
+    else:
+        savers.append(partial(save_daily_values, warehouse, values, as_of))
     run_together(warehouse.spark, savers)
     return observed
 
@@ -89,6 +115,43 @@ def save_daily_values(warehouse: Warehouse, values: DataFrame, as_of: datetime)
     warehouse.upsert(DETAILED_METRICS, rows)
 
 
+def revise_daily_values(
+    warehouse: Warehouse, users: DataFrame, values: DataFrame, as_of: datetime
+) -> None:
+    """Like :func:`save_daily_values`, but take back what earlier calls saved and no longer holds.
+
+    Whatever such a value had displaced returns, so the table does not depend on how the readings
+    were cut into batches. A day that has merely slid out of the widest range keeps its values.
+    """
+    key = list(DETAILED_METRICS.key)
+    first_date = date_of(as_of - timedelta(days=WIDEST_RANGE_DAYS))
+    is_recomputed = (F.col("metric_date") > first_date) | (F.col("created_at") == as_of)
+    as_found = F.struct("metric_value", "created_at", F.lit(True).alias("existed"))
+    warehouse.prepare(DETAILED_METRICS)
+    stored = (
+        of_users(warehouse.read_buckets_of(DETAILED_METRICS, users), users, ["metric_date"])
+        .where(F.col("month_start") >= first_date.replace(day=1))
+        .select(
+            *key,
+            (F.col("displaced").isNotNull() & is_recomputed).alias("is_revocable"),
+            F.coalesce("displaced", as_found).alias("displaced"),
+        )
+    )
+    both = ranges.widest_view(values).join(stored, key, "full")
+    nothing = F.struct(F.lit(None), F.lit(None), F.lit(False))
+    nothing = nothing.cast(DETAILED_METRICS.bookkeeping["displaced"])
+    current = both.where(F.col("metric_value").isNotNull()).withColumns(
+        {"created_at": F.lit(as_of), "displaced": F.coalesce("displaced", nothing)}
+    )
+    revoked = both.where(F.col("metric_value").isNull() & F.col("is_revocable")).select(
+        *key,
+        "displaced.metric_value",
+        "displaced.created_at",
+        (~F.col("displaced.existed")).alias("is_withdrawn"),
+    )
+    warehouse.upsert(DETAILED_METRICS, current.unionByName(revoked, allowMissingColumns=True))
+
+
 def save_documents(
     warehouse: Warehouse, values: DataFrame, observed: DataFrame, as_of: datetime
 ) -> None:

@@ -1,14 +1,17 @@
-"""Publishing the tables behind the insights page."""
+"""Publishing the tables behind the dashboard's pages."""
 
-from functools import partial
+from collections.abc import Callable, Mapping
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pulselake.operators import insights
+from pulselake.operators import charts, insights, scans, series
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.reuse import checkpointed
 from pulselake.sources.editions import new_edition
-from pulselake.vocabulary import PERIOD_KEY
+from pulselake.vocabulary import PERIOD_KEY, RANGE_DAYS
 
 INSIGHT_TABLES = {
     "insight_documents": lambda parsed: parsed.drop("members"),
@@ -26,10 +29,31 @@ def publish_insights(user_analytics: DataFrame, folder: str) -> dict[str, DataFr
     All stem from the same parse of each user's newest document per range. ``insight_documents``
     records which document that was.
     """
-    spark = user_analytics.sparkSession
     newest = insights.with_members(insights.latest_documents(user_analytics))
     parsed = checkpointed(newest.select(*PERIOD_KEY, "end_date", "created_at", "members"))
-    tables = {name: derive(parsed) for name, derive in INSIGHT_TABLES.items()}
+    return publish({name: derive(parsed) for name, derive in INSIGHT_TABLES.items()}, folder)
+
+
+def publish_pages(observations: DataFrame, now: datetime, folder: str) -> dict[str, DataFrame]:
+    """Publish every user's ``overview`` points and ``detail`` table for each range.
+
+    A range is charted by itself, so its default series are those that come first within it.
+    """
+
+    def for_each_range(page: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        pages = [
+            page(scans.recent(observations, now, days)).withColumn("time_range", F.lit(name))
+            for name, days in RANGE_DAYS.items()
+        ]
+        return reduce(DataFrame.unionByName, pages)
+
+    detail = for_each_range(lambda rows: charts.detail(series.chart_points(rows)))
+    return publish({"overview": for_each_range(charts.overview), "detail": detail}, folder)
+
+
+def publish(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write the tables as one new edition in ``folder``, and return them as stored."""
+    spark = next(iter(tables.values())).sparkSession
     with new_edition(spark, folder) as edition:
         writes = [
             partial(rows.hint("rebalance").write.parquet, f"{edition}/{name}")

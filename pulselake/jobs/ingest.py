@@ -1,4 +1,7 @@
-"""Loading payloads and feed rows into the stored time series."""
+"""Loading payloads and feed rows into the stored time series.
+
+Every item of a list is stored. With ``max_items``, a longer list is stored as its length alone.
+"""
 
 from datetime import datetime
 from functools import partial
@@ -12,7 +15,13 @@ from pulselake.operators import constraints, dialects, screening, shredding, ver
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.joins import of_users
 from pulselake.plans.reuse import checkpointed
-from pulselake.sources.tables import OBSERVATIONS, REJECTED_FEED, REJECTED_PAYLOADS, USERS, Table
+from pulselake.sources.tables import (
+    LOADED_PAYLOADS,
+    OBSERVATIONS,
+    REJECTED_FEED,
+    REJECTED_PAYLOADS,
+    USERS,
+)
 from pulselake.sources.warehouse import Warehouse
 
 
@@ -21,23 +30,49 @@ def run_ingest_cycle(
     payloads: DataFrame,
     now: datetime,
     days_back: int = screening.DEFAULT_DAYS_BACK,
+    max_items: int | None = None,
 ) -> None:
     """Load the payloads of the last ``days_back`` dates, and report those without a usable date."""
-    age = screening.age_in_days(date_of(now))
-    is_due = F.coalesce(age, F.lit(0)).between(0, days_back - 1)
-    load_payloads(warehouse, payloads.where(is_due), now)
+    due = screening.of_last_days(payloads, date_of(now), days_back, or_undated=True)
+    load_payloads(warehouse, due, now, max_items)
 
 
-def load_payloads(warehouse: Warehouse, payloads: DataFrame, now: datetime) -> None:
+def load_payloads(
+    warehouse: Warehouse, payloads: DataFrame, now: datetime, max_items: int | None = None
+) -> None:
     """Upsert the accepted payloads, record the rejected ones, then queue analytics.
 
-    The latest fetch of a reading wins, so an older version that arrives late changes nothing.
+    The latest fetch of a reading wins, so an older version that arrives late changes nothing. A
+    payload counts as loaded only once all of that is done, and is passed over from then on: a
+    stopped load is made up for, and a repeated one adds no row and no job.
     """
-    screened = checkpointed(screening.screened(payloads, warehouse.read(USERS)))
+    new = warehouse.lacking(
+        LOADED_PAYLOADS, payloads
+    ) if warehouse.has(LOADED_PAYLOADS) else payloads
+    screened = checkpointed(screening.screened(new, warehouse.read(USERS)))
     accepted = screened.where(screening.is_accepted())
-    rows = versions.newest_shredded(shredding.shred(accepted))
-    _store(warehouse, rows, REJECTED_PAYLOADS, screened.where(~screening.is_accepted()))
+    rejected = screened.where(~screening.is_accepted())
+    writes = [
+        partial(store_readings, warehouse, accepted, max_items),
+        partial(warehouse.insert_missing, REJECTED_PAYLOADS, rejected),
+    ]
+    run_together(warehouse.spark, writes)
     queue_analytics(warehouse, accepted, now)
+    warehouse.append(LOADED_PAYLOADS, as_loaded(accepted, max_items))
+
+
+def store_readings(
+    warehouse: Warehouse, accepted: DataFrame, max_items: int | None = None
+) -> DataFrame:
+    """Shred accepted payloads into the time series, and return the shredded rows."""
+    rows = shredding.shred(accepted, shredding.all_sections(max_items))
+    warehouse.upsert(OBSERVATIONS, versions.newest_shredded(rows))
+    return rows
+
+
+def as_loaded(accepted: DataFrame, max_items: int | None = None) -> DataFrame:
+    """Accepted payloads as ``loaded_payloads`` records them, which reports each cut list."""
+    return accepted.withColumn("items_left_out", shredding.items_left_out(max_items))
 
 
 def load_bare_summaries(warehouse: Warehouse, payloads: DataFrame, now: datetime) -> None:
@@ -48,15 +83,19 @@ def load_bare_summaries(warehouse: Warehouse, payloads: DataFrame, now: datetime
     queue_analytics(warehouse, rows, now)
 
 
-def rebuild_observations(target: Warehouse, payloads: DataFrame, users: DataFrame) -> None:
+def rebuild_observations(
+    target: Warehouse, payloads: DataFrame, users: DataFrame, max_items: int | None = None
+) -> None:
     """Write a new time series from only the newest payload of each user, day and type.
 
     An upsert keeps the rows that only an older fetch had; a rebuild clears them. ``target`` must
     not hold observations yet, so that a rebuild can never destroy readings from other sources.
     """
     accepted = screening.screened(payloads, users).where(screening.is_accepted())
-    rows = shredding.shred(versions.newest_payloads(accepted))
+    newest = checkpointed(versions.newest_payloads(accepted))
+    rows = shredding.shred(newest, shredding.all_sections(max_items))
     target.create(OBSERVATIONS, versions.newest_shredded(rows))
+    target.create(LOADED_PAYLOADS, as_loaded(newest, max_items))
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
@@ -64,7 +103,11 @@ def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     checked = constraints.with_violations(feed, warehouse.read(USERS))
     accepted = checked.where("is_storable")
     rejected = checked.where(~F.col("is_storable")).distinct()
-    _store(warehouse, versions.newest_fed(accepted), REJECTED_FEED, rejected)
+    writes = [
+        partial(warehouse.upsert, OBSERVATIONS, versions.newest_fed(accepted)),
+        partial(warehouse.upsert, REJECTED_FEED, rejected),
+    ]
+    run_together(warehouse.spark, writes)
     return accepted
 
 
@@ -73,9 +116,3 @@ def migrate_bare_rows(warehouse: Warehouse) -> DataFrame:
     lifted = checkpointed(dialects.lift_bare_rows(warehouse.open(OBSERVATIONS)))
     warehouse.append(OBSERVATIONS, dialects.additions(lifted))
     return lifted
-
-
-def _store(warehouse: Warehouse, rows: DataFrame, rejects: Table, rejected: DataFrame) -> None:
-    upsert = warehouse.upsert
-    writes = [partial(upsert, OBSERVATIONS, rows), partial(upsert, rejects, rejected)]
-    run_together(warehouse.spark, writes)

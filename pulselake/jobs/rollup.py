@@ -1,16 +1,49 @@
 """Building and refreshing the stored hourly heart-rate rollup."""
 
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pulselake.operators import rollups, scans
-from pulselake.sources.tables import HEART_RATE_HOURLY
+from pulselake.functions.times import SECONDS_PER_HOUR, bucket_number, utc_date
+from pulselake.operators import rollups, scans, versions
+from pulselake.plans.ordering import keep_first
+from pulselake.plans.reuse import checkpointed
+from pulselake.sources.tables import HEART_RATE_HOURLY, HEART_RATE_VERSIONS, ROLLUP_REFRESHES, Table
 from pulselake.sources.warehouse import Warehouse
 
 _HOUR = timedelta(hours=1)
 
 
+@dataclass(frozen=True)
+class RefreshPolicy:
+    """What the refresh at each full UTC hour covers.
+
+    Those are the hours that start from ``start_offset_months`` calendar months before it, a
+    missing day becoming that month's last, and earlier than ``end_offset`` before it.
+    """
+
+    start_offset_months: int = 1
+    end_offset: timedelta = _HOUR
+
+    def first_refresh(self, ts: Column, created_at: Column) -> Column:
+        """The first refresh that sees a version of a reading and finds its hour closed."""
+        closed = bucket_number(ts, SECONDS_PER_HOUR) + self.end_offset // _HOUR + 1
+        seen = bucket_number(created_at - timedelta.resolution, SECONDS_PER_HOUR) + 1
+        return F.timestamp_seconds(F.greatest(closed, seen) * SECONDS_PER_HOUR)
+
+    def last_refresh(self, ts: Column) -> Column:
+        """The last refresh that covers a reading's hour."""
+        day, hour = utc_date(ts), F.pmod(bucket_number(ts, SECONDS_PER_HOUR), F.lit(24))
+        later = F.add_months(day, self.start_offset_months)
+        # All surplus days of a longer month reach back to this month's last day, and the whole
+        # last day of a shorter month reaches back beyond the days that it lacks.
+        last_day = F.when(day == F.last_day(day), F.last_day(later)).otherwise(later)
+        last_hour = F.when(F.day(later) < F.day(day), 23).otherwise(hour)
+        return F.timestamp_seconds((F.unix_date(last_day) * 24 + last_hour) * SECONDS_PER_HOUR)
+
+
 def build_heart_rate_rollup(warehouse: Warehouse, observations: DataFrame) -> None:
     """Create the rollup from all observations so far."""
     warehouse.create(HEART_RATE_HOURLY, rollups.hourly_heart_rate(observations))
@@ -30,5 +63,46 @@ def refresh_range(now: datetime) -> tuple[datetime, datetime]:
     return _full_hour(month_ago + _HOUR - timedelta.resolution), _full_hour(now - _HOUR)
 
 
+def slide_rollup(
+    warehouse: Warehouse,
+    now: datetime,
+    policy: RefreshPolicy = RefreshPolicy(),
+    arrived: DataFrame | None = None,
+) -> None:
+    """Store the versions of readings that ``arrived``, and apply all refreshes due by ``now``.
+
+    A version counts from its first refresh on, unless that comes after its hour's last one. So
+    any number of refreshes are caught up together, by aggregating again just the user-days with a
+    version that has arrived or fallen due since the last call.
+    """
+    refresh = _full_hour(now.astimezone(UTC))
+    times = warehouse.open(ROLLUP_REFRESHES).agg(F.unix_seconds(F.max("refreshed_at")))
+    previous = F.timestamp_seconds(F.lit(times.first()[0]).cast("bigint"))
+    has_changed = F.coalesce(F.col("due_at") > previous, F.lit(True))
+    is_counted = F.col("due_at") <= F.greatest(F.lit(refresh), previous)
+    if arrived is not None:
+        ts, newest_first = F.col("ts"), list(map(F.desc, HEART_RATE_VERSIONS.version))
+        arrived = arrived.withColumn("due_at", policy.first_refresh(ts, F.col("created_at")))
+        arrived = arrived.where(F.col("due_at") <= policy.last_refresh(ts))
+        rows = keep_first(arrived, HEART_RATE_VERSIONS.key, newest_first)
+        warehouse.upsert(HEART_RATE_VERSIONS, rows)
+    changed = warehouse.open(HEART_RATE_VERSIONS).where(has_changed)
+    if arrived is not None:
+        changed = changed.unionByName(scans.with_obs_date(arrived), allowMissingColumns=True)
+    days = on_touched_days(warehouse, HEART_RATE_VERSIONS, changed.where(is_counted))
+    hours = rollups.hourly_heart_rate(versions.newest(days.where(is_counted)))
+    warehouse.upsert(HEART_RATE_HOURLY, hours)
+    done = warehouse.spark.range(1).select(F.lit(refresh).alias("refreshed_at"))
+    warehouse.insert_missing(ROLLUP_REFRESHES, done)
+
+
+def on_touched_days(warehouse: Warehouse, table: Table, changed: DataFrame) -> DataFrame:
+    """A table's rows for the users and dates in ``changed``, from only their partitions."""
+    user_days = checkpointed(changed.select("user_id", "obs_date").distinct())
+    dates = [day for (day,) in user_days.select("obs_date").distinct().collect()]
+    stored = warehouse.read_buckets_of(table, user_days).where(F.col("obs_date").isin(dates))
+    return stored.join(user_days, ["user_id", "obs_date"], "left_semi")
+
+
 def _full_hour(instant: datetime) -> datetime:
     return instant.replace(minute=0, second=0, microsecond=0)

@@ -10,6 +10,9 @@ from pulselake.operators import series
 
 DEFAULT_SERIES_COUNT = 3
 
+# The data type behind each series of the overview.
+OVERVIEW_TYPES = {"steps": "steps", "restingHeartRate": "heart_rate", "sleep_hours": "sleep"}
+
 
 def overview(observations: DataFrame) -> DataFrame:
     """Daily steps with their completeness, resting heart rate and hours of sleep."""

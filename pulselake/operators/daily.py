@@ -90,11 +90,18 @@ def daily_metrics(
     implausible ones are not filtered.
     """
     wanted = observations.where(F.col("data_type").isin(*data_types))
-    rows = _with_amounts(collapse_daily(wanted, by), data_types)
-    metrics = _metric_aggregates()
-    return rows.groupBy("user_id", "metric_date", *by).agg(
-        *[metrics[name].alias(name) for name in DAILY_METRICS]
-    )
+    return _days(wanted, data_types, by).drop("last_ts")
+
+
+def observed_days(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`daily_metrics` for every day with a row of any type, with the day's ``last_ts``.
+
+    Rows of other types lose their names first, so each day of them collapses into one row.
+    """
+    is_used = F.col("data_type").isin(*DAILY_TYPES)
+    names = ("data_type", "metric_name", "value_json")
+    rows = observations.withColumns({name: F.when(is_used, F.col(name)) for name in names})
+    return _days(rows, DAILY_TYPES, by)
 
 
 def intraday_means(observations: DataFrame) -> DataFrame:
@@ -123,6 +130,14 @@ def to_long(daily: DataFrame) -> DataFrame:
     return daily.select(*keys, F.inline(F.array(*metrics))).where(F.col("metric_value").isNotNull())
 
 
+def _days(observations: DataFrame, data_types: Sequence[str], by: Sequence[str]) -> DataFrame:
+    rows = _with_amounts(collapse_daily(observations, by), data_types)
+    metrics = _metric_aggregates()
+    return rows.groupBy("user_id", "metric_date", *by).agg(
+        *[metrics[name].alias(name) for name in DAILY_METRICS], F.max("last_ts").alias("last_ts")
+    )
+
+
 def _by_day(observations: DataFrame) -> DataFrame:
     return with_obs_date(observations).withColumnRenamed("obs_date", "metric_date")
 

@@ -12,6 +12,9 @@ from pulselake.vocabulary import PERIOD_KEY, RANGE_DAYS
 
 ANALYTICS_TYPE = "biometric"
 
+# The deepest leaves are the cells of the correlation matrix and the fields of its notable pairs.
+DEPTH = 3
+
 
 def period_documents(ranged: DataFrame, observed: DataFrame | None = None) -> DataFrame:
     """One ``metrics_json`` per user and range, with its members in sorted order.

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.operators.screening import DEFAULT_DAYS_BACK, age_in_days
+from pulselake.operators.screening import DEFAULT_DAYS_BACK, age_in_days, of_last_days
 from pulselake.plans.joins import join_users
 from pulselake.vocabulary import PENDING
 
@@ -19,8 +19,11 @@ def pending(fetch_triggers: DataFrame) -> DataFrame:
 def covered_payloads(payloads: DataFrame, requests: DataFrame, today: date) -> DataFrame:
     """The payloads that some request of their user covers, each once, with its ``age`` in days."""
     furthest = requests.groupBy("user_id").agg(F.max("reach").alias("reach"))
+    longest = max(furthest.agg(F.max("reach")).first()[0] or 0, 0)
     return (
-        join_users(payloads, furthest, "inner", spread_by=["payload_id"])
+        join_users(
+            of_last_days(payloads, today, longest), furthest, "inner", spread_by=["payload_id"]
+        )
         .withColumn("age", age_in_days(today))
         .where((F.col("age") >= 0) & (F.col("age") < F.col("reach")))
         .drop("reach")

@@ -1,7 +1,7 @@
 """Operators that walk a JSON document to any depth.
 
-No Spark expression can recurse, so these two run in Python, on Arrow batches and one document at
-a time. Spark's own parser still decides which documents are valid.
+No Spark expression can recurse, so where the depth is unknown they run in Python, on Arrow batches
+and one document at a time. Spark's own parser still decides which documents are valid.
 """
 
 import json
@@ -10,15 +10,20 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.functions import json_values
+
 # Where a new word starts inside a camelCase name.
 _WORD_START = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=.)(?=[A-Z][a-z])", re.DOTALL)
 
 # Half of a surrogate pair is valid in JSON but not in UTF-8. The group matches what is harmless.
 _LONE_SURROGATE = re.compile(r"(?i)\\(?:(\\|ud[89ab]..\\ud[c-f]..)|ud[89a-f]..)")
 
+# Python writes a number beyond a double as Infinity, which is not JSON. The group matches strings.
+_INFINITY = re.compile(r'("(?:[^"\\]++|\\.)*+")|Infinity')
+
 _LEAVES = "array<struct<leaf_path:string,leaf_kind:string,leaf_number:double,leaf_text:string>>"
 _ARROW_LEAF = pa.struct(
     {
@@ -45,6 +50,58 @@ def leaves(documents: DataFrame, json_column: str, keep: Sequence[str]) -> DataF
     return documents.select(*keep, F.inline(list_leaves(json_column)))
 
 
+def shallow_leaves(
+    documents: DataFrame, json_column: str, keep: Sequence[str], depth: int
+) -> DataFrame:
+    """Like :func:`leaves` without Python, for documents nested at most ``depth`` levels.
+
+    A container below that depth is listed as one leaf of its own kind.
+    """
+    path, node = F.col("leaf_path"), F.col("node")
+
+    def child(child_path: Column, value: Column) -> Column:
+        return F.struct(child_path.alias("leaf_path"), value.alias("node"))
+
+    members = F.transform(
+        F.map_entries(F.try_variant_get(node, "$", "map<string,variant>")),
+        lambda member: child(F.concat_ws(".", path, member["key"]), member["value"]),
+    )
+    items = F.transform(
+        F.try_variant_get(node, "$", "array<variant>"),
+        lambda item, index: child(F.concat_ws("", path, F.format_string("[%d]", index)), item),
+    )
+    rows = documents.select(
+        *keep, F.lit(None).cast("string").alias(
+            "leaf_path"
+        ), F.parse_json(json_column).alias("node")
+    )
+    for _ in range(depth):
+        rows = rows.select(*keep, F.inline(F.coalesce(members, items, F.array(child(path, node)))))
+    value = F.col("value")
+    return rows.withColumn("value", F.to_json(node)).select(
+        *keep,
+        path,
+        json_values.kind(value).alias("leaf_kind"),
+        json_values.number(value).alias("leaf_number"),
+        F.when(value.isin("true", "false"), value)
+        .otherwise(json_values.string(value))
+        .alias("leaf_text"),
+    )
+
+
+def refusal_reason(text: Column) -> Column:
+    """Why Spark's parser refused a text: it is ``malformed``, or else ``beyond_limits``.
+
+    Valid JSON is refused if it is nested too deeply or is too large, or for a ``repeated_member``.
+    """
+
+    @F.arrow_udf("string")
+    def reasons(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_refusal_reason, texts.to_pylist()), pa.string())
+
+    return reasons(text)
+
+
 def snake_case(name: str) -> str:
     """``lastNight5MinHigh`` becomes ``last_night5_min_high`` and ``avgHRV`` becomes ``avg_hrv``."""
     return _WORD_START.sub("_", name).lower()
@@ -79,6 +136,22 @@ def _decoded(texts: pa.Array, **options: Callable) -> Iterator:
         yield decoder.decode(_LONE_SURROGATE.sub(lambda found: found[0] if found[1] else "?", text))
 
 
+def _refusal_reason(text: str) -> str:
+    repeats = []
+    try:
+        json.loads(
+            text,
+            object_pairs_hook=lambda pairs: repeats.append(len(dict(pairs)) < len(pairs)),
+            parse_int=str,
+            parse_constant=int,
+        )
+    except RecursionError:
+        return "beyond_limits"
+    except ValueError:
+        return "malformed"
+    return "repeated_member" if any(repeats) else "beyond_limits"
+
+
 def _leaves_of(document: dict | list) -> Iterator[tuple[str, str, float | None, str | None]]:
     pending = [("", document)]
     while pending:
@@ -108,4 +181,7 @@ def _with_names(document: object) -> tuple[str, str, int]:
             pending += node.values()
         elif isinstance(node, list):
             pending += node
-    return json.dumps(document, separators=(",", ":")), ",".join(sorted(set(names))), len(names)
+    text = json.dumps(document, separators=(",", ":"))
+    if "Infinity" in text:
+        text = _INFINITY.sub(lambda found: found[1] or "1e999", text)
+    return text, ",".join(sorted(set(names))), len(names)

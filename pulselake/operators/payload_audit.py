@@ -6,12 +6,27 @@ from pyspark.sql import functions as F
 from pulselake.functions import json_values
 from pulselake.functions.statistics import percent
 from pulselake.functions.times import SECONDS_PER_HOUR, bucket_number
+from pulselake.operators.nested_json import refusal_reason
 from pulselake.operators.screening import distinct_payloads
 from pulselake.plans.reuse import checkpointed, with_costly_column
 
 _DOCUMENT_KEY = ("user_id", "report_date", "data_type")
 
 
+def refused(payloads: DataFrame) -> DataFrame:
+    """The payloads whose text cannot be parsed, with the ``reason``. Other operators skip them."""
+    text = F.col("payload")
+    is_refused = text.isNotNull() & json_values.parse(text).isNull()
+    rows = with_costly_column(payloads, "is_refused", is_refused).where("is_refused")
+    return distinct_payloads(rows).select(
+        "payload_id",
+        "user_id",
+        "data_type",
+        F.length(text).cast("bigint").alias("payload_length"),
+        refusal_reason(text).alias("reason"),
+    )
+
+
 def schema_profile(payloads: DataFrame) -> DataFrame:
     """Per data type, how often each top-level member occurs with each JSON kind."""
     members = json_values.members(F.col("payload"))

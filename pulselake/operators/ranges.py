@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.statistics import is_finite
 from pulselake.functions.times import date_of
 from pulselake.operators import daily, scans
+from pulselake.plans.reuse import checkpointed
 from pulselake.vocabulary import PERIOD_KEY, RANGE_DAYS, WIDEST_RANGE_DAYS
 
 _VALUE_COLUMNS = ("metric_date", "metric_name", "metric_value")
@@ -60,16 +61,21 @@ def daily_values(observations: DataFrame, as_of: datetime) -> DataFrame:
     range's view a value is. The widest range supplies every date, and a narrower one adds only
     its own version of its first date, so just those few rows are processed twice.
     """
-    views = [F.lit(WIDEST_RANGE_DAYS)]
-    for days in set(RANGE_DAYS.values()) - {WIDEST_RANGE_DAYS}:
-        start = as_of - timedelta(days=days)
-        views.append(F.when((F.col("obs_date") == date_of(start)) & (F.col("ts") >= start), days))
-    rows = (
-        scans.trailing(observations, as_of, WIDEST_RANGE_DAYS)
-        .withColumn("cut_days", F.explode(F.array(*views)))
-        .where(F.col("cut_days").isNotNull())
-    )
-    return daily.to_long(daily.daily_metrics(rows, by=["cut_days"]))
+    return daily.to_long(daily.daily_metrics(_per_view(observations, as_of), by=["cut_days"]))
+
+
+def values_and_periods(observations: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """:func:`daily_values`, and each user and range with any observation of any type or value.
+
+    Both read the same checkpoint, which one scan of the observations fills.
+    """
+    days = checkpointed(daily.observed_days(_per_view(observations, as_of), by=["cut_days"]))
+    reached = [
+        F.when(F.max("last_ts") >= as_of - timedelta(days=length), name)
+        for name, length in RANGE_DAYS.items()
+    ]
+    names = F.explode(F.array_compact(F.array(*reached))).alias("time_range")
+    return daily.to_long(days.drop("last_ts")), days.groupBy("user_id").agg(names)
 
 
 def by_range(values: DataFrame, as_of: datetime) -> DataFrame:
@@ -88,19 +94,16 @@ def widest_view(values: DataFrame) -> DataFrame:
     )
 
 
-def observed_periods(observations: DataFrame, as_of: datetime) -> DataFrame:
-    """Each user and range with any observation, whatever its type or value."""
-    last_seen = (
+def _per_view(observations: DataFrame, as_of: datetime) -> DataFrame:
+    views = [F.lit(WIDEST_RANGE_DAYS)]
+    for days in set(RANGE_DAYS.values()) - {WIDEST_RANGE_DAYS}:
+        start = as_of - timedelta(days=days)
+        views.append(F.when((F.col("obs_date") == date_of(start)) & (F.col("ts") >= start), days))
+    return (
         scans.trailing(observations, as_of, WIDEST_RANGE_DAYS)
-        .groupBy("user_id")
-        .agg(F.max("ts").alias("last_ts"))
+        .withColumn("cut_days", F.explode(F.array(*views)))
+        .where(F.col("cut_days").isNotNull())
     )
-    reached = [
-        F.when(F.col("last_ts") >= as_of - timedelta(days=days), name)
-        for name, days in RANGE_DAYS.items()
-    ]
-    names = F.explode(F.array_compact(F.array(*reached)))
-    return last_seen.select("user_id", names.alias("time_range"))
 
 
 def _per_range(rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def fetched_for(payloads: DataFrame, today: date, days_back: int = DEFAULT_DAYS_
     """The payloads of a known type that answer a fetch of ``days_back`` days up to ``today``."""
     days = [(today - timedelta(days=age)).isoformat() for age in range(days_back)]
     wanted = F.col("report_date").isin(days) & F.col("data_type").isin(*DATA_TYPES)
-    return distinct_payloads(payloads.where(wanted & ~_is_absent()))
+    return distinct_payloads(of_last_days(payloads, today, days_back).where(wanted & ~_is_absent()))
 
 
 def age_in_days(today: date) -> Column:
@@ -32,6 +32,19 @@ def age_in_days(today: date) -> Column:
     return F.datediff(F.lit(today), utc_date(report_time(F.col("report_date"))))
 
 
+def of_last_days(
+    payloads: DataFrame, today: date, days_back: int, or_undated: bool = False
+) -> DataFrame:
+    """The payloads that report on one of ``days_back`` dates up to ``today``.
+
+    Where payloads were landed by date, the test is on the folders, and the others stay unopened.
+    """
+    is_by_day = "report_day" in payloads.columns
+    age = F.datediff(F.lit(today), "report_day") if is_by_day else age_in_days(today)
+    is_due = F.coalesce(age.between(0, days_back - 1), F.lit(or_undated))
+    return payloads.where(is_due).drop("report_day")
+
+
 def described(payloads: DataFrame) -> DataFrame:
     """One row per payload with its ``base_ts`` and ``shape``, each null if unreadable."""
     return _describe(distinct_payloads(payloads))

@@ -8,6 +8,7 @@ The input is a frame of described payloads; see :mod:`pulselake.operators.screen
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ HRV_SUMMARY_FIELDS = (
 )
 SLEEP_FIELDS = ("sleepTimeSeconds", "totalSleepTimeSeconds", "deepSleepSeconds", "napTimeSeconds")
 
-# The stored format describes a longer list by its length alone.
-MAX_LIST_ITEMS = 250
+# The service's earlier loader described a longer list by its length alone. Pass this as
+# `max_items` to get the rows that it stored; nothing is cut otherwise.
+LEGACY_MAX_ITEMS = 250
 
 Section = Callable[[], Column]
 
@@ -69,21 +71,32 @@ def series() -> Column:
     return F.flatten(F.transform(found, lambda member: _entries(member["key"], member["value"])))
 
 
-def list_items(max_items: int = MAX_LIST_ITEMS) -> Column:
-    """An array payload's length and, up to ``max_items``, each of its items as it is."""
+def list_items(max_items: int | None = None) -> Column:
+    """An array payload's length and, unless it has over ``max_items``, each item as it is."""
     length = F.array_size("items")
     count = F.array(_named(F.lit("count"), length.cast("variant")))
     items = F.transform(
         "items", lambda item, index: _reading(F.concat(F.lit("item_"), index), None, item)
     )
-    return F.when(length <= max_items, F.concat(count, items)).when(length > max_items, count)
+    limit = length if max_items is None else max_items
+    return F.when(length <= limit, F.concat(count, items)).when(length > limit, count)
 
 
-SECTIONS = (scalars, hrv, sleep, series, list_items)
+def items_left_out(max_items: int | None) -> Column:
+    """How many of a described payload's items ``max_items`` keeps from being stored."""
+    if max_items is None:
+        return F.lit(0)
+    length = F.when(F.col("shape") == "array", F.json_array_length("payload"))
+    return F.when(length > max_items, length).otherwise(0)
+
+
+def all_sections(max_items: int | None = None) -> tuple[Section, ...]:
+    """Every section, in the order in which their readings are numbered."""
+    return scalars, hrv, sleep, series, partial(list_items, max_items)
 
 
 def shred(
-    payloads: DataFrame, sections: Sequence[Section] = SECTIONS, after: Sequence[Section] = ()
+    payloads: DataFrame, sections: Sequence[Section] = all_sections(), after: Sequence[Section] = ()
 ) -> DataFrame:
     """One observation row for each reading that ``sections`` find, numbered by ``row_no``.
 
@@ -97,6 +110,7 @@ def shred(
             # Unlike a variant object, this map keeps the members in document order.
             "members": F.when(is_object, F.from_json("payload", "map<string,variant>")),
             "items": F.when(is_array, F.from_json("payload", "array<variant>")),
+            "may_overflow": json_values.may_overflow(F.col("payload")),
         }
     )
     numbered = opened.withColumns(
@@ -127,7 +141,7 @@ def shred(
         ts.alias("ts"),
         "data_type",
         F.concat("data_type", F.lit("."), reading["name"]).alias("metric_name"),
-        value_json.alias("value_json"),
+        json_values.keep_numbers(value_json, F.col("may_overflow")).alias("value_json"),
         F.col("fetched_at").alias("created_at"),
         "reading.series_key",
         "reading.entry_index",
@@ -139,14 +153,15 @@ def shred_bare(payloads: DataFrame) -> DataFrame:
     """The bare dialect: one row per top-level member of a daily object, all at midnight."""
     daily_objects = payloads.where((F.col("shape") == "object") & (F.length("report_date") == 10))
     members = F.explode(F.from_json("payload", "map<string,variant>"))
-    return daily_objects.select("*", members.alias("metric_name", "value")).select(
+    flagged = daily_objects.withColumn("may_overflow", json_values.may_overflow(F.col("payload")))
+    return flagged.select("*", members.alias("metric_name", "value")).select(
         "payload_id",
         F.lit(0).alias("row_no"),
         "user_id",
         F.col("base_ts").alias("ts"),
         "data_type",
         "metric_name",
-        F.to_json("value").alias("value_json"),
+        json_values.keep_numbers(F.to_json("value"), F.col("may_overflow")).alias("value_json"),
         F.col("fetched_at").alias("created_at"),
     )
 

@@ -61,6 +61,8 @@ DEFAULT_RULES = (
     Rule("fitness_age", "fitnessAge", 10, 100, is_required=False),
 )
 
+MAX_RULE_TABLE_BYTES = 50_000_000
+
 _RULE_TERMS = {
     "rule_key": "string",
     "min_value": "double",
@@ -94,16 +96,20 @@ def validate(observations: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
 def validate_by_table(observations: DataFrame, rules: DataFrame) -> DataFrame:
     """Like :func:`validate` with rules from a table, for the rows of the types that it covers.
 
-    The rules are packed into one row per type, so the join never multiplies observations. It is
-    left to Spark, which broadcasts the rules only while their size allows it.
+    The rules are packed into one row per type, so the join never multiplies observations. They
+    are measured and then broadcast, since a handful of types cannot spread a shuffle. A table of
+    rules beyond ``MAX_RULE_TABLE_BYTES`` raises ``ValueError``.
     """
+    size = rules.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size > MAX_RULE_TABLE_BYTES:
+        raise ValueError(f"{size} bytes of rules are too many; validate a few types at a time")
     by_type = rules.groupBy("data_type").agg(
         F.sort_array(F.collect_list(F.struct("rule_id", *_RULE_TERMS))).alias("rules")
     )
     named = F.filter("rules", lambda rule: rule["rule_key"] == _last_name_part())
     contained = F.filter("rules", lambda rule: F.col("metric_name").contains(rule["rule_key"]))
     rule = F.coalesce(F.get(named, 0), F.get(contained, 0))
-    matched = observations.join(by_type, "data_type").withColumn("rule", rule)
+    matched = observations.join(F.broadcast(by_type), "data_type").withColumn("rule", rule)
     verdicts = _judged(matched.select(*observations.columns, "rule.*"), is_ruled=F.lit(True))
     return _published(verdicts, observations.columns)
 

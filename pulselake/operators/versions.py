@@ -5,29 +5,41 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.times import utc_date
 from pulselake.plans.ordering import keep_first
-from pulselake.vocabulary import OBSERVATION_KEY
+from pulselake.vocabulary import FROM_FEED, FROM_PAYLOAD, OBSERVATION_KEY
 
-_STORED_COLUMNS = (*OBSERVATION_KEY, "value_json", "created_at", "delivery_id")
+_VERSION = ("created_at", "delivery_kind", "delivery_id")
+
+
+def newest(versions: DataFrame, *tie_breaks: str) -> DataFrame:
+    """One observation per key: the latest created, with null as oldest, then the last delivered.
+
+    A feed row counts as delivered after any payload, and a row of unknown origin before both.
+    """
+    order = [F.desc(column) for column in (*_VERSION, *tie_breaks)]
+    rows = keep_first(versions, OBSERVATION_KEY, order)
+    return rows.select(*OBSERVATION_KEY, "value_json", *_VERSION)
+
+
+def as_delivered(feed: DataFrame) -> DataFrame:
+    """Feed rows as versions of observations."""
+    rows = feed.withColumnRenamed("feed_id", "delivery_id")
+    return rows.withColumn("delivery_kind", F.lit(FROM_FEED))
 
 
 def newest_shredded(rows: DataFrame) -> DataFrame:
     """One observation per key: that of the latest fetch, arrival and position in the payload."""
     versions = rows.withColumnRenamed("payload_id", "delivery_id")
-    order = [F.desc("created_at"), F.desc("delivery_id"), F.desc("row_no")]
-    return keep_first(versions, OBSERVATION_KEY, order).select(*_STORED_COLUMNS)
+    return newest(versions.withColumn("delivery_kind", F.lit(FROM_PAYLOAD)), "row_no")
 
 
 def newest_fed(feed: DataFrame) -> DataFrame:
-    """One observation per key: the latest created, with null as oldest, then the last to arrive."""
-    versions = feed.withColumnRenamed("feed_id", "delivery_id")
-    order = [F.desc("created_at"), F.desc("delivery_id")]
-    return keep_first(versions, OBSERVATION_KEY, order).select(*_STORED_COLUMNS)
+    """The :func:`newest` of some feed rows."""
+    return newest(as_delivered(feed))
 
 
 def overlaid(observations: DataFrame, feed: DataFrame) -> DataFrame:
     """What the observations would hold once ``feed`` is merged in, without storing anything."""
-    stored = observations.withColumnRenamed("delivery_id", "feed_id")
-    return newest_fed(stored.unionByName(feed, allowMissingColumns=True))
+    return newest(observations.unionByName(as_delivered(feed), allowMissingColumns=True))
 
 
 def newest_payloads(payloads: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Ready-made queries, each a function of a session and the folder of a snapshot.
+"""Ready-made queries, each a function of a session and a folder: an export or a live warehouse.
 
-They never change the snapshot: one that runs a writing job gives it copies of the tables, in the
+They never change that folder: one that runs a writing job gives it copies of the tables, in the
 session's shared folder, and returns what the job stored. Beside each module, a ``*_sql`` module
 states the same results in DuckDB SQL, which the tests compare them with.
 """

@@ -1,14 +1,14 @@
 """Period analytics from raw observations, and the jobs that store them."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import date_of
-from pulselake.jobs import analytics, backfill
-from pulselake.operators import documents, nested_json, periods, ranges
-from pulselake.plans.reuse import checkpointed
+from pulselake.jobs import analytics, backfill, ingest
+from pulselake.operators import documents, lineage, nested_json, periods, ranges
+from pulselake.operators.shredding import LEGACY_MAX_ITEMS
 from pulselake.queries import SNAPSHOT_TIME
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import (
@@ -17,6 +17,7 @@ from pulselake.sources.tables import (
     FETCH_TRIGGERS,
     OBSERVATION_FEED,
     OBSERVATIONS,
+    PAYLOADS,
     USER_ANALYTICS,
     USERS,
 )
@@ -37,7 +38,8 @@ def analytics_document(
 ) -> DataFrame:
     """Each user's JSON documents, listed leaf by leaf as a report would read them."""
     built = documents.period_documents(_ranged_values(spark, data_dir, as_of))
-    return nested_json.leaves(built, "metrics_json", keep=PERIOD_KEY).drop("leaf_kind")
+    leaves = nested_json.shallow_leaves(built, "metrics_json", PERIOD_KEY, documents.DEPTH)
+    return leaves.drop("leaf_kind")
 
 
 def upsert_detailed_metrics(
@@ -57,8 +59,7 @@ def upsert_user_analytics(
     """The stored documents after today's are saved, each marked inserted, replaced or kept."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(USER_ANALYTICS)
-    values = ranges.daily_values(snapshot.observations(), as_of)
-    observed = checkpointed(ranges.observed_periods(snapshot.read(OBSERVATIONS), as_of))
+    values, observed = ranges.values_and_periods(snapshot.observations(), as_of)
     analytics.save_documents(warehouse, values, observed, as_of)
 
     key = list(USER_ANALYTICS.key)
@@ -84,6 +85,38 @@ def process_analytics_jobs(
     return jobs.join(closed.select("job_id", "documents_saved"), "job_id", "left")
 
 
+def ingest_during_analytics(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT_TIME,
+    pause: timedelta = timedelta(minutes=5),
+) -> DataFrame:
+    """The stored daily values when a load lands inside one analytics run and a second run follows.
+
+    The load queues new jobs although its users' jobs are being processed, so the run after
+    ``pause`` analyses what the first one could not see.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.working_copy(
+        OBSERVATIONS, USERS, ANALYTICS_JOBS, DETAILED_METRICS, USER_ANALYTICS
+    )
+    claimed = analytics.claim_jobs(warehouse, as_of)
+    saved = analytics.refresh_users(warehouse, claimed, as_of)
+    ingest.run_ingest_cycle(warehouse, snapshot.read(PAYLOADS), as_of, max_items=LEGACY_MAX_ITEMS)
+    analytics.close_jobs(warehouse, claimed, saved, as_of)
+    analytics.process_pending_jobs(warehouse, as_of + pause)
+    return warehouse.read(DETAILED_METRICS).select(*DETAILED_METRICS.columns)
+
+
+def explain_missing_figures(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """For each average on the dashboard: that it is shown, or at which stage its data is lost."""
+    snapshot = Snapshot(spark, data_dir)
+    stored = map(snapshot.read, (DETAILED_METRICS, USER_ANALYTICS, ANALYTICS_JOBS))
+    return lineage.explain_figures(snapshot.read(USERS), snapshot.observations(), *stored, as_of)
+
+
 def stream_refresh_analytics(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
@@ -101,7 +134,7 @@ def manual_refresh(
     """The week's overview cards of everyone who pressed refresh, after reloading their days."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(OBSERVATIONS, USERS, FETCH_TRIGGERS)
-    return backfill.refresh_requesters(warehouse, snapshot.payloads(), as_of)
+    return backfill.refresh_requesters(warehouse, snapshot.read(PAYLOADS), as_of, LEGACY_MAX_ITEMS)
 
 
 def _ranged_values(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:

@@ -2,21 +2,24 @@
 
 from pulselake.queries.common_sql import AS_OF, RANGES, TODAY
 from pulselake.queries.daily_sql import METRICS, daily_metrics_of
+from pulselake.queries.insights_sql import KPI_SUMMARY
 from pulselake.queries.loading_sql import (
     ACCEPTED_FEED,
     BACKFILLED_OBSERVATIONS,
+    DUE_PAYLOADS,
+    INGEST_PAYLOADS,
     UPSERT_OBSERVATIONS,
 )
-from pulselake.queries.statistics_sql import important_of, matrix_of, trends_of
+from pulselake.queries.statistics_sql import PERIOD_SUMMARY, important_of, matrix_of, trends_of
 
 
-def _per_range(source: str) -> str:
+def _per_range(source: str, as_of: str = AS_OF) -> str:
     return f"""(SELECT * FROM {source} JOIN {RANGES}
-        ON ts BETWEEN {AS_OF} - to_hours(24 * range_days) AND {AS_OF})"""
+        ON ts BETWEEN {as_of} - to_hours(24 * range_days) AND {as_of})"""
 
 
-def _ranged_values(source: str) -> str:
-    daily = daily_metrics_of(_per_range(source), by="user_id, time_range, range_days")
+def _ranged_values(source: str, as_of: str = AS_OF) -> str:
+    daily = daily_metrics_of(_per_range(source, as_of), by="user_id, time_range, range_days")
     return f"(SELECT * FROM ({daily}) UNPIVOT (metric_value FOR metric_name IN ({METRICS})))"
 
 
@@ -121,3 +124,45 @@ LEFT JOIN (
 ) USING (user_id)
 GROUP BY user_id, requests
 """
+
+_SECOND_RUN = f"({AS_OF} + to_minutes(5))"
+
+DAILY_VALUES_AFTER_TWO_RUNS = f"""
+SELECT user_id, metric_date, metric_name, metric_value, created_at
+FROM (
+    SELECT *, 2 AS run, {_SECOND_RUN} AS created_at
+    FROM {_ranged_values(f"({INGEST_PAYLOADS})", _SECOND_RUN)}
+    WHERE user_id IN (SELECT user_id FROM ({DUE_PAYLOADS}))
+    UNION ALL BY NAME
+    SELECT *, 1 AS run, {AS_OF} AS created_at FROM {_ranged_values("observations")}
+    WHERE user_id IN (SELECT user_id FROM analytics_jobs WHERE status = 'pending')
+    UNION ALL BY NAME
+    SELECT *, 0 AS run FROM detailed_metrics
+)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY user_id, metric_date, metric_name ORDER BY run DESC, range_days DESC)
+"""
+
+EXPLAIN_MISSING_FIGURES = f"""
+WITH feeds(metric_name, data_type) AS (VALUES
+    ('steps', 'steps'), ('resting_hr', 'heart_rate'), ('resting_hr', 'resting_hr'),
+    ('sleep_duration', 'sleep'), ('avg_stress', 'stress'), ('avg_hrv', 'hrv')
+), counted AS (
+    SELECT user_id, time_range, feeds.metric_name, count(*) AS readings
+    FROM {_per_range("observations")} JOIN feeds USING (data_type) GROUP BY ALL
+)
+SELECT user_id, time_range, metric_name, coalesce(readings, 0) AS raw_rows,
+    coalesce(derived.day_count, 0) AS derived_days, coalesce(saved.day_count, 0) AS stored_days,
+    kpi_value AS shown_value,
+    CASE WHEN shown_value IS NOT NULL THEN 'shown' WHEN raw_rows = 0 THEN 'no_readings'
+         WHEN derived_days = 0 THEN 'unreadable' WHEN stored_days = 0 THEN 'not_saved'
+         ELSE 'not_in_document' END AS diagnosis,
+    (SELECT status FROM analytics_jobs j WHERE j.user_id = users.user_id
+     ORDER BY j.created_at DESC NULLS LAST, job_id DESC LIMIT 1) AS last_job_status
+FROM users CROSS JOIN {RANGES} CROSS JOIN (SELECT DISTINCT metric_name FROM feeds)
+LEFT JOIN counted USING (user_id, time_range, metric_name)
+LEFT JOIN ({PERIOD_ANALYTICS}) derived USING (user_id, time_range, metric_name)
+LEFT JOIN ({PERIOD_SUMMARY}) saved USING (user_id, time_range, metric_name)
+LEFT JOIN (SELECT *, kpi[5:] AS metric_name FROM ({KPI_SUMMARY}) WHERE starts_with(kpi, 'avg_'))
+    USING (user_id, time_range, metric_name)
+"""

@@ -4,10 +4,16 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pulselake.functions.columns import lookup
+from pulselake.jobs import dashboard, ingest
 from pulselake.operators import charts, scans, series
+from pulselake.operators.shredding import LEGACY_MAX_ITEMS
+from pulselake.plans.reuse import scratch_folder
 from pulselake.queries import SNAPSHOT_TIME
 from pulselake.sources.snapshot import Snapshot
+from pulselake.sources.tables import OBSERVATIONS, PAYLOADS, USERS
 
 # The heart-rate-variability series and the columns that they are pivoted into.
 HRV_COLUMNS = {
@@ -40,6 +46,28 @@ def dashboard_detail(
     return charts.detail(points, selected)
 
 
+def publish_live_pages(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Run an ingest cycle, publish both pages from the warehouse, and list their daily means."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.working_copy(OBSERVATIONS, USERS)
+    ingest.run_ingest_cycle(warehouse, snapshot.read(PAYLOADS), as_of, max_items=LEGACY_MAX_ITEMS)
+    pages = dashboard.publish_pages(warehouse.read(OBSERVATIONS), as_of, scratch_folder(spark))
+
+    key = ["user_id", "time_range", "page", "data_type", "series_name", "obs_date"]
+    data_type = lookup(charts.OVERVIEW_TYPES, F.col("series_name"))
+    overview = (
+        pages["overview"]
+        .withColumns({"page": F.lit("overview"), "data_type": data_type})
+        .groupBy(*key, "data_status")
+        .agg(F.avg("point_value").alias("mean_value"), F.count("*").alias("point_count"))
+    )
+    detail = pages["detail"].withColumn("page", F.lit("detail"))
+    both = detail.unionByName(overview, allowMissingColumns=True)
+    return both.select(*key, "mean_value", "point_count", "series_rank", "data_status")
+
+
 def detail_series(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 30
 ) -> DataFrame:

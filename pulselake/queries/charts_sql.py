@@ -1,6 +1,15 @@
 """DuckDB statements of the results of :mod:`pulselake.queries.charts`."""
 
-from pulselake.queries.common_sql import MONTH_AGO, decoded, midnight, number, parsed, utc_date
+from pulselake.queries.common_sql import (
+    AS_OF,
+    MONTH_AGO,
+    decoded,
+    midnight,
+    number,
+    parsed,
+    utc_date,
+)
+from pulselake.queries.loading_sql import INGEST_PAYLOADS
 
 _RECENT = f"""(
     SELECT *, {utc_date()} AS obs_date, {decoded()} AS doc FROM observations
@@ -143,3 +152,25 @@ SELECT user_id, obs_date,
     avg(point_value) FILTER (series_name = 'avgHRV') AS legacy_avg
 FROM ({SERIES_HRV}) GROUP BY ALL
 """
+
+
+def _pages(time_range: str, days: int) -> str:
+    both = f"""
+    SELECT user_id, '{time_range}' AS time_range, 'detail' AS page, data_type, series_name,
+        obs_date, mean_value, point_count, series_rank, NULL AS data_status
+    FROM ({DASHBOARD_DETAIL})
+    UNION ALL
+    SELECT user_id, '{time_range}', 'overview',
+        CASE series_name WHEN 'steps' THEN 'steps' WHEN 'sleep_hours' THEN 'sleep'
+             ELSE 'heart_rate' END,
+        series_name, obs_date, avg(point_value), count(*), NULL, any_value(data_status)
+    FROM ({DASHBOARD_OVERVIEW}) GROUP BY user_id, series_name, obs_date
+    """
+    in_range = both.replace(MONTH_AGO, f"{AS_OF} - to_hours({24 * days})")
+    return in_range.replace("FROM observations", "FROM loaded")
+
+
+LIVE_PAGES = f"""
+WITH loaded AS MATERIALIZED ({INGEST_PAYLOADS})
+{_pages("week", 7)} UNION ALL {_pages("month", 30)} UNION ALL {_pages("quarter", 90)}
+"""

@@ -1,7 +1,7 @@
 """DuckDB statements of the results of :mod:`pulselake.queries.daily`."""
 
 from pulselake.queries.common_sql import KEY, decoded, number, parsed, utc_date
-from pulselake.queries.loading_sql import MIGRATE_BARE_ROWS
+from pulselake.queries.loading_sql import CUT_LISTS, MIGRATE_BARE_ROWS, RESTORED_OBSERVATIONS
 from pulselake.queries.quality_sql import verdicts_of
 
 METRICS = """steps, resting_hr, avg_hr, sleep_duration, deep_sleep, avg_stress, avg_hrv,
@@ -130,6 +130,14 @@ DAILY_METRICS_WITH_BARE_ROWS = daily_metrics_of(_MIGRATED)
 
 DAILY_STEPS = _of_types("steps::BIGINT AS steps", "'steps'")
 
+STEPS_AROUND_RESTORED_LISTS = f"""
+SELECT cut.*, if(data_type = 'steps', earlier.steps, NULL)::BIGINT AS steps_before,
+    if(data_type = 'steps', later.steps, NULL)::BIGINT AS steps_after
+FROM ({CUT_LISTS}) cut
+LEFT JOIN ({DAILY_STEPS}) earlier USING (user_id, metric_date)
+LEFT JOIN ({daily_metrics_of(f"({RESTORED_OBSERVATIONS})")}) later USING (user_id, metric_date)
+"""
+
 DAILY_HEART_RATE = _of_types("resting_hr, avg_hr", "'heart_rate', 'resting_hr'")
 
 DAILY_SLEEP = _of_types("sleep_duration, deep_sleep", "'sleep'")

@@ -7,6 +7,7 @@ from pulselake.jobs.dashboard import publish_insights
 from pulselake.operators import insights
 from pulselake.plans.reuse import scratch_folder
 from pulselake.sources.snapshot import Snapshot
+from pulselake.sources.tables import USER_ANALYTICS
 from pulselake.vocabulary import PERIOD_KEY
 
 # For each published table: the name of its count, and the column whose values are counted.
@@ -21,7 +22,7 @@ _PUBLISHED_COUNTS = {
 
 def dashboard_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the page's tables, and count what each document contributed to them."""
-    tables = publish_insights(Snapshot(spark, data_dir).documents(), scratch_folder(spark))
+    tables = publish_insights(Snapshot(spark, data_dir).read(USER_ANALYTICS), scratch_folder(spark))
     summary = tables["insight_documents"].select(*PERIOD_KEY, "end_date")
     for table, (name, counted) in _PUBLISHED_COUNTS.items():
         counts = tables[table].groupBy(*PERIOD_KEY).agg(F.count(counted).alias(name))
@@ -31,7 +32,7 @@ def dashboard_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest document of each user and range, unchanged."""
-    return insights.latest_documents(Snapshot(spark, data_dir).documents())
+    return insights.latest_documents(Snapshot(spark, data_dir).read(USER_ANALYTICS))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,24 @@
-"""The loading jobs, run on copies of a snapshot's tables."""
+"""The loading jobs, run on copies of a snapshot's tables.
+
+So that their results line up with what the service has stored, these queries cut long lists as its
+earlier loader did. :func:`ingest_whole_lists` does not, and :func:`restore_cut_lists` repairs it.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.functions import json_values
-from pulselake.jobs import backfill, ingest, registry
+from pulselake.jobs import backfill, ingest, registry, repairs
+from pulselake.operators import lineage
 from pulselake.operators.screening import DEFAULT_DAYS_BACK
+from pulselake.operators.shredding import LEGACY_MAX_ITEMS
 from pulselake.queries import SNAPSHOT_TIME
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import (
     FETCH_TRIGGERS,
+    LOADED_PAYLOADS,
     METRIC_CATALOG,
     OBSERVATION_FEED,
     OBSERVATIONS,
@@ -22,7 +29,7 @@ from pulselake.sources.tables import (
 from pulselake.sources.warehouse import Warehouse
 from pulselake.streaming.ingest import start_payload_ingest
 from pulselake.streaming.runner import replay
-from pulselake.vocabulary import OBSERVATION_KEY
+from pulselake.vocabulary import FROM_PAYLOAD, OBSERVATION_KEY
 
 
 def ingest_payloads(
@@ -30,20 +37,53 @@ def ingest_payloads(
     data_dir: str,
     as_of: datetime = SNAPSHOT_TIME,
     days_back: int = DEFAULT_DAYS_BACK,
+    max_items: int | None = LEGACY_MAX_ITEMS,
 ) -> DataFrame:
     """The time series after one ingest cycle over the last days' payloads."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(OBSERVATIONS, USERS)
-    ingest.run_ingest_cycle(warehouse, snapshot.payloads(), as_of, days_back)
+    ingest.run_ingest_cycle(warehouse, snapshot.read(PAYLOADS), as_of, days_back, max_items)
     return _stored_readings(warehouse)
 
 
+def ingest_whole_lists(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT_TIME,
+    days_back: int = DEFAULT_DAYS_BACK,
+) -> DataFrame:
+    """Like :func:`ingest_payloads`, with every item of every list, as the job does by default."""
+    return ingest_payloads(spark, data_dir, as_of, days_back, max_items=None)
+
+
+def restore_cut_lists(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Store the items of the long lists that are still current; list all with the steps gained."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.working_copy(OBSERVATIONS, USERS)
+    return repairs.restore_cut_lists(warehouse, snapshot.read(PAYLOADS), as_of)
+
+
+def trace_observations(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The time series after an ingest cycle and the feed, with where each reading came from."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.working_copy(OBSERVATIONS, USERS)
+    ingest.run_ingest_cycle(warehouse, snapshot.read(PAYLOADS), as_of, max_items=LEGACY_MAX_ITEMS)
+    ingest.merge_feed(warehouse, snapshot.read(OBSERVATION_FEED))
+    traced = lineage.with_origin(warehouse.read(OBSERVATIONS), warehouse.read(LOADED_PAYLOADS))
+    return traced.select(*_reading_columns(), "source", "source_id", "report_date", "raw_length")
+
+
 def stream_ingest(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The time series that results from streaming all payloads into an empty table."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(USERS)
     payloads = replay(snapshot.read(PAYLOADS), PAYLOADS)
-    start_payload_ingest(payloads, warehouse, clock=lambda: as_of).awaitTermination()
+    stream = start_payload_ingest(payloads, warehouse, lambda: as_of, max_items=LEGACY_MAX_ITEMS)
+    stream.awaitTermination()
     return _stored_readings(warehouse)
 
 
@@ -51,7 +91,8 @@ def rebuild_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh time series from only the newest payload of each user, day and type."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy()
-    ingest.rebuild_observations(warehouse, snapshot.payloads(), snapshot.read(USERS))
+    payloads, users = snapshot.read(PAYLOADS), snapshot.read(USERS)
+    ingest.rebuild_observations(warehouse, payloads, users, LEGACY_MAX_ITEMS)
     return _stored_readings(warehouse)
 
 
@@ -61,7 +102,7 @@ def load_bare_summaries(
     """The table that results from loading the daily objects in the bare dialect."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(USERS)
-    ingest.load_bare_summaries(warehouse, snapshot.payloads(), as_of)
+    ingest.load_bare_summaries(warehouse, snapshot.read(PAYLOADS), as_of)
     return warehouse.read(OBSERVATIONS).select(
         *OBSERVATION_KEY,
         "value_json",
@@ -92,7 +133,7 @@ def backfill_requests(
     """The request table after all pending requests are served, with what each one loaded."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(OBSERVATIONS, USERS, FETCH_TRIGGERS)
-    served = backfill.serve_requests(warehouse, snapshot.payloads(), as_of)
+    served = backfill.serve_requests(warehouse, snapshot.read(PAYLOADS), as_of, LEGACY_MAX_ITEMS)
     amounts = served.select("trigger_id", "stored_payloads", "shredded_rows")
     stored = warehouse.read(FETCH_TRIGGERS).select("trigger_id", "user_id", "status")
     return stored.join(amounts, "trigger_id", "left")
@@ -128,10 +169,10 @@ def seed_metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_readings(warehouse: Warehouse) -> DataFrame:
-    return warehouse.open(OBSERVATIONS).select(
-        *OBSERVATION_KEY,
-        "value_json",
-        json_values.lone_number(F.col("value_json")).alias("reading"),
-        "created_at",
-        F.col("delivery_id").alias("payload_id"),
-    )
+    payload_id = F.when(F.col("delivery_kind") == FROM_PAYLOAD, F.col("delivery_id"))
+    return warehouse.open(OBSERVATIONS).select(*_reading_columns(), payload_id.alias("payload_id"))
+
+
+def _reading_columns() -> list[Column | str]:
+    reading = json_values.lone_number(F.col("value_json")).alias("reading")
+    return [*OBSERVATION_KEY, "value_json", reading, "created_at"]

@@ -9,18 +9,25 @@ from pulselake.queries.common_sql import (
     string,
     utc_date,
 )
-from pulselake.queries.payloads_sql import PARSED_PAYLOADS, SCREEN_PAYLOADS, SHRED_PAYLOADS
+from pulselake.queries.payloads_sql import (
+    IS_SHORT_LIST,
+    PARSED_PAYLOADS,
+    SCREEN_PAYLOADS,
+    SHRED_PAYLOADS,
+)
 
 _ACCEPTED_PAYLOADS = f"""
 SELECT *, {TODAY} - {utc_date("base_ts")} AS age FROM ({SCREEN_PAYLOADS}) WHERE outcome = 'accepted'
 """
 
+_SHRED_WHOLE_LISTS = SHRED_PAYLOADS.replace(IS_SHORT_LIST, "true")
+
 
-def _after_loading(payload_ids: str, onto_stored: bool) -> str:
+def _after_loading(payload_ids: str, onto_stored: bool, shredded: str = SHRED_PAYLOADS) -> str:
     return f"""
     SELECT {KEY}, value_json, {lone_number()} AS reading, created_at, payload_id
     FROM (
-        SELECT {KEY}, value_json, created_at, payload_id, row_no FROM ({SHRED_PAYLOADS})
+        SELECT {KEY}, value_json, created_at, payload_id, row_no FROM ({shredded})
         WHERE payload_id IN (SELECT payload_id FROM ({payload_ids}))
         UNION ALL
         SELECT {KEY}, value_json, created_at, NULL, NULL FROM observations WHERE {onto_stored}
@@ -30,7 +37,11 @@ def _after_loading(payload_ids: str, onto_stored: bool) -> str:
     """
 
 
-INGEST_PAYLOADS = _after_loading(f"{_ACCEPTED_PAYLOADS} AND age BETWEEN 0 AND 6", onto_stored=True)
+DUE_PAYLOADS = f"{_ACCEPTED_PAYLOADS} AND age BETWEEN 0 AND 6"
+
+INGEST_PAYLOADS = _after_loading(DUE_PAYLOADS, onto_stored=True)
+
+INGEST_WHOLE_LISTS = _after_loading(DUE_PAYLOADS, onto_stored=True, shredded=_SHRED_WHOLE_LISTS)
 
 STREAM_INGEST = _after_loading(_ACCEPTED_PAYLOADS, onto_stored=False)
 
@@ -42,6 +53,22 @@ GROUP BY user_id, data_type, age
 
 REBUILD_OBSERVATIONS = _after_loading(_NEWEST_PAYLOADS, onto_stored=False)
 
+CUT_LISTS = f"""
+SELECT DISTINCT payload_id, user_id, data_type, {utc_date("base_ts")} AS metric_date,
+    json_array_length(try_cast(payload AS JSON))::INT AS item_count,
+    payload_id IN ({_NEWEST_PAYLOADS}) AND NOT EXISTS (
+        SELECT 1 FROM observations o
+        WHERE o.user_id = a.user_id AND o.data_type = a.data_type
+          AND {utc_date("o.ts")} = {utc_date("a.base_ts")} AND o.created_at > p.fetched_at
+    ) AS is_restored
+FROM ({_ACCEPTED_PAYLOADS}) a JOIN payloads p USING (payload_id, user_id, data_type)
+WHERE item_count > 250
+"""
+
+RESTORED_OBSERVATIONS = _after_loading(
+    f"FROM ({CUT_LISTS}) WHERE is_restored", onto_stored=True, shredded=_SHRED_WHOLE_LISTS
+)
+
 LOAD_BARE_SUMMARIES = f"""
 SELECT user_id, base_ts AS ts, data_type, m.key AS metric_name,
     {respelled("m.value")} AS value_json, {number("m.value")} AS reading,
@@ -66,6 +93,18 @@ QUALIFY 1 = row_number() OVER (
     PARTITION BY {KEY} ORDER BY created_at DESC NULLS LAST, feed_id DESC NULLS LAST)
 """
 
+TRACE_OBSERVATIONS = f"""
+SELECT {KEY}, value_json, {lone_number()} AS reading, created_at,
+    CASE WHEN feed_id IS NOT NULL THEN 'feed' WHEN payload_id IS NOT NULL THEN 'payload'
+         ELSE 'original' END AS source,
+    coalesce(feed_id, payload_id) AS source_id, report_date, raw_length
+FROM ({ACCEPTED_FEED} UNION ALL BY NAME FROM ({INGEST_PAYLOADS}))
+LEFT JOIN (SELECT DISTINCT payload_id, report_date, length(payload) AS raw_length FROM payloads)
+    USING (payload_id)
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY {KEY} ORDER BY created_at DESC NULLS LAST, feed_id DESC NULLS LAST)
+"""
+
 MIGRATE_BARE_ROWS = f"""
 WITH bare AS (
     SELECT user_id, ts, data_type, metric_name AS bare_name, try_cast(value_json AS JSON) AS value,

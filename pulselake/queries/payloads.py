@@ -1,6 +1,7 @@
 """Reading, screening, shredding and auditing landed payloads."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +34,18 @@ def read_payloads(
 def screen_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload's base time, and whether it can be loaded or else why not."""
     snapshot = Snapshot(spark, data_dir)
-    screened = screening.screened(snapshot.payloads(), snapshot.read(USERS))
+    screened = screening.screened(snapshot.read(PAYLOADS), snapshot.read(USERS))
     return screened.select("payload_id", "user_id", "data_type", "base_ts", "outcome", "shape")
 
 
-def shred_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every observation row that the readable payloads give, before any merging."""
-    return shredding.shred(_readable(spark, data_dir)).select(
+def shred_payloads(
+    spark: SparkSession, data_dir: str, max_items: int | None = shredding.LEGACY_MAX_ITEMS
+) -> DataFrame:
+    """Every observation row that the readable payloads give, before any merging.
+
+    A list beyond ``max_items`` gives only its count row; pass ``None`` for all items.
+    """
+    return shredding.shred(_readable(spark, data_dir), shredding.all_sections(max_items)).select(
         "payload_id",
         "row_no",
         "user_id",
@@ -91,30 +97,37 @@ def shred_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shred_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count row and the item rows of array payloads."""
-    rows = shredding.shred(_readable(spark, data_dir), [shredding.list_items])
+def shred_list(
+    spark: SparkSession, data_dir: str, max_items: int | None = shredding.LEGACY_MAX_ITEMS
+) -> DataFrame:
+    """The count row of each array payload and, up to ``max_items`` or with ``None``, its items."""
+    rows = shredding.shred(_readable(spark, data_dir), [partial(shredding.list_items, max_items)])
     return rows.select(*_ROW_COLUMNS, _reading())
 
 
 def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every object or array payload, under its full path."""
-    described = screening.described(Snapshot(spark, data_dir).payloads())
+    described = screening.described(Snapshot(spark, data_dir).read(PAYLOADS))
     containers = described.where(F.col("shape").isin("object", "array"))
     return nested_json.leaves(containers, "payload", keep=["payload_id", "data_type"])
 
 
 def normalize_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid payload with its member names in snake_case at all depths."""
-    payloads = screening.distinct_payloads(Snapshot(spark, data_dir).payloads())
+    payloads = screening.distinct_payloads(Snapshot(spark, data_dir).read(PAYLOADS))
     is_json = json_values.parse(F.col("payload")).isNotNull()
     valid = with_costly_column(payloads, "is_json", is_json).where("is_json")
     return nested_json.rename_members(valid, "payload", keep=["payload_id"])
 
 
+def refused_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payloads that cannot be parsed: malformed, with a repeated member, or beyond limits."""
+    return payload_audit.refused(Snapshot(spark, data_dir).read(PAYLOADS))
+
+
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which members each type's payloads carry and in which JSON kinds, to spot drift."""
-    return payload_audit.schema_profile(Snapshot(spark, data_dir).payloads())
+    return payload_audit.schema_profile(Snapshot(spark, data_dir).read(PAYLOADS))
 
 
 def payload_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +136,7 @@ def payload_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readable(spark: SparkSession, data_dir: str, data_type: str | None = None) -> DataFrame:
-    payloads = scans.matching(Snapshot(spark, data_dir).payloads(), data_type=data_type)
+    payloads = scans.matching(Snapshot(spark, data_dir).read(PAYLOADS), data_type=data_type)
     return screening.readable(payloads)
 
 

@@ -6,6 +6,8 @@ KNOWN_TYPES = """('steps', 'stats', 'heart_rate', 'hrv', 'stress', 'sleep', 'res
     'respiration', 'intensity_minutes', 'body_battery', 'spo2', 'max_metrics', 'fitness_age',
     'floors')"""
 
+IS_SHORT_LIST = "json_array_length(doc) <= 250"
+
 READ_PAYLOADS = rf"""
 SELECT DISTINCT * FROM payloads
 WHERE regexp_full_match(report_date, '2025-06-(0[4-9]|10)') AND data_type IN {KNOWN_TYPES}
@@ -97,7 +99,7 @@ WITH usable AS (
     FROM usable WHERE json_type(doc) = 'ARRAY'
     UNION ALL
     SELECT payload_id, 6, 1, try_cast(e.key AS INT), 'item_' || e.key, e.value, NULL, NULL
-    FROM usable, json_each(doc) e WHERE json_type(doc) = 'ARRAY' AND json_array_length(doc) <= 250
+    FROM usable, json_each(doc) e WHERE json_type(doc) = 'ARRAY' AND {IS_SHORT_LIST}
 )
 SELECT payload_id, (row_number() OVER in_order - 1)::INT AS row_no, user_id,
     coalesce(own_ts, make_timestamptz(epoch_us(base_ts) // 1000000 * 1000000

@@ -15,7 +15,11 @@ from pulselake.sources.tables import (
     OBSERVATIONS,
     USERS,
 )
-from pulselake.streaming.rollups import start_daily_steps, start_hourly_heart_rate
+from pulselake.streaming.rollups import (
+    start_daily_steps,
+    start_hourly_heart_rate,
+    start_sliding_heart_rate,
+)
 from pulselake.streaming.runner import replay
 
 SAMPLE_DAY = date(2025, 5, 18)
@@ -99,6 +103,30 @@ def stream_heart_rate_hourly(
     return warehouse.open(HEART_RATE_HOURLY).select(*HEART_RATE_HOURLY.columns)
 
 
+def stream_sliding_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT_TIME,
+    policy: rollup.RefreshPolicy = rollup.RefreshPolicy(),
+) -> DataFrame:
+    """The rollup as hourly refreshes up to ``as_of`` leave it, from observations and feed.
+
+    Both stream in while the clock moves on by a month per batch.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.working_copy(USERS)
+    feed, history = (
+        replay(snapshot.read(table), table) for table in (OBSERVATION_FEED, OBSERVATIONS)
+    )
+    earlier = iter([as_of - timedelta(days=60), as_of - timedelta(days=30)])
+    stream = start_sliding_heart_rate(
+        feed, warehouse, history, lambda: next(earlier, as_of), policy
+    )
+    stream.awaitTermination()
+    rollup.slide_rollup(warehouse, as_of, policy)
+    return warehouse.read(HEART_RATE_HOURLY).select(*HEART_RATE_HOURLY.columns)
+
+
 def stream_daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily step totals and partial-day flags after the whole feed has streamed in."""
     snapshot = Snapshot(spark, data_dir)

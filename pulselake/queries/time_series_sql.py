@@ -10,7 +10,7 @@ from pulselake.queries.common_sql import (
     pearson,
     utc_date,
 )
-from pulselake.queries.loading_sql import UPSERT_OBSERVATIONS
+from pulselake.queries.loading_sql import ACCEPTED_FEED, UPSERT_OBSERVATIONS
 
 _IS_REFRESHED = """(hour_start >= TIMESTAMPTZ '2025-05-10 12:00:00+00'
     AND hour_start < TIMESTAMPTZ '2025-06-10 11:00:00+00')"""
@@ -93,3 +93,24 @@ HEART_RATES_BY_USER = f"""
 SELECT user_id, list(reading) FROM {_readings("heart_rate.heartRate", "heartRate", "value")}
 WHERE reading IS NOT NULL GROUP BY user_id
 """
+
+_SEEN_BY_LAST_REFRESH = f"""(
+    WITH versions AS (
+        SELECT *, make_timestamp(epoch_us(ts) // 3600000000 * 3600000000) AS hour
+        FROM ({ACCEPTED_FEED} UNION ALL BY NAME FROM observations)
+        WHERE metric_name = 'heart_rate.heartRate'
+    ), refreshes AS (
+        SELECT hour, hour + to_hours(later) AS refresh
+        FROM (SELECT DISTINCT hour FROM versions), range(24 * 33) steps(later)
+    ), last_refreshes AS (
+        SELECT hour, max(refresh) AS refresh FROM refreshes
+        WHERE hour >= refresh - to_months(1) AND hour < refresh - to_hours(1)
+          AND epoch_us(refresh) <= epoch_us({AS_OF})
+        GROUP BY hour
+    )
+    SELECT * FROM versions JOIN last_refreshes USING (hour)
+    WHERE created_at IS NULL OR epoch_us(created_at) <= epoch_us(refresh)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY {KEY} ORDER BY created_at DESC NULLS LAST, feed_id DESC NULLS LAST))"""
+
+SLIDING_ROLLUP = _hourly(_SEEN_BY_LAST_REFRESH)

@@ -1,8 +1,11 @@
 """The folders in which collectors drop payloads and feed rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulselake.sources.tables import Table
+from pulselake.functions.times import report_time, utc_date
+from pulselake.sources import files
+from pulselake.sources.tables import PAYLOADS, Table
 
 # Spark's default pattern stops at milliseconds, but microseconds tell readings apart.
 JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -13,16 +16,29 @@ FILE_FORMATS = tuple(_READ_OPTIONS)
 
 
 def land(rows: DataFrame, table: Table, folder: str) -> None:
-    """Add rows to a landing folder as JSON lines."""
-    rows.select(*table.columns).write.options(**JSON_WRITE_OPTIONS).json(folder, mode="append")
+    """Add rows to a landing folder as JSON lines.
+
+    Payloads go into one ``report_day`` folder per UTC date that they report on, and those without
+    a usable date into the folder for null.
+    """
+    day = {"report_day": utc_date(report_time(F.col("report_date")))} if table is PAYLOADS else {}
+    arranged = rows.select(*table.columns).withColumns(day).hint("rebalance", *day)
+    arranged.write.partitionBy(*day).options(**JSON_WRITE_OPTIONS).json(folder, mode="append")
 
 
 def read_landed(
     spark: SparkSession, table: Table, folder: str, file_format: str = "json"
 ) -> DataFrame:
-    """Everything in a landing folder, under the table's declared schema."""
-    reader = spark.read.schema(table.schema).options(**_READ_OPTIONS[file_format])
-    return reader.load(folder, format=file_format)
+    """Everything in a landing folder, under the table's declared schema.
+
+    If all of it lies in ``report_day`` folders, the rows have that column too, and a job for some
+    dates opens only their folders. Any other layout is read whole.
+    """
+    names = [path.rpartition("/")[2] for path in files.find(spark, f"{folder}/[^_.]*")]
+    is_by_day = bool(names) and all(name.startswith("report_day=") for name in names)
+    schema = f"{table.schema}, report_day date" if is_by_day else table.schema
+    reader = spark.read.schema(schema).options(**_READ_OPTIONS[file_format])
+    return reader.load(folder, format=file_format, recursiveFileLookup=not is_by_day)
 
 
 def stream_landed(
@@ -36,4 +52,4 @@ def stream_landed(
     reader = spark.readStream.schema(table.schema).options(**_READ_OPTIONS[file_format])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder, format=file_format)
+    return reader.load(folder, format=file_format, recursiveFileLookup=True)

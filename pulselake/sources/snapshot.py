@@ -1,79 +1,63 @@
-"""A read-only export of the service: one ``<table>.parquet`` file or folder per table."""
+"""A folder of tables that is only read: an export of the service, or a live warehouse.
+
+An export has one ``<table>.parquet`` file or folder per table.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pulselake.functions.times import utc_date
+from pulselake.operators.scans import with_obs_date
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.reuse import scratch_folder
 from pulselake.sources import files
-from pulselake.sources.tables import OBSERVATIONS, PAYLOADS, USER_ANALYTICS, Table
-from pulselake.sources.warehouse import Warehouse
-from pulselake.vocabulary import PERIOD_KEY
-
-_SMALL_BYTES_PER_CORE = 2_000_000
-
-# With a hundred days of history, this makes one day of one bucket about a gigabyte.
-_BYTES_PER_USER_BUCKET = 100_000_000_000
+from pulselake.sources.tables import OBSERVATION_FEED, OBSERVATIONS, PAYLOADS, Table
+from pulselake.sources.warehouse import Warehouse, user_buckets_for
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The exported tables in ``folder``."""
+    """The tables in ``folder``."""
 
     spark: SparkSession
     folder: str
 
     def path(self, table: Table) -> str:
-        """Where a table's export lies."""
-        return f"{self.folder}/{table.name}.parquet"
+        """Where a table lies: in a warehouse's folder of its name, or else in its export."""
+        live = self._warehouse()
+        return live.path(table) if live.has(table) else f"{self.folder}/{table.name}.parquet"
 
     def has(self, table: Table) -> bool:
-        """Whether a table was exported."""
+        """Whether a table is there."""
         return bool(files.find(self.spark, self.path(table)))
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows under its declared schema."""
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        return self._scan(table).select(*table.columns)
 
     def observations(self) -> DataFrame:
-        """The observations with their ``obs_date``, laid out for parsing their values."""
-        dated = self.read(OBSERVATIONS).withColumn("obs_date", utc_date(F.col("ts")))
-        return self._spread_if_small(OBSERVATIONS, dated, ["user_id", "obs_date"])
-
-    def payloads(self) -> DataFrame:
-        """The payloads, laid out for parsing."""
-        return self._spread_if_small(PAYLOADS, self.read(PAYLOADS), PAYLOADS.key)
-
-    def documents(self) -> DataFrame:
-        """The stored period documents, laid out for parsing."""
-        return self._spread_if_small(USER_ANALYTICS, self.read(USER_ANALYTICS), PERIOD_KEY)
+        """The observations with their ``obs_date``, by which a warehouse skips partitions."""
+        return with_obs_date(self._scan(OBSERVATIONS)).select(*OBSERVATIONS.columns, "obs_date")
 
     def working_copy(self, *tables: Table) -> Warehouse:
         """A new warehouse in the shared folder, holding copies of ``tables``."""
         return self.copy_to(scratch_folder(self.spark), tables)
 
     def copy_to(self, root: str, tables: Sequence[Table]) -> Warehouse:
-        """Start a warehouse from the exports of ``tables``, with as many buckets as suit them."""
-        size = sum(files.size(self.spark, self.path(table)) for table in tables)
-        warehouse = Warehouse.start(self.spark, root, 1 + size // _BYTES_PER_USER_BUCKET)
+        """Start a warehouse from ``tables``, with buckets for all readings that it may be given."""
+        inputs = {*tables, OBSERVATIONS, PAYLOADS, OBSERVATION_FEED}
+        size = sum(files.size(self.spark, self.path(table)) for table in inputs if self.has(table))
+        warehouse = Warehouse.start(self.spark, root, user_buckets_for(size))
         copies = [partial(warehouse.create, table, self.read(table)) for table in tables]
         run_together(self.spark, copies)
         return warehouse
 
-    def _spread_if_small(self, table: Table, scan: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Deal a table out to all cores if it is too small to be split among them.
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.folder)
 
-        A few megabytes of Parquet are one split, yet can hold a million JSON values to parse. A
-        larger table has enough splits of its own and is not shuffled here.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = (
-            len(scan.inputFiles()) < cores
-            and files.size(self.spark, self.path(table)) < cores * _SMALL_BYTES_PER_CORE
-        )
-        return scan.repartition(cores, *by) if is_small else scan
+    def _scan(self, table: Table) -> DataFrame:
+        if self._warehouse().has(table):
+            return self._warehouse().read(table)
+        return self.spark.read.schema(table.schema).parquet(self.path(table))

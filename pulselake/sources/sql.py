@@ -20,7 +20,9 @@ def run_sql(
     never change the statement. Errors are raised, not turned into an empty result.
     """
     for table in ALL_TABLES:
-        # Opening a table lists its files, which is not worth doing for one that is never named.
-        if table.name in statement.lower() and store.has(table):
+        if store.has(table):
             store.read(table).createOrReplaceTempView(table.name)
+        else:
+            # A view left by a statement over another store must not answer for this one.
+            store.spark.catalog.dropTempView(table.name)
     return store.spark.sql(statement, args=parameters)

@@ -1,7 +1,7 @@
 """Schema, key and storage layout of every table. Nothing is ever inferred from files."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,10 +31,12 @@ class Table:
         name: The folder name, and the name under which SQL sees the table.
         columns: Column names and SQL types.
         key: The columns that identify a row, in the order in which files are sorted.
-        partitioning: The split into folders. An upsert rewrites only the folders it touches.
+        partitioning: The split into folders, each of which is compacted on its own.
         is_per_user: Whether a large warehouse splits those folders again into buckets of users.
         version: Columns whose greatest values decide between two rows of one key. Null is
             oldest, and on a tie an incoming row replaces the stored one.
+        bookkeeping: Further columns that only a warehouse stores and that a writer may leave out.
+            A row with ``is_withdrawn`` among them hides its key from readers.
     """
 
     name: str
@@ -43,6 +45,7 @@ class Table:
     partitioning: Partitioning | None = None
     is_per_user: bool = False
     version: tuple[str, ...] = ()
+    bookkeeping: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> str:
@@ -122,21 +125,39 @@ VALIDATION_RULES = Table(
 
 # The time series and its dimensions.
 
-# `delivery_id` is the payload or feed row that a reading came from. Storing it lets a tie in
-# `created_at` end the same way whichever delivery is merged first.
+# `delivery_kind` and `delivery_id` name the payload or feed row that a reading came from. They let
+# a tie in `created_at` end the same way whichever delivery is merged first. Payloads and feed rows
+# are numbered separately, so ids decide only within one kind.
 OBSERVATIONS = Table(
     "observations",
-    {**_READING, "delivery_id": "bigint"},
+    {**_READING, "delivery_id": "bigint", "delivery_kind": "int"},
     key=_READING_KEY,
     partitioning=_by_day_of("ts"),
     is_per_user=True,
-    version=("created_at", "delivery_id"),
+    version=("created_at", "delivery_kind", "delivery_id"),
 )
 
 # What the rollup streams remember: the newest version of each reading that they have seen.
 HEART_RATE_READINGS = replace(OBSERVATIONS, name="heart_rate_readings")
 STEP_INTERVALS = replace(OBSERVATIONS, name="step_intervals")
 
+# The sliding rollup keeps every version, with the time of the first refresh that may count it.
+HEART_RATE_VERSIONS = replace(
+    OBSERVATIONS,
+    name="heart_rate_versions",
+    columns={**OBSERVATIONS.columns, "due_at": "timestamp"},
+    key=(*_READING_KEY, "due_at"),
+)
+ROLLUP_REFRESHES = Table("rollup_refreshes", {"refreshed_at": "timestamp"}, key=("refreshed_at",))
+
+# The raw text behind the stored readings, and how many list items a capped load did not store.
+LOADED_PAYLOADS = Table(
+    "loaded_payloads",
+    {**PAYLOADS.columns, "items_left_out": "int"},
+    key=("payload_id",),
+    partitioning=_by_block_of("payload_id"),
+)
+
 USERS = Table(
     "users",
     {"user_id": "bigint", "email": "string", "created_at": "timestamp"},
@@ -158,6 +179,7 @@ METRIC_CATALOG = Table(
 
 # Requests for work.
 
+# `claimed_at` tells the jobs that a run of ours took from those that others left in `processing`.
 ANALYTICS_JOBS = Table(
     "analytics_jobs",
     {
@@ -169,6 +191,7 @@ ANALYTICS_JOBS = Table(
     },
     key=("job_id",),
     partitioning=_by_block_of("job_id"),
+    bookkeeping={"claimed_at": "timestamp"},
 )
 
 FETCH_TRIGGERS = Table(
@@ -186,6 +209,7 @@ FETCH_TRIGGERS = Table(
 
 # Results.
 
+# A value that the analytics stream wrote remembers what it `displaced`, so it can be taken back.
 DETAILED_METRICS = Table(
     "detailed_metrics",
     {
@@ -198,6 +222,10 @@ DETAILED_METRICS = Table(
     key=("user_id", "metric_name", "metric_date"),
     partitioning=_by_month_of("metric_date"),
     is_per_user=True,
+    bookkeeping={
+        "displaced": "struct<metric_value double, created_at timestamp, existed boolean>",
+        "is_withdrawn": "boolean",
+    },
 )
 
 USER_ANALYTICS = Table(
@@ -306,6 +334,13 @@ FEED_ERRORS = Table(
     partitioning=_by_block_of("feed_id"),
 )
 
+VALIDATED_FEED_IDS = Table(
+    "validated_feed_ids",
+    {"feed_id": "bigint"},
+    key=("feed_id",),
+    partitioning=_by_block_of("feed_id"),
+)
+
 # `batch_id` is the last stream batch that a row includes, so a replayed batch is not added again.
 FEED_ERROR_COUNTS = Table(
     "feed_error_counts",
@@ -342,6 +377,9 @@ ALL_TABLES = (
     VALIDATION_RULES,
     HEART_RATE_READINGS,
     STEP_INTERVALS,
+    HEART_RATE_VERSIONS,
+    ROLLUP_REFRESHES,
+    LOADED_PAYLOADS,
     CURRENT_STATISTICS,
     HEART_RATE_HOURLY,
     DAILY_STEPS,
@@ -350,5 +388,6 @@ ALL_TABLES = (
     REJECTED_FEED,
     QUARANTINE,
     FEED_ERRORS,
+    VALIDATED_FEED_IDS,
     FEED_ERROR_COUNTS,
 )

@@ -1,8 +1,12 @@
 """Keyed Parquet tables under one folder.
 
+An upsert only appends its rows, as *update files* beside the partitions' other files, so its cost
+follows the batch and not the table. A read picks the newest version of just those keys that have
+updates. Once a partition has gathered many or large update files, it is compacted.
+
 Every change is a single Spark write, which survives lost executors and can be repeated after a
 stop. Plain Parquet has no transactions, though: a table takes one writer at a time, and readers
-see the partitions of an upsert change one by one.
+see the files of an upsert arrive one by one.
 """
 
 from dataclasses import dataclass
@@ -13,12 +17,33 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.plans.ordering import keep_first
-from pulselake.plans.reuse import checkpointed
 from pulselake.sources import files
 from pulselake.sources.tables import Partitioning, Table, as_ddl
 
+# With a hundred days of history, this makes one day of one bucket about a gigabyte.
+BYTES_PER_USER_BUCKET = 100_000_000_000
+
 _BUCKET_COUNT_MARK = "_user_buckets_"
 
+# Update files are numbered, and their names sort after Spark's own "part-" files. So of two
+# versions that tie, the later one is in the file with the greater name.
+_UPDATE_PREFIX = "update-"
+_UPDATE_DIGITS = 10
+
+
+@dataclass(frozen=True)
+class UpdateLimits:
+    """When a partition is compacted, and up to how many updated keys a read broadcasts."""
+
+    files_per_partition: int = 100
+    bytes_per_partition: int = 256_000_000
+    broadcast_rows: int = 2_000_000
+
+
+def user_buckets_for(size: int) -> int:
+    """The number of user buckets that suits so many bytes of readings."""
+    return 1 + size // BYTES_PER_USER_BUCKET
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -26,13 +51,14 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    limits: UpdateLimits = UpdateLimits()
 
     @classmethod
     def start(cls, spark: SparkSession, root: str, user_buckets: int = 1) -> Self:
         """Begin a warehouse whose per-user tables split each partition into ``user_buckets``.
 
-        Work for a few users then reads and rewrites only their buckets. The number is recorded in
-        the folder, since it cannot change once rows are stored.
+        Work for a few users then reads only their buckets. The number is recorded in the folder,
+        since it cannot change once rows are stored.
         """
         if files.find(spark, f"{root}/*"):
             raise FileExistsError(f"{root} is not empty")
@@ -55,8 +81,16 @@ class Warehouse:
         return bool(files.find(self.spark, self.path(table)))
 
     def read(self, table: Table) -> DataFrame:
-        """A table's rows with its partition columns. Raises if the table does not exist."""
-        return self._read_folder(table, self.path(table))
+        """A table's current rows with its partition columns.
+
+        Raises if the table does not exist, or if a compaction has not finished, because partitions
+        may then be missing.
+        """
+        if self._interrupted_swaps(table):
+            raise RuntimeError(
+                f"a compaction of {table.name} is unfinished; wait, or compact again"
+            )
+        return self._resolved(table, self._read_folder(table, self.path(table)))
 
     def read_buckets_of(self, table: Table, users: DataFrame) -> DataFrame:
         """Like :meth:`read`, but skipping the buckets that hold none of ``users``."""
@@ -67,53 +101,108 @@ class Warehouse:
         return rows.where(F.col("user_bucket").isin([bucket for (bucket,) in buckets]))
 
     def open(self, table: Table) -> DataFrame:
-        """Read a table as its writer: create it if missing, and finish an interrupted upsert."""
-        if self.has(table):
-            self._finish_interrupted_swaps(table)
-        else:
-            files.touch(self.spark, f"{self.path(table)}/_SUCCESS")
+        """Read a table as its writer: create it if missing, and finish a stopped compaction."""
+        self.prepare(table)
         return self.read(table)
 
+    def prepare(self, table: Table) -> None:
+        """Do what :meth:`open` does before it reads."""
+        if not self.has(table):
+            files.touch(self.spark, f"{self.path(table)}/_SUCCESS")
+        for staging in self._interrupted_swaps(table):
+            self._swap_partitions(table, self._read_folder(table, staging))
+            files.touch(self.spark, f"{staging}/_SWAPPED_IN")
+
     def create(self, table: Table, rows: DataFrame) -> None:
         """Write a new table. Raises if it exists already."""
-        self._write(table, rows, "errorifexists")
+        self._writer(table, rows).parquet(self.path(table), "errorifexists")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        self._write(table, rows, "append")
+        self._writer(table, rows).parquet(self.path(table), "append")
+
+    def lacking(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` whose keys the table lacks. Only their partitions are read."""
+        stored = self.open(table)
+        if level := table.partitioning:
+            # Dates or id blocks, so the calendar or the number of blocks bounds this list.
+            wanted = [value for (value,) in rows.select(level.derive()).distinct().collect()]
+            stored = stored.where(F.col(level.column).isin(wanted))
+        return rows.join(stored.hint("merge"), list(table.key), "left_anti")
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, that the table lacks. Stored rows never change."""
-        self.append(table, rows.join(self.open(table), list(table.key), "left_anti"))
+        self.append(table, self.lacking(table, rows))
 
-    def upsert(self, table: Table, rows: DataFrame) -> Column:
-        """Merge ``rows``, one per key, into a partitioned table.
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Merge ``rows``, one per key, into a partitioned table without reading its rows.
 
-        Only the partitions that they fall in are read and rewritten, and the returned condition
-        selects these. One range shuffle on the whole key serves both the merge and the file
-        layout: tasks stay even whichever user or day is hot, and each writes one sorted run.
+        Partitions that earlier upserts have brought to their limits are compacted afterwards.
+        """
+        self.prepare(table)
+        backlog = self._backlog(table, self._read_folder(table, self.path(table)))
+        last_file, any_is_due = backlog.agg(F.max("last_file"), F.max("is_due")).first()
+        number = int(last_file.split("-")[1]) + 1 if last_file else 1
+        name = f"{_UPDATE_PREFIX}{number:0{_UPDATE_DIGITS}}"
+        writer = self._writer(table, rows).option("mapreduce.output.basename", name)
+        writer.parquet(self.path(table), "append")
+        if any_is_due:
+            self.compact(table, only_due=True)
+
+    def compact(self, table: Table, only_due: bool = False) -> None:
+        """Rewrite the partitions that have update files, or only those at their limits.
+
+        One range shuffle on the whole key serves both the merge and the file layout: tasks stay
+        even whichever user or day is hot, and each writes one sorted run.
         """
+        self.prepare(table)
         folders = self._folder_columns(table)
-        stored = self.open(table)
-        incoming = checkpointed(self._conform(table, rows))
-        partition = F.concat_ws("/", *folders)
-        touched = [name for (name,) in incoming.select(partition).distinct().collect()]
-        is_touched = partition.isin(touched)
-        if touched:
-            key = list(dict.fromkeys([*folders, *table.key]))
-            # Opening a file per folder takes time even for few rows, so with at least a folder
-            # per task, Spark is kept from merging small tasks.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            layout = [tasks, *key] if tasks <= len(touched) else key
-            rivals = (
-                stored.where(is_touched)
-                .withColumn("_incoming", F.lit(False))
-                .unionByName(incoming.withColumn("_incoming", F.lit(True)))
-                .repartitionByRange(*layout)
-            )
-            newest_first = [F.desc(column) for column in (*table.version, "_incoming")]
-            self._swap_partitions(table, keep_first(rivals, key, newest_first).drop("_incoming"))
-        return is_touched
+        stored = self._read_folder(table, self.path(table))
+        chosen = self._backlog(table, stored).where("is_due = true" if only_due else "files > 0")
+        if folders and not chosen.isEmpty():
+            is_chosen = [F.col(name) == F.col(f"_{name}") for name in folders]
+            rivals = stored.join(F.broadcast(chosen), is_chosen, "left_semi")
+            rivals = rivals.repartitionByRange(*self._full_key(table))
+            self._swap_partitions(table, self._newest(table, rivals))
+
+    def _backlog(self, table: Table, stored: DataFrame) -> DataFrame:
+        """For each partition with update files: how many, the last, and whether it ``is_due``."""
+        folders = [F.col(name).alias(f"_{name}") for name in self._folder_columns(table)]
+        updates = stored.where(_is_update()).select(*folders, "_file", "_file_size").distinct()
+        is_due = (F.count("*") >= self.limits.files_per_partition) | (
+            F.sum("_file_size") >= self.limits.bytes_per_partition
+        )
+        return updates.groupBy(updates.columns[:-2]).agg(
+            F.count("*").alias("files"), F.max("_file").alias("last_file"), is_due.alias("is_due")
+        )
+
+    def _resolved(self, table: Table, stored: DataFrame) -> DataFrame:
+        """One row per key. Only rows that an update may replace are shuffled.
+
+        Those are found by a hash of the key while the updates are few enough to broadcast, and
+        else by their partition. A hash that collides merely shuffles one row more.
+        """
+        updates = stored.where(_is_update())
+        count = updates.count()
+        if not count:
+            return stored.drop("_file", "_file_size")
+        is_few = count <= self.limits.broadcast_rows
+        mark = F.xxhash64(*(table.key if is_few else self._folder_columns(table)))
+        marks = F.broadcast(updates.select(mark.alias("_mark")).distinct())
+        marked = stored.withColumn("_mark", mark)
+        contested = self._newest(table, marked.join(marks, "_mark", "left_semi"))
+        rows = marked.join(marks, "_mark", "left_anti").unionByName(contested)
+        return rows.drop("_mark", "_file", "_file_size")
+
+    def _newest(self, table: Table, rivals: DataFrame) -> DataFrame:
+        newest_first = [F.desc(column) for column in (*table.version, "_file")]
+        rows = keep_first(rivals, self._full_key(table), newest_first)
+        if "is_withdrawn" in table.bookkeeping:
+            rows = rows.where("is_withdrawn IS NOT TRUE")
+        return rows
+
+    def _full_key(self, table: Table) -> list[str]:
+        return list(dict.fromkeys([*self._folder_columns(table), *table.key]))
 
     def _is_bucketed(self, table: Table) -> bool:
         return table.is_per_user and self.user_buckets > 1
@@ -130,45 +219,58 @@ class Warehouse:
     def _folder_columns(self, table: Table) -> list[str]:
         return [level.column for level in self._partitionings(table)]
 
-    def _read_folder(self, table: Table, folder: str) -> DataFrame:
+    def _stored_columns(self, table: Table) -> dict[str, str]:
         folders = {level.column: level.sql_type for level in self._partitionings(table)}
-        columns = {**table.columns, **folders}
-        return self.spark.read.schema(as_ddl(columns)).parquet(folder).select(*columns)
+        return {**table.columns, **table.bookkeeping, **folders}
+
+    def _read_folder(self, table: Table, folder: str) -> DataFrame:
+        """All versions of all rows, with the name and the size of the file that each is in."""
+        columns = self._stored_columns(table)
+        return (
+            self.spark.read.schema(as_ddl(columns))
+            .parquet(folder)
+            .select(
+                *columns,
+                F.col("_metadata.file_name").alias("_file"),
+                F.col("_metadata.file_size").alias("_file_size"),
+            )
+        )
 
     def _conform(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Select the table's own and partition columns. Only version columns may be absent."""
-        absent = set(table.version) - set(rows.columns)
+        """Select the stored columns. Only version and bookkeeping columns may be absent."""
+        absent = {*table.version, *table.bookkeeping} - set(rows.columns)
         columns = [
             (F.lit(None) if name in absent else F.col(name)).cast(sql_type).alias(name)
-            for name, sql_type in table.columns.items()
+            for name, sql_type in {**table.columns, **table.bookkeeping}.items()
         ]
         folders = {level.column: level.derive() for level in self._partitionings(table)}
         return rows.select(*columns).withColumns(folders)
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(*self._folder_columns(table))
-
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         # Rebalancing splits a large partition over many tasks and packs small ones together.
         folders = self._folder_columns(table)
         arranged = self._conform(table, rows).hint("rebalance", *folders)
         arranged = arranged.sortWithinPartitions(*folders, *(table.key or table.columns))
-        self._writer(table, arranged).parquet(self.path(table), mode)
+        return arranged.write.partitionBy(*folders)
 
     def _swap_partitions(self, table: Table, rows: DataFrame) -> None:
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
+        writer = rows.select(*self._stored_columns(table)).write
+        writer = writer.partitionBy(*self._folder_columns(table))
+        writer = writer.option("partitionOverwriteMode", "dynamic")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self.path(table), mode="overwrite")
 
-    def _finish_interrupted_swaps(self, table: Table) -> None:
-        """Bring in partitions that were fully written when their application was killed.
+    def _interrupted_swaps(self, table: Table) -> list[str]:
+        """The folders of compactions that were fully written when their application was killed.
 
         Spark stages new partitions in a hidden folder, marks that complete, and then drops each
         old partition before it moves the new one in. A kill in between leaves the only copy of a
         partition in the staging folder, and a plain rerun would lose its stored rows.
         """
-        for marker in files.find(self.spark, f"{self.path(table)}/.spark-staging-*/_SUCCESS"):
-            staging = marker.removesuffix("/_SUCCESS")
-            if not files.find(self.spark, f"{staging}/_SWAPPED_IN"):
-                self._swap_partitions(table, self._read_folder(table, staging))
-                files.touch(self.spark, f"{staging}/_SWAPPED_IN")
+        markers = files.find(self.spark, f"{self.path(table)}/.spark-staging-*/_SUCCESS")
+        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return [folder for folder in folders if not files.find(self.spark, f"{folder}/_SWAPPED_IN")]
+
+
+def _is_update() -> Column:
+    return F.col("_file").startswith(_UPDATE_PREFIX)

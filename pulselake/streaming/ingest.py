@@ -13,11 +13,12 @@ def start_payload_ingest(
     warehouse: Warehouse,
     clock: Clock = wall_clock,
     interval: str | None = None,
+    max_items: int | None = None,
 ) -> StreamingQuery:
     """Load every arriving payload, whatever its date, and queue analytics for its user."""
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        ingest.load_payloads(warehouse, batch, clock())
+        ingest.load_payloads(warehouse, batch, clock(), max_items)
 
     return start(payloads, warehouse, "payload_ingest", apply_batch, interval)
 
@@ -32,6 +33,6 @@ def start_analytics_refresh(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         accepted = ingest.merge_feed(warehouse, batch)
-        analytics.refresh_users(warehouse, accepted, clock(), keep_statistics=True)
+        analytics.refresh_users(warehouse, accepted, clock(), is_streamed=True)
 
     return start(feed, warehouse, "analytics_refresh", apply_batch, interval)

@@ -8,18 +8,23 @@ a batch touched.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulselake.jobs import rollup
 from pulselake.operators import rollups, scans, series, versions
+from pulselake.plans.joins import with_is_registered
 from pulselake.sources.tables import (
     DAILY_STEPS,
     HEART_RATE_HOURLY,
     HEART_RATE_READINGS,
     STEP_INTERVALS,
+    USERS,
     Table,
 )
 from pulselake.sources.warehouse import Warehouse
-from pulselake.streaming.runner import start
+from pulselake.streaming.runner import Clock, start, wall_clock
+from pulselake.vocabulary import FROM_FEED
 
 
 def start_hourly_heart_rate(
@@ -40,6 +45,37 @@ def start_hourly_heart_rate(
     return start(readings, warehouse, "hourly_heart_rate", apply_batch, interval)
 
 
+def start_sliding_heart_rate(
+    feed: DataFrame,
+    warehouse: Warehouse,
+    history: DataFrame | None = None,
+    clock: Clock = wall_clock,
+    policy: rollup.RefreshPolicy = rollup.RefreshPolicy(),
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep the rollup as a refresh at every full hour of ``clock`` would leave it.
+
+    The range slides with the clock: readings of an hour that is still open wait for a later
+    refresh, and hours that have left the range keep their figures. Only registered users' feed
+    rows count. ``history`` is an optional stream of observations that are taken as they are.
+    """
+    rows = versions.as_delivered(feed)
+    if history is not None:
+        rows = rows.unionByName(history)
+    if interval:
+        # One row without a reading per trigger, so that refreshes also fall due in a quiet feed.
+        ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+        rows = rows.unionByName(ticks.load().select(), allowMissingColumns=True)
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        marked = with_is_registered(batch, warehouse.read(USERS), spread_by=["ts"])
+        is_accepted = F.col("is_registered") | ~F.col("delivery_kind").eqNullSafe(FROM_FEED)
+        rollup.slide_rollup(warehouse, clock(), policy, marked.where(is_accepted))
+
+    readings = _keyed(rows).where(rollups.HEART_RATE.matches())
+    return start(readings, warehouse, "sliding_heart_rate", apply_batch, interval)
+
+
 def start_daily_steps(
     feed: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
@@ -58,7 +94,5 @@ def _keyed(feed: DataFrame) -> DataFrame:
 
 
 def _merge_and_read_touched_days(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
-    is_touched = warehouse.upsert(table, versions.newest_fed(batch))
-    user_days = batch.select("user_id", "obs_date").distinct()
-    stored = warehouse.read(table).where(is_touched)
-    return stored.join(user_days, ["user_id", "obs_date"], "left_semi")
+    warehouse.upsert(table, versions.newest_fed(batch))
+    return rollup.on_touched_days(warehouse, table, batch)

@@ -10,7 +10,7 @@ from pulselake.functions.statistics import percent
 from pulselake.operators import scans, validation
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.reuse import checkpointed
-from pulselake.sources.tables import FEED_ERROR_COUNTS, FEED_ERRORS
+from pulselake.sources.tables import FEED_ERROR_COUNTS, FEED_ERRORS, VALIDATED_FEED_IDS
 from pulselake.sources.warehouse import Warehouse
 from pulselake.streaming.runner import start
 from pulselake.vocabulary import OBSERVATION_KEY
@@ -28,20 +28,23 @@ def start_feed_validation(
 ) -> StreamingQuery:
     """Record each invalid feed row once, and keep error counts per date and type.
 
-    A delivery can be repeated at any later time, so Spark's state store keeps every ``feed_id``.
+    A delivery can be repeated at any later time, so the ids that were judged are kept in a table,
+    of which a batch reads only its own blocks. The stream itself holds no state. A batch's ids
+    are added last, so that after a stop the same rows are new again.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        verdicts = checkpointed(validation.validate(batch))
+        new = warehouse.lacking(VALIDATED_FEED_IDS, batch).dropDuplicates(["feed_id"])
+        verdicts = checkpointed(validation.validate(new))
         counts = _updated_counts(warehouse, verdicts, batch_id)
         writes = [
             partial(warehouse.upsert, FEED_ERRORS, verdicts.where(~F.col("is_valid"))),
             partial(warehouse.upsert, FEED_ERROR_COUNTS, counts),
         ]
         run_together(warehouse.spark, writes)
+        warehouse.append(VALIDATED_FEED_IDS, verdicts)
 
-    first_deliveries = feed.dropna(subset=list(OBSERVATION_KEY)).dropDuplicates(["feed_id"])
-    stream = scans.with_obs_date(first_deliveries)
+    stream = scans.with_obs_date(feed.dropna(subset=list(OBSERVATION_KEY)))
     return start(stream, warehouse, "feed_validation", apply_batch, interval)
 
 

@@ -55,8 +55,13 @@ STEP_INTERVAL_PREFIX = "steps.item_"
 
 # States of an analytics job or a fetch request.
 PENDING = "pending"
+PROCESSING = "processing"
 COMPLETED = "completed"
 FAILED = "failed"
 
+# The kinds of delivery that bring readings. Of two equally new versions, the greater kind wins.
+FROM_PAYLOAD = 1
+FROM_FEED = 2
+
 OBSERVATION_KEY = ("user_id", "ts", "data_type", "metric_name")
 PERIOD_KEY = ("user_id", "time_range")

@@ -29,9 +29,12 @@ SQL_OF_QUERY = {
     analytics.upsert_detailed_metrics: analytics_sql.UPSERT_DETAILED_METRICS,
     analytics.process_analytics_jobs: analytics_sql.PROCESS_ANALYTICS_JOBS,
     analytics.stream_refresh_analytics: analytics_sql.STREAM_REFRESH_ANALYTICS,
+    analytics.ingest_during_analytics: analytics_sql.DAILY_VALUES_AFTER_TWO_RUNS,
+    analytics.explain_missing_figures: analytics_sql.EXPLAIN_MISSING_FIGURES,
     analytics.manual_refresh: analytics_sql.MANUAL_REFRESH,
     charts.dashboard_overview: charts_sql.DASHBOARD_OVERVIEW,
     charts.dashboard_detail: charts_sql.DASHBOARD_DETAIL,
+    charts.publish_live_pages: charts_sql.LIVE_PAGES,
     charts.detail_series: charts_sql.DETAIL_SERIES,
     charts.list_metrics: charts_sql.LIST_METRICS,
     charts.pivot_series: charts_sql.PIVOT_SERIES,
@@ -56,6 +59,9 @@ SQL_OF_QUERY = {
     daily.daily_intraday_means: daily_sql.DAILY_INTRADAY_MEANS,
     daily.validated_daily_metrics: daily_sql.VALIDATED_DAILY_METRICS,
     loading.ingest_payloads: loading_sql.INGEST_PAYLOADS,
+    loading.ingest_whole_lists: loading_sql.INGEST_WHOLE_LISTS,
+    loading.restore_cut_lists: daily_sql.STEPS_AROUND_RESTORED_LISTS,
+    loading.trace_observations: loading_sql.TRACE_OBSERVATIONS,
     loading.stream_ingest: loading_sql.STREAM_INGEST,
     loading.rebuild_observations: loading_sql.REBUILD_OBSERVATIONS,
     loading.load_bare_summaries: loading_sql.LOAD_BARE_SUMMARIES,
@@ -108,6 +114,7 @@ SQL_OF_QUERY = {
     time_series.heart_rate_hourly: time_series_sql.HEART_RATE_HOURLY,
     time_series.refresh_heart_rate_hourly: time_series_sql.REFRESH_HEART_RATE_HOURLY,
     time_series.stream_heart_rate_hourly: time_series_sql.STREAM_HEART_RATE_HOURLY,
+    time_series.stream_sliding_rollup: time_series_sql.SLIDING_ROLLUP,
     time_series.stream_daily_steps: time_series_sql.STREAM_DAILY_STEPS,
     access.scan_recent: access_sql.SCAN_RECENT,
     access.scan_user_window: access_sql.SCAN_USER_WINDOW,

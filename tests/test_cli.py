@@ -1,16 +1,53 @@
 """The command line, from sign-up to report."""
 
+import pytest
+
 from pulselake.cli import main
-from pulselake.sources import landing, tables
+from pulselake.queries.daily import daily_steps
+from pulselake.sources import landing, relational, tables
 from pulselake.sources.editions import current_edition
-from tests.support import frame, only, payload, payloads
+from pulselake.sources.warehouse import Warehouse
+from tests.support import data_files, fed, frame, only, payload, payloads, tuples, users
+
+FEED = tables.OBSERVATION_FEED
 
 
-def test_a_new_warehouse_is_filled_and_queried_step_by_step(spark, warehouse, tmp_path, capsys):
-    def run(*arguments):
+@pytest.fixture
+def run(spark, warehouse):
+    def run_command(*arguments):
         common = ["--warehouse", warehouse.root, "--as-of", "2025-06-10T14:00+02:00"]
-        assert main([*common, *arguments], spark) == 0
+        assert main([*common, *map(str, arguments)], spark) == 0
+
+    return run_command
+
+
+@pytest.fixture
+def landed(spark, warehouse, tmp_path):
+    """A registered user's steps and blood oxygen, as landed payloads."""
+    warehouse.create(tables.USERS, users(spark, 1))
+    rows = [
+        payload(1, "steps", [{"steps": 70}, {"steps": 30}]), payload(2, "spo2", {"avgSpo2": 96})
+    ]
+    landing.land(payloads(spark, *rows), tables.PAYLOADS, str(tmp_path / "payloads"))
+    return tmp_path / "payloads"
+
 
+@pytest.fixture
+def feed(spark, warehouse, tmp_path):
+    """A registered user's heart rate and steps, as landed feed rows."""
+    warehouse.create(tables.USERS, users(spark, 1))
+    rows = [fed(1, "heart_rate.heartRate", {"value": 60}), fed(2, "steps.item_0", {"steps": 5})]
+    landing.land(frame(spark, FEED, rows), FEED, str(tmp_path / "feed"))
+    return tmp_path / "feed"
+
+
+def published(spark, folder, name):
+    return spark.read.parquet(f"{current_edition(spark, str(folder))}/{name}")
+
+
+def test_a_new_warehouse_is_filled_and_queried_step_by_step(
+    spark, warehouse, run, tmp_path, capsys
+):
     signups, landed, reports = (str(tmp_path / name) for name in ("signups", "landed", "reports"))
     # The address is made up for the test.
     landing.land(frame(spark, tables.SIGNUPS, [("sam@example.com",)]), tables.SIGNUPS, signups)
@@ -35,6 +72,77 @@ def test_a_new_warehouse_is_filled_and_queried_step_by_step(spark, warehouse, tm
     assert "12345.0" in capsys.readouterr().out
 
 
+def test_pages_and_queries_come_from_the_live_warehouse(spark, warehouse, run, landed, tmp_path):
+    run("ingest-and-publish", "--source", landed, "--output", tmp_path / "pages")
+    assert only(daily_steps(spark, warehouse.root))["steps"] == 100
+    run("compact")
+    assert not [name for name in data_files(warehouse.root) if "update-" in name]
+    run("pages", "--output", tmp_path / "pages")
+    overview, detail = (
+        published(spark, tmp_path / "pages", name) for name in ("overview", "detail")
+    )
+    assert tuples(overview, "point_value") == [(100,)] * 3
+    assert tuples(detail, "mean_value") == [(96,)] * 3 + [(100,)] * 3
+
+
+def test_rebuild_refresh_and_restore(spark, run, landed, tmp_path):
+    run("rebuild", "--source", landed, "--output", tmp_path / "rebuilt", "--max-items", 1)
+    rebuilt = Warehouse(spark, str(tmp_path / "rebuilt")).read(tables.OBSERVATIONS)
+    assert tuples(rebuilt, "metric_name") == [("spo2.avgSpo2",), ("steps.count",)]
+    run("request")
+    run("refresh", "--source", landed, "--output", tmp_path / "cards")
+    assert only(published(spark, tmp_path / "cards", "cards"))["avg_steps"] == 100
+    run("restore-lists", "--source", landed, "--output", tmp_path / "restored")
+    assert published(spark, tmp_path / "restored", "cut_lists").isEmpty()
+
+
+def test_bare_rows_are_loaded_migrated_and_judged(spark, run, landed, tmp_path):
+    run("load-bare", "--source", landed)
+    run("migrate-bare")
+    run("validated-daily", "--output", tmp_path / "daily")
+    assert only(published(spark, tmp_path / "daily", "validated_daily_metrics"))["avg_spo2"] == 96
+    dates = ["--start-date", "2025-06-09", "--end-date", "2025-06-09"]
+    run("quality-report", *dates, "--output", tmp_path / "report")
+    assert current_edition(spark, str(tmp_path / "report"))
+
+
+def test_a_merged_feed_is_rolled_up(warehouse, run, feed):
+    run("merge-feed", "--source", feed)
+    run("build-rollup")
+    run("refresh-rollup")
+    assert only(warehouse.read(tables.HEART_RATE_HOURLY))["avg_heart_rate"] == 60
+
+
+@pytest.mark.parametrize(
+    ("stream", "source", "table", "rows"),
+    [
+        ("ingest", "landed", tables.OBSERVATIONS, 4),
+        ("analytics", "feed", tables.OBSERVATIONS, 2),
+        ("heart-rate", "feed", tables.HEART_RATE_HOURLY, 1),
+        ("sliding-heart-rate", "feed", tables.HEART_RATE_HOURLY, 1),
+        ("steps", "feed", tables.DAILY_STEPS, 1),
+        ("validation", "feed", tables.FEED_ERROR_COUNTS, 2),
+    ],
+)
+def test_each_stream_catches_up(request, warehouse, run, stream, source, table, rows):
+    run("stream", stream, "--source", request.getfixturevalue(source))
+    assert warehouse.read(table).count() == rows
+
+
+def test_a_snapshot_is_loaded_and_a_table_copied_through_a_relational_store(
+    spark, warehouse, run, data_root, tmp_path
+):
+    run("load-snapshot", "--snapshot", data_root / "sf0.001")
+    run("seed-catalog")
+    assert ("training_load",) in tuples(warehouse.read(tables.METRIC_CATALOG), "metric_name")
+    url, copy = relational.embedded_database(
+        spark, str(tmp_path / "db")
+    ).url, str(tmp_path / "copy")
+    run("export", "users", "--url", url)
+    run("--warehouse", copy, "import", "users", "--url", url, "--split-column", "user_id")
+    assert tuples(Warehouse(spark, copy).read(tables.USERS)) == tuples(warehouse.read(tables.USERS))
+
+
 def test_a_job_that_cannot_finish_exits_with_an_error(spark, warehouse, tmp_path):
     dates = ["--start-date", "2025-06-01", "--end-date", "2025-06-02"]
     arguments = ["--warehouse", warehouse.root, "quality-report", *dates, "--output", str(tmp_path)]

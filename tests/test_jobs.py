@@ -1,12 +1,15 @@
 """What the batch jobs leave behind, also when they are stopped and run again."""
 
 import json
+from datetime import timedelta
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
-from pulselake.jobs import analytics, backfill, ingest, registry, rollup
+from pulselake.jobs import analytics, backfill, ingest, registry, repairs, rollup
 from pulselake.jobs.quality import write_validated_daily_metrics
+from pulselake.operators import daily, lineage
 from pulselake.queries.analytics import upsert_user_analytics
 from pulselake.queries.analytics_sql import DOCUMENT_OUTCOMES
 from pulselake.queries.loading import register_users, seed_metric_catalog
@@ -59,6 +62,53 @@ def test_an_ingest_cycle_can_be_stopped_and_repeated(spark, warehouse):
     assert queued == [(1, "pending"), (2, "pending")]
 
 
+def test_a_load_during_an_analytics_run_is_analysed_by_the_next_one(spark, warehouse):
+    warehouse.create(tables.USERS, users(spark, 1))
+    first, correction = payload(1, "spo2", 90), payload(2, "spo2", 99, fetched="2025-06-10T01:00")
+    ingest.run_ingest_cycle(warehouse, payloads(spark, first), NOW)
+    claimed = analytics.claim_jobs(warehouse, NOW)
+    saved = analytics.refresh_users(warehouse, claimed, NOW)
+    ingest.run_ingest_cycle(warehouse, payloads(spark, first, correction), NOW)
+    analytics.close_jobs(warehouse, claimed, saved, NOW)
+    assert tuples(warehouse.read(tables.ANALYTICS_JOBS), "status") == [("completed",), ("pending",)]
+
+    analytics.process_pending_jobs(warehouse, NOW)
+    ingest.run_ingest_cycle(warehouse, payloads(spark, first, correction), NOW)
+    assert only(warehouse.read(tables.DETAILED_METRICS))["metric_value"] == 99
+    assert tuples(warehouse.read(tables.ANALYTICS_JOBS), "status") == [("completed",)] * 2
+
+
+@pytest.mark.parametrize("order", list(permutations(["payload", "feed"])), ids="_then_".join)
+def test_on_a_tie_a_feed_row_beats_a_payload_whatever_their_ids(spark, warehouse, order):
+    warehouse.create(tables.USERS, users(spark, 1))
+    row = fed(5, "spo2.value", {"value": 97}, created="2025-06-10")
+    for kind in order:
+        if kind == "feed":
+            ingest.merge_feed(warehouse, frame(spark, tables.OBSERVATION_FEED, [row]))
+        else:
+            ingest.load_payloads(warehouse, payloads(spark, payload(900, "spo2", 90)), NOW)
+    stored = map(warehouse.read, (tables.OBSERVATIONS, tables.LOADED_PAYLOADS))
+    traced = tuples(lineage.with_origin(*stored), "value_json", "source", "source_id")
+    assert traced == [('{"value": 97}', "feed", 5)]
+
+
+@pytest.mark.parametrize(("max_items", "steps", "left_out"), [(None, 14_400, 0), (250, 288, 288)])
+def test_a_long_list_is_cut_only_on_request_and_can_be_restored(
+    spark, warehouse, max_items, steps, left_out
+):
+    warehouse.create(tables.USERS, users(spark, 1))
+    landed = payloads(spark, payload(1, "steps", [{"steps": 50}] * 288))
+    options = {"max_items": max_items} if max_items else {}
+    ingest.run_ingest_cycle(warehouse, landed, NOW, **options)
+    assert only(daily.daily_metrics(warehouse.read(tables.OBSERVATIONS)))["steps"] == steps
+    assert only(warehouse.read(tables.LOADED_PAYLOADS))["items_left_out"] == left_out
+
+    report = repairs.restore_cut_lists(warehouse, landed, NOW)
+    assert tuples(report, "is_restored", "steps_before", "steps_after") == [(True, steps, 14_400)]
+    assert warehouse.read(tables.OBSERVATIONS).count() == 289
+    assert only(warehouse.read(tables.LOADED_PAYLOADS))["items_left_out"] == 0
+
+
 def test_rejected_feed_rows_are_recorded_once_with_all_their_faults(spark, warehouse):
     warehouse.create(tables.USERS, users(spark, 1))
     faulty = fed(2, "a." + "n" * 99, 1, user=5)
@@ -68,7 +118,7 @@ def test_rejected_feed_rows_are_recorded_once_with_all_their_faults(spark, wareh
     assert warehouse.read(tables.OBSERVATIONS).isEmpty()
 
 
-def test_jobs_stay_pending_until_their_results_are_saved(spark, warehouse):
+def test_jobs_stay_open_until_their_results_are_saved(spark, warehouse):
     jobs = [(1, 1, "pending"), (2, 2, "processing"), (3, 3, "pending"), (4, 4, "pending")]
     stale = [(user, days_ago(1), "resting_hr", 1.0) for user in (1, 2)]
     warehouse.create(tables.ANALYTICS_JOBS, frame(spark, tables.ANALYTICS_JOBS, jobs))
@@ -84,7 +134,7 @@ def test_jobs_stay_pending_until_their_results_are_saved(spark, warehouse):
 
     with stopping("upsert", tables.USER_ANALYTICS), pytest.raises(Stop):
         analytics.process_pending_jobs(warehouse, NOW, rows)
-    assert statuses() == ["pending", "processing", "pending", "pending"]
+    assert statuses() == ["processing"] * 4
 
     analytics.process_pending_jobs(warehouse, NOW, rows)
     assert analytics.process_pending_jobs(warehouse, NOW, rows).isEmpty()
@@ -193,3 +243,22 @@ def test_seeding_keeps_edited_entries_and_adds_the_missing_ones(spark, sample, w
 )
 def test_a_refresh_covers_only_whole_hours(now, start, end):
     assert rollup.refresh_range(at(now)) == (at(start), at(end))
+
+
+def test_the_policy_knows_the_first_and_last_refresh_of_every_hour(spark):
+    hours = [at("2024-01-25") + timedelta(hours=number) for number in range(24 * 135)]
+    covering = {}
+    for refresh in hours:
+        start, end = rollup.refresh_range(refresh)
+        for number in range((end - start) // timedelta(hours=1)):
+            covering.setdefault(start + timedelta(hours=number), []).append(refresh)
+    policy, ts = rollup.RefreshPolicy(), F.col("hour") + timedelta(minutes=59)
+    found = frame(spark, "hour timestamp, created timestamp", zip(hours[: 24 * 100])).select(
+        "hour",
+        policy.first_refresh(ts, F.col("created")).alias("first"),
+        policy.last_refresh(ts).alias("last"),
+    )
+    assert all(
+        (first, last) == (covering[hour][0], covering[hour][-1])
+        for hour, first, last in tuples(found)
+    )

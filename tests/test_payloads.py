@@ -2,7 +2,6 @@
 
 import json
 from datetime import timedelta
-from functools import partial
 
 import pytest
 
@@ -84,9 +83,9 @@ def test_shredding(shredded, index, case):
 
 def test_a_list_over_the_item_limit_keeps_only_its_length(spark):
     lists = screening.readable(payloads(spark, *[payload(n, "steps", [1] * n) for n in (250, 251)]))
-    unlimited = [partial(shredding.list_items, max_items=10**6)]
-    assert tuples(shredding.shred(lists).groupBy("payload_id").count()) == [(250, 251), (251, 1)]
-    assert shredding.shred(lists, unlimited).count() == 251 + 252
+    capped = shredding.shred(lists, shredding.all_sections(shredding.LEGACY_MAX_ITEMS))
+    assert tuples(capped.groupBy("payload_id").count()) == [(250, 251), (251, 1)]
+    assert shredding.shred(lists).count() == 251 + 252
 
 
 def test_screening_names_the_first_reason_only(spark):

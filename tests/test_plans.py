@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pulselake.operators import (
     daily,
     documents,
+    fetch_requests,
     ranges,
     screening,
     series,
@@ -20,9 +21,22 @@ from pulselake.operators import (
     versions,
 )
 from pulselake.plans import joins, ordering, reuse
+from pulselake.queries.analytics import analytics_document
+from pulselake.queries.quality import validate_with_rule_table
+from pulselake.sources import landing
 from pulselake.sources.snapshot import Snapshot
-from pulselake.sources.tables import OBSERVATION_FEED, OBSERVATIONS, PAYLOADS
-from tests.support import NOW, assert_same_table, observations, reading, tuples
+from pulselake.sources.tables import FETCH_TRIGGERS, OBSERVATION_FEED, OBSERVATIONS, PAYLOADS
+from tests.support import (
+    NOW,
+    TODAY,
+    assert_same_table,
+    frame,
+    observations,
+    payload,
+    payloads,
+    reading,
+    tuples,
+)
 
 
 def plan_of(rows) -> str:
@@ -61,11 +75,59 @@ def test_daily_values_prune_dates_types_and_columns_in_one_scan(stored):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts.*In\(data_type", plan)
 
 
-def test_the_partitions_that_an_upsert_touched_are_found_by_pruning(spark, warehouse):
-    is_touched = warehouse.upsert(OBSERVATIONS, observations(spark, reading("a.b", 1)))
-    touched = warehouse.read(OBSERVATIONS).where(is_touched)
-    assert re.search(r"PartitionFilters: .*2025-06-09", plan_of(touched))
-    assert "Filter" not in steps_of(touched)
+def test_a_table_with_updates_is_still_pruned_and_shuffles_only_updated_keys(spark, warehouse):
+    warehouse.upsert(OBSERVATIONS, observations(spark, reading("a.b", 1)))
+    rows = warehouse.read(OBSERVATIONS).where("obs_date = DATE '2025-06-09'")
+    assert len(re.findall(r"PartitionFilters: .*2025-06-09", plan_of(rows))) == 2
+    assert steps_of(rows).count("BroadcastHashJoin") == 2
+    assert "SortMergeJoin" not in steps_of(rows)
+
+
+def test_ingest_and_backfill_open_only_the_landing_folders_of_their_dates(spark, tmp_path):
+    days = [
+        "2025-06-03", "2025-06-04", "2025-06-04T01:00:00+02:00", "2025-06-11T01:00:00+02:00", "?"
+    ]
+    rows = [payload(number, "spo2", 96, day) for number, day in enumerate(days)]
+    landing.land(payloads(spark, *rows), PAYLOADS, str(tmp_path))
+    # Corrupted on purpose: opening this file would fail the job.
+    (tmp_path / "report_day=2025-06-03" / "broken.json").write_text("{")
+    landed = landing.read_landed(spark, PAYLOADS, str(tmp_path))
+    requests = fetch_requests.pending(frame(spark, FETCH_TRIGGERS, [(1, 1, None, "pending", 7)]))
+    due = screening.of_last_days(landed, TODAY, 7, or_undated=True)
+    covered = fetch_requests.covered_payloads(landed, requests, TODAY)
+    assert all(
+        re.search(r"PartitionFilters: .*report_day", plan_of(each)) for each in (due, covered)
+    )
+    assert tuples(due, "payload_id") == [(1,), (3,), (4,)]
+    assert tuples(covered, "payload_id") == [(1,), (3,)]
+
+
+def test_daily_values_and_observed_periods_come_from_one_scan(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = observations(
+        spark, reading("spo2.value", {"value": 96}), reading("floors.up", 1, user=2)
+    )
+    values, observed = ranges.values_and_periods(rows.mapInArrow(counted, rows.schema), NOW)
+    assert (values.count(), observed.count(), scanned.value) == (1, 6, 2)
+
+
+def test_documents_are_listed_without_python(spark, sample):
+    assert not [step for step in steps_of(analytics_document(spark, sample)) if "Python" in step]
+
+
+def test_a_rule_table_is_broadcast_only_after_its_size_is_checked(spark, sample, monkeypatch):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert "BroadcastHashJoin" in steps_of(validate_with_rule_table(plain, sample))
+    monkeypatch.setattr(validation, "MAX_RULE_TABLE_BYTES", 100)
+    with pytest.raises(ValueError, match="too many"):
+        validate_with_rule_table(plain, sample)
 
 
 def test_rows_are_combined_before_every_shuffle(snapshot, stored):
@@ -77,11 +139,8 @@ def test_rows_are_combined_before_every_shuffle(snapshot, stored):
         assert all(step.endswith(("Aggregate", "GroupLimit")) for step in below_shuffles)
 
 
-def test_only_a_table_too_small_to_split_is_dealt_out_to_the_cores(spark, snapshot, tmp_path):
-    in_many_files = Snapshot(spark, str(tmp_path))
-    snapshot.read(OBSERVATIONS).repartition(16).write.parquet(in_many_files.path(OBSERVATIONS))
-    assert "Exchange" in steps_of(snapshot.observations())
-    assert "Exchange" not in steps_of(in_many_files.observations())
+def test_no_scan_gains_a_shuffle_because_its_file_is_small(snapshot):
+    assert "Exchange" not in steps_of(snapshot.observations()) + steps_of(snapshot.read(PAYLOADS))
 
 
 def test_shredding_and_judging_need_no_shuffle_and_no_python(snapshot, stored):

@@ -1,5 +1,6 @@
 """Stored tables, landing folders, relational stores and SQL."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,10 @@ from pyspark.errors import AnalysisException
 
 from pulselake.sources import landing, relational
 from pulselake.sources.editions import current_edition, new_edition
+from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.sql import run_sql
 from pulselake.sources.tables import OBSERVATIONS, PAYLOADS, USERS
-from pulselake.sources.warehouse import Warehouse
+from pulselake.sources.warehouse import UpdateLimits, Warehouse
 from tests.support import (
     Stop,
     assert_same_table,
@@ -25,7 +27,15 @@ from tests.support import (
 )
 
 
-def test_an_upsert_keeps_the_newest_version_and_rewrites_only_touched_days(spark, warehouse):
+def values_by_name(warehouse):
+    return dict(tuples(warehouse.read(OBSERVATIONS), "metric_name", "value_json"))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_an_upsert_keeps_the_newest_version_before_and_after_compaction(
+    spark, tmp_path, broadcast_rows
+):
+    warehouse = Warehouse(spark, str(tmp_path), UpdateLimits(broadcast_rows=broadcast_rows))
     other_day = reading("a.other", "stored", "2025-06-01")
     stored = [reading(name, "stored", created="2025-06-09") for name in ("a.new", "a.old", "a.tie")]
     warehouse.create(OBSERVATIONS, observations(spark, other_day, *stored))
@@ -33,20 +43,54 @@ def test_an_upsert_keeps_the_newest_version_and_rewrites_only_touched_days(spark
     before = data_files(untouched)
 
     times = {"new": "2025-06-10", "old": None, "tie": "2025-06-09", "unseen": None}
-    rows = [reading(f"a.{name}", "incoming", created=time) for name, time in times.items()]
-    is_touched = warehouse.upsert(OBSERVATIONS, observations(spark, *rows))
-    touched = warehouse.read(OBSERVATIONS).where(is_touched)
-    assert tuples(touched.select("obs_date").distinct()) == [(days_ago(1),)]
-    assert dict(tuples(warehouse.read(OBSERVATIONS), "metric_name", "value_json")) == {
+    for value in ("superseded", "incoming"):
+        rows = [reading(f"a.{name}", value, created=time) for name, time in times.items()]
+        warehouse.upsert(OBSERVATIONS, observations(spark, *rows))
+    expected = {
         "a.new": "incoming",
         "a.old": "stored",
         "a.other": "stored",
         "a.tie": "incoming",
         "a.unseen": "incoming",
     }
+    assert values_by_name(warehouse) == expected
+    assert warehouse.read(OBSERVATIONS).count() == len(expected)
+    warehouse.compact(OBSERVATIONS)
+    assert values_by_name(warehouse) == expected
+    assert spark.read.parquet(warehouse.path(OBSERVATIONS)).count() == len(expected)
     assert before and data_files(untouched) == before
 
 
+def test_a_late_row_on_each_of_ninety_days_rewrites_no_file(spark, warehouse):
+    days = [days_ago(age).isoformat() for age in range(90)]
+    stored = [reading(name, "stored", day) for day in days for name in ("a.kept", "a.late")]
+    warehouse.create(OBSERVATIONS, observations(spark, *stored))
+    before = data_files(warehouse.path(OBSERVATIONS))
+    warehouse.upsert(
+        OBSERVATIONS, observations(spark, *[reading("a.late", "late", day) for day in days])
+    )
+    assert before.items() < data_files(warehouse.path(OBSERVATIONS)).items()
+    counts = warehouse.read(OBSERVATIONS).groupBy("metric_name", "value_json").count()
+    assert tuples(counts) == [("a.kept", "stored", 90), ("a.late", "late", 90)]
+
+
+def test_only_a_partition_at_its_limit_is_compacted(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), UpdateLimits(files_per_partition=2))
+    warehouse.upsert(OBSERVATIONS, observations(spark, reading("a.quiet", 0, "2025-06-01")))
+    for value in range(4):
+        warehouse.upsert(OBSERVATIONS, observations(spark, reading("a.busy", value)))
+    names = sorted(name.partition("-000")[0] for name in data_files(warehouse.path(OBSERVATIONS)))
+    assert [name.removeprefix("obs_date=2025-06-") for name in names] == [
+        "01/update", "09/part", "09/update"
+    ]
+    assert values_by_name(warehouse) == {"a.busy": "3", "a.quiet": "0"}
+
+
+def test_buckets_are_sized_for_the_input_even_if_none_of_it_is_copied(spark, sample, monkeypatch):
+    monkeypatch.setattr("pulselake.sources.warehouse.BYTES_PER_USER_BUCKET", 100_000)
+    assert Snapshot(spark, sample).working_copy().user_buckets > 1
+
+
 def test_work_for_one_user_stays_inside_that_users_bucket(spark, tmp_path):
     everyone = observations(spark, *[reading("a.b", 1, user=user) for user in range(40)])
     Warehouse.start(spark, str(tmp_path), user_buckets=4).create(OBSERVATIONS, everyone)
@@ -70,6 +114,8 @@ def test_a_partition_that_a_killed_commit_left_in_staging_is_brought_back_once(s
     staging.mkdir()
     (staging / "_SUCCESS").touch()
     (folder / "obs_date=2025-06-09").rename(staging / "obs_date=2025-06-09")
+    with pytest.raises(RuntimeError, match="unfinished"):
+        warehouse.read(OBSERVATIONS)
 
     for name in ("a.first", "a.second"):
         warehouse.upsert(OBSERVATIONS, observations(spark, reading(name, 1)))
@@ -114,7 +160,13 @@ def test_landed_payloads_come_back_exactly(spark, tmp_path):
     rows = [payload(index, "hrv", text, fetched=fetched) for index, text in enumerate(texts)]
     landing.land(payloads(spark, *rows), PAYLOADS, str(tmp_path))
     landed = landing.read_landed(spark, PAYLOADS, str(tmp_path))
-    assert_same_table(landed.toArrow(), payloads(spark, *rows).toArrow())
+    assert_same_table(landed.drop("report_day").toArrow(), payloads(spark, *rows).toArrow())
+
+
+def test_files_landed_beside_the_date_folders_are_read_too(spark, tmp_path):
+    landing.land(payloads(spark, payload(1, "hrv", {})), PAYLOADS, str(tmp_path))
+    (tmp_path / "flat.json").write_text('{"payload_id": 2}')
+    assert tuples(landing.read_landed(spark, PAYLOADS, str(tmp_path)), "payload_id") == [(1,), (2,)]
 
 
 @pytest.fixture(scope="module")
@@ -133,6 +185,18 @@ def test_pages_and_bounds_do_not_change_a_relational_round_trip(spark, database)
         assert_same_table(imported.toArrow(), rows.toArrow())
 
 
+@pytest.mark.parametrize("writers", [1, 3])
+def test_each_writer_is_a_task_of_its_own(spark, database, writers):
+    rows, name = spark.range(0, 2000, numPartitions=1), f"written_by_{writers}"
+    spark.sparkContext.setJobGroup(name, name)
+    relational.export_table(rows, replace(database, writers=writers), name)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+    assert max(tracker.getStageInfo(max(job.stageIds)).numTasks for job in jobs) == writers
+    assert tuples(relational.import_table(spark, database, name, "id")) == tuples(rows)
+
+
 def test_an_empty_relational_table_imports_but_failures_are_raised(spark, database):
     relational.export_table(users(spark), database, "nobody", column_types="email VARCHAR(3)")
     assert relational.import_table(spark, database, "nobody", "user_id").isEmpty()
@@ -151,3 +215,12 @@ def test_sql_parameters_are_only_values_and_errors_are_raised(spark, warehouse):
     assert tuples(run_sql(warehouse, statement, ["x' OR '1'='1"])) == []
     with pytest.raises(AnalysisException):
         run_sql(warehouse, "SELECT shoe_size FROM users")
+
+
+def test_sql_sees_all_tables_of_its_own_store_and_none_of_another(spark, warehouse, tmp_path):
+    warehouse.create(USERS, users(spark, 1))
+    assert tuples(
+        run_sql(warehouse, "SELECT user_id FROM IDENTIFIER(:t)", {"t": "users"})
+    ) == [(1,)]
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        run_sql(Warehouse(spark, str(tmp_path / "empty")), "SELECT * FROM users")

@@ -1,13 +1,19 @@
 """Streams under repeats, corrections and late rows, with a stop in the middle of a batch."""
 
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pulselake.jobs.analytics import current_statistics
-from pulselake.sources import landing, tables
+from pulselake.sources import files, landing, tables
 from pulselake.sources.warehouse import Warehouse
 from pulselake.streaming.ingest import start_analytics_refresh, start_payload_ingest
-from pulselake.streaming.rollups import start_daily_steps, start_hourly_heart_rate
+from pulselake.streaming.rollups import (
+    start_daily_steps,
+    start_hourly_heart_rate,
+    start_sliding_heart_rate,
+)
 from pulselake.streaming.runner import replay, start
 from pulselake.streaming.validation import start_feed_validation
 from tests.support import NOW, at, days_ago, fed, frame, payload, stopping, tuples, users
@@ -85,6 +91,7 @@ def test_a_batch_that_was_counted_before_the_stop_is_not_counted_again(warehouse
     counts = warehouse.read(tables.FEED_ERROR_COUNTS).drop("batch_id", "month_start")
     assert tuples(counts) == [(days_ago(1), "steps", 4, 1, 1, 1, 75)]
     assert tuples(warehouse.read(tables.FEED_ERRORS), "feed_id") == [(1,), (3,), (4,)]
+    assert not files.find(warehouse.spark, f"{warehouse.root}/_checkpoints/*/state")
 
 
 def test_a_figure_that_no_longer_holds_is_withdrawn(spark, warehouse, run):
@@ -97,6 +104,58 @@ def test_a_figure_that_no_longer_holds_is_withdrawn(spark, warehouse, run):
     documents = tuples(warehouse.read(tables.USER_ANALYTICS), "user_id", "metrics_json")
     assert statistics == [(2, "quarter", 96)]
     assert documents[0] == (1, "{}")
+    assert tuples(warehouse.read(tables.DETAILED_METRICS), "user_id", "metric_value") == [(2, 96)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_stored_daily_values_do_not_depend_on_batch_boundaries(
+    spark, warehouse, tmp_path, files_per_batch
+):
+    imported = [(2, days_ago(1), "avg_spo2", 50.0, at("2025-06-09"))]
+    warehouse.create(tables.USERS, users(spark, 1, 2))
+    warehouse.create(tables.DETAILED_METRICS, frame(spark, tables.DETAILED_METRICS, imported))
+    for first_id, value in [(10, {"value": 96}), (20, None)]:
+        rows = [fed(first_id + user, "spo2.value", value, user=user) for user in (1, 2)]
+        landing.land(frame(spark, FEED, rows), FEED, str(tmp_path / "feed"))
+    feed = landing.stream_landed(spark, FEED, str(tmp_path / "feed"), "json", files_per_batch)
+    stream = start_analytics_refresh(feed, warehouse, clock=lambda: NOW)
+    stream.awaitTermination()
+    assert stream.lastProgress.batchId == 2 - files_per_batch
+    stored = warehouse.read(tables.DETAILED_METRICS)
+    assert tuples(stored, *tables.DETAILED_METRICS.columns) == imported
+
+
+def test_the_refresh_range_follows_the_clock_of_a_running_stream(spark, warehouse, tmp_path):
+    folder, now = str(tmp_path / "feed"), [at("2025-06-10T12:30")]
+
+    def deliver(*beats):
+        rows = [fed(rate, "heart_rate.heartRate", {"value": rate}, *rest) for rate, *rest in beats]
+        landing.land(frame(spark, FEED, rows), FEED, folder)
+
+    def means_after_two_more_batches():
+        wanted = len(stream.recentProgress) + 2
+        while len(stream.recentProgress) < wanted:
+            assert stream.isActive
+            time.sleep(0.1)
+        return [
+            mean
+            for _, mean in tuples(
+                warehouse.read(tables.HEART_RATE_HOURLY), "hour_start", "avg_heart_rate"
+            )
+        ]
+
+    warehouse.create(tables.USERS, users(spark, 1))
+    deliver((60, "2025-05-10T13:10"), (70, "2025-06-10T12:10"), (99, "2025-06-01", 7))
+    feed = landing.stream_landed(spark, FEED, folder)
+    stream = start_sliding_heart_rate(feed, warehouse, clock=lambda: now[0], interval="1 second")
+    try:
+        assert means_after_two_more_batches() == [60]
+        now[0] = at("2025-06-10T14:00")
+        assert means_after_two_more_batches() == [60, 70]
+        deliver((61, "2025-05-10T13:10", 1, None, "2025-06-10T13:30"), (71, "2025-06-10T12:10"))
+        assert means_after_two_more_batches() == [60, 71]
+    finally:
+        stream.stop()
 
 
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse):
