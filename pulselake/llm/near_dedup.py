@@ -44,12 +44,14 @@ _MIN_SIZE = 256
 class NearCopyRule:
     """When texts are near copies, and how much of the search one task holds at a time.
 
-    With 25 bands of 5 samples, a pair at 0.8 is a candidate with probability 0.99995.
+    A shingle weighs ``(1 + ln count) * idf``, so that one endlessly repeated line cannot make two
+    different texts alike. With 40 bands of 5 samples, one pair in eight million at 0.8 fails to
+    become a candidate, and fewer above it.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 25
+    bands: int = 40
     samples_per_band: int = 5
     idf: Callable[[int, np.ndarray], np.ndarray] = damped_idf
     block_bytes: int = BLOCK_BYTES
@@ -146,7 +148,7 @@ def _sketch(rule: NearCopyRule, n_texts: int, block: Block) -> pa.Table:
     which some other text has too. Most texts fall short of the threshold on that alone.
     """
     idf = rule.idf(n_texts, block.frequencies)
-    weights = (block.counts * idf).astype(np.float32)
+    weights = ((1 + np.log(block.counts)) * idf).astype(np.float32)
     starts, sizes = block.offsets[:-1], np.diff(block.offsets)
     weight = np.add.reduceat(weights, starts, dtype=np.float64)
     shared_weight = np.add.reduceat(weights * (block.frequencies > 1), starts, dtype=np.float64)

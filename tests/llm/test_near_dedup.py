@@ -43,9 +43,10 @@ def brute_force(texts: dict[int, str | None]) -> dict[int, int]:
     total, common = Counter(), Counter()
     for counts in holders.values():
         idf = 1 + math.log(1 + math.log(len(first) / len(counts)))
-        total.update({doc_id: count * idf for doc_id, count in counts.items()})
+        weights = {doc_id: (1 + math.log(count)) * idf for doc_id, count in counts.items()}
+        total.update(weights)
         for a, b in combinations(counts, 2):
-            common[a, b] += min(counts[a], counts[b]) * idf
+            common[a, b] += min(weights[a], weights[b])
     links = [
         (a, b) for (a, b), both in common.items() if both >= 0.8 * (total[a] + total[b] - both)
     ]
