@@ -176,14 +176,7 @@ def _sketch(rule: NearCopyRule, n_texts: int, block: Block) -> pa.Table:
 
 def _label_components(sketches: DataFrame, rule: NearCopyRule) -> DataFrame:
     """A row for each text that has a candidate, with one ``label`` for all connected texts."""
-    keys = sketches.select("node", "digest", "size", "rarity", F.explode("bands").alias("bucket"))
-    pivots = Lookup(
-        keys.groupBy("bucket")
-        .agg(F.count("*").alias("texts"), F.min(F.struct("rarity", "node")).alias("pivot"))
-        .where("texts > 1")
-        .drop("texts")
-    )
-    keys = checkpointed(pivots.join(keys, "bucket", spread_by="node"))
+    keys = checkpointed(_in_buckets(sketches, rule.threshold - _TOLERANCE))
     nodes = _in_cells(keys, rule.cell_shingles)
 
     homes = nodes.select("cell", F.col("home").alias("node"))
@@ -195,6 +188,28 @@ def _label_components(sketches: DataFrame, rule: NearCopyRule) -> DataFrame:
     return relabel_by_component(nodes, _verify(across_cells, sketches, rule), spread_by="node")
 
 
+def _in_buckets(sketches: DataFrame, threshold: float) -> DataFrame:
+    """A row for each text and bucket in which it may have a near copy, with the bucket's pivot.
+
+    The pivot is the most typical text, that with the least rare shingles. A text overlaps another
+    by its shared weight at most, which limits how heavy a near copy can be. Where even a bucket's
+    lightest text is heavier, the text is left out of that bucket.
+    """
+    heaviest_partner = F.col("shared_weight") * (1 + 1 / threshold) - F.col("weight")
+    keys = sketches.withColumn("bucket", F.explode("bands"))
+    buckets = keys.groupBy("bucket").agg(
+        F.count("*").alias("texts"),
+        F.min("weight").alias("lightest"),
+        F.min(F.struct("rarity", "node")).alias("pivot"),
+    )
+    return (
+        Lookup(buckets.where("texts > 1"))
+        .join(keys, "bucket", spread_by="node")
+        .where(F.col("lightest") <= heaviest_partner)
+        .select("bucket", "node", "digest", "size", "rarity", "pivot")
+    )
+
+
 def _in_cells(keys: DataFrame, cell_shingles: int) -> DataFrame:
     """Each text with its ``home``, its ``cell`` and a ``label`` of its own."""
     nodes = checkpointed(
@@ -220,22 +235,22 @@ def _in_cells(keys: DataFrame, cell_shingles: int) -> DataFrame:
 def _open_meetings(keys: DataFrame, nodes: DataFrame) -> DataFrame:
     """For each pair of cells, their texts that share a bucket and may not be connected yet.
 
-    A text is *settled* in a bucket if it has the label of the bucket's pivot. Two settled texts
-    have nothing left to verify, so a bucket with only such texts causes no meeting.
+    A text is *settled* in a bucket if it has the label of the most typical text there. Two settled
+    texts have nothing left to verify, so a bucket with only such texts causes no meeting.
     """
-    seats = keys.select("bucket", "node", "pivot").join(
+    seats = keys.select("bucket", "node", "rarity").join(
         nodes.select("node", "cell", "label").hint("merge"), "node"
     )
-    pivot_label = F.max(F.when(F.col("node") == F.col("pivot.node"), F.col("label")))
+    main_label = F.min_by("label", "rarity").alias("main_label")
     open_buckets = Lookup(
         seats.groupBy("bucket")
-        .agg(pivot_label.alias("pivot_label"), (F.min("label") < F.max("label")).alias("is_open"))
+        .agg(main_label, (F.min("label") < F.max("label")).alias("is_open"))
         .where("is_open")
         .drop("is_open")
     )
     seats = checkpointed(
         open_buckets.join(seats, "bucket", spread_by="node").select(
-            "bucket", "cell", "node", "label", F.expr("label = pivot_label").alias("is_settled")
+            "bucket", "cell", "node", "label", F.expr("label = main_label").alias("is_settled")
         )
     )
     cells = seats.groupBy("bucket", "cell").agg(F.every("is_settled").alias("all_settled"))
