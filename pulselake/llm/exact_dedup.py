@@ -2,13 +2,13 @@
 
 Hashes alone show which rows have no copy. Only the others' bytes are compared, so a collision
 costs a little time and never merges two different texts. A group of any size is counted map-side
-and then handled in salted slices.
+and then handled in slices that follow the partitions it came in.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.llm.batches import text_or_empty
@@ -73,7 +73,7 @@ def exact_copies(
         F.lit(True).alias("kept"),
         "carried",
     )
-    suspects = checkpointed(repeated.join(rows, "hash", "left_semi", spread_by="doc_id"))
+    suspects = repeated.join(rows, "hash", "left_semi", spread_by="doc_id")
     return alone.unionByName(_compare_bytes(suspects))
 
 
@@ -90,21 +90,25 @@ def drop_exact_copies(
 
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
     """Split each hash group into groups of equal bytes, and choose the row that stays in each."""
-    rank = F.struct("preference", F.col("doc_id").isNull().alias("lacks_id"), "doc_id")
-    sliced = suspects.withColumns(
-        {"rank": rank, "slice": F.pmod(F.xxhash64("doc_id"), F.lit(_SLICES))}
+    # The row number only separates repeated rows. The checkpoint fixes it before it is compared.
+    rank = F.struct(
+        "preference",
+        F.col("doc_id").isNull().alias("lacks_id"),
+        "doc_id",
+        F.monotonically_increasing_id().alias("row"),
+    )
+    sliced = checkpointed(
+        suspects.withColumns({"rank": rank, "slice": F.spark_partition_id() % _SLICES})
     )
     groups = sliced.groupBy("hash", "content").agg(
         F.min("rank").alias("best"),
         F.count("*").alias("group_size"),
         F.explode(F.collect_set("slice")).alias("slice"),
     )
-    slice_key = ["hash", "content", "slice"]
-    is_first = F.row_number().over(Window.partitionBy(*slice_key).orderBy("rank")) == 1
-    return sliced.join(groups.hint("merge"), slice_key).select(
+    return sliced.join(groups.hint("merge"), ["hash", "content", "slice"]).select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",
-        (is_first & (F.col("rank") == F.col("best"))).alias("kept"),
+        (F.col("rank.row") == F.col("best.row")).alias("kept"),
         "carried",
     )
