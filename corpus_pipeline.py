@@ -1,9 +1,10 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with the
-``labels`` and ``benchmark`` tables. The filters return their rows with all columns unchanged,
-whatever those are called. Everywhere a null text counts as empty, a null id comes after all
-others, and an empty table gives an empty result.
+``documents``, ``labels`` and ``benchmark`` tables. The filters return their rows with all columns
+unchanged, whatever those are called. Everywhere a null text counts as empty, a null id comes after
+all others, and an empty table gives an empty result. Repeated rows are judged alike, and the two
+deduplication stages keep one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,9 @@ from pulselake.plans.reuse import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents, and drop all that score 0.5 or more."""
-    return toxicity.drop_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels")))
+    """Learn from the folder's labelled documents, and drop all rows that score 0.5 or more."""
+    examples, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return toxicity.drop_toxic(docs, toxicity_model(examples, labels))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

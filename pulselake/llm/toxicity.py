@@ -31,8 +31,11 @@ NEGATIVES_PER_PASS = 2_500
 LANDMARKS = 640
 PASSES = 3
 
+# The first pass looks for witnesses among this many words, those with the highest odds.
+TELLING_WORDS = 20_000
+
 _SENTENCE_END = r"(?<=\S\S[.!?])\s+|\n"
-_TELLING_WORDS = 20_000
+_PIECE_CHARACTERS = 200
 _MISSPELLINGS = 4
 _COST = 30.0
 _MISSPELLING_COST = 3.0
@@ -175,7 +178,7 @@ def _word_counts(sentences: DataFrame) -> DataFrame:
 def _odds(counts: DataFrame) -> Callable[[], Scorer]:
     """Scores a word by how much commoner it is in toxic sentences than in clean ones."""
     odds = counts.where("toxic >= 2").withColumn("odds", F.col("toxic") / (F.col("clean") + 1))
-    top = _top_words(odds, "odds", _TELLING_WORDS)
+    top = _top_words(odds, "odds", TELLING_WORDS)
     words, scores = top["word"].combine_chunks(), np.append(top["odds"].to_numpy(), 0.0)
     return lambda: lambda vocabulary: scores[positions_in(vocabulary, words)]
 
@@ -212,9 +215,11 @@ def _readings(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The strings to score, as a vocabulary, codes into it and each text's offset in the codes.
 
     They are the lower-cased words, and each run of fragments joined into one word. Fragments are
-    words with one punctuation mark between them, or single characters.
+    words with one punctuation mark between them, or single characters. A very long run without
+    white space is read in pieces, which bounds the memory that one string's kernel takes.
     """
-    words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", "."))
+    texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", ".")
+    words = Words(pc.replace_substring_regex(texts, rf"\S{{{_PIECE_CHARACTERS}}}", r"\0 "))
     is_single = words.ends - words.starts == 1
     is_marked = (words.starts[1:] - words.ends[:-1] == 1) & (words.data[words.ends[:-1]] > 32)
     continues = np.zeros(len(words.codes) + 1, bool)

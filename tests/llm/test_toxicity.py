@@ -63,8 +63,8 @@ def test_disguised_insults_are_caught_and_their_parts_are_not(spark, model):
 
 
 def test_one_insult_at_the_end_of_a_very_long_text_counts_in_full(spark, model):
-    alone, buried = scores(spark, model, ["dimwit", f"{prose(1, 400_000)} dimwit"])
-    assert alone == buried
+    texts = ["dimwit", f"{prose(1, 400_000)} dimwit", f"{'ab' * 3_000_000} dimwit"]
+    assert len(set(scores(spark, model, texts))) == 1
 
 
 def test_odd_rows_are_kept_unchanged(spark, model):
