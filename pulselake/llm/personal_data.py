@@ -49,8 +49,8 @@ _GENERATORS = [
     ("address", regex.compile(r"\b[0-9]{1,5}(?: \p{Lu}\pL++){1,3}? " + _STREET)),
 ]
 _NUMBER = regex.compile(r"\+?(?:\([0-9]++\)[0-9]*+|[0-9]++)(?:[./-][0-9]++|\([0-9]++\)[0-9]*+)*+")
-_MAX_NUMBER_PARTS = 7
 _DIGIT_COUNTS = {"phone": range(7, 16), "card": range(13, 20), "national_id": range(9, 12)}
+_MAX_DIGITS = max(map(max, _DIGIT_COUNTS.values()))
 
 # Words that speak for or against a neighbouring span, in English, German, French and Spanish.
 CUES = {
@@ -94,7 +94,7 @@ def candidates(text: str) -> Iterator[Span]:
     for kind, pattern in _GENERATORS:
         yield from (Span(kind, *match.span()) for match in pattern.finditer(text))
     # The numbers, latest first, that single spaces join to the current one.
-    run, end = deque(maxlen=_MAX_NUMBER_PARTS), None
+    run, end = deque(maxlen=_MAX_DIGITS), None
     for match in _NUMBER.finditer(text):
         if end != match.start() - 1 or text[end] != " ":
             run.clear()

@@ -37,7 +37,8 @@ _PLAIN_NUMBERS += [
 ]
 
 _SECRET_NAMES = """password passwd pwd pass passphrase secret client_secret secret_key api_key
-    apikey token access_token auth_token private_key signing_key access_key credentials auth passwort"""
+    apikey token access_token auth_token private_key signing_key access_key credentials auth
+    passwort"""
 _PLAIN_NAMES = """id request_id uuid commit sha256 checksum etag digest integrity version name user
     path file host class model trace_id revision build color image public_key session_count"""
 _PLACEHOLDERS = """<your-key-here> ${SECRET_VALUE} xxxxxxxxxxxx ******** changeme YOUR_API_KEY
