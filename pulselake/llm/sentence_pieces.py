@@ -81,7 +81,7 @@ class Encoder:
             self._automaton.add_word(piece, number)
         self._automaton.make_automaton()
         self._histories = {_NO_PIECE: []}
-        self._pairs = {}
+        self._followers = self._no_followers()
         self._memo = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -95,25 +95,31 @@ class Encoder:
         return lists(ids.values, ids.offsets.to_numpy()[offsets])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        if len(self._pairs) > _MAX_REMEMBERED_PAIRS:
-            self._pairs.clear()
-        words = words.to_numpy(zero_copy_only=False)
+        if sum(map(len, self._followers)) > _MAX_REMEMBERED_PAIRS:
+            self._followers = self._no_followers()
+        # Sorted neighbours test the same pairs, which are then still in the processor's cache.
+        order = pc.sort_indices(words)
+        words = words.take(order).to_numpy(zero_copy_only=False)
         ids = [self._read_backwards(word, self._prefix_table(word)) for word in words]
-        return pa.array(ids, pa.list_(pa.int32()))
+        return pa.array(ids, pa.list_(pa.int32())).take(pc.sort_indices(order))
+
+    def _no_followers(self) -> list[dict[int, bool]]:
+        """For each piece, and last for none: which of the pieces tested so far may follow it."""
+        return [{} for _ in range(len(self._lengths) + 1)]
 
     def _prefix_table(self, word: str) -> list[int]:
         """The last piece of the prefix that ends at each character, if that character has one.
 
         The spare entry at the end stands for the empty prefix, at position -1.
         """
-        lengths, pairs, size = self._lengths, self._pairs, len(self._lengths)
+        lengths, followers = self._lengths, self._followers
         table = [_NO_PIECE] * (len(word) + 1)
         for end, piece in self._automaton.iter(word):
             if table[end] == _NO_PIECE:
                 before = table[end - lengths[piece]]
-                fits = pairs.get(before * size + piece)
+                fits = followers[before].get(piece)
                 if fits is None:
-                    fits = pairs[before * size + piece] = self._are_compatible(before, piece)
+                    fits = followers[before][piece] = self._are_compatible(before, piece)
                 if fits:
                     table[end] = piece
         return table
