@@ -145,8 +145,10 @@ def _merge_feed(warehouse: Warehouse, args: Arguments) -> None:
 @_command("rebuild", "--source", "--format", "--output", "--max-items")
 def _rebuild(warehouse: Warehouse, args: Arguments) -> None:
     """Write the time series of the newest payloads into another warehouse."""
-    buckets = user_buckets_for(files.size(warehouse.spark, args.source))
-    target = Warehouse.start(warehouse.spark, args.output, buckets)
+    spark = warehouse.spark
+    if not files.find(spark, f"{args.output}/*"):
+        Warehouse.start(spark, args.output, user_buckets_for(files.size(spark, args.source)))
+    target = Warehouse(spark, args.output)
     payloads = _landed(warehouse, tables.PAYLOADS, args)
     ingest.rebuild_observations(target, payloads, warehouse.read(tables.USERS), args.max_items)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pulselake.functions.times import utc_date
 from pulselake.jobs.analytics import queue_analytics
 from pulselake.jobs.ingest import as_loaded, store_readings
-from pulselake.jobs.rollup import on_touched_days
 from pulselake.operators import daily, screening, shredding, versions
 from pulselake.plans.reuse import checkpointed
 from pulselake.sources.tables import LOADED_PAYLOADS, OBSERVATIONS, USERS
@@ -41,7 +40,7 @@ def restore_cut_lists(
     cut = accepted.where(is_cut).withColumn("obs_date", utc_date(F.col("base_ts")))
     newest = versions.newest_payloads(accepted).select("payload_id", F.lit(True).alias("is_newest"))
 
-    before = on_touched_days(warehouse, OBSERVATIONS, cut)
+    before = warehouse.read_days_of(OBSERVATIONS, cut)
     last_written = before.groupBy(*_DAY).agg(F.max("created_at").alias("last_written"))
     is_overtaken = (F.col("last_written") > F.col("fetched_at")).eqNullSafe(True)
     judged = checkpointed(
@@ -55,7 +54,7 @@ def restore_cut_lists(
     queue_analytics(warehouse, restored, now)
     warehouse.upsert(LOADED_PAYLOADS, as_loaded(restored))
 
-    after = _steps(on_touched_days(warehouse, OBSERVATIONS, judged), "steps_after")
+    after = _steps(warehouse.read_days_of(OBSERVATIONS, judged), "steps_after")
     return judged.join(after, _DAY, "left").select(
         "payload_id",
         "user_id",

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.times import SECONDS_PER_HOUR, bucket_number, utc_date
 from pulselake.operators import rollups, scans, versions
 from pulselake.plans.ordering import keep_first
-from pulselake.plans.reuse import checkpointed
-from pulselake.sources.tables import HEART_RATE_HOURLY, HEART_RATE_VERSIONS, ROLLUP_REFRESHES, Table
+from pulselake.sources.tables import HEART_RATE_HOURLY, HEART_RATE_VERSIONS, ROLLUP_REFRESHES
 from pulselake.sources.warehouse import Warehouse
 
 _HOUR = timedelta(hours=1)
@@ -89,20 +88,12 @@ def slide_rollup(
     changed = warehouse.open(HEART_RATE_VERSIONS).where(has_changed)
     if arrived is not None:
         changed = changed.unionByName(scans.with_obs_date(arrived), allowMissingColumns=True)
-    days = on_touched_days(warehouse, HEART_RATE_VERSIONS, changed.where(is_counted))
+    days = warehouse.read_days_of(HEART_RATE_VERSIONS, changed.where(is_counted))
     hours = rollups.hourly_heart_rate(versions.newest(days.where(is_counted)))
     warehouse.upsert(HEART_RATE_HOURLY, hours)
     done = warehouse.spark.range(1).select(F.lit(refresh).alias("refreshed_at"))
     warehouse.insert_missing(ROLLUP_REFRESHES, done)
 
 
-def on_touched_days(warehouse: Warehouse, table: Table, changed: DataFrame) -> DataFrame:
-    """A table's rows for the users and dates in ``changed``, from only their partitions."""
-    user_days = checkpointed(changed.select("user_id", "obs_date").distinct())
-    dates = [day for (day,) in user_days.select("obs_date").distinct().collect()]
-    stored = warehouse.read_buckets_of(table, user_days).where(F.col("obs_date").isin(dates))
-    return stored.join(user_days, ["user_id", "obs_date"], "left_semi")
-
-
 def _full_hour(instant: datetime) -> datetime:
     return instant.replace(minute=0, second=0, microsecond=0)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.plans.ordering import keep_first
+from pulselake.plans.reuse import checkpointed
 from pulselake.sources import files
 from pulselake.sources.tables import Partitioning, Table, as_ddl
 
@@ -100,6 +101,13 @@ class Warehouse:
         buckets = users.select(self._user_bucket()).distinct().collect()
         return rows.where(F.col("user_bucket").isin([bucket for (bucket,) in buckets]))
 
+    def read_days_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """A table's rows for each user and ``obs_date`` in ``rows``, from only their partitions."""
+        user_days = checkpointed(rows.select("user_id", "obs_date").distinct())
+        dates = [day for (day,) in user_days.select("obs_date").distinct().collect()]
+        stored = self.read_buckets_of(table, user_days).where(F.col("obs_date").isin(dates))
+        return stored.join(user_days, ["user_id", "obs_date"], "left_semi")
+
     def open(self, table: Table) -> DataFrame:
         """Read a table as its writer: create it if missing, and finish a stopped compaction."""
         self.prepare(table)

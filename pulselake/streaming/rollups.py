@@ -95,4 +95,4 @@ def _keyed(feed: DataFrame) -> DataFrame:
 
 def _merge_and_read_touched_days(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
     warehouse.upsert(table, versions.newest_fed(batch))
-    return rollup.on_touched_days(warehouse, table, batch)
+    return warehouse.read_days_of(table, batch)

@@ -45,5 +45,6 @@ def replay(rows: DataFrame, table: Table, batches: int = 3) -> DataFrame:
     folder = scratch_folder(spark)
     rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_REPLAYED_BATCH))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    file_count = len(read_landed(spark, table, folder, "parquet").inputFiles())
+    landed = read_landed(spark, table, folder, "parquet")
+    file_count = landed.select("_metadata.file_name").distinct().count()
     return stream_landed(spark, table, folder, "parquet", max(1, math.ceil(file_count / batches)))
