@@ -26,7 +26,7 @@ _PLAIN_SCALAR = r'(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?|"\w*+"|true|false|null)'
 _SMALL_OBJECT = rf'\A\{{"(\w++)": ?{_PLAIN_SCALAR}(?:, ?"(?!\1")\w++": ?{_PLAIN_SCALAR})?\}}\z'
 _DECIMAL_TEXT = r'\A" *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *"\z'
 _INTEGER_TEXT = r'\A" *[+-]?\d++ *"\z'
-_HUGE_NUMBER = r"\d(?:[eE]\+?\d{3}|\d{209})"
+_HUGE_NUMBER = r"[eE]\+?\d{3}|(?<!\d)\d{210}"
 _BLANK = r'\A(?:-?0(?:\.0+)?|null|false|""|\[\]|\{\})\z'
 
 

@@ -87,26 +87,19 @@ class Warehouse:
         Raises if the table does not exist, or if a compaction has not finished, because partitions
         may then be missing.
         """
-        if self._interrupted_swaps(table):
-            raise RuntimeError(
-                f"a compaction of {table.name} is unfinished; wait, or compact again"
-            )
-        return self._resolved(table, self._read_folder(table, self.path(table)))
+        return self._resolved(table, self._versions(table))
 
     def read_buckets_of(self, table: Table, users: DataFrame) -> DataFrame:
         """Like :meth:`read`, but skipping the buckets that hold none of ``users``."""
-        rows = self.read(table)
-        if not self._is_bucketed(table):
-            return rows
-        buckets = users.select(self._user_bucket()).distinct().collect()
-        return rows.where(F.col("user_bucket").isin([bucket for (bucket,) in buckets]))
+        return self._resolved(table, self._versions(table, users))
 
     def read_days_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """A table's rows for each user and ``obs_date`` in ``rows``, from only their partitions."""
         user_days = checkpointed(rows.select("user_id", "obs_date").distinct())
         dates = [day for (day,) in user_days.select("obs_date").distinct().collect()]
-        stored = self.read_buckets_of(table, user_days).where(F.col("obs_date").isin(dates))
-        return stored.join(user_days, ["user_id", "obs_date"], "left_semi")
+        nearby = self._versions(table, user_days).where(F.col("obs_date").isin(dates))
+        wanted = nearby.join(user_days, ["user_id", "obs_date"], "left_semi")
+        return self._newest(table, wanted).drop("_file", "_file_size")
 
     def open(self, table: Table) -> DataFrame:
         """Read a table as its writer: create it if missing, and finish a stopped compaction."""
@@ -148,7 +141,7 @@ class Warehouse:
         Partitions that earlier upserts have brought to their limits are compacted afterwards.
         """
         self.prepare(table)
-        backlog = self._backlog(table, self._read_folder(table, self.path(table)))
+        backlog = self._backlog(table, self._versions(table))
         last_file, any_is_due = backlog.agg(F.max("last_file"), F.max("is_due")).first()
         number = int(last_file.split("-")[1]) + 1 if last_file else 1
         name = f"{_UPDATE_PREFIX}{number:0{_UPDATE_DIGITS}}"
@@ -165,7 +158,7 @@ class Warehouse:
         """
         self.prepare(table)
         folders = self._folder_columns(table)
-        stored = self._read_folder(table, self.path(table))
+        stored = self._versions(table)
         chosen = self._backlog(table, stored).where("is_due = true" if only_due else "files > 0")
         if folders and not chosen.isEmpty():
             is_chosen = [F.col(name) == F.col(f"_{name}") for name in folders]
@@ -173,6 +166,16 @@ class Warehouse:
             rivals = rivals.repartitionByRange(*self._full_key(table))
             self._swap_partitions(table, self._newest(table, rivals))
 
+    def _versions(self, table: Table, users: DataFrame | None = None) -> DataFrame:
+        """Every stored version of a table's rows, or of those in the buckets of ``users``."""
+        if self._interrupted_swaps(table):
+            raise RuntimeError(f"a compaction of {table.name} is unfinished; wait, or rerun it")
+        stored = self._read_folder(table, self.path(table))
+        if users is None or not self._is_bucketed(table):
+            return stored
+        buckets = users.select(self._user_bucket()).distinct().collect()
+        return stored.where(F.col("user_bucket").isin([bucket for (bucket,) in buckets]))
+
     def _backlog(self, table: Table, stored: DataFrame) -> DataFrame:
         """For each partition with update files: how many, the last, and whether it ``is_due``."""
         folders = [F.col(name).alias(f"_{name}") for name in self._folder_columns(table)]

@@ -46,5 +46,6 @@ def replay(rows: DataFrame, table: Table, batches: int = 3) -> DataFrame:
     rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_REPLAYED_BATCH))
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     landed = read_landed(spark, table, folder, "parquet")
-    file_count = landed.select("_metadata.file_name").distinct().count()
-    return stream_landed(spark, table, folder, "parquet", max(1, math.ceil(file_count / batches)))
+    # Spark's first task writes a file even if it has no rows.
+    file_count = 1 + landed.select("_metadata.file_name").distinct().count()
+    return stream_landed(spark, table, folder, "parquet", math.ceil(file_count / batches))
