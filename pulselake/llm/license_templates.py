@@ -62,21 +62,29 @@ License as published by the Free Software Foundation, either version {version} o
 
 # Identifier, name and version of each GNU licence.
 _GNU = [
+    ("GPL-1.0", "General", "1"),
     ("GPL-2.0", "General", "2"),
     ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
     ("LGPL-2.1", "Lesser General", "2.1"),
     ("LGPL-3.0", "Lesser General", "3"),
     ("AGPL-3.0", "Affero General", "3"),
 ]
 
-# The short and the long name of each Creative Commons licence.
+_GNU_WORDINGS = (
+    _GNU_NOTICE,
+    "under the GNU {name} Public License, version {version}",
+    "GNU {name} Public License, Version {version}",
+)
+
+# The short name of each Creative Commons licence, and its long names in versions 4.0 and 3.0.
 _CREATIVE_COMMONS = {
-    "BY": "Attribution",
-    "BY-SA": "Attribution-ShareAlike",
-    "BY-ND": "Attribution-NoDerivatives",
-    "BY-NC": "Attribution-NonCommercial",
-    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
-    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY": ["Attribution"],
+    "BY-SA": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+    "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs"],
+    "BY-NC": ["Attribution-NonCommercial"],
+    "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike", "Attribution-Noncommercial-Share Alike"],
+    "BY-NC-ND": ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"],
 }
 
 COMMON_LICENSES = (
@@ -90,20 +98,24 @@ COMMON_LICENSES = (
     Template("BSD-3-Clause", "under the BSD 3-Clause License", "BSD 3"),
     Template("Apache-2.0", _APACHE, "Apache 2"),
     Template("Apache-2.0", "under the Apache License, Version 2.0", "Apache 2"),
+    Template("Apache-2.0", "Apache License, Version 2.0, January 2004", "Apache 2"),
     Template("MPL-2.0", _MOZILLA, "Mozilla 2"),
     Template("MPL-2.0", "under the Mozilla Public License 2.0", "Mozilla 2"),
+    Template("MPL-2.0", "Mozilla Public License Version 2.0", "Mozilla 2"),
+    Template("GFDL-1.2", "GNU Free Documentation License, Version 1.2", "Documentation 2"),
+    Template("GFDL-1.3", "GNU Free Documentation License, Version 1.3", "Documentation 3"),
     Template("Unlicense", _UNLICENSE, "unencumbered"),
     Template("CC0-1.0", "CC0 1.0"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     *(
         Template(identifier, wording.format(name=name, version=version), f"GNU {name} {version}")
         for identifier, name, version in _GNU
-        for wording in (_GNU_NOTICE, "under the GNU {name} Public License, version {version}")
+        for wording in _GNU_WORDINGS
     ),
     *(
         Template(f"CC-{short}-{version}", f"{name} {version}", f"{name} {version}")
-        for short, long in _CREATIVE_COMMONS.items()
-        for name in (f"CC {short}", f"Creative Commons {long}")
+        for short, longs in _CREATIVE_COMMONS.items()
+        for name in (f"CC {short}", *(f"Creative Commons {long}" for long in longs))
         for version in ("3.0", "4.0")
     ),
 )

@@ -35,15 +35,19 @@ def find_licenses(
 ) -> Column:
     """A text's findings in order, each a struct of ``license``, ``start``, ``end``, ``coverage``.
 
-    Of overlapping findings, the one with the most aligned words less unaligned ones stays, and on
-    a tie that of the earlier template. A notice that repeats is found each time. A null or empty
-    text has no findings, and a template without words finds nothing.
+    Of overlapping findings, the one with the most aligned words less unaligned ones stays, then
+    that with fewer unaligned ones, then that of the earlier template. A notice that repeats is
+    found each time. A null or empty text has no findings, and a template without words finds
+    nothing.
     """
     return map_texts(partial(_Scanner, tuple(templates), min_coverage), _FINDINGS, text)
 
 
 class _Match(NamedTuple):
+    """One alignment. The better of two sorts first."""
+
     demerit: int
+    unaligned: int
     template: int
     first: int
     last: int
@@ -113,9 +117,8 @@ class _Scanner:
             if len(pairs) >= needed and required <= {template[at] for _, at in pairs}:
                 first, last = start + pairs[0][0], start + pairs[-1][0]
                 unaligned = len(template) + last + 1 - first - 2 * len(pairs)
-                yield _Match(
-                    unaligned - len(pairs), number, first, last, len(pairs) / len(template)
-                )
+                coverage = len(pairs) / len(template)
+                yield _Match(unaligned - len(pairs), unaligned, number, first, last, coverage)
                 if not unaligned:
                     resume = last + 1
 

@@ -9,7 +9,7 @@ detector fitted on them knows these formats; add labelled texts from your corpus
 from collections.abc import Callable, Sequence
 from functools import partial
 from random import Random
-from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+from string import ascii_letters, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,8 @@ Snippet = tuple[str | None, str, str, str]
 
 _HEX, _BASE62 = "0123456789abcdef", ascii_letters + digits
 _BASE64 = _BASE62 + "+/"
+_ONSETS = [*"bcdfghjklmnpqrstvwzcdlmnprst", *"bl ch gr pr sp str th tr".split(), *[""] * 5]
+_CODAS = [*"nnrrlstxm", *"ct ng nt st ck".split(), *[""] * 10]
 _MONTHS = "January February March April May June July August September October November December"
 _SPELLED_OUT = [(" [at] ", " [dot] "), ("(at)", "."), (" at ", " dot "), (" @ ", ".")]
 
@@ -43,6 +45,7 @@ _PLAIN_NAMES = """id request_id uuid commit sha256 checksum etag digest integrit
     path file host class model trace_id revision build color image public_key session_count"""
 _PLACEHOLDERS = """<your-key-here> ${SECRET_VALUE} xxxxxxxxxxxx ******** changeme YOUR_API_KEY
     os.environ[name] getPassword() undefined required REDACTED {{password}} process.env.TOKEN"""
+_ASSIGNMENTS = ["{} = ", "{}=", "{}: ", '"{}": ', "--{}=", "{} := ", "'{}' => ", "'{}':      "]
 _KEY_PREFIXES = ["ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "npm_", "hf_"]
 
 
@@ -51,8 +54,8 @@ def personal_data_examples(spark: SparkSession, seeds: range = range(6_000)) ->
     return generated_examples(spark, partial(_compose, [_personal, _impersonal]), seeds)
 
 
-def secret_examples(spark: SparkSession, seeds: range = range(12_000)) -> DataFrame:
-    """Texts with keys and passwords, and with hashes, identifiers and placeholders."""
+def secret_examples(spark: SparkSession, seeds: range = range(16_000)) -> DataFrame:
+    """Texts with keys and passwords, and with hashes, placeholders and plain source code."""
     return generated_examples(spark, _secret_example, seeds)
 
 
@@ -71,7 +74,7 @@ def _compose(
 
 def _word(chance: Random, vowels: str = "aeiou") -> str:
     syllables = (
-        chance.choice(ascii_lowercase) + chance.choice(vowels) + chance.choice(["", "n", "r", "st"])
+        chance.choice(_ONSETS) + chance.choice([*vowels, "ea", "y"]) + chance.choice(_CODAS)
         for _ in range(chance.randint(1, 3))
     )
     return "".join(syllables)
@@ -158,7 +161,7 @@ def _personal(chance: Random) -> Snippet:
 
 
 def _impersonal(chance: Random) -> Snippet:
-    mention = _word(chance) + chance.choice(["@", " @", " @ "])
+    mention = _word(chance) + chance.choice(["@", " @", " @ ", f" @{_word(chance)}."])
     code = _drawn(chance, ascii_uppercase, 2) + _drawn(chance, digits, 10, 22)
     before, value = chance.choice(
         [
@@ -173,6 +176,7 @@ def _impersonal(chance: Random) -> Snippet:
                 _drawn(chance, digits, 7, 16),
             ),
             (_cue(chance, "technical"), _dotted(chance, 4, 20)),
+            ("", f"{chance.randrange(100)}.{_drawn(chance, digits, 7, 17)}"),
             ("", _dotted(chance, 6, 200)),
             ("", f"{_dotted(chance, 3, 30)}.{chance.randint(256, 9999)}"),
             (_cue(chance, "technical", 0.3), _numbered(chance, ["1#:3#:2#", "0a:1#:2c:3#:4e:5#"])),
@@ -187,7 +191,7 @@ def _impersonal(chance: Random) -> Snippet:
 
 def _secret_example(chance: Random) -> tuple[str, list[Span]]:
     """Every candidate that lies mostly inside a secret is a finding."""
-    text, planted = _compose([_secret, _harmless], chance)
+    text, planted = _compose([_secret, _secret, _harmless, _source_code], chance)
     return text, [
         span
         for span in secret_scan.candidates(text)
@@ -200,8 +204,8 @@ def _assignment(chance: Random, names: str) -> tuple[str, str]:
     name = chance.choice(["", "", f"{_word(chance)}_"]) + chance.choice(names.split())
     name = chance.choice([name, name, name.upper(), name.title().replace("_", "")])
     quote = chance.choice(["", '"', "'"])
-    layout = chance.choice(["{} = ", "{}=", "{}: ", '"{}": ', "--{}=", "{} := ", "'{}' => "])
-    return layout.format(name) + quote, quote
+    new_line = chance.choice(["", "\n" + " " * chance.randrange(32)])
+    return new_line + chance.choice(_ASSIGNMENTS).format(name) + quote, quote
 
 
 def _random_string(chance: Random) -> str:
@@ -213,9 +217,8 @@ def _random_string(chance: Random) -> str:
 
 
 def _password(chance: Random) -> str:
-    worded = _word(chance).title() + _word(chance) + _drawn(
-        chance, digits, 2, 4
-    ) + chance.choice(["", "!", "#"])
+    ending = _drawn(chance, digits, 2, 4) + chance.choice(["", "!", "#"])
+    worded = _word(chance).title() + _word(chance) + ending
     return chance.choice([worded, _drawn(chance, _BASE62 + "!#$%&*", 8, 20)])
 
 
@@ -300,3 +303,29 @@ def _harmless(chance: Random) -> Snippet:
         ),
     ]
     return None, *chance.choice(snippets)
+
+
+def _source_code(chance: Random) -> Snippet:
+    """An expression, a constant or a standard's code, even one assigned to a telling name."""
+    names = [_word(chance), _word(chance), "key", chance.choice(_SECRET_NAMES.split())]
+    first, second, third = chance.sample(names, 3)
+    acronym = _drawn(chance, ascii_uppercase, 2, 4) + _numbered(chance, ["", "-#", "###", "####-#"])
+    expressions = [
+        first + chance.choice(["", "_", "."]) + second,
+        f"{first}_{second}({chance.choice(['', third, f'{third}({first})', '0'])})",
+        f"self.{first}[{chance.choice([second, '1:', '-1'])}]",
+        f"{first.title()}{second.title()}.{third.upper()}_{first.upper()}",
+        f"{first}_{second}_{acronym}_{third}".upper(),
+    ]
+    constants = [
+        acronym,
+        f"{first[:2]}_{second[:2].upper()}.{acronym}",
+        f"0x{_drawn(chance, _HEX, 4, 16)}",
+        f"{chance.random() * 10:.16e}",
+    ]
+    indent, quote = " " * chance.randrange(32), chance.choice(["", '"', "'"])
+    layout = chance.choice(_ASSIGNMENTS)
+    if chance.random() < 0.6:
+        return None, f"\n{indent}{layout.format(third)}", chance.choice(expressions), ""
+    before = layout.format(_word(chance)) + chance.choice(["", indent]) + quote
+    return None, before, chance.choice(constants), f"{quote},\n{indent}"
