@@ -1,5 +1,6 @@
 """Running array code over texts, a few megabytes at a time."""
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,14 +30,20 @@ def map_texts(
     null text or malformed UTF-8.
     """
 
-    @F.arrow_udf(returns)
-    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         process = start_task()
         for batch in batches:
             columns = batch.flatten()
             for rows in slices(buffers(columns[0])[1], slice_bytes):
                 yield process(*(column[rows] for column in columns))
 
+    @F.arrow_udf(returns)
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from results(batches)
+        # Spark keeps the worker for later tasks, and Arrow would keep this task's peak in it.
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
     inputs = [F.make_valid_utf8(text_or_empty(text)), *others]
     named = [column.alias(f"input_{number}") for number, column in enumerate(inputs)]
     # The result is deterministic. Saying otherwise keeps Spark from computing it a second time

@@ -85,9 +85,10 @@ def labelled_sentences(
     sample = checkpointed(sample.join(F.broadcast(clean.union(toxic)), "doc_id"))
     sentence = F.explode(F.split("text", _SENTENCE_END)).alias("text")
     odds = _odds(_word_counts(sample.select(sentence, "toxic").distinct()))
+    # Scored in two stages, since two Python steps in one would double each executor's workers.
+    rated = sample.where("toxic = 1").withColumn("best", _worst_word(odds, "text")["score"])
     telling = (
-        sample.where("toxic = 1")
-        .withColumn("best", _worst_word(odds, "text")["score"])
+        checkpointed(rated)
         .select(sentence, "toxic", "best")
         .where(3 * _worst_word(odds, "text")["score"] > F.col("best"))
     )
