@@ -7,13 +7,35 @@ all others, and an empty table gives an empty result. Repeated rows are judged a
 deduplication stages keep one of them.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.llm import decontamination, exact_dedup, near_dedup, toxicity
 from pulselake.llm.queries import piece_digests, read_table, toxicity_model
 from pulselake.plans.reuse import scratch_folder
 
+ARROW_BATCH_BYTES = 4_000_000
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have the session hand texts to Python a few megabytes at a time.
+
+    A batch is held several times over on its way, outside the heap. No result depends on its size.
+    """
+
+    @wraps(stage)
+    def tuned(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return tuned
+
 
+@_in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the folder's labelled documents, and drop all rows that score 0.5 or more."""
     examples, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
@@ -25,16 +47,19 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return exact_dedup.drop_exact_copies(docs, exact_dedup.SAME_BUT_FOR_WHITE_SPACE)
 
 
+@_in_small_batches
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each class of near copies."""
     return near_dedup.drop_near_copies(docs)
 
 
+@_in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that quotes the benchmark; the text around a quote may answer it."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, with digests of them and of the text they decode to."""
     return piece_digests(docs)
