@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pulselake.llm.batches import lists, offsets_of, ranges, text_or_empty
 from pulselake.llm.components import relabel_by_component
 from pulselake.llm.lookup import Lookup
-from pulselake.llm.shingles import BLOCK_BYTES, Block, damped_idf, map_blocks
+from pulselake.llm.shingles import BLOCK_BYTES, FAN_IN, Block, damped_idf, map_blocks
 from pulselake.llm.weighted_minhash import band_keys, weighted_samples
 from pulselake.plans.reuse import checkpointed
 
@@ -55,6 +55,7 @@ class NearCopyRule:
     samples_per_band: int = 5
     idf: Callable[[int, np.ndarray], np.ndarray] = damped_idf
     block_bytes: int = BLOCK_BYTES
+    fan_in: int = FAN_IN
     cell_shingles: int = 400_000
 
 
@@ -124,6 +125,7 @@ def _find_classes(
             partial(_sketch, rule, n_texts),
             _SKETCH,
             rule.block_bytes,
+            rule.fan_in,
         )
     )
     labels = _label_components(sketches, rule).select("digest", "label")

@@ -4,7 +4,7 @@ A corpus has about as many distinct shingles as words, so a row per shingle woul
 its size. Instead the distinct texts are dealt into *blocks* of a few megabytes and the shingle ids
 into *ranges*. A block sends each range one packed row of the ids it has there, already counted,
 and gets back one packed row of their totals. However frequent a shingle is, it is sent once per
-block.
+block, and where the blocks are too many for one task their rows are added up in a tree.
 """
 
 import math
@@ -23,6 +23,10 @@ from pulselake.llm.weighted_minhash import mix
 from pulselake.llm.words import Words
 
 BLOCK_BYTES = 4 << 20
+FAN_IN = 1 << 16
+
+_COUNTS = "range long, sender long, ids binary, counts binary"
+_TOTALS = "range long, sender long, totals binary"
 
 # A range spans at most 2**48 of the 2**56 ids, so the low six bytes tell its ids apart.
 _ID_BITS, _SENT_BYTES, _MIN_RANGES = 56, 6, 256
@@ -66,12 +70,16 @@ def map_blocks(
     process: Callable[[Block], pa.Table],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Apply ``process`` to all blocks of the distinct texts that have words.
 
     ``texts`` has ``digest`` and ``text``, and its distinct texts take up ``total_bytes``. A text
-    with fewer than ``shingle_words`` words is one shingle.
+    with fewer than ``shingle_words`` words is one shingle. ``block_bytes`` and ``fan_in`` bound
+    what a task holds and change no frequency.
     """
+    if fan_in < 2:
+        raise ValueError(f"fan_in must be at least 2, got {fan_in}")
     n_blocks = max(
         1 + total_bytes // block_bytes, texts.sparkSession.sparkContext.defaultParallelism
     )
@@ -102,14 +110,24 @@ def map_blocks(
             )
         )
 
-    totals = (
-        blocks.applyInArrow(send, "range long, sender long, ids binary, counts binary")
-        .groupBy("range")
-        .applyInArrow(_add_up, "range long, sender long, totals binary")
-    )
+    totals = _totals(blocks.applyInArrow(send, _COUNTS), n_blocks, fan_in)
     return blocks.cogroup(totals.groupBy("sender")).applyInArrow(receive, schema)
 
 
+def _totals(sent: DataFrame, n_senders: int, fan_in: int) -> DataFrame:
+    """Answer every sent row, with no group holding the rows of more than ``fan_in`` senders.
+
+    A shingle that all texts have makes all senders write to its range. Too many senders therefore
+    form teams, each of which sends its merged rows on and shares out the answer.
+    """
+    if n_senders <= fan_in:
+        return sent.groupBy("range").applyInArrow(_add_up, _TOTALS)
+    n_teams = math.ceil(n_senders / fan_in)
+    teams = sent.withColumn("team", F.col("sender") % n_teams).groupBy("range", "team")
+    answers = _totals(teams.applyInArrow(_merge_team, _COUNTS), n_teams, fan_in)
+    return teams.cogroup(answers.groupBy("range", "sender")).applyInArrow(_share_out, _TOTALS)
+
+
 def _hash_words(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as 32-bit word hashes, padded to one shingle. A task sends its copies once."""
     seen = set()
@@ -151,26 +169,58 @@ def _counts_by_range(block: pa.Table, shingle_words: int, n_ranges: int) -> pa.T
     ids, _, shingle, _ = _shingles(block, shingle_words)
     range_of = (ids // np.uint64(math.ceil(2**_ID_BITS / n_ranges))).astype(np.int64)
     starts = np.flatnonzero(np.diff(range_of, prepend=-1))
-    offsets = np.append(starts, len(ids))
+    counts, offsets = np.bincount(shingle).astype(np.int32), np.append(starts, len(ids))
+    return _count_rows(range_of[starts], block["block"][0].as_py(), ids, counts, offsets)
+
+
+def _add_up(sent: pa.Table) -> pa.Table:
+    """Answer all the rows of one range."""
+    _, shingle, sums = _tally(sent)
+    return _answers(sent, sums[shingle])
+
+
+def _merge_team(sent: pa.Table) -> pa.Table:
+    """One row that stands for all that a team's members sent to one range."""
+    ids, _, sums = _tally(sent)
+    offsets = np.array([0, len(ids)])
+    return _count_rows(sent["range"][:1].to_numpy(), sent["team"][0].as_py(), ids, sums, offsets)
+
+
+def _share_out(sent: pa.Table, answer: pa.Table) -> pa.Table:
+    """Answer a team's members from the answer to their merged row."""
+    _, shingle, _ = _tally(sent)
+    return _answers(sent, _unpack(answer["totals"], np.int64)[shingle])
+
+
+def _tally(sent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct ids, each sent id's position among them, and their summed counts."""
+    low_bytes = _unpack(sent["ids"], np.uint8).reshape(-1, _SENT_BYTES)
+    sent_ids = np.pad(low_bytes, ((0, 0), (0, 8 - _SENT_BYTES))).view("<u8").ravel()
+    ids, shingle = np.unique(sent_ids, return_inverse=True)
+    # A block's counts take four bytes each, and a team's take eight.
+    counts = _unpack(sent["counts"], np.uint8)
+    counts = counts.view(f"i{len(counts) // len(sent_ids)}")
+    return ids, shingle, np.bincount(shingle, counts).astype(np.int64)
+
+
+def _count_rows(
+    to_ranges: np.ndarray, sender: int, ids: np.ndarray, counts: np.ndarray, offsets: np.ndarray
+) -> pa.Table:
     low_bytes = ids.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES]
     return pa.table(
         {
-            "range": range_of[starts],
-            "sender": np.full(len(starts), block["block"][0].as_py()),
+            "range": to_ranges,
+            "sender": np.full(len(to_ranges), sender),
             "ids": _pack(low_bytes.ravel(), offsets * _SENT_BYTES),
-            "counts": _pack(np.bincount(shingle).astype(np.int32), offsets),
+            "counts": _pack(counts, offsets),
         }
     )
 
 
-def _add_up(sent: pa.Table) -> pa.Table:
-    """Answer each block's row with the totals of its ids, in the same order."""
-    data, offsets = buffers(sent["ids"].combine_chunks())
-    ids = np.pad(data.reshape(-1, _SENT_BYTES), ((0, 0), (0, 8 - _SENT_BYTES))).view("<u8").ravel()
-    shingle = np.unique(ids, return_inverse=True)[1]
-    totals = np.bincount(shingle, _unpack(sent["counts"], np.int32)).astype(np.int64)
-    answers = _pack(totals[shingle], offsets // _SENT_BYTES)
-    return sent.select(["range", "sender"]).append_column("totals", answers)
+def _answers(sent: pa.Table, totals: np.ndarray) -> pa.Table:
+    """Each sent row with the totals of its ids, in the same order."""
+    offsets = buffers(sent["ids"].combine_chunks())[1] // _SENT_BYTES
+    return sent.select(["range", "sender"]).append_column("totals", _pack(totals, offsets))
 
 
 def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
