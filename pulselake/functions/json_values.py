@@ -28,6 +28,7 @@ _DECIMAL_TEXT = r'\A" *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *"\z'
 _INTEGER_TEXT = r'\A" *[+-]?\d++ *"\z'
 _HUGE_NUMBER = r"[eE]\+?\d{3}|(?<!\d)\d{210}"
 _BLANK = r'\A(?:-?0(?:\.0+)?|null|false|""|\[\]|\{\})\z'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse(text: Column, as_type: str = "variant") -> Column:
@@ -99,6 +100,30 @@ def members(text: Column, *, unwrap: bool = False) -> Column:
     return F.when(text.rlike(_SMALL_OBJECT), cut).otherwise(parsed)
 
 
+def last_member_wins(text: Column) -> Column:
+    """Rewrite an object that repeats a top-level name with only the last member of that name.
+
+    :func:`parse` then accepts it. Any other text is returned as it is.
+    """
+    seal = F.xxhash64(text).cast("string")
+
+    def rewrite(items: Column) -> Column:
+        entries, names = F.map_entries(F.get(items, 0)), F.map_keys(F.get(items, 0))
+        last = F.filter(
+            entries,
+            lambda one, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), one["key"]),
+        )
+        is_whole = F.map_contains_key(F.get(items, 1), seal)
+        repeats = F.size(F.array_distinct(names)) < F.size(names)
+        rewritten = keep_numbers(F.to_json(F.map_from_entries(last)), may_overflow(text))
+        return F.when(is_whole & repeats, rewritten)
+
+    sealed = F.concat(F.lit("["), unwrapped(text), F.lit(',{"'), seal, F.lit('":0}]'))
+    items = F.from_json(sealed, "array<map<string,variant>>", _STRICT_JSON)
+    may_repeat = text.contains(",") & ~text.rlike(_SMALL_OBJECT)
+    return F.coalesce(F.when(may_repeat, bind(items, rewrite)), text)
+
+
 def _cut_member(text: Column) -> tuple[Column, Column]:
     name = F.substring_index(F.substring_index(text, '"', 2), '"', -1)
     value = F.ltrim(F.substring_index(F.substring_index(text, ":", -1), "}", 1))

@@ -145,7 +145,7 @@ def _with_listed_rule(observations: DataFrame, rules: Sequence[Rule]) -> DataFra
 
 def _with_checked_value(matched: DataFrame, is_ruled: Column) -> DataFrame:
     """Add ``is_malformed``, and ``checked``: the JSON text of the non-null value under the rule."""
-    text, members, found = F.col("value_json"), F.col("members"), F.col("found")
+    text, members, found = F.col("document"), F.col("members"), F.col("found")
     usual_place = F.coalesce(
         members[F.col("rule_key")],
         members["value"],
@@ -163,10 +163,12 @@ def _with_checked_value(matched: DataFrame, is_ruled: Column) -> DataFrame:
     by_path = F.when(is_json, F.coalesce(at_path, F.lit("null")))
     value = F.when(F.col("json_path") != "", by_path).otherwise(usual_place)
 
-    opened = matched.withColumn("members", F.when(is_ruled, json_values.members(text, unwrap=True)))
+    document = F.when(is_ruled, json_values.last_member_wins(F.col("value_json")))
+    opened = matched.withColumn("document", document)
+    opened = opened.withColumn("members", json_values.members(text, unwrap=True))
     return with_costly_column(opened, "found", F.when(is_ruled, value)).withColumns(
         {
-            "is_malformed": found.isNull() & text.isNotNull() & is_ruled,
+            "is_malformed": found.isNull() & F.col("value_json").isNotNull() & is_ruled,
             "checked": F.when(F.col("rule_id").isNotNull(), json_values.non_null(found)),
         }
     )

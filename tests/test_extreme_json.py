@@ -18,6 +18,26 @@ def test_a_number_beyond_a_double_breaks_its_bound(spark):
     assert [code for _, code in codes] == ["above_max", "below_min", None, None]
 
 
+def test_validation_judges_the_last_of_two_members_with_one_name(spark):
+    expected = {
+        '{"steps":-1,"steps":7}': (None, 7),
+        '{"steps":7, "a":[1,{"b":"x"}], "steps":-1}': ("below_min", -1),
+        '{"steps":7,"steps":null}': ("missing", None),
+        '{"steps":7,"steps":1e400}': ("above_max", math.inf),
+        '{"a":1,"a":2}': (None, 2),
+        '{"a":1,"b":1,"a":2}': (None, None),
+        json.dumps('{"steps":-1,"steps":7}'): (None, 7),
+        '{"steps":1,"steps":2} x': ("invalid_json", None),
+        '{"steps":1,"steps":2},{}': ("invalid_json", None),
+        '{"steps":1,"steps":NaN}': ("invalid_json", None),
+        "{'steps':1,'steps':2}": ("invalid_json", None),
+        '{"steps":1,"steps":2': ("invalid_json", None),
+    }
+    rows = [reading("steps.count", value, user=user) for user, value in enumerate(expected)]
+    verdicts = validation.validate(observations(spark, *rows)).collect()
+    assert {row.value_json: (row.error_code, row.checked_number) for row in verdicts} == expected
+
+
 def test_a_number_beyond_a_double_stays_a_json_number(spark):
     landed = payloads(spark, payload(1, "steps", '[{"stepCount":1e400,"b":[-1e400]}]'))
     item = only(shredding.shred(screening.readable(landed)).where("row_no = 1"))["value_json"]
