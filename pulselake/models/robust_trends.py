@@ -14,26 +14,38 @@ from pulselake.vocabulary import WIDEST_RANGE_DAYS
 # Huber's tuning constant: 95 percent as efficient as least squares under normal noise.
 HUBER_CONSTANT = 1.345
 
-_MAX_ITERATIONS = 500
+MAX_ITERATIONS = 500
+
 _TOLERANCE = 1e-9
-_FIT_COLUMNS = ("threshold", "intercept", "slope", "huber_loss")
+_FIT_COLUMNS = {
+    "threshold": "double",
+    "intercept": "double",
+    "slope": "double",
+    "huber_loss": "double",
+    "has_converged": "boolean",
+}
 
 
 def huber_trends(
-    values: DataFrame, end_date: date, days: int = WIDEST_RANGE_DAYS, min_days: int = 10
+    values: DataFrame,
+    end_date: date,
+    days: int = WIDEST_RANGE_DAYS,
+    min_days: int = 10,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """For each user and metric, the line over calendar days with the least Huber loss.
 
     Residuals count quadratically up to ``threshold``, which is set from the spread around the
     least-squares line, and linearly beyond it. Day 0 is ``days`` before ``end_date``, so a series
-    is one row of at most ``days + 1`` points.
+    is one row of at most ``days + 1`` points. ``has_converged`` is false for a line that was
+    still moving after ``max_iterations``; it is then the best one found so far.
     """
 
-    @F.arrow_udf(", ".join(f"{column} double" for column in _FIT_COLUMNS))
+    @F.arrow_udf(", ".join(f"{column} {kind}" for column, kind in _FIT_COLUMNS.items()))
     def fit(series: pa.Array) -> pa.Array:
         x, y = (field.to_numpy() for field in series.flatten().flatten())
-        lines = fit_huber_lines(x, y, series.value_lengths().to_numpy())
-        return pa.StructArray.from_arrays(lines, _FIT_COLUMNS)
+        lines = fit_huber_lines(x, y, series.value_lengths().to_numpy(), max_iterations)
+        return pa.StructArray.from_arrays(lines, list(_FIT_COLUMNS))
 
     day = F.datediff("metric_date", F.lit(end_date - timedelta(days=days))).cast("double")
     key = ("user_id", "metric_name")
@@ -47,11 +59,13 @@ def huber_trends(
     )
 
 
-def fit_huber_lines(x: np.ndarray, y: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+def fit_huber_lines(
+    x: np.ndarray, y: np.ndarray, lengths: np.ndarray, max_iterations: int = MAX_ITERATIONS
+) -> list[np.ndarray]:
     """Fit all series of a batch at once by iteratively reweighted least squares.
 
     ``x`` and ``y`` hold the series one after another. Returns each one's threshold, intercept,
-    slope and loss.
+    slope and loss, and whether its weights have settled.
     """
     owner = np.repeat(np.arange(len(lengths)), lengths)
 
@@ -72,15 +86,14 @@ def fit_huber_lines(x: np.ndarray, y: np.ndarray, lengths: np.ndarray) -> list[n
     threshold = HUBER_CONSTANT * np.sqrt(total(distance(*line) ** 2) / lengths)
     threshold[threshold < NEGLIGIBLE] = 0
     limit = threshold[owner]
-    for _ in range(_MAX_ITERATIONS):
+    for iteration in range(max_iterations + 1):
         miss = distance(*line)
         wanted = np.divide(limit, miss, out=np.ones_like(x), where=(miss > limit) & (limit > 0))
         # A settled series keeps its weights, so that its batch mates cannot affect its result.
         is_moving = total(np.abs(wanted - weight)) > _TOLERANCE
-        if not is_moving.any():
+        if iteration == max_iterations or not is_moving.any():
             break
         weight = np.where(is_moving[owner], wanted, weight)
         line = weighted_line(weight)
-    miss = distance(*line)
     capped = np.minimum(miss, limit)
-    return [threshold, *line, total(capped * (miss - capped / 2))]
+    return [threshold, *line, total(capped * (miss - capped / 2)), ~is_moving]

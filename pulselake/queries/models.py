@@ -21,7 +21,7 @@ def robust_metric_trends(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Each user's quarterly trend per metric, fitted so that a few odd days cannot swing it."""
-    return huber_trends(_values(spark, data_dir), date_of(as_of))
+    return huber_trends(_values(spark, data_dir), date_of(as_of)).drop("has_converged")
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

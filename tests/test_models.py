@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pulselake.models import resting_heart_rate
 from pulselake.models.hrv_status import classify_nights
+from pulselake.models.robust_trends import huber_trends
 from pulselake.models.segments import segment_users
 from pulselake.models.steps_forecast import forecast_steps
 from pulselake.operators.ranges import finite_values
@@ -60,6 +61,16 @@ def test_huber_lines_have_no_gradient_left(spark, awkward, table):
         assert (pull.mean(), (pull * x).mean()) == pytest.approx((0, 0), abs=1e-6 * max(limit, 1))
 
 
+def test_a_huber_fit_that_is_stopped_early_says_so(spark):
+    rows = [(1, "steps", days_ago(age), 900.0 if age == 2 else 1.0 * age) for age in range(20)]
+    rows += [(1, "avg_hr", days_ago(age), 60.0) for age in range(20)]
+    series = spark.createDataFrame(rows, ["user_id", "metric_name", "metric_date", "metric_value"])
+    for iterations, has_converged in ((1, False), (500, True)):
+        lines = huber_trends(series, TODAY, max_iterations=iterations)
+        found = dict(lines.select("metric_name", "has_converged").collect())
+        assert found == {"avg_hr": True, "steps": has_converged}
+
+
 def test_segments_are_tight_ordered_and_independent_of_partitioning(spark, awkward, values):
     found = models.user_segments(spark, awkward).toArrow()
     assert_same_table(segment_users(values.repartition(7)).toArrow(), found)
