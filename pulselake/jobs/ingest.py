@@ -46,10 +46,9 @@ def load_payloads(
     payload counts as loaded only once all of that is done, and is passed over from then on: a
     stopped load is made up for, and a repeated one adds no row and no job.
     """
-    new = warehouse.lacking(
-        LOADED_PAYLOADS, payloads
-    ) if warehouse.has(LOADED_PAYLOADS) else payloads
-    screened = checkpointed(screening.screened(new, warehouse.read(USERS)))
+    if warehouse.has(LOADED_PAYLOADS):
+        payloads = warehouse.lacking(LOADED_PAYLOADS, payloads)
+    screened = checkpointed(screening.screened(payloads, warehouse.read(USERS)))
     accepted = screened.where(screening.is_accepted())
     rejected = screened.where(~screening.is_accepted())
     writes = [

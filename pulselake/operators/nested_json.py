@@ -70,11 +70,8 @@ def shallow_leaves(
         F.try_variant_get(node, "$", "array<variant>"),
         lambda item, index: child(F.concat_ws("", path, F.format_string("[%d]", index)), item),
     )
-    rows = documents.select(
-        *keep, F.lit(None).cast("string").alias(
-            "leaf_path"
-        ), F.parse_json(json_column).alias("node")
-    )
+    no_path = F.lit(None).cast("string").alias("leaf_path")
+    rows = documents.select(*keep, no_path, F.parse_json(json_column).alias("node"))
     for _ in range(depth):
         rows = rows.select(*keep, F.inline(F.coalesce(members, items, F.array(child(path, node)))))
     value = F.col("value")

@@ -13,10 +13,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, microsecond timestamps carry statistics that prune row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Keeps stream state off the heap, where the ids of a long feed would not fit.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream runs the same few hundred generated classes in every batch. Keep them all, and keep
     # them shared, instead of compiling them again for each of the stream's session clones.

@@ -219,8 +219,7 @@ def test_sql_parameters_are_only_values_and_errors_are_raised(spark, warehouse):
 
 def test_sql_sees_all_tables_of_its_own_store_and_none_of_another(spark, warehouse, tmp_path):
     warehouse.create(USERS, users(spark, 1))
-    assert tuples(
-        run_sql(warehouse, "SELECT user_id FROM IDENTIFIER(:t)", {"t": "users"})
-    ) == [(1,)]
+    by_identifier = run_sql(warehouse, "SELECT user_id FROM IDENTIFIER(:t)", {"t": "users"})
+    assert tuples(by_identifier) == [(1,)]
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
         run_sql(Warehouse(spark, str(tmp_path / "empty")), "SELECT * FROM users")
