@@ -81,10 +81,16 @@ class Detector:
     def _scan(self, texts: pa.Array) -> pa.Array:
         is_triggered = pc.match_substring_regex(texts, self.proposer.trigger)
         triggered = texts.filter(is_triggered).to_pylist()
-        scored = [{} for _ in triggered]
+        # A table of numbers has many more candidates than characters, so no rejected one is kept.
+        base = [dict.fromkeys(self.proposer.base_spans(text)) for text in triggered]
+        accepted = [{} for _ in triggered]
         for row, span, logit in _score(self.proposer, self.model, triggered):
-            scored[row][span] = self.calibration.probability(logit)
-        findings = [self._select(text, each) for text, each in zip(triggered, scored)]
+            probability = self.calibration.probability(logit)
+            if span in base[row]:
+                base[row][span] = probability
+            elif probability >= self.calibration.threshold(span.kind):
+                accepted[row][span] = probability
+        findings = list(map(_select, triggered, base, accepted))
         counts = np.zeros(len(texts), np.int64)
         counts[is_triggered.to_numpy(zero_copy_only=False)] = list(map(len, findings))
         spans = pa.array([finding for each in findings for finding in each], _FINDING)
@@ -94,24 +100,6 @@ class Detector:
             redacted=pc.replace_with_mask(texts, is_triggered, redacted),
         )
 
-    def _select(self, text: str, probabilities: dict[Span, float]) -> list[tuple]:
-        base = self.proposer.base_spans(text)
-        findings = [(*span, True, probabilities.get(span)) for span in base]
-        is_base, is_added = np.zeros((2, len(text)), bool)
-        for span in base:
-            is_base[span.start : span.end] = True
-        accepted = [
-            (-probability, span.start - span.end, span)
-            for span, probability in probabilities.items()
-            if probability >= self.calibration.threshold(span.kind)
-        ]
-        for *_, span in sorted(accepted):
-            inside = slice(span.start, span.end)
-            if not is_base[inside].all() and not is_added[inside].any():
-                is_added[inside] = True
-                findings.append((*span, False, probabilities[span]))
-        return sorted(findings, key=lambda finding: finding[1:3])
-
 
 def fit_detector(
     examples: DataFrame,
@@ -185,6 +173,20 @@ def _score(proposer: Proposer, model: Model, texts: Sequence[str]) -> Iterator[t
         yield from ((*candidate, logit) for candidate, logit in zip(chunk, logits.tolist()))
 
 
+def _select(text: str, base: dict[Span, float | None], accepted: dict[Span, float]) -> list[tuple]:
+    """All base spans and the accepted ones that add to them, given each one's probability."""
+    findings = [(*span, True, probability) for span, probability in base.items()]
+    is_base, is_added = np.zeros((2, len(text)), bool)
+    for span in base:
+        is_base[span.start : span.end] = True
+    for span in sorted(accepted, key=lambda span: (-accepted[span], span.start - span.end, span)):
+        inside = slice(span.start, span.end)
+        if not is_base[inside].all() and not is_added[inside].any():
+            is_added[inside] = True
+            findings.append((*span, False, accepted[span]))
+    return sorted(findings, key=lambda finding: finding[1:3])
+
+
 def _labelled(
     examples: DataFrame, describe: Callable[[Sequence[str]], Iterator[tuple]], value: pa.DataType
 ) -> DataFrame:
