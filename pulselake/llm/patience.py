@@ -54,8 +54,5 @@ def _anchors(lefts: dict, rights: dict) -> list[Pair]:
     """
     repeats = {word: max(len(lefts[word]), len(rights[word])) for word in lefts if word in rights}
     fewest = min(repeats.values(), default=1)
-    return sorted(
-        pair for word in repeats if repeats[word] == fewest for pair in zip(
-            lefts[word], rights[word]
-        )
-    )
+    rarest = (word for word in repeats if repeats[word] == fewest)
+    return sorted(pair for word in rarest for pair in zip(lefts[word], rights[word]))

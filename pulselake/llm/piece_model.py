@@ -60,11 +60,8 @@ class PieceModel:
 
     def merge_pieces(self) -> dict[str, int]:
         """The id of each piece that takes part in merges."""
-        return {
-            piece: number for number, piece in enumerate(
-                self.pieces
-            ) if self.types[number] == NORMAL
-        }
+        numbered = enumerate(self.pieces)
+        return {piece: number for number, piece in numbered if self.types[number] == NORMAL}
 
     def byte_pieces(self) -> dict[int, int]:
         """The id of each byte's piece, which is spelled like ``<0x0A>``."""

@@ -1,9 +1,13 @@
 """The corpus pipeline on documents with one planted case for each stage."""
 
+from contextlib import nullcontext
+
+import pytest
 import sentencepiece
 
 import corpus_pipeline
 from pulselake.llm import queries
+from tests.faults import losing_shuffle_output
 from tests.llm.corpus import DOCUMENTS, by_id, edited, prose, with_clashing_columns
 
 
@@ -17,7 +21,8 @@ def write_tables(spark, folder, rows, labels, items):
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
 
 
-def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
+@pytest.mark.parametrize("conditions", [nullcontext, losing_shuffle_output])
+def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, conditions):
     clean = {number: prose(number, 200) for number in range(40)} | {None: prose(40, 50), 41: " "}
     # The insult is made up for the test.
     toxic = {
@@ -30,7 +35,8 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     rows = [*clean.items(), *toxic.items(), *copies, *others]
     write_tables(spark, tmp_path, rows, labels, [(1, question)])
 
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    with conditions(spark):
+        result = corpus_pipeline.run(spark, str(tmp_path))
     library = sentencepiece.SentencePieceProcessor(queries.tokenizer_file(queries.PIECE_MODEL))
     assert result.count() == len(clean)
     assert {doc_id: row.ids for doc_id, row in by_id(result).items()} == {
