@@ -19,6 +19,9 @@ REPORTS = {
     "near-duplicates": queries.near_duplicates,
     "toxicity": queries.toxicity_scores,
     "token-counts": queries.token_counts,
+    "near-duplicate-embeddings": queries.near_duplicate_embeddings,
+    "infilling": queries.infilling_examples,
+    "hard-negatives": queries.hard_negatives,
 }
 
 

@@ -1,8 +1,9 @@
 """Ready-made corpus reports over a folder of ``<table>.parquet`` exports.
 
 The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``benchmark`` (item_id,
-text) and ``pages`` (page_id, url, html). Each report has one row per input row. It gives digests in
-place of bulky outputs, so that two runs or two implementations are cheap to compare.
+text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label). Each report but
+that of hard negatives has one row per input row. It gives digests in place of bulky outputs, so
+that two runs or two implementations are cheap to compare.
 """
 
 import os
@@ -14,7 +15,10 @@ from pyspark.sql import functions as F
 from pulselake.llm import personal_data, secret_scan
 from pulselake.llm.batches import text_or_empty
 from pulselake.llm.decontamination import find_contamination
+from pulselake.llm.embedding_dedup import near_vectors
 from pulselake.llm.exact_dedup import SAME_BUT_FOR_WHITE_SPACE, exact_copies
+from pulselake.llm.fill_in_middle import fill_in_middle, restore
+from pulselake.llm.hard_negatives import mine_hard_negatives
 from pulselake.llm.licenses import find_licenses
 from pulselake.llm.near_dedup import near_copies
 from pulselake.llm.piece_model import PieceModel
@@ -30,6 +34,7 @@ from pulselake.plans.reuse import scratch_folder
 PIECE_MODEL = "piece_bpe_32k.model"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+ANCHOR_EVERY = 50
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -165,6 +170,36 @@ def token_counts(
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of links with a cosine from 0.95, and the component that they form."""
+    return near_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def infilling_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the example and of its undoing."""
+    docs = read_table(spark, sf_dir, "documents")
+    examples = docs.select("doc_id", fill_in_middle("text", F.col("doc_id")).alias("example"))
+    return examples.select(
+        "doc_id",
+        F.col("example.n_units").alias("n"),
+        "example.form",
+        "example.prefix_chars",
+        "example.middle_chars",
+        F.sha2("example.output", 256).alias("output_sha256"),
+        F.sha2(restore("example.output", F.col("example.form")), 256).alias("restored_sha256"),
+    )
+
+
+def training_triples(embeddings: DataFrame, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """Positives and hard negatives, among all rows, of those whose id ``anchor_every`` divides."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
+def hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ``training_triples`` of the folder's embeddings."""
+    return training_triples(read_table(spark, sf_dir, "embeddings"))
+
+
 def _span_report(
     docs: DataFrame,
     detector: Detector,
