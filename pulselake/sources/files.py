@@ -1,12 +1,26 @@
 """The few file-system calls that DataFrames lack, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from functools import cache
+
+from py4j.java_gateway import JavaClass, JVMView
+from pyspark.sql import DataFrame, SparkSession
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, hidden ones included."""
     file_system, path = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    utilities = _java_class(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    return _as_strings(spark, utilities.stat2Paths(file_system.globStatus(path)))
+
+
+def scanned_by(scan: DataFrame) -> list[str]:
+    """The files that Spark listed for a frame, handed over at once and not one call for each."""
+    return _as_strings(scan.sparkSession, scan._jdf.inputFiles())
+
+
+def bytes_scanned_by(scan: DataFrame) -> int:
+    """The size of the files behind a frame that is nothing but a scan, from Spark's own listing."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def size(spark: SparkSession, file_or_folder: str) -> int:
@@ -28,5 +42,17 @@ def touch(spark: SparkSession, file: str) -> None:
 
 
 def _locate(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _as_strings(spark: SparkSession, paths: object) -> list[str]:
+    if paths is None:
+        return []
+    joined = _java_class(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)

@@ -4,21 +4,26 @@ An upsert only appends its rows, as *update files* beside the partitions' other
 follows the batch and not the table. A read picks the newest version of just those keys that have
 updates. Once a partition has gathered many or large update files, it is compacted.
 
-Every change is a single Spark write, which survives lost executors and can be repeated after a
-stop. Plain Parquet has no transactions, though: a table takes one writer at a time, and readers
-see the files of an upsert arrive one by one.
+Every change is a single Spark write, which survives lost executors, can be repeated after a stop
+and shows whole or not at all (:mod:`pulselake.sources.table_files`). No file is changed or removed,
+so a frame that was read stays as it was, whatever is loaded or compacted meanwhile. A table takes
+one writer at a time.
 """
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulselake.plans.bloom import GroupedBloomFilter
 from pulselake.plans.ordering import keep_first
 from pulselake.plans.reuse import checkpointed
-from pulselake.sources import files
+from pulselake.sources import files, table_files
+from pulselake.sources.table_files import ADDED, MERGED, UPDATES, Bookmark, TableFiles
 from pulselake.sources.tables import Partitioning, Table, as_ddl
 
 # With a hundred days of history, this makes one day of one bucket about a gigabyte.
@@ -26,19 +31,24 @@ BYTES_PER_USER_BUCKET = 100_000_000_000
 
 _BUCKET_COUNT_MARK = "_user_buckets_"
 
-# Update files are numbered, and their names sort after Spark's own "part-" files. So of two
-# versions that tie, the later one is in the file with the greater name.
-_UPDATE_PREFIX = "update-"
-_UPDATE_DIGITS = 10
-
 
 @dataclass(frozen=True)
 class UpdateLimits:
-    """When a partition is compacted, and up to how many updated keys a read broadcasts."""
+    """When partitions are compacted, and what a read may broadcast. None of it changes a result.
+
+    Attributes:
+        files_per_partition: So many update files make a partition due for compaction.
+        bytes_per_partition: So do this many bytes of them.
+        broadcast_rows: Up to so many updates, a read broadcasts the hashes of their keys.
+        filter_bytes: Beyond that, the room for the partitions' Bloom filters of updated keys.
+        partitions_per_step: How many partitions a compaction replaces with one write.
+    """
 
     files_per_partition: int = 100
     bytes_per_partition: int = 256_000_000
     broadcast_rows: int = 2_000_000
+    filter_bytes: int = 256_000_000
+    partitions_per_step: int = 2000
 
 
 def user_buckets_for(size: int) -> int:
@@ -48,11 +58,16 @@ def user_buckets_for(size: int) -> int:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables stored under ``root``, each in a folder of its own name."""
+    """The tables stored under ``root``, each in a folder of its own name.
+
+    ``before_commit`` is called whenever a change's files are in place and readers are about to see
+    them. If it raises, they never do.
+    """
 
     spark: SparkSession
     root: str
     limits: UpdateLimits = UpdateLimits()
+    before_commit: Callable[[Table], None] = lambda table: None
 
     @classmethod
     def start(cls, spark: SparkSession, root: str, user_buckets: int = 1) -> Self:
@@ -82,49 +97,74 @@ class Warehouse:
         return bool(files.find(self.spark, self.path(table)))
 
     def read(self, table: Table) -> DataFrame:
-        """A table's current rows with its partition columns.
-
-        Raises if the table does not exist, or if a compaction has not finished, because partitions
-        may then be missing.
-        """
-        return self._resolved(table, self._versions(table))
+        """A table's current rows with its partition columns. Raises if it does not exist."""
+        listing = self._files(table)
+        return self._resolved(table, listing, listing.read())
 
     def read_buckets_of(self, table: Table, users: DataFrame) -> DataFrame:
         """Like :meth:`read`, but skipping the buckets that hold none of ``users``."""
-        return self._resolved(table, self._versions(table, users))
+        listing = self._files(table)
+        return self._resolved(table, listing, self._in_buckets_of(table, listing.read(), users))
 
     def read_days_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """A table's rows for each user and ``obs_date`` in ``rows``, from only their partitions."""
         user_days = checkpointed(rows.select("user_id", "obs_date").distinct())
-        dates = [day for (day,) in user_days.select("obs_date").distinct().collect()]
-        nearby = self._versions(table, user_days).where(F.col("obs_date").isin(dates))
+        dates = user_days.agg(F.concat_ws(",", F.collect_set(F.unix_date("obs_date")))).first()[0]
+        # One literal for all dates, since each takes several calls to hand over.
+        numbers = F.split(F.lit(dates), ",").try_cast("array<int>")
+        nearby = self._in_buckets_of(table, self._files(table).read(), user_days)
+        nearby = nearby.where(F.array_contains(numbers, F.unix_date("obs_date")))
         wanted = nearby.join(user_days, ["user_id", "obs_date"], "left_semi")
-        return self._newest(table, wanted).drop("_file", "_file_size")
+        return self._shown(table, self._newest(table, wanted))
+
+    def written_after(self, table: Table, write: int) -> DataFrame:
+        """The versions stored since :meth:`last_write` gave ``write``, whether or not they won.
+
+        Only their files are opened. A partition that was compacted since is returned whole.
+        """
+        return self._files(table).read(lambda file: file.write > write).drop("_file")
+
+    def last_write(self, table: Table) -> int:
+        """A number that rises with every change to a table."""
+        return max(table_files.finished_writes(self.spark, self.path(table)))
+
+    def bookmark(self, table: Table) -> Bookmark:
+        """The numbers that a write last noted with a table, or none.
+
+        They are stored in the same step as the rows, so the one job that notes its progress with a
+        table can neither lose nor repeat a write.
+        """
+        noted = table_files.finished_writes(self.spark, self.path(table)).values()
+        return next(filter(None, reversed(noted)), ())
+
+    def unused_files(self, table: Table) -> list[str]:
+        """The files that no new read opens. They may be expired once running reads have ended."""
+        return self._files(table).unused()
 
     def open(self, table: Table) -> DataFrame:
-        """Read a table as its writer: create it if missing, and finish a stopped compaction."""
+        """Read a table as its writer, creating it if it is missing."""
         self.prepare(table)
         return self.read(table)
 
     def prepare(self, table: Table) -> None:
-        """Do what :meth:`open` does before it reads."""
+        """Create a table without rows unless it exists."""
         if not self.has(table):
             files.touch(self.spark, f"{self.path(table)}/_SUCCESS")
-        for staging in self._interrupted_swaps(table):
-            self._swap_partitions(table, self._read_folder(table, staging))
-            files.touch(self.spark, f"{staging}/_SWAPPED_IN")
 
     def create(self, table: Table, rows: DataFrame) -> None:
         """Write a new table. Raises if it exists already."""
-        self._writer(table, rows).parquet(self.path(table), "errorifexists")
+        writer = self._arranged(table, rows).write.partitionBy(*self._folder_columns(table))
+        writer.parquet(self.path(table), "errorifexists")
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, bookmark: Bookmark = ()) -> None:
         """Add rows whose keys are known to be new."""
-        self._writer(table, rows).parquet(self.path(table), "append")
+        self._write(table, self._arranged(table, rows), ADDED, bookmark)
 
     def lacking(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose keys the table lacks. Only their partitions are read."""
-        stored = self.open(table)
+        if not self.has(table):
+            return rows
+        stored = self.read(table)
         if level := table.partitioning:
             # Dates or id blocks, so the calendar or the number of blocks bounds this list.
             wanted = [value for (value,) in rows.select(level.derive()).distinct().collect()]
@@ -135,82 +175,77 @@ class Warehouse:
         """Add those of ``rows``, one per key, that the table lacks. Stored rows never change."""
         self.append(table, self.lacking(table, rows))
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def upsert(self, table: Table, rows: DataFrame, bookmark: Bookmark = ()) -> None:
         """Merge ``rows``, one per key, into a partitioned table without reading its rows.
 
         Partitions that earlier upserts have brought to their limits are compacted afterwards.
         """
-        self.prepare(table)
-        backlog = self._backlog(table, self._versions(table))
-        last_file, any_is_due = backlog.agg(F.max("last_file"), F.max("is_due")).first()
-        number = int(last_file.split("-")[1]) + 1 if last_file else 1
-        name = f"{_UPDATE_PREFIX}{number:0{_UPDATE_DIGITS}}"
-        writer = self._writer(table, rows).option("mapreduce.output.basename", name)
-        writer.parquet(self.path(table), "append")
-        if any_is_due:
-            self.compact(table, only_due=True)
-
-    def compact(self, table: Table, only_due: bool = False) -> None:
-        """Rewrite the partitions that have update files, or only those at their limits.
-
-        One range shuffle on the whole key serves both the merge and the file layout: tasks stay
-        even whichever user or day is hot, and each writes one sorted run.
+        limits = self.limits.files_per_partition, self.limits.bytes_per_partition
+        due = self._files(table).partitions_at(*limits) if self.has(table) else ()
+        self._write(table, self._arranged(table, rows), UPDATES, bookmark)
+        if due:
+            self.compact(table, due)
+
+    def compact(self, table: Table, partitions: Collection[str] | None = None) -> None:
+        """Give one version per key to the partitions that have updates, or to those named.
+
+        It goes in steps, so a rerun after a stop continues with the partitions that are left.
         """
-        self.prepare(table)
-        folders = self._folder_columns(table)
-        stored = self._versions(table)
-        chosen = self._backlog(table, stored).where("is_due = true" if only_due else "files > 0")
-        if folders and not chosen.isEmpty():
-            is_chosen = [F.col(name) == F.col(f"_{name}") for name in folders]
-            rivals = stored.join(F.broadcast(chosen), is_chosen, "left_semi")
-            rivals = rivals.repartitionByRange(*self._full_key(table))
-            self._swap_partitions(table, self._newest(table, rivals))
-
-    def _versions(self, table: Table, users: DataFrame | None = None) -> DataFrame:
-        """Every stored version of a table's rows, or of those in the buckets of ``users``."""
-        if self._interrupted_swaps(table):
-            raise RuntimeError(f"a compaction of {table.name} is unfinished; wait, or rerun it")
-        stored = self._read_folder(table, self.path(table))
-        if users is None or not self._is_bucketed(table):
+        listing = self._files(table)
+        chosen = sorted(listing.update_counts() if partitions is None else partitions)
+        for step in batched(chosen, self.limits.partitions_per_step):
+            self._merge(table, listing, set(step))
+
+    def _merge(self, table: Table, listing: TableFiles, partitions: set[str]) -> None:
+        # One range shuffle on the whole key serves both the merge and the file layout: tasks stay
+        # even whichever user or day is hot, and each writes one sorted run. Withdrawn rows stay,
+        # or else a partition might get no file to supersede its others.
+        rivals = listing.read(lambda file: file.partition in partitions)
+        merged = self._newest(table, rivals.repartitionByRange(*self._full_key(table)))
+        self._write(table, merged.select(*self._stored_columns(table)), MERGED)
+
+    def _write(self, table: Table, arranged: DataFrame, kind: str, bookmark: Bookmark = ()) -> None:
+        with table_files.new_write(self.spark, self.path(table), kind, bookmark) as name:
+            writer = arranged.write.partitionBy(*self._folder_columns(table))
+            writer.option("mapreduce.output.basename", name).parquet(self.path(table), "append")
+            self.before_commit(table)
+
+    def _files(self, table: Table) -> TableFiles:
+        schema, depth = as_ddl(self._stored_columns(table)), len(self._folder_columns(table))
+        return TableFiles(self.spark, self.path(table), schema, depth)
+
+    def _in_buckets_of(self, table: Table, stored: DataFrame, users: DataFrame) -> DataFrame:
+        if not self._is_bucketed(table):
             return stored
         buckets = users.select(self._user_bucket()).distinct().collect()
         return stored.where(F.col("user_bucket").isin([bucket for (bucket,) in buckets]))
 
-    def _backlog(self, table: Table, stored: DataFrame) -> DataFrame:
-        """For each partition with update files: how many, the last, and whether it ``is_due``."""
-        folders = [F.col(name).alias(f"_{name}") for name in self._folder_columns(table)]
-        updates = stored.where(_is_update()).select(*folders, "_file", "_file_size").distinct()
-        is_due = (F.count("*") >= self.limits.files_per_partition) | (
-            F.sum("_file_size") >= self.limits.bytes_per_partition
-        )
-        return updates.groupBy(updates.columns[:-2]).agg(
-            F.count("*").alias("files"), F.max("_file").alias("last_file"), is_due.alias("is_due")
-        )
-
-    def _resolved(self, table: Table, stored: DataFrame) -> DataFrame:
+    def _resolved(self, table: Table, listing: TableFiles, stored: DataFrame) -> DataFrame:
         """One row per key. Only rows that an update may replace are shuffled.
 
         Those are found by a hash of the key while the updates are few enough to broadcast, and
-        else by their partition. A hash that collides merely shuffles one row more.
+        else by their partition's Bloom filter. A false match merely shuffles one row more.
         """
-        updates = stored.where(_is_update())
-        count = updates.count()
-        if not count:
-            return stored.drop("_file", "_file_size")
-        is_few = count <= self.limits.broadcast_rows
-        mark = F.xxhash64(*(table.key if is_few else self._folder_columns(table)))
-        marks = F.broadcast(updates.select(mark.alias("_mark")).distinct())
-        marked = stored.withColumn("_mark", mark)
-        contested = self._newest(table, marked.join(marks, "_mark", "left_semi"))
-        rows = marked.join(marks, "_mark", "left_anti").unionByName(contested)
-        return rows.drop("_mark", "_file", "_file_size")
+        if not listing.update_counts():
+            return self._shown(table, stored)
+        updates = stored.where(table_files.is_update())
+        if updates.count() <= self.limits.broadcast_rows:
+            marks = F.broadcast(updates.select(F.xxhash64(*table.key).alias("_mark")))
+            is_marked = F.xxhash64(*table.key) == F.col("_mark")
+            contested, others = (stored.join(marks, is_marked, how) for how in ("semi", "anti"))
+        else:
+            folders, room = self._folder_columns(table), self.limits.filter_bytes
+            contested, others = GroupedBloomFilter(updates, folders, table.key, room).split(stored)
+        return self._shown(table, others.unionByName(self._newest(table, contested)))
 
     def _newest(self, table: Table, rivals: DataFrame) -> DataFrame:
         newest_first = [F.desc(column) for column in (*table.version, "_file")]
-        rows = keep_first(rivals, self._full_key(table), newest_first)
+        return keep_first(rivals, self._full_key(table), newest_first)
+
+    def _shown(self, table: Table, rows: DataFrame) -> DataFrame:
         if "is_withdrawn" in table.bookkeeping:
             rows = rows.where("is_withdrawn IS NOT TRUE")
-        return rows
+        return rows.selectExpr(*self._stored_columns(table))
 
     def _full_key(self, table: Table) -> list[str]:
         return list(dict.fromkeys([*self._folder_columns(table), *table.key]))
@@ -234,54 +269,14 @@ class Warehouse:
         folders = {level.column: level.sql_type for level in self._partitionings(table)}
         return {**table.columns, **table.bookkeeping, **folders}
 
-    def _read_folder(self, table: Table, folder: str) -> DataFrame:
-        """All versions of all rows, with the name and the size of the file that each is in."""
-        columns = self._stored_columns(table)
-        return (
-            self.spark.read.schema(as_ddl(columns))
-            .parquet(folder)
-            .select(
-                *columns,
-                F.col("_metadata.file_name").alias("_file"),
-                F.col("_metadata.file_size").alias("_file_size"),
-            )
-        )
-
-    def _conform(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Select the stored columns. Only version and bookkeeping columns may be absent."""
+    def _arranged(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored columns in file order. Only version and bookkeeping columns may be absent."""
         absent = {*table.version, *table.bookkeeping} - set(rows.columns)
         columns = [
-            (F.lit(None) if name in absent else F.col(name)).cast(sql_type).alias(name)
+            f"CAST({'NULL' if name in absent else name} AS {sql_type}) AS {name}"
             for name, sql_type in {**table.columns, **table.bookkeeping}.items()
         ]
         folders = {level.column: level.derive() for level in self._partitionings(table)}
-        return rows.select(*columns).withColumns(folders)
-
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing splits a large partition over many tasks and packs small ones together.
-        folders = self._folder_columns(table)
-        arranged = self._conform(table, rows).hint("rebalance", *folders)
-        arranged = arranged.sortWithinPartitions(*folders, *(table.key or table.columns))
-        return arranged.write.partitionBy(*folders)
-
-    def _swap_partitions(self, table: Table, rows: DataFrame) -> None:
-        writer = rows.select(*self._stored_columns(table)).write
-        writer = writer.partitionBy(*self._folder_columns(table))
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self.path(table), mode="overwrite")
-
-    def _interrupted_swaps(self, table: Table) -> list[str]:
-        """The folders of compactions that were fully written when their application was killed.
-
-        Spark stages new partitions in a hidden folder, marks that complete, and then drops each
-        old partition before it moves the new one in. A kill in between leaves the only copy of a
-        partition in the staging folder, and a plain rerun would lose its stored rows.
-        """
-        markers = files.find(self.spark, f"{self.path(table)}/.spark-staging-*/_SUCCESS")
-        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return [folder for folder in folders if not files.find(self.spark, f"{folder}/_SWAPPED_IN")]
-
-
-def _is_update() -> Column:
-    return F.col("_file").startswith(_UPDATE_PREFIX)
+        spread = rows.selectExpr(*columns).withColumns(folders).hint("rebalance", *folders)
+        return spread.sortWithinPartitions(*folders, *(table.key or table.columns))

@@ -2,10 +2,12 @@
 
 import json
 from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import numpy as np
@@ -113,11 +115,11 @@ def stopping(method: str, table: Table, after: bool = False) -> AbstractContextM
     """Within the block, stop any job just before or just ``after`` one kind of write."""
     write = getattr(Warehouse, method)
 
-    def interrupted(warehouse, target, rows):
+    def interrupted(warehouse, target, *args, **kwargs):
         if target is not table:
-            return write(warehouse, target, rows)
+            return write(warehouse, target, *args, **kwargs)
         if after:
-            write(warehouse, target, rows)
+            write(warehouse, target, *args, **kwargs)
         raise Stop
 
     return patch.object(Warehouse, method, interrupted)
@@ -129,6 +131,18 @@ def data_files(folder: str) -> dict[str, int]:
     return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in files}
 
 
+def expire(files: Iterable[str]) -> None:
+    """Remove a test's own files, as the owner of a warehouse does with its unused ones."""
+    for file in files:
+        Path(unquote(urlparse(file).path)).unlink()
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_duckdb(snapshot: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(snapshot).glob("*.parquet"):
