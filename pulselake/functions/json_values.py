@@ -28,6 +28,7 @@ _DECIMAL_TEXT = r'\A" *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *"\z'
 _INTEGER_TEXT = r'\A" *[+-]?\d++ *"\z'
 _HUGE_NUMBER = r"[eE]\+?\d{3}|(?<!\d)\d{210}"
 _BLANK = r'\A(?:-?0(?:\.0+)?|null|false|""|\[\]|\{\})\z'
+_STRING_REST = r'((?:[^"\\]++|\\.)*+")'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -78,15 +79,24 @@ def unwrapped(text: Column) -> Column:
     return F.when(is_quoted(text), parse(text, "string")).otherwise(text)
 
 
-def decoded(text: Column) -> Column:
-    """The compact JSON that raw text stands for, once a JSON string has been unwrapped."""
-    return bind(unwrapped(text), compact)
+def decoded(text: Column, *, repeats: bool = False) -> Column:
+    """The compact JSON that raw text stands for, once a JSON string has been unwrapped.
 
+    With ``repeats``, a container that repeats a member name somewhere is given as it is spelled.
+    """
+
+    def despite_repeats(content: Column) -> Column:
+        as_spelled = F.when(_may_repeat_validly(content), F.regexp_replace(content, r"\A\s+", ""))
+        return F.coalesce(compact(content), as_spelled)
+
+    return bind(unwrapped(text), despite_repeats if repeats else compact)
 
-def members(text: Column, *, unwrap: bool = False) -> Column:
+
+def members(text: Column, *, unwrap: bool = False, repeats: bool = False) -> Column:
     """Map an object's member names to their JSON text; null for anything but a valid object.
 
-    With ``unwrap``, a JSON string that holds an object counts as that object.
+    With ``unwrap``, a JSON string that holds an object counts as that object. With ``repeats``, so
+    does one that repeats a name at any depth, and the last member of a name is taken.
 
     Nine readings in ten look like ``{"value": 61}`` or ``{"steps": 0, "level": "idle"}``. Those
     are cut at their punctuation, which costs a fraction of starting a JSON parser for each.
@@ -96,32 +106,43 @@ def members(text: Column, *, unwrap: bool = False) -> Column:
     cut = F.when(text.contains(","), F.create_map(*first, *second)).otherwise(
         F.create_map(*_cut_member(text))
     )
-    parsed = bind(unwrapped(text), _parsed_members) if unwrap else _parsed_members(text)
+    of_text = _last_members if repeats else _parsed_members
+    parsed = bind(unwrapped(text), of_text) if unwrap else of_text(text)
     return F.when(text.rlike(_SMALL_OBJECT), cut).otherwise(parsed)
 
 
-def last_member_wins(text: Column) -> Column:
-    """Rewrite an object that repeats a top-level name with only the last member of that name.
+def _may_repeat_validly(text: Column) -> Column:
+    """Whether raw text has room for a repeated name, and is one valid value if that is allowed."""
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    is_whole = F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1) == seal
+    return text.contains("{") & text.contains(",") & is_whole
+
 
-    :func:`parse` then accepts it. Any other text is returned as it is.
+def _last_members(text: Column) -> Column:
+    """Where :func:`parse` refuses an object, read it with the parser that allows repeated names.
+
+    That one gives a string without its quotes, like a number. So each string is first marked with
+    an escaped quote at its start.
     """
-    seal = F.xxhash64(text).cast("string")
+    marked = F.regexp_replace(text, f'"{_STRING_REST}', r'"\\"$1')
+    entries = F.map_entries(F.from_json(marked, "map<string,string>", _STRICT_JSON))
+
+    def unmarked(entry: Column) -> Column:
+        value = keep_numbers(F.coalesce(entry["value"], F.lit("null")), may_overflow(text))
+        string = F.to_json(F.substr(value, F.lit(2)).cast("variant"))
+        other = F.regexp_replace(value, rf'"\\"{_STRING_REST}', '"$1')
+        name = F.substr(entry["key"], F.lit(2))
+        return F.struct(name, F.when(value.startswith('"'), string).otherwise(other))
+
+    def last_of_each(found: Column) -> Column:
+        def is_last(entry: Column, at: Column) -> Column:
+            return ~F.array_contains(F.slice(found["key"], at + 2, F.size(found)), entry["key"])
+
+        return F.map_from_entries(F.transform(F.filter(found, is_last), unmarked))
 
-    def rewrite(items: Column) -> Column:
-        entries, names = F.map_entries(F.get(items, 0)), F.map_keys(F.get(items, 0))
-        last = F.filter(
-            entries,
-            lambda one, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), one["key"]),
-        )
-        is_whole = F.map_contains_key(F.get(items, 1), seal)
-        repeats = F.size(F.array_distinct(names)) < F.size(names)
-        rewritten = keep_numbers(F.to_json(F.map_from_entries(last)), may_overflow(text))
-        return F.when(is_whole & repeats, rewritten)
-
-    sealed = F.concat(F.lit("["), unwrapped(text), F.lit(',{"'), seal, F.lit('":0}]'))
-    items = F.from_json(sealed, "array<map<string,variant>>", _STRICT_JSON)
-    may_repeat = text.contains(",") & ~text.rlike(_SMALL_OBJECT)
-    return F.coalesce(F.when(may_repeat, bind(items, rewrite)), text)
+    refused = F.when(_may_repeat_validly(text), bind(entries, last_of_each))
+    return F.coalesce(_parsed_members(text), refused)
 
 
 def _cut_member(text: Column) -> tuple[Column, Column]:

@@ -1,28 +1,32 @@
 """Operators that walk a JSON document to any depth.
 
 No Spark expression can recurse, so where the depth is unknown they run in Python, on Arrow batches
-and one document at a time. Spark's own parser still decides which documents are valid.
+and one document at a time. They take every valid document, also one that Spark's parser refuses
+for its depth or for a repeated name, and pass over nulls and malformed texts.
 """
 
 import json
 import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
+from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions import json_values
+from pulselake.functions.json_tokens import MalformedJson, content, tokens
 
 # Where a new word starts inside a camelCase name.
 _WORD_START = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=.)(?=[A-Z][a-z])", re.DOTALL)
 
-# Half of a surrogate pair is valid in JSON but not in UTF-8. The group matches what is harmless.
-_LONE_SURROGATE = re.compile(r"(?i)\\(?:(\\|ud[89ab]..\\ud[c-f]..)|ud[89a-f]..)")
-
-# Python writes a number beyond a double as Infinity, which is not JSON. The group matches strings.
-_INFINITY = re.compile(r'("(?:[^"\\]++|\\.)*+")|Infinity')
+_WORD_LEAVES = {
+    "true": ("boolean", None, "true"),
+    "false": ("boolean", None, "false"),
+    "null": ("null", None, None),
+}
 
 _LEAVES = "array<struct<leaf_path:string,leaf_kind:string,leaf_number:double,leaf_text:string>>"
 _ARROW_LEAF = pa.struct(
@@ -40,12 +44,14 @@ _ARROW_RENAMED = pa.struct(
 
 
 def leaves(documents: DataFrame, json_column: str, keep: Sequence[str]) -> DataFrame:
-    """One row per leaf of valid JSON objects or arrays, under a path such as ``a.b[0].c``."""
+    """One row per leaf of JSON objects or arrays, under a path such as ``a.b[0].c``.
+
+    Leaves that share a path all stay, also those of a repeated name.
+    """
 
     @F.arrow_udf(_LEAVES)
     def list_leaves(texts: pa.Array) -> pa.Array:
-        found = [list(_leaves_of(document)) for document in _decoded(texts, parse_int=float)]
-        return pa.array(found, pa.list_(_ARROW_LEAF))
+        return pa.array(_of_valid(_leaves_of, texts), pa.list_(_ARROW_LEAF))
 
     return documents.select(*keep, F.inline(list_leaves(json_column)))
 
@@ -110,75 +116,107 @@ def rename_members(
     keep: Sequence[str],
     rename: Callable[[str], str] = snake_case,
 ) -> DataFrame:
-    """Rewrite every member name of valid JSON documents; of two equal names the later one wins.
+    """Rewrite every member name of JSON documents; of two equal names the later one wins.
 
     Returns the new document with the list of its distinct names and the number of its members.
+    Values keep their spelling.
     """
 
-    @F.arrow_udf(_RENAMED)
+    @F.arrow_udf(f"array<{_RENAMED}>")
     def rewrite(texts: pa.Array) -> pa.Array:
-        new_name = cache(rename)
-        renamed = _decoded(
-            texts, object_pairs_hook=lambda pairs: {new_name(name): value for name, value in pairs}
-        )
-        return pa.array([_with_names(document) for document in renamed], _ARROW_RENAMED)
+        @cache
+        def new_name(quoted: str) -> _Name:
+            name = rename(content(quoted))
+            return _Name(name, f"{json.dumps(name)}:")
+
+        found = _of_valid(lambda text: [_spelled(_renamed(text, new_name))], texts)
+        return pa.array(found, pa.list_(_ARROW_RENAMED))
 
-    return documents.select(*keep, rewrite(json_column).alias("new")).select(*keep, "new.*")
+    return documents.select(*keep, F.inline(rewrite(json_column)))
 
 
-def _decoded(texts: pa.Array, **options: Callable) -> Iterator:
-    """Parse each text, with a question mark for a lone surrogate, as Spark's parser has it."""
-    decoder = json.JSONDecoder(**options)
+class _Name(NamedTuple):
+    name: str
+    spelling: str
+
+
+def _of_valid(walk: Callable[[str], list], texts: pa.Array) -> Iterator[list]:
     for text in texts.to_pylist():
-        yield decoder.decode(_LONE_SURROGATE.sub(lambda found: found[0] if found[1] else "?", text))
+        try:
+            yield walk(text or "")
+        except MalformedJson:
+            yield []
 
 
 def _refusal_reason(text: str) -> str:
-    repeats = []
+    names, repeats = [set()], False
     try:
-        json.loads(
-            text,
-            object_pairs_hook=lambda pairs: repeats.append(len(dict(pairs)) < len(pairs)),
-            parse_int=str,
-            parse_constant=int,
-        )
-    except RecursionError:
-        return "beyond_limits"
-    except ValueError:
+        for name, token in tokens(text):
+            if name:
+                repeats |= content(name) in names[-1]
+                names[-1].add(content(name))
+            if token is None:
+                names.pop()
+            elif token in "[{":
+                names.append(set())
+    except MalformedJson:
         return "malformed"
-    return "repeated_member" if any(repeats) else "beyond_limits"
-
-
-def _leaves_of(document: dict | list) -> Iterator[tuple[str, str, float | None, str | None]]:
-    pending = [("", document)]
+    return "repeated_member" if repeats else "beyond_limits"
+
+
+def _leaves_of(text: str) -> list[tuple[str, str, float | None, str | None]]:
+    """Only leaves get a whole path, so a deep document costs no more than what it gives."""
+    found, steps, enclosing = [], [], []
+    for name, token in tokens(text):
+        if token is None:
+            enclosing.pop()
+            continue
+        if enclosing:
+            depth, indices = enclosing[-1]
+            step = ("." if depth else "") + content(name) if name else f"[{next(indices)}]"
+            steps[depth:] = [step] if step else []
+        if token in "[{":
+            enclosing.append((len(steps), count()))
+        elif enclosing:
+            found.append(("".join(steps), *_leaf(token)))
+    return found
+
+
+def _leaf(token: str) -> tuple[str, float | None, str | None]:
+    if token[0] == '"':
+        return "string", None, content(token)
+    return _WORD_LEAVES.get(token) or ("number", float(token), None)
+
+
+def _renamed(text: str, new_name: Callable[[str], _Name]) -> list:
+    """A list of the one document, whose objects have their new names and whose scalars are text."""
+    enclosing = [[]]
+    for name, token in tokens(text):
+        if token is None:
+            enclosing.pop()
+            continue
+        node = {} if token == "{" else [] if token == "[" else token
+        if name:
+            enclosing[-1][new_name(name)] = node
+        else:
+            enclosing[-1].append(node)
+        if node is not token:
+            enclosing.append(node)
+    return enclosing[0]
+
+
+def _spelled(pending: list) -> tuple[str, str, int]:
+    """The text of what :func:`_renamed` gave, its distinct names, and its number of members."""
+    pieces, names = [], []
     while pending:
-        path, node = pending.pop()
-        match node:
-            case float():
-                yield path, "number", node, None
-            case dict():
-                prefix = f"{path}." if path else ""
-                pending += [(prefix + name, child) for name, child in node.items()]
-            case list():
-                pending += [(f"{path}[{index}]", child) for index, child in enumerate(node)]
+        match node := pending.pop():
             case str():
-                yield path, "string", None, node
-            case bool():
-                yield path, "boolean", None, str(node).lower()
-            case None:
-                yield path, "null", None, None
-
-
-def _with_names(document: object) -> tuple[str, str, int]:
-    names, pending = [], [document]
-    while pending:
-        node = pending.pop()
-        if isinstance(node, dict):
-            names += node
-            pending += node.values()
-        elif isinstance(node, list):
-            pending += node
-    text = json.dumps(document, separators=(",", ":"))
-    if "Infinity" in text:
-        text = _INFINITY.sub(lambda found: found[1] or "1e999", text)
-    return text, ",".join(sorted(set(names))), len(names)
+                pieces.append(node)
+            case list():
+                inside = [piece for item in node for piece in (",", item)]
+                pending += reversed(["[", *inside[1:], "]"])
+            case dict():
+                names += [key.name for key in node]
+                inside = [piece for key in node for piece in (",", key.spelling, node[key])]
+                pending += reversed(["{", *inside[1:], "}"])
+    return "".join(pieces), ",".join(sorted(set(names))), len(names)

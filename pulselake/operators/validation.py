@@ -8,7 +8,7 @@ own check, which gives ``rejected`` or ``check_error``.
 
 import json
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import Any
@@ -21,6 +21,7 @@ from pulselake.functions import json_values
 from pulselake.plans.reuse import with_costly_column
 
 Check = Callable[[Any], tuple[bool, str | None]]
+ColumnCheck = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,10 @@ class Rule:
             an object's member ``rule_key``, else its member ``value``, else its only member.
         check: A function from the parsed value to ``(is_valid, reason)``. It must depend on
             nothing but the value, since equal values are checked once per batch.
+        column_check: The same without Python, and applied before ``check``: a function from the
+            value's JSON text, as ``json_values`` reads it, to null for a valid value, a
+            :func:`rejection` or a :func:`check_error`. Spark cannot confine an exception to its
+            row, so it has to use the ``try_`` forms of whatever may fail.
     """
 
     data_type: str
@@ -49,6 +54,17 @@ class Rule:
     expected_types: list[str] | None = None
     json_path: str | None = None
     check: Check | None = None
+    column_check: ColumnCheck | None = None
+
+
+def rejection(reason: Column | str) -> Column:
+    """What a column check gives for a value that it does not accept."""
+    return F.struct(F.lit("rejected").alias("code"), F.lit(reason).alias("message"))
+
+
+def check_error(reason: Column | str) -> Column:
+    """What a column check gives for a value that it cannot judge."""
+    return F.struct(F.lit("check_error").alias("code"), F.lit(reason).alias("message"))
 
 
 # Plausible ranges of the six main daily figures.
@@ -86,10 +102,18 @@ def validate(observations: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
     ``error_code``, ``error_message``, ``checked_number`` and ``broken_bound``.
     """
     is_ruled = F.col("data_type").isin(ruled_types(rules))
-    verdicts = _judged(_with_listed_rule(observations, rules), is_ruled)
+    has_paths = any(rule.json_path for rule in rules)
+    verdicts = _judged(_with_listed_rule(observations, rules), is_ruled, has_paths)
+    objections = [
+        F.when(_is_due([position]), rule.column_check(F.col("checked")))
+        for position, rule in enumerate(rules)
+        if rule.column_check
+    ]
+    if objections:
+        verdicts = _with_objection(verdicts, F.coalesce(*objections))
     checks = {position: rule.check for position, rule in enumerate(rules) if rule.check}
     if checks:
-        verdicts = _with_checks_applied(verdicts, checks)
+        verdicts = _with_objection(verdicts, _python_objection(checks))
     return _published(verdicts, observations.columns)
 
 
@@ -143,38 +167,43 @@ def _with_listed_rule(observations: DataFrame, rules: Sequence[Rule]) -> DataFra
     return matched.withColumns({name: term(name) for name in _RULE_TERMS})
 
 
-def _with_checked_value(matched: DataFrame, is_ruled: Column) -> DataFrame:
+def _with_checked_value(matched: DataFrame, is_ruled: Column, has_paths: bool) -> DataFrame:
     """Add ``is_malformed``, and ``checked``: the JSON text of the non-null value under the rule."""
-    text, members, found = F.col("document"), F.col("members"), F.col("found")
+    text, members, found = F.col("value_json"), F.col("members"), F.col("found")
+    whole = json_values.decoded(text, repeats=True)
     usual_place = F.coalesce(
         members[F.col("rule_key")],
         members["value"],
         F.when(F.size(members) == 1, F.map_values(members)[0]),
-        json_values.decoded(text),
+        whole,
     )
-    steps = F.split("json_path", r"\.")
-    at_path = F.aggregate(
-        F.slice(steps, 2, F.size(steps)),
-        members[steps[0]],
-        lambda parent, step: json_values.members(parent)[step],
-    )
-    # Well-formed JSON always yields some value here, even if only a JSON null.
-    is_json = members.isNotNull() | json_values.decoded(text).isNotNull()
-    by_path = F.when(is_json, F.coalesce(at_path, F.lit("null")))
-    value = F.when(F.col("json_path") != "", by_path).otherwise(usual_place)
-
-    document = F.when(is_ruled, json_values.last_member_wins(F.col("value_json")))
-    opened = matched.withColumn("document", document)
-    opened = opened.withColumn("members", json_values.members(text, unwrap=True))
+    value = usual_place
+    if has_paths:
+        # Well-formed JSON always yields some value here, even if only a JSON null.
+        is_json = members.isNotNull() | whole.isNotNull()
+        by_path = F.when(is_json, F.coalesce(_at_path(members), F.lit("null")))
+        value = F.when(F.col("json_path") != "", by_path).otherwise(usual_place)
+
+    parsed = json_values.members(text, unwrap=True, repeats=True)
+    opened = matched.withColumn("members", F.when(is_ruled, parsed))
     return with_costly_column(opened, "found", F.when(is_ruled, value)).withColumns(
         {
-            "is_malformed": found.isNull() & F.col("value_json").isNotNull() & is_ruled,
+            "is_malformed": found.isNull() & text.isNotNull() & is_ruled,
             "checked": F.when(F.col("rule_id").isNotNull(), json_values.non_null(found)),
         }
     )
 
 
-def _judged(matched: DataFrame, is_ruled: Column) -> DataFrame:
+def _at_path(members: Column) -> Column:
+    steps = F.split("json_path", r"\.")
+    return F.aggregate(
+        F.slice(steps, 2, F.size(steps)),
+        members[steps[0]],
+        lambda parent, step: json_values.members(parent, repeats=True)[step],
+    )
+
+
+def _judged(matched: DataFrame, is_ruled: Column, has_paths: bool = True) -> DataFrame:
     checked, number = F.col("checked"), F.col("checked_number")
     low, high = F.col("min_value"), F.col("max_value")
     kind, allowed = json_values.kind(checked), F.col("expected_types")
@@ -195,14 +224,20 @@ def _judged(matched: DataFrame, is_ruled: Column) -> DataFrame:
         .when(code == "above_max", F.format_string("%s is over the maximum %s", number, high))
     )
     return (
-        _with_checked_value(matched, is_ruled)
+        _with_checked_value(matched, is_ruled, has_paths)
         .withColumn("checked_number", json_values.number_or_boolean(checked))
         .withColumn("error_code", error_code)
         .withColumns({"broken_bound": broken_bound, "error_message": error_message})
     )
 
 
-def _with_checks_applied(verdicts: DataFrame, checks: dict[int, Check]) -> DataFrame:
+def _is_due(rule_ids: Iterable[int]) -> Column:
+    """Whether a row has a value that has passed everything before these rules' own checks."""
+    has_passed = F.col("error_code").isNull() & F.col("checked").isNotNull()
+    return has_passed & F.col("rule_id").isin(*rule_ids)
+
+
+def _python_objection(checks: dict[int, Check]) -> Column:
     def objection(rule_id: int, value_json: str | None) -> tuple[str, str] | None:
         if value_json is None:
             return None
@@ -217,9 +252,11 @@ def _with_checks_applied(verdicts: DataFrame, checks: dict[int, Check]) -> DataF
         found = map(cache(objection), rule_ids.to_pylist(), values.to_pylist())
         return pa.array(list(found), _ARROW_OBJECTION)
 
-    is_due = F.col("error_code").isNull() & F.col("rule_id").isin(*checks)
-    found = objections("rule_id", F.when(is_due, F.col("checked")))
-    return verdicts.withColumn("objection", found).withColumns(
+    return objections("rule_id", F.when(_is_due(checks), F.col("checked")))
+
+
+def _with_objection(verdicts: DataFrame, objection: Column) -> DataFrame:
+    return verdicts.withColumn("objection", objection).withColumns(
         {
             "error_code": F.coalesce("error_code", "objection.code"),
             "error_message": F.coalesce("error_message", "objection.message"),
