@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pulselake.jobs import (
     analytics,
     backfill,
+    cycles,
+    daily_figures,
     dashboard,
     ingest,
     quality,
@@ -19,6 +21,8 @@ from pulselake.jobs import (
     repairs,
     rollup,
 )
+from pulselake.operators import payload_audit
+from pulselake.operators.cycles import Schedule
 from pulselake.operators.scans import matching
 from pulselake.operators.screening import DEFAULT_DAYS_BACK
 from pulselake.session import build_session
@@ -26,7 +30,13 @@ from pulselake.sources import files, landing, relational, tables
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.sql import run_sql
 from pulselake.sources.warehouse import Warehouse, user_buckets_for
-from pulselake.streaming.ingest import start_analytics_refresh, start_payload_ingest
+from pulselake.streaming.append_only import start_append_only_heart_rate
+from pulselake.streaming.ingest import (
+    start_analytics_refresh,
+    start_cycles,
+    start_daily_restatement,
+    start_payload_ingest,
+)
 from pulselake.streaming.rollups import (
     start_daily_steps,
     start_hourly_heart_rate,
@@ -44,6 +54,8 @@ _log = logging.getLogger(__name__)
 _STREAMS = {
     "ingest": (tables.PAYLOADS, start_payload_ingest),
     "analytics": (tables.OBSERVATION_FEED, start_analytics_refresh),
+    "daily-figures": (tables.OBSERVATION_FEED, start_daily_restatement),
+    "append-only-heart-rate": (tables.OBSERVATION_FEED, start_append_only_heart_rate),
     "heart-rate": (tables.OBSERVATION_FEED, start_hourly_heart_rate),
     "sliding-heart-rate": (tables.OBSERVATION_FEED, start_sliding_heart_rate),
     "steps": (tables.OBSERVATION_FEED, start_daily_steps),
@@ -63,10 +75,13 @@ _OPTIONS = {
     "--end-date": {"type": date.fromisoformat, "required": True, "help": "last UTC date"},
     "--user-id": {"type": int, "help": "look at this user only"},
     "--interval": {"help": "keep running, with a batch every such time, e.g. '1 hour'"},
+    "--minutes": {"type": int, "default": 60, "help": "time between two cycles"},
+    "--keep-running": {"action": "store_true", "help": "go on with each cycle as it falls due"},
     "--files-per-batch": {"type": int, "help": "most files in one batch"},
     "--url": {"required": True, "help": "JDBC URL of the relational store"},
     "--connection": {"type": Path, "help": "JSON file of JDBC options, such as user and password"},
-    "--replace": {"action": "store_true", "help": "empty the relational table first"},
+    "--replace": {"action": "store_true", "help": "replace an existing relational table's rows"},
+    "--column-types": {"help": "types for a new relational table, e.g. 'email VARCHAR(255)'"},
     "--split-column": {"required": True, "help": "numeric or time column to read ranges of"},
     "--parameters": {"type": json.loads, "help": "JSON object of values for :name markers"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print"},
@@ -116,6 +131,28 @@ def _ingest(warehouse: Warehouse, args: Arguments) -> None:
     ingest.run_ingest_cycle(warehouse, payloads, args.as_of, args.days_back, args.max_items)
 
 
+@_command(
+    "cycles", "--source", "--format", "--minutes", "--days-back", "--max-items", "--keep-running"
+)
+def _cycles(warehouse: Warehouse, args: Arguments) -> None:
+    """Run the due cycles of ingest and analytics, each as of its own time."""
+    schedule = Schedule(timedelta(minutes=args.minutes), args.days_back)
+    if args.keep_running:
+        options = {"file_format": args.format, "max_items": args.max_items}
+        start_cycles(args.source, warehouse, schedule, **options).awaitTermination()
+    else:
+        payloads = _landed(warehouse, tables.PAYLOADS, args)
+        cycles.run_due_cycles(warehouse, payloads, args.as_of, schedule, args.max_items)
+
+
+@_command("audit", "--source", "--format", "--days-back", "--output")
+def _audit(warehouse: Warehouse, args: Arguments) -> None:
+    """Publish how the last days' fetches went, and what became of every landed line."""
+    payloads, users = _landed(warehouse, tables.PAYLOADS, args), warehouse.read(tables.USERS)
+    fetches = payload_audit.fetch_outcomes(payloads, users, args.as_of.date(), args.days_back)
+    dashboard.publish({"fetches": fetches, "lines": ingest.line_outcomes(warehouse)}, args.output)
+
+
 @_command("restore-lists", "--source", "--format", "--output")
 def _restore_lists(warehouse: Warehouse, args: Arguments) -> None:
     """Store the items of long lists that a capped load left out, and publish what changed."""
@@ -181,6 +218,12 @@ def _analytics(warehouse: Warehouse, args: Arguments) -> None:
     analytics.process_pending_jobs(warehouse, args.as_of)
 
 
+@_command("daily-figures")
+def _daily_figures(warehouse: Warehouse, _: Arguments) -> None:
+    """Bring the stored figures of each day up to date. Analytics builds on them from then on."""
+    daily_figures.catch_up(warehouse)
+
+
 @_command("build-rollup")
 def _build_rollup(warehouse: Warehouse, _: Arguments) -> None:
     """Create the hourly heart-rate rollup."""
@@ -234,6 +277,14 @@ def _compact(warehouse: Warehouse, _: Arguments) -> None:
         warehouse.compact(table)
 
 
+@_command("unused-files")
+def _unused_files(warehouse: Warehouse, _: Arguments) -> None:
+    """Print the files that compactions have superseded or stopped writes have left."""
+    for table in filter(warehouse.has, tables.ALL_TABLES):
+        for path in warehouse.unused_files(table):
+            print(path)
+
+
 @_command(
     "stream", "stream", "--source", "--format", "--interval", "--files-per-batch", "--max-items"
 )
@@ -253,12 +304,20 @@ def _sql(warehouse: Warehouse, args: Arguments) -> None:
     run_sql(warehouse, args.statement, args.parameters).show(args.rows, truncate=False)
 
 
-@_command("export", "table", "--url", "--connection", "--replace")
+@_command("export", "table", "--url", "--connection", "--replace", "--column-types")
 def _export(warehouse: Warehouse, args: Arguments) -> None:
-    """Copy a table to its namesake in a relational store."""
+    """Copy a table to its namesake in a relational store, all or nothing."""
+    table = _CORE_TABLES[args.table]
+    rows, types = warehouse.read(table).select(*table.columns), args.column_types
+    relational.export_table(rows, _store(args), table.name, args.replace, column_types=types)
+
+
+@_command("export-merge", "table", "--url", "--connection")
+def _export_merge(warehouse: Warehouse, args: Arguments) -> None:
+    """Merge a table by its key into its namesake in a relational store, all or nothing."""
     table = _CORE_TABLES[args.table]
     rows = warehouse.read(table).select(*table.columns)
-    relational.export_table(rows, _store(args), table.name, args.replace)
+    relational.upsert_table(rows, _store(args), table.name, table.key)
 
 
 @_command("import", "table", "--url", "--connection", "--split-column")

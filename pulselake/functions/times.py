@@ -32,6 +32,13 @@ def date_of(instant: datetime) -> date:
     return instant.astimezone(UTC).date()
 
 
+def as_instant(moment: datetime | Column) -> Column:
+    """One instant for all rows, or each row's own, as a column."""
+    if isinstance(moment, datetime) and moment.tzinfo is None:
+        raise ValueError(f"{moment} has no time zone")
+    return F.lit(moment)
+
+
 def start_of(day: date) -> datetime:
     """The first instant of a UTC date."""
     return datetime.combine(day, time.min, UTC)
@@ -62,6 +69,11 @@ def utc_midnight(day: Column) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
+def days_before(ts: Column, days: int) -> Column:
+    """The instant so many times 24 hours earlier."""
+    return F.timestamp_micros(F.unix_micros(ts) - days * SECONDS_PER_DAY * MICROS_PER_SECOND)
+
+
 def with_microsecond(ts: Column, microsecond: Column) -> Column:
     """Replace the fraction of a timestamp's second."""
     fraction = microsecond % MICROS_PER_SECOND

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import date_of
+from pulselake.functions.times import as_instant, date_of
+from pulselake.jobs import daily_figures
 from pulselake.operators import documents, periods, ranges
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.joins import of_users
@@ -15,6 +16,7 @@ from pulselake.plans.reuse import checkpointed
 from pulselake.sources.tables import (
     ANALYTICS_JOBS,
     CURRENT_STATISTICS,
+    DAILY_FIGURES,
     DETAILED_METRICS,
     OBSERVATIONS,
     USER_ANALYTICS,
@@ -91,14 +93,18 @@ def refresh_users(
 ) -> DataFrame:
     """Save the daily values and documents of everyone in ``users``; return the saved periods.
 
-    The observations are scanned and parsed once for all results. A stream, with ``is_streamed``,
-    also keeps the documents' figures in typed form and takes back its own earlier daily values.
+    A warehouse that keeps daily figures supplies those. Otherwise the observations are scanned and
+    parsed, once for all results. A stream, with ``is_streamed``, also keeps the documents' figures
+    in typed form and takes back its own earlier daily values.
     """
     users = checkpointed(users.select("user_id").distinct())
-    if observations is None:
-        observations = warehouse.read_buckets_of(OBSERVATIONS, users)
-    rows = of_users(observations, users, spread_by=["ts"])
-    values, observed = ranges.values_and_periods(rows, as_of)
+    if observations is None and warehouse.has(DAILY_FIGURES):
+        days = daily_figures.days_in_ranges(warehouse, users, as_of)
+    else:
+        if observations is None:
+            observations = warehouse.read_buckets_of(OBSERVATIONS, users)
+        days = ranges.viewed_days(of_users(observations, users, ["ts"]), as_instant(as_of))
+    values, observed = ranges.values_and_periods_of(days, as_of)
     savers = [partial(save_documents, warehouse, values, observed, as_of)]
     if is_streamed:
         savers.append(partial(revise_daily_values, warehouse, users, values, as_of))

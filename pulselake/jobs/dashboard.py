@@ -1,17 +1,18 @@
 """Publishing the tables behind the dashboard's pages."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.operators import charts, insights, scans, series
+from pulselake.functions.times import as_instant
+from pulselake.operators import charts, insights, ranges, scans, series
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.reuse import checkpointed
 from pulselake.sources.editions import new_edition
-from pulselake.vocabulary import PERIOD_KEY, RANGE_DAYS
+from pulselake.vocabulary import PERIOD_KEY, WIDEST_RANGE_DAYS
 
 INSIGHT_TABLES = {
     "insight_documents": lambda parsed: parsed.drop("members"),
@@ -37,18 +38,21 @@ def publish_insights(user_analytics: DataFrame, folder: str) -> dict[str, DataFr
 def publish_pages(observations: DataFrame, now: datetime, folder: str) -> dict[str, DataFrame]:
     """Publish every user's ``overview`` points and ``detail`` table for each range.
 
-    A range is charted by itself, so its default series are those that come first within it.
+    A range is charted by itself, so its default series are those that come first within it. The
+    observations are scanned and parsed once for all six.
     """
-
-    def for_each_range(page: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        pages = [
-            page(scans.recent(observations, now, days)).withColumn("time_range", F.lit(name))
-            for name, days in RANGE_DAYS.items()
-        ]
-        return reduce(DataFrame.unionByName, pages)
-
-    detail = for_each_range(lambda rows: charts.detail(series.chart_points(rows)))
-    return publish({"overview": for_each_range(charts.overview), "detail": detail}, folder)
+    recent = scans.recent(observations, now, WIDEST_RANGE_DAYS)
+    charted = recent.where(F.col("data_type").isin(*series.CHARTED_TYPES))
+    names = F.explode(ranges.reaching(F.col("ts"), as_instant(now)))
+    ranged = checkpointed(series.charted_readings(charted)).withColumn("time_range", names)
+    # Charts are drawn per user, so each of a user's ranges takes the place of one.
+    viewers = ranged.withColumn("user_id", F.struct(*PERIOD_KEY))
+    pages = {
+        "overview": charts.overview(viewers),
+        "detail": charts.detail(series.chart_points(viewers)),
+    }
+    apart = {name: page.select("user_id.*", *page.columns[1:]) for name, page in pages.items()}
+    return publish(apart, folder)
 
 
 def publish(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

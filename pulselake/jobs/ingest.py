@@ -1,6 +1,7 @@
 """Loading payloads and feed rows into the stored time series.
 
 Every item of a list is stored. With ``max_items``, a longer list is stored as its length alone.
+Torn lines of landed files are recorded in ``torn_lines``, and the rest of their files is loaded.
 """
 
 from datetime import datetime
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import date_of
+from pulselake.jobs import torn_lines
 from pulselake.jobs.analytics import queue_analytics
-from pulselake.operators import constraints, dialects, screening, shredding, versions
+from pulselake.operators import constraints, dialects, lineage, screening, shredding, versions
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.joins import of_users
 from pulselake.plans.reuse import checkpointed
@@ -20,6 +22,7 @@ from pulselake.sources.tables import (
     OBSERVATIONS,
     REJECTED_FEED,
     REJECTED_PAYLOADS,
+    TORN_LINES,
     USERS,
 )
 from pulselake.sources.warehouse import Warehouse
@@ -46,9 +49,7 @@ def load_payloads(
     payload counts as loaded only once all of that is done, and is passed over from then on: a
     stopped load is made up for, and a repeated one adds no row and no job.
     """
-    if warehouse.has(LOADED_PAYLOADS):
-        payloads = warehouse.lacking(LOADED_PAYLOADS, payloads)
-    screened = checkpointed(screening.screened(payloads, warehouse.read(USERS)))
+    screened = screen_new(warehouse, payloads)
     accepted = screened.where(screening.is_accepted())
     rejected = screened.where(~screening.is_accepted())
     writes = [
@@ -60,6 +61,12 @@ def load_payloads(
     warehouse.append(LOADED_PAYLOADS, as_loaded(accepted, max_items))
 
 
+def screen_new(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
+    """Set torn lines aside, and screen the payloads that have not been loaded yet."""
+    new = warehouse.lacking(LOADED_PAYLOADS, torn_lines.set_aside(warehouse, payloads))
+    return checkpointed(screening.screened(new, warehouse.read(USERS)))
+
+
 def store_readings(
     warehouse: Warehouse, accepted: DataFrame, max_items: int | None = None
 ) -> DataFrame:
@@ -74,9 +81,16 @@ def as_loaded(accepted: DataFrame, max_items: int | None = None) -> DataFrame:
     return accepted.withColumn("items_left_out", shredding.items_left_out(max_items))
 
 
+def line_outcomes(warehouse: Warehouse) -> DataFrame:
+    """What became of each payload and each torn line, from the records that the loads keep."""
+    records = (OBSERVATIONS, LOADED_PAYLOADS, REJECTED_PAYLOADS, TORN_LINES)
+    return lineage.line_outcomes(*map(warehouse.open, records))
+
+
 def load_bare_summaries(warehouse: Warehouse, payloads: DataFrame, now: datetime) -> None:
     """Upsert registered users' daily objects in the bare dialect, then queue analytics."""
-    known = of_users(screening.readable(payloads), warehouse.read(USERS), ["payload_id"])
+    readable = screening.readable(torn_lines.set_aside(warehouse, payloads))
+    known = of_users(readable, warehouse.read(USERS), ["payload_id"])
     rows = checkpointed(shredding.shred_bare(known))
     warehouse.upsert(OBSERVATIONS, versions.newest_shredded(rows))
     queue_analytics(warehouse, rows, now)
@@ -90,7 +104,8 @@ def rebuild_observations(
     An upsert keeps the rows that only an older fetch had; a rebuild clears them. ``target`` must
     not hold observations yet, so that a rebuild can never destroy readings from other sources.
     """
-    accepted = screening.screened(payloads, users).where(screening.is_accepted())
+    intact = torn_lines.set_aside(target, payloads)
+    accepted = screening.screened(intact, users).where(screening.is_accepted())
     newest = checkpointed(versions.newest_payloads(accepted))
     rows = shredding.shred(newest, shredding.all_sections(max_items))
     target.create(OBSERVATIONS, versions.newest_shredded(rows))
@@ -99,7 +114,8 @@ def rebuild_observations(
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Upsert and return the feed rows that meet the constraints; record the others' faults."""
-    checked = constraints.with_violations(feed, warehouse.read(USERS))
+    intact = torn_lines.set_aside(warehouse, feed)
+    checked = constraints.with_violations(intact, warehouse.read(USERS))
     accepted = checked.where("is_storable")
     rejected = checked.where(~F.col("is_storable")).distinct()
     writes = [

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.jobs import torn_lines
 from pulselake.plans.ordering import with_fresh_ids
 from pulselake.sources.tables import METRIC_CATALOG, USERS
 from pulselake.sources.warehouse import Warehouse
@@ -31,7 +32,8 @@ STANDARD_METRICS = (
 def register_users(warehouse: Warehouse, signups: DataFrame, now: datetime) -> None:
     """Add each storable email that is not registered yet, exactly as it is spelled."""
     users = warehouse.open(USERS)
-    emails = signups.select("email").where(F.length("email") <= MAX_EMAIL_LENGTH).distinct()
+    intact = torn_lines.set_aside(warehouse, signups)
+    emails = intact.select("email").where(F.length("email") <= MAX_EMAIL_LENGTH).distinct()
     newcomers = with_fresh_ids(emails.join(users, "email", "left_anti"), "email", "user_id", users)
     warehouse.append(USERS, newcomers.withColumn("created_at", F.lit(now)))
 

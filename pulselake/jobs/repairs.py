@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import utc_date
+from pulselake.jobs import torn_lines
 from pulselake.jobs.analytics import queue_analytics
 from pulselake.jobs.ingest import as_loaded, store_readings
 from pulselake.operators import daily, screening, shredding, versions
@@ -30,7 +31,7 @@ def restore_cut_lists(
     """
     warehouse.prepare(OBSERVATIONS)
     accepted = (
-        screening.screened(payloads, warehouse.read(USERS))
+        screening.screened(torn_lines.set_aside(warehouse, payloads), warehouse.read(USERS))
         .where(screening.is_accepted())
         .withColumn("item_count", shredding.items_left_out(max_items))
     )

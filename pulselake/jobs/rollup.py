@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pulselake.functions.times import SECONDS_PER_HOUR, bucket_number, utc_date
 from pulselake.operators import rollups, scans, versions
 from pulselake.plans.ordering import keep_first
-from pulselake.sources.tables import HEART_RATE_HOURLY, HEART_RATE_VERSIONS, ROLLUP_REFRESHES
+from pulselake.plans.reuse import checkpointed
+from pulselake.sources.tables import (
+    HEART_RATE_HOURLY,
+    HEART_RATE_VERSIONS,
+    ROLLUP_REFRESHES,
+    WAITING_DAYS,
+)
 from pulselake.sources.warehouse import Warehouse
 
 _HOUR = timedelta(hours=1)
@@ -72,27 +78,55 @@ def slide_rollup(
 
     A version counts from its first refresh on, unless that comes after its hour's last one. So
     any number of refreshes are caught up together, by aggregating again just the user-days with a
-    version that has arrived or fallen due since the last call.
+    version that has arrived or fallen due since the last call. Those that have to wait are noted
+    by their refresh, so finding them opens no partition but that refresh's.
     """
-    refresh = _full_hour(now.astimezone(UTC))
-    times = warehouse.open(ROLLUP_REFRESHES).agg(F.unix_seconds(F.max("refreshed_at")))
-    previous = F.timestamp_seconds(F.lit(times.first()[0]).cast("bigint"))
-    has_changed = F.coalesce(F.col("due_at") > previous, F.lit(True))
-    is_counted = F.col("due_at") <= F.greatest(F.lit(refresh), previous)
-    if arrived is not None:
-        ts, newest_first = F.col("ts"), list(map(F.desc, HEART_RATE_VERSIONS.version))
-        arrived = arrived.withColumn("due_at", policy.first_refresh(ts, F.col("created_at")))
-        arrived = arrived.where(F.col("due_at") <= policy.last_refresh(ts))
-        rows = keep_first(arrived, HEART_RATE_VERSIONS.key, newest_first)
-        warehouse.upsert(HEART_RATE_VERSIONS, rows)
-    changed = warehouse.open(HEART_RATE_VERSIONS).where(has_changed)
-    if arrived is not None:
-        changed = changed.unionByName(scans.with_obs_date(arrived), allowMissingColumns=True)
-    days = warehouse.read_days_of(HEART_RATE_VERSIONS, changed.where(is_counted))
-    hours = rollups.hourly_heart_rate(versions.newest(days.where(is_counted)))
-    warehouse.upsert(HEART_RATE_HOURLY, hours)
-    done = warehouse.spark.range(1).select(F.lit(refresh).alias("refreshed_at"))
-    warehouse.insert_missing(ROLLUP_REFRESHES, done)
+    refresh = int(now.timestamp()) // SECONDS_PER_HOUR
+    last = bucket_number(F.max("refreshed_at"), SECONDS_PER_HOUR)
+    previous = warehouse.open(ROLLUP_REFRESHES).agg(last).first()[0]
+    is_counted = _due_hour() <= max(refresh, previous or refresh)
+    if not warehouse.bookmark(WAITING_DAYS):
+        is_unseen = F.coalesce(_due_hour() > previous, F.lit(True))
+        unseen = warehouse.open(HEART_RATE_VERSIONS).where(is_unseen)
+        warehouse.append(WAITING_DAYS, _as_waiting_days(unseen), bookmark=(refresh,))
+
+    changed = days_fallen_due(warehouse, previous, refresh)
+    if arrived is not None and not arrived.isEmpty():
+        stored = _store_versions(warehouse, arrived, policy)
+        warehouse.insert_missing(WAITING_DAYS, _as_waiting_days(stored.where(~is_counted)))
+        changed = changed.unionByName(_as_waiting_days(stored.where(is_counted)))
+    if not changed.isEmpty():
+        days = warehouse.read_days_of(HEART_RATE_VERSIONS, changed)
+        hours = rollups.hourly_heart_rate(versions.newest(days.where(is_counted)))
+        warehouse.upsert(HEART_RATE_HOURLY, hours)
+    warehouse.prepare(HEART_RATE_HOURLY)
+    if previous is None or previous < refresh:
+        refreshed_at = F.timestamp_seconds(F.lit(refresh * SECONDS_PER_HOUR)).alias("refreshed_at")
+        warehouse.append(ROLLUP_REFRESHES, warehouse.spark.range(1).select(refreshed_at))
+
+
+def days_fallen_due(warehouse: Warehouse, previous: int | None, refresh: int) -> DataFrame:
+    """The user-days that waited for a refresh after one hour since 1970, through another."""
+    is_unseen = F.lit(True) if previous is None else F.col("due_hour") > previous
+    return warehouse.read(WAITING_DAYS).where(is_unseen & (F.col("due_hour") <= refresh))
+
+
+def _store_versions(warehouse: Warehouse, arrived: DataFrame, policy: RefreshPolicy) -> DataFrame:
+    """Store and return the versions that some refresh will count, the newest for each refresh."""
+    ts = F.col("ts")
+    dated = arrived.withColumn("due_at", policy.first_refresh(ts, F.col("created_at")))
+    in_time = dated.where(F.col("due_at") <= policy.last_refresh(ts))
+    rows = checkpointed(keep_first(in_time, HEART_RATE_VERSIONS.key, versions.newest_first()))
+    warehouse.upsert(HEART_RATE_VERSIONS, rows)
+    return scans.with_obs_date(rows)
+
+
+def _as_waiting_days(stored: DataFrame) -> DataFrame:
+    return stored.select(_due_hour().alias("due_hour"), "user_id", "obs_date").distinct()
+
+
+def _due_hour() -> Column:
+    return bucket_number(F.col("due_at"), SECONDS_PER_HOUR)
 
 
 def _full_hour(instant: datetime) -> datetime:

@@ -65,6 +65,9 @@ DAILY_TYPES = tuple(dict.fromkeys(source.data_type for source in SOURCES))
 # The one member whose value may be a list of samples.
 _SAMPLE_LIST_MEMBER = "heartRateValues"
 
+# Sums in another order differ by less than this share.
+_ROUNDING = 1e-9
+
 
 def collapse_daily(observations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per user, UTC day, type and name (and ``by``), holding the day's earliest value."""
@@ -130,6 +133,26 @@ def to_long(daily: DataFrame) -> DataFrame:
     return daily.select(*keys, F.inline(F.array(*metrics))).where(F.col("metric_value").isNotNull())
 
 
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each figure that two versions of some days have, with its ``old_value`` and ``new_value``.
+
+    Its ``outcome`` is ``added``, ``withdrawn``, ``changed``, or ``unchanged`` but for rounding.
+    """
+    day, old, new = ["user_id", "metric_date"], F.col("old_value"), F.col("new_value")
+    earlier, later = (
+        to_long(days.select(*day, *DAILY_METRICS)).withColumnRenamed("metric_value", name)
+        for days, name in [(before, "old_value"), (after, "new_value")]
+    )
+    is_close = F.abs(new - old) <= _ROUNDING * F.greatest(F.abs(old), F.lit(1))
+    outcome = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "withdrawn")
+        .when((new == old) | is_close, "unchanged")
+        .otherwise("changed")
+    )
+    return earlier.join(later, [*day, "metric_name"], "full").withColumn("outcome", outcome)
+
+
 def _days(observations: DataFrame, data_types: Sequence[str], by: Sequence[str]) -> DataFrame:
     rows = _with_amounts(collapse_daily(observations, by), data_types)
     metrics = _metric_aggregates()

@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def daily_inventory(observations: DataFrame) -> DataFrame:
+    """Per user and ``obs_date``: the rows, the characters of their values and the newest one."""
+    return observations.groupBy("user_id", "obs_date").agg(
+        F.count("*").alias("row_count"),
+        F.sum(F.coalesce(F.length("value_json"), F.lit(0))).alias("value_length"),
+        F.max("created_at").alias("newest_created_at"),
+    )
+
+
 def table_health(
     observations: DataFrame, jobs: DataFrame, documents: DataFrame, newest_jobs: int = 10
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.columns import lookup
-from pulselake.functions.times import date_of
+from pulselake.functions.times import as_instant, utc_date
 from pulselake.operators import correlations, periods
 from pulselake.vocabulary import PERIOD_KEY, RANGE_DAYS
 
@@ -31,15 +31,23 @@ def period_documents(ranged: DataFrame, observed: DataFrame | None = None) -> Da
     return members.groupBy(*PERIOD_KEY).agg(document.alias("metrics_json"))
 
 
-def as_records(periods_of_users: DataFrame, as_of: datetime) -> DataFrame:
+def documents_by_end(ranged: DataFrame, observed: DataFrame) -> DataFrame:
+    """One ``metrics_json`` for each ``observed`` period, where both inputs also have ``as_of``."""
+    period = F.struct("time_range", "as_of")
+    wanted = observed.select("user_id", period.alias("time_range"))
+    values = ranged.withColumn("time_range", period).join(wanted, list(PERIOD_KEY), "left_semi")
+    return period_documents(values, wanted).select("user_id", "time_range.*", "metrics_json")
+
+
+def as_records(periods_of_users: DataFrame, as_of: datetime | Column) -> DataFrame:
     """Add the columns under which a period's document is stored for the day of ``as_of``."""
-    end_date = F.lit(date_of(as_of))
+    end_date = utc_date(as_instant(as_of))
     return periods_of_users.withColumns(
         {
             "analytics_type": F.lit(ANALYTICS_TYPE),
             "start_date": F.date_sub(end_date, lookup(RANGE_DAYS, F.col("time_range"))),
             "end_date": end_date,
-            "created_at": F.lit(as_of),
+            "created_at": as_instant(as_of),
         }
     )
 

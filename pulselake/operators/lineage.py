@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.columns import lookup
 from pulselake.functions.times import date_of
 from pulselake.operators import insights, ranges, scans
+from pulselake.operators.screening import ACCEPTED
 from pulselake.plans.ordering import keep_first
 from pulselake.vocabulary import FROM_FEED, FROM_PAYLOAD, PERIOD_KEY, RANGE_DAYS, WIDEST_RANGE_DAYS
 
@@ -42,6 +43,28 @@ def with_origin(observations: DataFrame, loaded_payloads: DataFrame) -> DataFram
     return found.unionByName(traced.where(~has_payload), allowMissingColumns=True)
 
 
+def line_outcomes(
+    observations: DataFrame, loaded: DataFrame, rejected: DataFrame, torn: DataFrame
+) -> DataFrame:
+    """A row for each payload and each torn line that a load has met, with its ``outcome``.
+
+    ``stored_rows`` counts the observations that a payload still holds, and ``torn_text`` is a torn
+    line as it was landed. A payload that was rejected once and loaded later counts as accepted.
+    """
+    from_payloads = observations.where(F.col("delivery_kind") == FROM_PAYLOAD)
+    held = from_payloads.groupBy("delivery_id").count().toDF("payload_id", "stored_rows")
+    accepted = loaded.select("payload_id", F.lit(ACCEPTED).alias("outcome"))
+    turned_away = rejected.select("payload_id", "outcome").join(accepted, "payload_id", "left_anti")
+    each_line = F.explode(F.sequence(F.lit(1), "line_count"))
+    set_aside = torn.select(F.lit("torn_line").alias("outcome"), "torn_text", each_line)
+    return (
+        accepted.join(held, "payload_id", "left")
+        .unionByName(turned_away, allowMissingColumns=True)
+        .unionByName(set_aside.select("outcome", "torn_text"), allowMissingColumns=True)
+        .fillna(0, ["stored_rows"])
+    )
+
+
 def explain_figures(
     users: DataFrame,
     observations: DataFrame,

@@ -1,4 +1,6 @@
-"""Watching the source: which fields payloads carry, and how often a day's document changes."""
+"""Watching the source: whether it answers, which fields it sends, and how often they change."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,15 +8,58 @@ from pyspark.sql import functions as F
 from pulselake.functions import json_values
 from pulselake.functions.statistics import percent
 from pulselake.functions.times import SECONDS_PER_HOUR, bucket_number
+from pulselake.operators import screening
 from pulselake.operators.nested_json import refusal_reason
 from pulselake.operators.screening import distinct_payloads
 from pulselake.plans.reuse import checkpointed, with_costly_column
+from pulselake.vocabulary import DATA_TYPES
 
 _DOCUMENT_KEY = ("user_id", "report_date", "data_type")
+_NO_CONTENT = r'\A\s*(?:false|""|\[\s*\]|\{\s*\})\s*\z'
+
+
+def fetch_outcomes(payloads: DataFrame, users: DataFrame, today: date, days_back: int) -> DataFrame:
+    """Per user and known type, on how many of the last dates the fetch came to what.
+
+    A date's latest fetch decides whether it was answered, empty or broken; without one it is
+    missing. ``account_status`` is ``no_data`` if none of a user's expected fetches was answered,
+    ``under_half`` if fewer than half were, and else ``ok``. No payload text is shuffled.
+    """
+    text, answered = F.col("payload"), F.col("answered_days")
+    outcome = (
+        F.when(screening.is_absent(), "empty")
+        .when(json_values.parse(text).isNull(), "broken")
+        .when(text.rlike(_NO_CONTENT), "empty")
+        .when(text.rlike(r"\A\s*[-\d]") & (text.try_cast("double") == 0), "empty")
+        .otherwise("answered")
+    )
+    counts = {f"{name}_days": F.col("outcome") == name for name in ("answered", "empty", "broken")}
+    fetched = (
+        screening.of_last_days(payloads, today, days_back)
+        .where(F.col("data_type").isin(*DATA_TYPES))
+        .withColumns({"age": screening.age_in_days(today), "outcome": outcome})
+        .groupBy("user_id", "data_type", "age")
+        .agg(F.max_by("outcome", F.struct("fetched_at", "payload_id")).alias("outcome"))
+        .groupBy("user_id", "data_type")
+        .agg(*[F.count_if(matches).cast("int").alias(name) for name, matches in counts.items()])
+    )
+    of_account = F.sum(answered).over(Window.partitionBy("user_id"))
+    status = (
+        F.when(of_account == 0, "no_data")
+        .when(2 * of_account < days_back * len(DATA_TYPES), "under_half")
+        .otherwise("ok")
+    )
+    return (
+        users.select("user_id", F.explode(F.lit(list(DATA_TYPES))).alias("data_type"))
+        .join(fetched, ["user_id", "data_type"], "left")
+        .fillna(0, list(counts))
+        .withColumn("missing_days", days_back - sum(map(F.col, counts)))
+        .withColumn("account_status", status)
+    )
 
 
 def refused(payloads: DataFrame) -> DataFrame:
-    """The payloads whose text cannot be parsed, with the ``reason``. Other operators skip them."""
+    """The payloads whose text cannot be parsed, with the ``reason``. Loads reject them."""
     text = F.col("payload")
     is_refused = text.isNotNull() & json_values.parse(text).isNull()
     rows = with_costly_column(payloads, "is_refused", is_refused).where("is_refused")

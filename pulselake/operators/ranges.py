@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.statistics import is_finite
-from pulselake.functions.times import date_of
+from pulselake.functions.times import as_instant, days_before, utc_date
 from pulselake.operators import daily, scans
 from pulselake.plans.reuse import checkpointed
 from pulselake.vocabulary import PERIOD_KEY, RANGE_DAYS, WIDEST_RANGE_DAYS
@@ -61,7 +61,36 @@ def daily_values(observations: DataFrame, as_of: datetime) -> DataFrame:
     range's view a value is. The widest range supplies every date, and a narrower one adds only
     its own version of its first date, so just those few rows are processed twice.
     """
-    return daily.to_long(daily.daily_metrics(_per_view(observations, as_of), by=["cut_days"]))
+    views = _per_view(observations, as_instant(as_of))
+    return daily.to_long(daily.daily_metrics(views, by=["cut_days"]))
+
+
+def viewed_days(observations: DataFrame, as_of: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The days behind :func:`daily_values`, those with readings of any type, with ``last_ts``."""
+    return daily.observed_days(_per_view(observations, as_of), by=[*by, "cut_days"])
+
+
+def edge_dates(as_of: Column) -> Column:
+    """The dates that some range sees only in part: its first and its last."""
+    return F.array(*[F.date_sub(utc_date(as_of), days) for days in (0, *RANGE_DAYS.values())])
+
+
+def whole_days(figures: DataFrame, as_of: Column) -> DataFrame:
+    """The figures of whole days, none of them on an edge date, as :func:`viewed_days` has them."""
+    age = F.datediff(utc_date(as_of), "metric_date")
+    inside = figures.where((age > 0) & (age < WIDEST_RANGE_DAYS))
+    return inside.withColumn("cut_days", F.lit(WIDEST_RANGE_DAYS))
+
+
+def as_values(days: DataFrame) -> DataFrame:
+    """The result of :func:`viewed_days` in the form of :func:`daily_values`."""
+    return daily.to_long(days.drop("last_ts"))
+
+
+def reaching(ts: Column, as_of: Column) -> Column:
+    """The names of the ranges that end at ``as_of`` and start no later than ``ts``."""
+    names = [F.when(ts >= days_before(as_of, days), name) for name, days in RANGE_DAYS.items()]
+    return F.array_compact(F.array(*names))
 
 
 def values_and_periods(observations: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
@@ -69,22 +98,23 @@ def values_and_periods(observations: DataFrame, as_of: datetime) -> tuple[DataFr
 
     Both read the same checkpoint, which one scan of the observations fills.
     """
-    days = checkpointed(daily.observed_days(_per_view(observations, as_of), by=["cut_days"]))
-    reached = [
-        F.when(F.max("last_ts") >= as_of - timedelta(days=length), name)
-        for name, length in RANGE_DAYS.items()
-    ]
-    names = F.explode(F.array_compact(F.array(*reached))).alias("time_range")
-    return daily.to_long(days.drop("last_ts")), days.groupBy("user_id").agg(names)
-
-
-def by_range(values: DataFrame, as_of: datetime) -> DataFrame:
-    """Ranged values from the result of :func:`daily_values`."""
-    age = F.datediff(F.lit(date_of(as_of)), "metric_date")
+    return values_and_periods_of(viewed_days(observations, as_instant(as_of)), as_of)
+
+
+def values_and_periods_of(days: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`values_and_periods`, from the result of :func:`viewed_days`."""
+    days = checkpointed(days)
+    names = F.explode(reaching(F.max("last_ts"), as_instant(as_of))).alias("time_range")
+    return as_values(days), days.groupBy("user_id").agg(names)
+
+
+def by_range(values: DataFrame, as_of: datetime | Column, by: Sequence[str] = ()) -> DataFrame:
+    """Ranged values, with the columns ``by``, from the result of :func:`daily_values`."""
+    age = F.datediff(utc_date(as_instant(as_of)), "metric_date")
     is_own_view = F.col("cut_days") == F.col("range_days")
     is_whole_date = (F.col("cut_days") == WIDEST_RANGE_DAYS) & (age < F.col("range_days"))
     ranged = _per_range(values).where(is_own_view | is_whole_date)
-    return ranged.select(*PERIOD_KEY, *_VALUE_COLUMNS)
+    return ranged.select(*PERIOD_KEY, *by, *_VALUE_COLUMNS)
 
 
 def widest_view(values: DataFrame) -> DataFrame:
@@ -94,13 +124,15 @@ def widest_view(values: DataFrame) -> DataFrame:
     )
 
 
-def _per_view(observations: DataFrame, as_of: datetime) -> DataFrame:
-    views = [F.lit(WIDEST_RANGE_DAYS)]
+def _per_view(observations: DataFrame, as_of: Column) -> DataFrame:
+    ts, day, views = F.col("ts"), F.col("obs_date"), [F.lit(WIDEST_RANGE_DAYS)]
     for days in set(RANGE_DAYS.values()) - {WIDEST_RANGE_DAYS}:
-        start = as_of - timedelta(days=days)
-        views.append(F.when((F.col("obs_date") == date_of(start)) & (F.col("ts") >= start), days))
+        start = days_before(as_of, days)
+        views.append(F.when((day == utc_date(start)) & (ts >= start), days))
+    earliest = days_before(as_of, WIDEST_RANGE_DAYS)
     return (
-        scans.trailing(observations, as_of, WIDEST_RANGE_DAYS)
+        scans.with_obs_date(observations)
+        .where(ts.between(earliest, as_of) & day.between(utc_date(earliest), utc_date(as_of)))
         .withColumn("cut_days", F.explode(F.array(*views)))
         .where(F.col("cut_days").isNotNull())
     )

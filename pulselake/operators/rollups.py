@@ -4,6 +4,7 @@ A reading here is a member of a plain JSON object that is a number or decimal te
 is a null reading, whose row still counts. Pass observations already cut to the wanted time.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,8 +37,8 @@ SLEEP_TIME = Series("sleep", "sleep.sleepTimeSeconds", ("sleepTimeSeconds",))
 STEP_COUNT = Series("steps", STEP_COUNT_NAME, ("steps",))
 
 
-def readings(observations: DataFrame, series: Series) -> DataFrame:
-    """``user_id``, ``ts``, ``obs_date`` and ``reading`` of every row of a series."""
+def readings(observations: DataFrame, series: Series, keep: Sequence[str] = ()) -> DataFrame:
+    """``user_id``, ``ts``, ``obs_date``, ``reading`` and ``keep`` of every row of a series."""
     candidates = [json_values.non_null(F.col("members")[member]) for member in series.members]
     return (
         with_obs_date(observations)
@@ -45,7 +46,7 @@ def readings(observations: DataFrame, series: Series) -> DataFrame:
         .withColumn("members", json_values.members(F.col("value_json")))
         .withColumn("value", F.coalesce(*candidates))
         .withColumn("reading", json_values.number_or_text(F.col("value")))
-        .select("user_id", "ts", "obs_date", "reading")
+        .select("user_id", "ts", "obs_date", "reading", *keep)
     )
 
 

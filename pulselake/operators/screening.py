@@ -24,7 +24,7 @@ def fetched_for(payloads: DataFrame, today: date, days_back: int = DEFAULT_DAYS_
     """The payloads of a known type that answer a fetch of ``days_back`` days up to ``today``."""
     days = [(today - timedelta(days=age)).isoformat() for age in range(days_back)]
     wanted = F.col("report_date").isin(days) & F.col("data_type").isin(*DATA_TYPES)
-    return distinct_payloads(of_last_days(payloads, today, days_back).where(wanted & ~_is_absent()))
+    return distinct_payloads(of_last_days(payloads, today, days_back).where(wanted & ~is_absent()))
 
 
 def age_in_days(today: date) -> Column:
@@ -58,7 +58,7 @@ def readable(payloads: DataFrame) -> DataFrame:
 def screened(payloads: DataFrame, users: DataFrame) -> DataFrame:
     """Describe each payload and add its ``outcome``: accepted, or the first reason against it."""
     outcome = (
-        F.when(_is_absent(), "no_data")
+        F.when(is_absent(), "no_data")
         .when(F.col("base_ts").isNull(), "bad_date")
         .when(F.col("shape").isNull(), "bad_json")
         .when(~F.col("data_type").isin(*DATA_TYPES), "unknown_type")
@@ -79,17 +79,18 @@ def is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
 
+def is_absent() -> Column:
+    """Whether a fetch brought no document: a null, or the JSON text of one."""
+    return F.col("payload").isNull() | F.col("payload").rlike(r"\A\s*null\s*\z")
+
+
 def _describe(payloads: DataFrame) -> DataFrame:
     text = F.col("payload")
     shape = (
-        F.when(_is_absent() | json_values.parse(text).isNull(), None)
+        F.when(is_absent() | json_values.parse(text).isNull(), None)
         .when(text.rlike(r"\A\s*\{"), "object")
         .when(text.rlike(r"\A\s*\["), "array")
         .otherwise("scalar")
     )
     dated = payloads.withColumn("base_ts", report_time(F.col("report_date")))
     return with_costly_column(dated, "shape", shape)
-
-
-def _is_absent() -> Column:
-    return F.col("payload").isNull() | F.col("payload").rlike(r"\A\s*null\s*\z")

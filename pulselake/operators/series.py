@@ -1,7 +1,8 @@
 """Numeric chart points from raw observations.
 
 Charts show what the device sent: zeros and repeated points stay, and each member of a value is
-read independently of the others. Pass observations that are already cut to the time on display.
+read independently of the others. Pass observations that are already cut to the time on display,
+or, to draw several charts from one parse, what :func:`charted_readings` made of them.
 """
 
 from collections.abc import Sequence
@@ -81,11 +82,13 @@ def step_days(observations: DataFrame) -> DataFrame:
     rows = with_obs_date(observations).where(
         (F.col("data_type") == "steps") & (is_count | is_step_interval())
     )
-    members = json_values.members(F.col("value_json"), unwrap=True)
-    steps = json_values.any_number(F.col("value"))
+    steps = F.col("point_value")
+    if not _is_parsed(rows):
+        members = json_values.members(F.col("value_json"), unwrap=True)
+        rows = rows.withColumn("value", members[_step_member()])
+        steps = json_values.any_number(F.col("value"))
     return (
-        rows.withColumn("value", members[F.when(is_count, "count").otherwise("steps")])
-        .groupBy("user_id", "obs_date")
+        rows.groupBy("user_id", "obs_date")
         .agg(
             F.max(F.when(is_count, steps)).alias("counted_steps"),
             F.sum(F.when(~is_count, steps)).alias("interval_steps"),
@@ -136,8 +139,12 @@ def chart_points(observations: DataFrame, data_types: Sequence[str] = CHARTED_TY
     return others.select(*_POINT_COLUMNS).unionByName(steps.select(*_POINT_COLUMNS))
 
 
-def _points(observations: DataFrame) -> DataFrame:
-    """Member points, and with a null ``member_name`` the stress levels stored as bare text."""
+def charted_readings(observations: DataFrame) -> DataFrame:
+    """All that any chart needs of some observations, from one pass over them.
+
+    That is the member points, with a null ``member_name`` the stress levels stored as bare text,
+    and with a null ``point_value`` the unreadable step rows, since they still count as recorded.
+    """
     data_type, name, member = F.col("data_type"), F.col("metric_name"), F.col("member_name")
     is_generic = ~data_type.isin(*SERIES_OF_MEMBER)
     text = F.col("value_json")
@@ -150,7 +157,12 @@ def _points(observations: DataFrame) -> DataFrame:
         F.when(is_generic, "value").alias("key"), json_values.compact(text).alias("value")
     )
     stands_alone = is_generic | ((data_type == "stress") & json_values.is_quoted(text))
-    entries = F.coalesce(F.map_entries("members"), F.when(stands_alone, F.array(whole_value)))
+    step = F.struct(_step_member().alias("key"), F.col("members")[_step_member()].alias("value"))
+    entries = F.coalesce(
+        F.when(data_type == "steps", F.array(step)),
+        F.map_entries("members"),
+        F.when(stands_alone, F.array(whole_value)),
+    )
     members = (
         rows.withColumn("members", json_values.members(text, unwrap=True))
         .withColumn("entries", entries)
@@ -170,10 +182,23 @@ def _points(observations: DataFrame) -> DataFrame:
     return (
         with_costly_column(members, "point", point)
         .select(*OBSERVATION_KEY, "member_name", "obs_date", "point.*")
-        .dropna(subset=["series_name", "point_value"])
+        .dropna(subset=["series_name"])
+        .where(F.col("point_value").isNotNull() | (data_type == "steps"))
     )
 
 
+def _is_parsed(rows: DataFrame) -> bool:
+    return "point_value" in rows.columns
+
+
+def _points(rows: DataFrame) -> DataFrame:
+    return (rows if _is_parsed(rows) else charted_readings(rows)).dropna(subset=["point_value"])
+
+
+def _step_member() -> Column:
+    return F.when(F.col("metric_name") == STEP_COUNT_NAME, "count").otherwise("steps")
+
+
 def _is_outranked() -> Column:
     """Whether a listed member is not the one to read in its row."""
     name, member = F.col("metric_name"), F.col("member_name")

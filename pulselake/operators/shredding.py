@@ -96,13 +96,17 @@ def all_sections(max_items: int | None = None) -> tuple[Section, ...]:
 
 
 def shred(
-    payloads: DataFrame, sections: Sequence[Section] = all_sections(), after: Sequence[Section] = ()
+    payloads: DataFrame,
+    sections: Sequence[Section] = all_sections(),
+    after: Sequence[Section] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One observation row for each reading that ``sections`` find, numbered by ``row_no``.
 
     A reading without a time of its own is placed on the payload's base second, one microsecond
     after the previous such reading, which keeps the keys of one payload apart. The readings of
     the sections in ``after`` are not returned, but take up the first numbers and microseconds.
+    The payloads' columns in ``keep`` are carried along.
     """
     is_object, is_array = F.col("shape") == "object", F.col("shape") == "array"
     opened = payloads.withColumns(
@@ -146,6 +150,7 @@ def shred(
         "reading.series_key",
         "reading.entry_index",
         "reading.own_ts",
+        *keep,
     )
 
 

@@ -1,6 +1,6 @@
 """Choosing between several versions of one reading or one day's payload."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import utc_date
@@ -10,13 +10,17 @@ from pulselake.vocabulary import FROM_FEED, FROM_PAYLOAD, OBSERVATION_KEY
 _VERSION = ("created_at", "delivery_kind", "delivery_id")
 
 
-def newest(versions: DataFrame, *tie_breaks: str) -> DataFrame:
-    """One observation per key: the latest created, with null as oldest, then the last delivered.
+def newest_first(*tie_breaks: str) -> list[Column]:
+    """The order of a key's versions: the latest created, with null as oldest, then delivered.
 
     A feed row counts as delivered after any payload, and a row of unknown origin before both.
     """
-    order = [F.desc(column) for column in (*_VERSION, *tie_breaks)]
-    rows = keep_first(versions, OBSERVATION_KEY, order)
+    return [F.desc(column) for column in (*_VERSION, *tie_breaks)]
+
+
+def newest(versions: DataFrame, *tie_breaks: str) -> DataFrame:
+    """One observation per key, the first in the order of :func:`newest_first`."""
+    rows = keep_first(versions, OBSERVATION_KEY, newest_first(*tie_breaks))
     return rows.select(*OBSERVATION_KEY, "value_json", *_VERSION)
 
 
@@ -26,10 +30,15 @@ def as_delivered(feed: DataFrame) -> DataFrame:
     return rows.withColumn("delivery_kind", F.lit(FROM_FEED))
 
 
+def as_fetched(shredded: DataFrame) -> DataFrame:
+    """The rows of payloads as versions of observations."""
+    rows = shredded.withColumnRenamed("payload_id", "delivery_id")
+    return rows.withColumn("delivery_kind", F.lit(FROM_PAYLOAD))
+
+
 def newest_shredded(rows: DataFrame) -> DataFrame:
     """One observation per key: that of the latest fetch, arrival and position in the payload."""
-    versions = rows.withColumnRenamed("payload_id", "delivery_id")
-    return newest(versions.withColumn("delivery_kind", F.lit(FROM_PAYLOAD)), "row_no")
+    return newest(as_fetched(rows), "row_no")
 
 
 def newest_fed(feed: DataFrame) -> DataFrame:

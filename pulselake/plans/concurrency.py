@@ -7,9 +7,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
-    """Run all ``actions`` to their end, then raise the first one's error if any failed."""
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
+    """Run all ``actions`` to their end; return their results, or raise the first one's error."""
     with ThreadPoolExecutor() as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

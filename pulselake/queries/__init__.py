@@ -3,12 +3,33 @@
 They never change that folder: one that runs a writing job gives it copies of the tables, in the
 session's shared folder, and returns what the job stored. Beside each module, a ``*_sql`` module
 states the same results in DuckDB SQL, which the tests compare them with.
+
+A query that is given no time or dates takes them from the folder's :func:`present`.
 """
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+
+from pyspark.sql import SparkSession
+
+from pulselake.sources.snapshot import Snapshot
+
+Dates = tuple[date, date]
 
-# The instant at which the sample snapshot was exported. Pass `as_of` to look at another.
+# The instant at which the sample snapshot was exported. Pass `as_of` for any other export.
 SNAPSHOT_TIME = datetime(2025, 6, 10, 12, tzinfo=UTC)
 
-# The first and last UTC date that the quality reports cover unless told otherwise.
+# The first and last UTC date that the quality reports cover in the sample snapshot.
 REPORT_DATES = (date(2025, 5, 30), date(2025, 6, 4))
+
+
+def present(spark: SparkSession, data_dir: str) -> datetime:
+    """The current time for a live warehouse, and the sample's for an export."""
+    return datetime.now(UTC) if Snapshot(spark, data_dir).is_live() else SNAPSHOT_TIME
+
+
+def report_dates(spark: SparkSession, data_dir: str) -> Dates:
+    """The last seven UTC dates for a live warehouse, and the sample's dates for an export."""
+    if not Snapshot(spark, data_dir).is_live():
+        return REPORT_DATES
+    today = present(spark, data_dir).date()
+    return today - timedelta(days=6), today

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import date_of
-from pulselake.jobs import analytics, backfill, ingest
-from pulselake.operators import documents, lineage, nested_json, periods, ranges
+from pulselake.jobs import analytics, backfill, cycles, ingest
+from pulselake.operators import documents, insights, lineage, nested_json, periods, ranges
+from pulselake.operators.cycles import Schedule
 from pulselake.operators.shredding import LEGACY_MAX_ITEMS
-from pulselake.queries import SNAPSHOT_TIME
+from pulselake.plans.reuse import scratch_folder
+from pulselake.queries import present
+from pulselake.sources import landing
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import (
     ANALYTICS_JOBS,
@@ -27,14 +30,14 @@ from pulselake.vocabulary import PERIOD_KEY
 
 
 def period_analytics(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Weekly, monthly and quarterly summaries and trends of every user's daily metrics."""
     return periods.statistics(_ranged_values(spark, data_dir, as_of))
 
 
 def analytics_document(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Each user's JSON documents, listed leaf by leaf as a report would read them."""
     built = documents.period_documents(_ranged_values(spark, data_dir, as_of))
@@ -43,9 +46,10 @@ def analytics_document(
 
 
 def upsert_detailed_metrics(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The stored daily values after those of all three ranges are recomputed."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(DETAILED_METRICS)
     values = ranges.daily_values(snapshot.observations(), as_of)
@@ -54,9 +58,10 @@ def upsert_detailed_metrics(
 
 
 def upsert_user_analytics(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The stored documents after today's are saved, each marked inserted, replaced or kept."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(USER_ANALYTICS)
     values, observed = ranges.values_and_periods(snapshot.observations(), as_of)
@@ -75,9 +80,10 @@ def upsert_user_analytics(
 
 
 def process_analytics_jobs(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The job table after all pending jobs are worked off, with the documents that each saved."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(ANALYTICS_JOBS, DETAILED_METRICS, USER_ANALYTICS)
     closed = analytics.process_pending_jobs(warehouse, as_of, snapshot.observations())
@@ -88,7 +94,7 @@ def process_analytics_jobs(
 def ingest_during_analytics(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
     pause: timedelta = timedelta(minutes=5),
 ) -> DataFrame:
     """The stored daily values when a load lands inside one analytics run and a second run follows.
@@ -96,6 +102,7 @@ def ingest_during_analytics(
     The load queues new jobs although its users' jobs are being processed, so the run after
     ``pause`` analyses what the first one could not see.
     """
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(
         OBSERVATIONS, USERS, ANALYTICS_JOBS, DETAILED_METRICS, USER_ANALYTICS
@@ -109,18 +116,20 @@ def ingest_during_analytics(
 
 
 def explain_missing_figures(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """For each average on the dashboard: that it is shown, or at which stage its data is lost."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     stored = map(snapshot.read, (DETAILED_METRICS, USER_ANALYTICS, ANALYTICS_JOBS))
     return lineage.explain_figures(snapshot.read(USERS), snapshot.observations(), *stored, as_of)
 
 
 def stream_refresh_analytics(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The period analytics of the users that the feed touches, kept current as it streams in."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(OBSERVATIONS, USERS)
     feed = replay(snapshot.read(OBSERVATION_FEED), OBSERVATION_FEED)
@@ -128,15 +137,44 @@ def stream_refresh_analytics(
     return analytics.current_statistics(warehouse)
 
 
+def run_scheduled_cycles(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    schedule: Schedule = Schedule(),
+) -> DataFrame:
+    """The main averages of every document that the service's cycles leave in an empty store.
+
+    The payloads are landed, and the cycles run up to two days before ``as_of`` and then up to it.
+    """
+    as_of = as_of or present(spark, data_dir)
+    snapshot, folder = Snapshot(spark, data_dir), scratch_folder(spark)
+    warehouse = snapshot.working_copy(USERS)
+    landing.land(snapshot.read(PAYLOADS), PAYLOADS, folder)
+    landed = landing.read_landed(spark, PAYLOADS, folder)
+    for now in (as_of - timedelta(days=2), as_of):
+        cycles.run_due_cycles(warehouse, landed, now, schedule, LEGACY_MAX_ITEMS)
+    averages = [f"avg_{metric}" for metric in dict.fromkeys(lineage.METRIC_OF_TYPE.values())]
+    return insights.with_members(warehouse.read(USER_ANALYTICS)).select(
+        *PERIOD_KEY,
+        "start_date",
+        "end_date",
+        "created_at",
+        *[insights.figure(name).alias(name) for name in averages],
+    )
+
+
 def manual_refresh(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The week's overview cards of everyone who pressed refresh, after reloading their days."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(OBSERVATIONS, USERS, FETCH_TRIGGERS)
     return backfill.refresh_requesters(warehouse, snapshot.read(PAYLOADS), as_of, LEGACY_MAX_ITEMS)
 
 
-def _ranged_values(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+def _ranged_values(spark: SparkSession, data_dir: str, as_of: datetime | None) -> DataFrame:
+    as_of = as_of or present(spark, data_dir)
     observations = Snapshot(spark, data_dir).observations()
     return ranges.by_range(ranges.daily_values(observations, as_of), as_of)

@@ -1,6 +1,6 @@
 """DuckDB statements of the results of :mod:`pulselake.queries.analytics`."""
 
-from pulselake.queries.common_sql import AS_OF, RANGES, TODAY
+from pulselake.queries.common_sql import AS_OF, KEY, RANGES, TODAY, midnight, utc_date
 from pulselake.queries.daily_sql import METRICS, daily_metrics_of
 from pulselake.queries.insights_sql import KPI_SUMMARY
 from pulselake.queries.loading_sql import (
@@ -10,6 +10,7 @@ from pulselake.queries.loading_sql import (
     INGEST_PAYLOADS,
     UPSERT_OBSERVATIONS,
 )
+from pulselake.queries.payloads_sql import SCREEN_PAYLOADS, SHRED_PAYLOADS
 from pulselake.queries.statistics_sql import PERIOD_SUMMARY, important_of, matrix_of, trends_of
 
 
@@ -67,6 +68,12 @@ SELECT user_id, time_range, 'correlations.' || metric1 || '.' || metric2, correl
 FROM matrix
 """
 
+RECOMPUTED_DAILY_VALUES = f"""
+SELECT user_id, metric_date, metric_name, arg_max(metric_value, range_days) AS metric_value,
+    {AS_OF} AS created_at
+FROM {_ranged_values("observations")} GROUP BY ALL
+"""
+
 UPSERT_DETAILED_METRICS = f"""
 SELECT user_id, metric_date, metric_name, metric_value, created_at
 FROM (
@@ -166,3 +173,38 @@ LEFT JOIN ({PERIOD_SUMMARY}) saved USING (user_id, time_range, metric_name)
 LEFT JOIN (SELECT *, kpi[5:] AS metric_name FROM ({KPI_SUMMARY}) WHERE starts_with(kpi, 'avg_'))
     USING (user_id, time_range, metric_name)
 """
+
+DOCUMENTS_OF_HOURLY_CYCLES = f"""
+WITH taken AS MATERIALIZED (
+    SELECT payload_id, user_id, min(run_at) AS taken_at
+    FROM (
+        SELECT *, {midnight(utc_date("base_ts"))} + to_hours(later) AS run_at
+        FROM ({SCREEN_PAYLOADS}), range(7 * 24) hours(later) WHERE outcome = 'accepted'
+    ) JOIN (SELECT DISTINCT payload_id, fetched_at FROM payloads) USING (payload_id)
+    WHERE run_at BETWEEN fetched_at AND {AS_OF} GROUP BY ALL
+), loaded AS MATERIALIZED (
+    FROM ({SHRED_PAYLOADS}) JOIN taken USING (payload_id, user_id)
+), saved AS MATERIALIZED (
+    SELECT user_id, time_range, range_days, {utc_date("run_at")} AS end_date, max(run_at) AS run_at
+    FROM (SELECT DISTINCT user_id, taken_at AS run_at FROM taken) runs, {RANGES}
+    WHERE EXISTS (
+        SELECT 1 FROM loaded
+        WHERE loaded.user_id = runs.user_id AND taken_at <= run_at
+          AND epoch_us(run_at) - epoch_us(ts) BETWEEN 0 AND 86400000000 * range_days)
+    GROUP BY ALL
+), seen AS MATERIALIZED (
+    SELECT * FROM saved JOIN loaded USING (user_id)
+    WHERE taken_at <= run_at
+      AND epoch_us(run_at) - epoch_us(ts) BETWEEN 0 AND 86400000000 * range_days
+    QUALIFY 1 = row_number() OVER (PARTITION BY time_range, run_at, {KEY}
+        ORDER BY created_at DESC, payload_id DESC, row_no DESC)
+)
+SELECT user_id, time_range, end_date - range_days AS start_date, end_date, run_at AS created_at,
+    avg(steps) AS avg_steps, avg(resting_hr) AS avg_resting_hr,
+    avg(sleep_duration) AS avg_sleep_duration, avg(avg_stress) AS avg_avg_stress,
+    avg(avg_hrv) AS avg_avg_hrv
+FROM saved
+LEFT JOIN ({daily_metrics_of("seen", "user_id, time_range, run_at")})
+    USING (user_id, time_range, run_at)
+GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ from pulselake.jobs import dashboard, ingest
 from pulselake.operators import charts, scans, series
 from pulselake.operators.shredding import LEGACY_MAX_ITEMS
 from pulselake.plans.reuse import scratch_folder
-from pulselake.queries import SNAPSHOT_TIME
+from pulselake.queries import present
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import OBSERVATIONS, PAYLOADS, USERS
 
@@ -27,7 +27,7 @@ HRV_COLUMNS = {
 
 
 def dashboard_overview(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """Daily steps with their completeness, resting heart rate and hours of sleep."""
     return charts.overview(_recent(spark, data_dir, as_of, days))
@@ -36,7 +36,7 @@ def dashboard_overview(
 def dashboard_detail(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
     days: int = 30,
     data_type: str | None = None,
     selected: Sequence[str] | None = None,
@@ -47,9 +47,10 @@ def dashboard_detail(
 
 
 def publish_live_pages(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Run an ingest cycle, publish both pages from the warehouse, and list their daily means."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(OBSERVATIONS, USERS)
     ingest.run_ingest_cycle(warehouse, snapshot.read(PAYLOADS), as_of, max_items=LEGACY_MAX_ITEMS)
@@ -69,14 +70,14 @@ def publish_live_pages(
 
 
 def detail_series(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """The points of all eight charted types in one long table."""
     return series.chart_points(_recent(spark, data_dir, as_of, days))
 
 
 def list_metrics(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """The series that each user can choose from per type, with the default choice marked."""
     return charts.available_series(detail_series(spark, data_dir, as_of, days))
@@ -85,7 +86,7 @@ def list_metrics(
 def pivot_series(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
     days: int = 30,
     data_type: str = "hrv",
     columns: Mapping[str, str] = HRV_COLUMNS,
@@ -96,7 +97,7 @@ def pivot_series(
 
 
 def steps_with_status(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """Each day's reconciled steps, labelled as completely or partly recorded."""
     steps = series.reconciled_steps(_recent(spark, data_dir, as_of, days))
@@ -104,7 +105,7 @@ def steps_with_status(
 
 
 def partial_days(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """The days with too few step intervals, even those on which none is readable."""
     partial = series.step_days(_recent(spark, data_dir, as_of, days)).where("is_partial")
@@ -112,55 +113,60 @@ def partial_days(
 
 
 def series_steps(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """Step counts and single step intervals as points, before they are reconciled."""
     return _points_of(spark, data_dir, as_of, days, "steps")
 
 
 def series_resting_hr(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """Resting heart rate points."""
     return _points_of(spark, data_dir, as_of, days, "heart_rate")
 
 
 def series_sleep(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """Sleep points, with the heart-rate-variability status coded from 1 to 5."""
     return _points_of(spark, data_dir, as_of, days, "sleep")
 
 
 def series_stress(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """Daily stress points: the overall level where a row has one, else the average."""
     return _points_of(spark, data_dir, as_of, days, "stress")
 
 
 def series_hrv(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """Heart-rate-variability points from summaries, single readings and legacy members."""
     return _points_of(spark, data_dir, as_of, days, "hrv")
 
 
 def series_generic(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, days: int = 30
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, days: int = 30
 ) -> DataFrame:
     """Every numeric member of the types that have no chart of their own."""
     return series.generic_points(_recent(spark, data_dir, as_of, days))
 
 
 def _recent(
-    spark: SparkSession, data_dir: str, as_of: datetime, days: int, data_type: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None,
+    days: int,
+    data_type: str | None = None,
 ) -> DataFrame:
+    as_of = as_of or present(spark, data_dir)
     rows = scans.recent(Snapshot(spark, data_dir).observations(), as_of, days)
     return scans.matching(rows, data_type=data_type)
 
 
 def _points_of(
-    spark: SparkSession, data_dir: str, as_of: datetime, days: int, data_type: str
+    spark: SparkSession, data_dir: str, as_of: datetime | None, days: int, data_type: str
 ) -> DataFrame:
     return series.member_points(_recent(spark, data_dir, as_of, days, data_type)).drop("data_type")

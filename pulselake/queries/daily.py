@@ -3,11 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulselake.functions.times import utc_date
+from pulselake.jobs import daily_figures
 from pulselake.jobs.quality import write_validated_daily_metrics
-from pulselake.operators import daily, dialects
+from pulselake.operators import constraints, daily, dialects
 from pulselake.plans.reuse import scratch_folder
 from pulselake.sources.snapshot import Snapshot
-from pulselake.sources.tables import VALIDATED_DAILY_METRICS
+from pulselake.sources.tables import (
+    DAILY_FIGURES,
+    OBSERVATION_FEED,
+    OBSERVATIONS,
+    USERS,
+    VALIDATED_DAILY_METRICS,
+)
+from pulselake.streaming.ingest import start_daily_restatement
+from pulselake.streaming.runner import replay
 from pulselake.vocabulary import HRV_DETAIL_METRICS, STEP_COUNT_NAME
 
 _DAY = ("user_id", "metric_date")
@@ -85,5 +95,19 @@ def validated_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.read(VALIDATED_DAILY_METRICS).select(*VALIDATED_DAILY_METRICS.columns)
 
 
+def restate_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the feed, streaming in, restates the stored figures of each day that it touches."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.working_copy(OBSERVATIONS, USERS)
+    daily_figures.catch_up(warehouse)
+    before, feed = warehouse.read(DAILY_FIGURES), snapshot.read(OBSERVATION_FEED)
+    start_daily_restatement(replay(feed, OBSERVATION_FEED), warehouse).awaitTermination()
+
+    accepted = constraints.with_violations(feed, snapshot.read(USERS)).where("is_storable")
+    touched = accepted.select("user_id", utc_date(F.col("ts"))).toDF(*_DAY).distinct()
+    states = before, warehouse.read(DAILY_FIGURES)
+    return daily.restatements(*[days.join(touched, list(_DAY), "left_semi") for days in states])
+
+
 def _from_types(spark: SparkSession, data_dir: str, *data_types: str) -> DataFrame:
     return daily.daily_metrics(Snapshot(spark, data_dir).observations(), data_types)

@@ -1,7 +1,13 @@
 """DuckDB statements of the results of :mod:`pulselake.queries.daily`."""
 
 from pulselake.queries.common_sql import KEY, decoded, number, parsed, utc_date
-from pulselake.queries.loading_sql import CUT_LISTS, MIGRATE_BARE_ROWS, RESTORED_OBSERVATIONS
+from pulselake.queries.loading_sql import (
+    ACCEPTED_FEED,
+    CUT_LISTS,
+    MIGRATE_BARE_ROWS,
+    RESTORED_OBSERVATIONS,
+    UPSERT_OBSERVATIONS,
+)
 from pulselake.queries.quality_sql import verdicts_of
 
 METRICS = """steps, resting_hr, avg_hr, sleep_duration, deep_sleep, avg_stress, avg_hrv,
@@ -171,3 +177,16 @@ SELECT *, (
     WHERE verdicts.user_id = daily.user_id AND {utc_date()} = daily.metric_date) AS rejected_rows
 FROM ({daily_metrics_of("(SELECT * FROM verdicts WHERE error_code IS NULL)")}) daily
 """
+
+RESTATED_DAILY_VALUES = f"""
+WITH merged AS MATERIALIZED ({UPSERT_OBSERVATIONS})
+SELECT *,
+    CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'withdrawn'
+         WHEN old_value = new_value THEN 'unchanged'
+         WHEN abs(new_value - old_value) <= 1e-9 * greatest(1, abs(old_value)) THEN 'unchanged'
+         ELSE 'changed' END AS outcome
+FROM (FROM ({DAILY_METRICS}) UNPIVOT (old_value FOR metric_name IN ({METRICS})))
+FULL JOIN (FROM ({daily_metrics_of("merged")}) UNPIVOT (new_value FOR metric_name IN ({METRICS})))
+    USING (user_id, metric_date, metric_name)
+WHERE (user_id, metric_date) IN (SELECT user_id, {utc_date()} FROM ({ACCEPTED_FEED}))
+"""

@@ -4,17 +4,20 @@ So that their results line up with what the service has stored, these queries cu
 earlier loader did. :func:`ingest_whole_lists` does not, and :func:`restore_cut_lists` repairs it.
 """
 
+from dataclasses import replace
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.functions import json_values
 from pulselake.jobs import backfill, ingest, registry, repairs
-from pulselake.operators import lineage
+from pulselake.operators import diagnostics, lineage
 from pulselake.operators.screening import DEFAULT_DAYS_BACK
 from pulselake.operators.shredding import LEGACY_MAX_ITEMS
-from pulselake.queries import SNAPSHOT_TIME
+from pulselake.plans.reuse import checkpointed
+from pulselake.queries import present
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import (
     FETCH_TRIGGERS,
@@ -25,8 +28,9 @@ from pulselake.sources.tables import (
     PAYLOADS,
     SIGNUPS,
     USERS,
+    Table,
 )
-from pulselake.sources.warehouse import Warehouse
+from pulselake.sources.warehouse import UpdateLimits, Warehouse
 from pulselake.streaming.ingest import start_payload_ingest
 from pulselake.streaming.runner import replay
 from pulselake.vocabulary import FROM_PAYLOAD, OBSERVATION_KEY
@@ -35,11 +39,12 @@ from pulselake.vocabulary import FROM_PAYLOAD, OBSERVATION_KEY
 def ingest_payloads(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
     days_back: int = DEFAULT_DAYS_BACK,
     max_items: int | None = LEGACY_MAX_ITEMS,
 ) -> DataFrame:
     """The time series after one ingest cycle over the last days' payloads."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(OBSERVATIONS, USERS)
     ingest.run_ingest_cycle(warehouse, snapshot.read(PAYLOADS), as_of, days_back, max_items)
@@ -49,7 +54,7 @@ def ingest_payloads(
 def ingest_whole_lists(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
     days_back: int = DEFAULT_DAYS_BACK,
 ) -> DataFrame:
     """Like :func:`ingest_payloads`, with every item of every list, as the job does by default."""
@@ -57,18 +62,20 @@ def ingest_whole_lists(
 
 
 def restore_cut_lists(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Store the items of the long lists that are still current; list all with the steps gained."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(OBSERVATIONS, USERS)
     return repairs.restore_cut_lists(warehouse, snapshot.read(PAYLOADS), as_of)
 
 
 def trace_observations(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The time series after an ingest cycle and the feed, with where each reading came from."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(OBSERVATIONS, USERS)
     ingest.run_ingest_cycle(warehouse, snapshot.read(PAYLOADS), as_of, max_items=LEGACY_MAX_ITEMS)
@@ -77,8 +84,9 @@ def trace_observations(
     return traced.select(*_reading_columns(), "source", "source_id", "report_date", "raw_length")
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def stream_ingest(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The time series that results from streaming all payloads into an empty table."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(USERS)
     payloads = replay(snapshot.read(PAYLOADS), PAYLOADS)
@@ -87,6 +95,13 @@ def stream_ingest(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT
     return _stored_readings(warehouse)
 
 
+def account_for_stream(landed: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Load a stream of landed lines as :func:`stream_ingest` does; list what became of each."""
+    stream = start_payload_ingest(landed, warehouse, lambda: as_of, max_items=LEGACY_MAX_ITEMS)
+    stream.awaitTermination()
+    return ingest.line_outcomes(warehouse)
+
+
 def rebuild_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh time series from only the newest payload of each user, day and type."""
     snapshot = Snapshot(spark, data_dir)
@@ -97,9 +112,10 @@ def rebuild_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_bare_summaries(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The table that results from loading the daily objects in the bare dialect."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(USERS)
     ingest.load_bare_summaries(warehouse, snapshot.read(PAYLOADS), as_of)
@@ -121,6 +137,35 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(OBSERVATIONS).select(*OBSERVATION_KEY, "value_json", "created_at")
 
 
+def read_during_load(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+    """What a separate reader finds per user and day while the feed is merged in and compacted.
+
+    It looks while the first load's files are written but not committed (``loading``), when the
+    compaction has replaced half of its partitions and written the others (``compacting``), and
+    ``after`` that.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.working_copy(OBSERVATIONS, USERS)
+    reader, inventories = Snapshot(spark, warehouse.root), {}
+
+    def look(phase: str, written: Table = OBSERVATIONS) -> None:
+        if written is OBSERVATIONS:
+            found = diagnostics.daily_inventory(reader.observations())
+            inventories[phase] = checkpointed(found.select(F.lit(phase).alias("read_phase"), "*"))
+
+    feed = snapshot.read(OBSERVATION_FEED)
+    for number in range(loads):
+        writer = warehouse if number else replace(warehouse, before_commit=partial(look, "loading"))
+        ingest.merge_feed(writer, feed.where(F.pmod(F.xxhash64("feed_id"), F.lit(loads)) == number))
+    updated_days = warehouse.written_after(OBSERVATIONS, 0).select("obs_date").distinct().count()
+    halves = UpdateLimits(partitions_per_step=(updated_days // 2 + 1) * warehouse.user_buckets)
+    Warehouse(spark, warehouse.root, halves, partial(look, "compacting")).compact(OBSERVATIONS)
+    # Without any update, a compaction is over as soon as it begins.
+    for phase in {"compacting", "after"} - set(inventories):
+        look(phase)
+    return reduce(lambda earlier, later: earlier.union(later), inventories.values())
+
+
 def migrate_bare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift the bare rows into the qualified dialect, and list what became of each."""
     warehouse = Snapshot(spark, data_dir).working_copy(OBSERVATIONS)
@@ -128,9 +173,10 @@ def migrate_bare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_requests(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The request table after all pending requests are served, with what each one loaded."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(OBSERVATIONS, USERS, FETCH_TRIGGERS)
     served = backfill.serve_requests(warehouse, snapshot.read(PAYLOADS), as_of, LEGACY_MAX_ITEMS)
@@ -140,9 +186,10 @@ def backfill_requests(
 
 
 def register_users(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The users after all sign-ups are registered, with earlier ids and how often each asked."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(USERS)
     signups = snapshot.read(SIGNUPS)

@@ -93,6 +93,18 @@ QUALIFY 1 = row_number() OVER (
     PARTITION BY {KEY} ORDER BY created_at DESC NULLS LAST, feed_id DESC NULLS LAST)
 """
 
+INVENTORIES_DURING_LOAD = f"""
+SELECT read_phase, user_id, {utc_date()} AS obs_date, count(*) AS row_count,
+    coalesce(sum(length(value_json)), 0)::BIGINT AS value_length,
+    max(created_at) AS newest_created_at
+FROM (
+    SELECT 'loading' AS read_phase, * FROM observations
+    UNION ALL BY NAME
+    SELECT unnest(['compacting', 'after']) AS read_phase, * FROM ({UPSERT_OBSERVATIONS})
+)
+GROUP BY ALL
+"""
+
 TRACE_OBSERVATIONS = f"""
 SELECT {KEY}, value_json, {lone_number()} AS reading, created_at,
     CASE WHEN feed_id IS NOT NULL THEN 'feed' WHEN payload_id IS NOT NULL THEN 'payload'

@@ -12,15 +12,16 @@ from pulselake.models.segments import segment_users
 from pulselake.models.steps_forecast import forecast_steps
 from pulselake.operators.ranges import finite_values
 from pulselake.plans.reuse import checkpointed, scratch_folder
-from pulselake.queries import SNAPSHOT_TIME
+from pulselake.queries import present
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import DETAILED_METRICS
 
 
 def robust_metric_trends(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Each user's quarterly trend per metric, fitted so that a few odd days cannot swing it."""
+    as_of = as_of or present(spark, data_dir)
     return huber_trends(_values(spark, data_dir), date_of(as_of)).drop("has_converged")
 
 
@@ -32,11 +33,12 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def resting_hr_model(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
     held_out_days: int = 14,
     model_path: str | None = None,
 ) -> DataFrame:
     """Resting heart rate as predicted from sleep, stress and steps; the model is saved."""
+    as_of = as_of or present(spark, data_dir)
     cutoff = date_of(as_of) - timedelta(days=held_out_days)
     days = checkpointed(resting_heart_rate.model_days(_values(spark, data_dir), cutoff))
     coefficients = resting_heart_rate.fit(days)
@@ -45,17 +47,19 @@ def resting_hr_model(
 
 
 def steps_forecast(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, horizon_days: int = 7
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, horizon_days: int = 7
 ) -> DataFrame:
     """The last week's steps as forecast from the days before it, beside what happened."""
+    as_of = as_of or present(spark, data_dir)
     last_known = date_of(as_of) - timedelta(days=horizon_days)
     return forecast_steps(_values(spark, data_dir), last_known, horizon_days)
 
 
 def hrv_status_classifier(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, held_out_days: int = 21
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, held_out_days: int = 21
 ) -> DataFrame:
     """A heart-rate-variability status for every recent night, learned from the earlier ones."""
+    as_of = as_of or present(spark, data_dir)
     cutoff = date_of(as_of) - timedelta(days=held_out_days)
     return classify_nights(Snapshot(spark, data_dir).observations(), cutoff)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pulselake.functions import json_values
 from pulselake.functions.times import date_of
 from pulselake.operators import nested_json, payload_audit, scans, screening, shredding
-from pulselake.plans.reuse import scratch_folder, with_costly_column
-from pulselake.queries import SNAPSHOT_TIME
+from pulselake.plans.reuse import scratch_folder
+from pulselake.queries import present
 from pulselake.sources import landing
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import PAYLOADS, USERS
@@ -21,14 +21,15 @@ _ROW_COLUMNS = ("payload_id", "user_id", "ts", "metric_name", "value_json")
 def read_payloads(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
     days_back: int = screening.DEFAULT_DAYS_BACK,
 ) -> DataFrame:
     """Land the payloads as JSON lines, and read back those that a fetch at ``as_of`` asks for."""
+    as_of = as_of or present(spark, data_dir)
     folder = scratch_folder(spark)
     landing.land(Snapshot(spark, data_dir).read(PAYLOADS), PAYLOADS, folder)
     landed = landing.read_landed(spark, PAYLOADS, folder)
-    return screening.fetched_for(landed, date_of(as_of), days_back)
+    return screening.fetched_for(landed, date_of(as_of), days_back).select(*PAYLOADS.columns)
 
 
 def screen_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,21 +108,18 @@ def shred_list(
 
 def flatten_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every object or array payload, under its full path."""
-    described = screening.described(Snapshot(spark, data_dir).read(PAYLOADS))
-    containers = described.where(F.col("shape").isin("object", "array"))
-    return nested_json.leaves(containers, "payload", keep=["payload_id", "data_type"])
+    payloads = screening.distinct_payloads(Snapshot(spark, data_dir).read(PAYLOADS))
+    return nested_json.leaves(payloads, "payload", keep=["payload_id", "data_type"])
 
 
 def normalize_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid payload with its member names in snake_case at all depths."""
     payloads = screening.distinct_payloads(Snapshot(spark, data_dir).read(PAYLOADS))
-    is_json = json_values.parse(F.col("payload")).isNotNull()
-    valid = with_costly_column(payloads, "is_json", is_json).where("is_json")
-    return nested_json.rename_members(valid, "payload", keep=["payload_id"])
+    return nested_json.rename_members(payloads, "payload", keep=["payload_id"])
 
 
 def refused_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payloads that cannot be parsed: malformed, with a repeated member, or beyond limits."""
+    """The payloads that no load accepts: malformed, with a repeated member, or beyond limits."""
     return payload_audit.refused(Snapshot(spark, data_dir).read(PAYLOADS))
 
 
@@ -135,6 +133,19 @@ def payload_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_audit.revisions(Snapshot(spark, data_dir).read(PAYLOADS))
 
 
+def audit_empty_fetches(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    days_back: int = screening.DEFAULT_DAYS_BACK,
+) -> DataFrame:
+    """How each user's fetches of the last days went, to find the accounts that yield nothing."""
+    as_of = as_of or present(spark, data_dir)
+    snapshot = Snapshot(spark, data_dir)
+    payloads, users = snapshot.read(PAYLOADS), snapshot.read(USERS)
+    return payload_audit.fetch_outcomes(payloads, users, date_of(as_of), days_back)
+
+
 def _readable(spark: SparkSession, data_dir: str, data_type: str | None = None) -> DataFrame:
     payloads = scans.matching(Snapshot(spark, data_dir).read(PAYLOADS), data_type=data_type)
     return screening.readable(payloads)

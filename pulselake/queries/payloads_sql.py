@@ -1,6 +1,15 @@
 """DuckDB statements of the results of :mod:`pulselake.queries.payloads`."""
 
-from pulselake.queries.common_sql import kind, lone_number, number, parsed, respelled, string
+from pulselake.queries.common_sql import (
+    TODAY,
+    kind,
+    lone_number,
+    number,
+    parsed,
+    respelled,
+    string,
+    utc_date,
+)
 
 KNOWN_TYPES = """('steps', 'stats', 'heart_rate', 'hrv', 'stress', 'sleep', 'resting_hr',
     'respiration', 'intensity_minutes', 'body_battery', 'spo2', 'max_metrics', 'fitness_age',
@@ -178,3 +187,30 @@ SELECT user_id, report_date, data_type, count(*) AS fetch_count,
 FROM fetches
 GROUP BY ALL
 """
+
+FETCH_OUTCOMES = f"""
+WITH deciding AS (
+    SELECT *, {TODAY} - {utc_date("base_ts")} AS age FROM ({PARSED_PAYLOADS})
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY user_id, data_type, age ORDER BY fetched_at DESC, payload_id DESC)
+), classed AS (
+    SELECT user_id, data_type,
+        CASE WHEN payload_id IS NULL THEN 'missing' WHEN payload IS NULL THEN 'empty'
+             WHEN doc IS NULL THEN 'broken' WHEN {number("doc")} = 0 THEN 'empty'
+             WHEN json(doc)::VARCHAR IN ('null', 'false', '""', '[]', '{{}}') THEN 'empty'
+             ELSE 'answered' END AS outcome
+    FROM (SELECT user_id, unnest([{KNOWN_TYPES[1:-1]}]) AS data_type FROM users)
+    CROSS JOIN range(7) dates(age)
+    LEFT JOIN deciding USING (user_id, data_type, age)
+), counted AS (
+    SELECT user_id, data_type, count_if(outcome = 'answered')::INT AS answered_days,
+        count_if(outcome = 'empty')::INT AS empty_days,
+        count_if(outcome = 'broken')::INT AS broken_days,
+        count_if(outcome = 'missing')::INT AS missing_days
+    FROM classed GROUP BY ALL
+)
+SELECT *, CASE WHEN sum(answered_days) OVER account = 0 THEN 'no_data'
+               WHEN sum(answered_days) OVER account < 49 THEN 'under_half'
+               ELSE 'ok' END AS account_status
+FROM counted WINDOW account AS (PARTITION BY user_id)
+"""

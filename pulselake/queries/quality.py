@@ -1,15 +1,16 @@
 """Data quality: verdicts, rates, recommendations, constraints and coverage."""
 
-from datetime import date, datetime
+from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulselake.functions import json_values
 from pulselake.jobs import quality as quality_jobs
 from pulselake.operators import constraints, coverage, quality, scans, validation
 from pulselake.plans.reuse import scratch_folder
-from pulselake.queries import REPORT_DATES, SNAPSHOT_TIME
+from pulselake.queries import Dates, present, report_dates
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import (
     FEED_ERROR_COUNTS,
@@ -49,24 +50,34 @@ def is_plausible_pulse(value: Any) -> tuple[bool, str | None]:
     return False, f"{value} is not a whole number from 35 through 200"
 
 
+def pulse_objection(value: Column) -> Column:
+    """:func:`is_plausible_pulse` as a column check."""
+    pulse = json_values.number(value)
+    no_number = F.format_string("A pulse must be a number, not a JSON %s", json_values.kind(value))
+    implausible = F.format_string("%s is not a whole number from 35 through 200", value)
+    return F.when(pulse.isNull(), validation.check_error(no_number)).when(
+        ~pulse.between(35, 200) | (pulse % 1 != 0), validation.rejection(implausible)
+    )
+
+
 def validate_custom_check(
     spark: SparkSession, data_dir: str, check: validation.Check = is_plausible_pulse
 ) -> DataFrame:
     """The outcome of the caller's ``check`` on every intraday heart-rate reading."""
     rule = validation.Rule("heart_rate", "heartRate", is_required=False, check=check)
-    of_type = scans.matching(Snapshot(spark, data_dir).observations(), data_type=rule.data_type)
-    readings = of_type.where(F.col("metric_name").contains(rule.rule_key))
-    return validation.validate(readings, [rule]).select(
-        "user_id",
-        "ts",
-        "metric_name",
-        F.coalesce("error_code", F.lit("valid")).alias("outcome"),
-        F.col("error_message").alias("message"),
-    )
+    return _outcomes_under(spark, data_dir, rule)
+
+
+def validate_column_check(
+    spark: SparkSession, data_dir: str, check: validation.ColumnCheck = pulse_objection
+) -> DataFrame:
+    """Like :func:`validate_custom_check`, for a check that is a column and so stays in the JVM."""
+    rule = validation.Rule("heart_rate", "heartRate", is_required=False, column_check=check)
+    return _outcomes_under(spark, data_dir, rule)
 
 
 def validation_errors(
-    spark: SparkSession, data_dir: str, dates: tuple[date, date] = REPORT_DATES
+    spark: SparkSession, data_dir: str, dates: Dates | None = None
 ) -> DataFrame:
     """Every invalid observation on the given dates with its reason, the first five marked."""
     return quality.errors_with_preview(_verdicts(spark, data_dir, dates)).select(
@@ -81,31 +92,33 @@ def validation_errors(
 
 
 def validation_type_stats(
-    spark: SparkSession, data_dir: str, dates: tuple[date, date] = REPORT_DATES
+    spark: SparkSession, data_dir: str, dates: Dates | None = None
 ) -> DataFrame:
     """Valid and invalid records, the error rate and the metric names of each data type."""
     return quality.type_statistics(quality.record_counts(_verdicts(spark, data_dir, dates)))
 
 
 def quality_metrics(
-    spark: SparkSession, data_dir: str, dates: tuple[date, date] = REPORT_DATES
+    spark: SparkSession, data_dir: str, dates: Dates | None = None
 ) -> DataFrame:
     """How valid and how complete each registered user's data is."""
     return _user_scores(spark, data_dir, dates).select("user_id", *_SCORE_COLUMNS, *_RATE_COLUMNS)
 
 
 def quality_recommendations(
-    spark: SparkSession, data_dir: str, dates: tuple[date, date] = REPORT_DATES
+    spark: SparkSession, data_dir: str, dates: Dates | None = None
 ) -> DataFrame:
     """What to look into for each registered user, in order."""
+    dates = dates or report_dates(spark, data_dir)
     scores = _user_scores(spark, data_dir, dates)
     return quality.recommendations(scores, validation.ruled_types(), dates, by=["user_id"])
 
 
 def overall_recommendations(
-    spark: SparkSession, data_dir: str, dates: tuple[date, date] = REPORT_DATES
+    spark: SparkSession, data_dir: str, dates: Dates | None = None
 ) -> DataFrame:
     """What to look into across all users' data, as the quality report words it."""
+    dates = dates or report_dates(spark, data_dir)
     by_type = validation_type_stats(spark, data_dir, dates)
     ruled_types = validation.ruled_types()
     return quality.recommendations(quality.overall_scores(by_type, ruled_types), ruled_types, dates)
@@ -114,12 +127,14 @@ def overall_recommendations(
 def write_quality_report(
     spark: SparkSession,
     data_dir: str,
-    dates: tuple[date, date] = REPORT_DATES,
+    dates: Dates | None = None,
     user_id: int | None = None,
     folder: str | None = None,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Write the JSON quality report, and read back its summary and its number of errors."""
+    as_of = as_of or present(spark, data_dir)
+    dates = dates or report_dates(spark, data_dir)
     folder = folder or scratch_folder(spark)
     observations = Snapshot(spark, data_dir).observations()
     quality_jobs.write_quality_report(observations, *dates, folder, as_of, user_id)
@@ -160,10 +175,23 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.active_users(Snapshot(spark, data_dir).read(OBSERVATIONS))
 
 
-def _verdicts(spark: SparkSession, data_dir: str, dates: tuple[date, date]) -> DataFrame:
+def _outcomes_under(spark: SparkSession, data_dir: str, rule: validation.Rule) -> DataFrame:
+    of_type = scans.matching(Snapshot(spark, data_dir).observations(), data_type=rule.data_type)
+    readings = of_type.where(F.col("metric_name").contains(rule.rule_key))
+    return validation.validate(readings, [rule]).select(
+        "user_id",
+        "ts",
+        "metric_name",
+        F.coalesce("error_code", F.lit("valid")).alias("outcome"),
+        F.col("error_message").alias("message"),
+    )
+
+
+def _verdicts(spark: SparkSession, data_dir: str, dates: Dates | None) -> DataFrame:
+    dates = dates or report_dates(spark, data_dir)
     return validation.validate(scans.on_dates(Snapshot(spark, data_dir).observations(), *dates))
 
 
-def _user_scores(spark: SparkSession, data_dir: str, dates: tuple[date, date]) -> DataFrame:
+def _user_scores(spark: SparkSession, data_dir: str, dates: Dates | None) -> DataFrame:
     users = Snapshot(spark, data_dir).read(USERS)
     return quality.user_scores(_verdicts(spark, data_dir, dates), users, validation.ruled_types())

@@ -6,40 +6,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.functions.times import date_of
 from pulselake.operators import correlations, history, periods, population, ranges, scores
-from pulselake.queries import SNAPSHOT_TIME
+from pulselake.queries import present
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import DETAILED_METRICS, OBSERVATIONS
 from pulselake.vocabulary import RANGE_DAYS
 
 
 def period_summary(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Mean, minimum and maximum of nine metrics per user and range."""
     return periods.summaries(_ranged_values(spark, data_dir, as_of))
 
 
 def deep_sleep_ratio(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The share of deep sleep per user and range."""
     return periods.deep_sleep_ratios(_ranged_values(spark, data_dir, as_of))
 
 
-def metric_trends(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def metric_trends(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The linear trend, its significance and the percentage change per user, range and metric."""
     return periods.trends(_ranged_values(spark, data_dir, as_of))
 
 
 def correlation_matrix(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The correlation of each pair of a user's metrics per range, over the days both have."""
     return correlations.matrix_cells(_ranged_values(spark, data_dir, as_of))
 
 
 def important_correlations(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Each user's moderate and strong relations between metrics."""
     return correlations.important_pairs(_ranged_values(spark, data_dir, as_of))
@@ -61,9 +61,10 @@ def baseline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_benchmarks(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Where each user's mean over the last month stands among all users."""
+    as_of = as_of or present(spark, data_dir)
     last_month = ranges.last_days(_values(spark, data_dir), date_of(as_of), RANGE_DAYS["month"])
     return population.benchmarks(last_month)
 
@@ -74,9 +75,10 @@ def approx_metric_norms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recovery_and_training_scores(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Recovery score, training load, fitness trend and total active time per user and range."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     stored, observations = snapshot.read(DETAILED_METRICS), snapshot.read(OBSERVATIONS)
     return scores.period_scores(stored, observations, date_of(as_of))
@@ -86,5 +88,6 @@ def _values(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.finite_values(Snapshot(spark, data_dir).read(DETAILED_METRICS))
 
 
-def _ranged_values(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+def _ranged_values(spark: SparkSession, data_dir: str, as_of: datetime | None) -> DataFrame:
+    as_of = as_of or present(spark, data_dir)
     return ranges.stored_by_range(Snapshot(spark, data_dir).read(DETAILED_METRICS), date_of(as_of))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.jobs import rollup
 from pulselake.operators import constraints, rollups, scans, versions
-from pulselake.queries import SNAPSHOT_TIME
+from pulselake.queries import present
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import (
     DAILY_STEPS,
@@ -15,52 +15,60 @@ from pulselake.sources.tables import (
     OBSERVATIONS,
     USERS,
 )
+from pulselake.streaming import append_only
 from pulselake.streaming.rollups import (
     start_daily_steps,
     start_hourly_heart_rate,
     start_sliding_heart_rate,
 )
-from pulselake.streaming.runner import replay
+from pulselake.streaming.runner import replay, replay_by_day
 
 SAMPLE_DAY = date(2025, 5, 18)
 
 
 def hourly_heart_rate(
-    spark: SparkSession, data_dir: str, day: date = SAMPLE_DAY, user_id: int | None = None
+    spark: SparkSession, data_dir: str, day: date | None = None, user_id: int | None = None
 ) -> DataFrame:
-    """Mean heart rate by hour on one UTC date."""
+    """Mean heart rate by hour on one UTC date, by default today in a live warehouse."""
+    if day is None:
+        is_live = Snapshot(spark, data_dir).is_live()
+        day = present(spark, data_dir).date() if is_live else SAMPLE_DAY
     rows = scans.on_dates(_observations(spark, data_dir, user_id), day, day)
     return rollups.hourly_heart_rate(rows).select("user_id", "hour_start", "avg_heart_rate")
 
 
 def recent_step_counts(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, user_id: int | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, user_id: int | None = None
 ) -> DataFrame:
     """The step figure of each count row in the seven days before ``as_of``."""
+    as_of = as_of or present(spark, data_dir)
     rows = scans.until(_observations(spark, data_dir, user_id), as_of - timedelta(days=7), as_of)
     return rollups.step_counts(rows)
 
 
 def daily_max_stress(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, user_id: int | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, user_id: int | None = None
 ) -> DataFrame:
     """The highest intraday stress reading per day over the last 30 days."""
+    as_of = as_of or present(spark, data_dir)
     rows = scans.recent(_observations(spark, data_dir, user_id), as_of, days=30)
     return rollups.daily_max_stress(rows)
 
 
 def daily_avg_resting_hr(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, user_id: int | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, user_id: int | None = None
 ) -> DataFrame:
     """Mean resting heart rate per day over the last 90 days."""
+    as_of = as_of or present(spark, data_dir)
     rows = scans.recent(_observations(spark, data_dir, user_id), as_of, days=90)
     return rollups.daily_resting_heart_rate(rows)
 
 
 def sleep_rhr_correlation(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, user_id: int | None = None
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, user_id: int | None = None
 ) -> DataFrame:
     """How sleep and the same day's resting heart rate correlate over the last 30 days."""
+    as_of = as_of or present(spark, data_dir)
     rows = scans.recent(_observations(spark, data_dir, user_id), as_of, days=30)
     return rollups.sleep_heart_rate_correlation(rows)
 
@@ -79,9 +87,10 @@ def heart_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_heart_rate_hourly(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The stored rollup after the feed has arrived and one refresh has run at ``as_of``."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy()
     rollup.build_heart_rate_rollup(warehouse, snapshot.observations())
@@ -93,9 +102,10 @@ def refresh_heart_rate_hourly(
 
 
 def stream_heart_rate_hourly(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
 ) -> DataFrame:
     """The rollup of the refresh range after the whole feed has streamed in."""
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy()
     feed = replay(snapshot.read(OBSERVATION_FEED), OBSERVATION_FEED)
@@ -106,13 +116,14 @@ def stream_heart_rate_hourly(
 def stream_sliding_rollup(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
     policy: rollup.RefreshPolicy = rollup.RefreshPolicy(),
 ) -> DataFrame:
     """The rollup as hourly refreshes up to ``as_of`` leave it, from observations and feed.
 
     Both stream in while the clock moves on by a month per batch.
     """
+    as_of = as_of or present(spark, data_dir)
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.working_copy(USERS)
     feed, history = (
@@ -127,6 +138,17 @@ def stream_sliding_rollup(
     return warehouse.read(HEART_RATE_HOURLY).select(*HEART_RATE_HOURLY.columns)
 
 
+def stream_append_only_rollup(
+    spark: SparkSession, data_dir: str, lateness: timedelta = append_only.LATENESS
+) -> DataFrame:
+    """The rollup with bounded state after the feed has streamed in, a day's arrivals at a time."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse, rows = snapshot.working_copy(), snapshot.read(OBSERVATION_FEED)
+    for feed in replay_by_day(rows, OBSERVATION_FEED, arrived="created_at"):
+        append_only.start_append_only_heart_rate(feed, warehouse, lateness).awaitTermination()
+    return append_only.hourly_figures(warehouse)
+
+
 def stream_daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily step totals and partial-day flags after the whole feed has streamed in."""
     snapshot = Snapshot(spark, data_dir)

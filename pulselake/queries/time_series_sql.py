@@ -114,3 +114,26 @@ _SEEN_BY_LAST_REFRESH = f"""(
         PARTITION BY {KEY} ORDER BY created_at DESC NULLS LAST, feed_id DESC NULLS LAST))"""
 
 SLIDING_ROLLUP = _hourly(_SEEN_BY_LAST_REFRESH)
+
+APPEND_ONLY_ROLLUP = f"""
+WITH arrivals AS (
+    SELECT DISTINCT *, coalesce({utc_date("created_at")}, '-infinity') AS batch,
+        make_timestamptz(epoch_us(ts) // 3600000000 * 3600000000) AS hour_start
+    FROM observation_feed
+    WHERE data_type = 'heart_rate' AND metric_name = 'heart_rate.heartRate'
+      AND user_id IS NOT NULL AND ts IS NOT NULL
+), judged AS MATERIALIZED (
+    SELECT *, (hour_start + to_hours(31 * 24) <= (
+        SELECT max(hour_start) FROM arrivals earlier WHERE earlier.batch < arrivals.batch
+    )) IS TRUE AS is_late
+    FROM arrivals
+), kept AS (
+    FROM judged WHERE NOT is_late
+    QUALIFY 1 = row_number() OVER (PARTITION BY user_id, ts ORDER BY batch, feed_id)
+)
+SELECT user_id, hour_start, avg_heart_rate, min_heart_rate, max_heart_rate,
+    coalesce(reading_count, 0) AS reading_count, late_rows,
+    hour_start + to_hours(31 * 24) <= max(hour_start) OVER () AS is_closed
+FROM (SELECT user_id, hour_start, count(*) FILTER (is_late) AS late_rows FROM judged GROUP BY ALL)
+LEFT JOIN ({_hourly("kept")}) USING (user_id, hour_start)
+"""

@@ -1,18 +1,23 @@
-"""The folders in which collectors drop payloads and feed rows."""
+"""The folders in which collectors drop payloads and feed rows.
 
-from pyspark.sql import DataFrame, SparkSession
+A collector that is interrupted leaves a *torn* line: one that is not exactly one JSON record of its
+table, with the table's key. Such a line never fails a read. It becomes a row that is null but for
+``torn_line``, which holds its file and its text, and the jobs set those rows aside.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import report_time, utc_date
+from pulselake.plans.reuse import with_costly_column
 from pulselake.sources import files
 from pulselake.sources.tables import PAYLOADS, Table
 
 # Spark's default pattern stops at milliseconds, but microseconds tell readings apart.
 JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+FILE_FORMATS = ("json", "parquet")
 
-# A payload may hold anything, but a broken line around it means a broken collector.
-_READ_OPTIONS = {"json": {"mode": "FAILFAST", "timeZone": "UTC"}, "parquet": {}}
-FILE_FORMATS = tuple(_READ_OPTIONS)
+_JSON_READ_OPTIONS = {"timeZone": "UTC", "columnNameOfCorruptRecord": "refused"}
 
 
 def land(rows: DataFrame, table: Table, folder: str) -> None:
@@ -36,9 +41,10 @@ def read_landed(
     """
     names = [path.rpartition("/")[2] for path in files.find(spark, f"{folder}/[^_.]*")]
     is_by_day = bool(names) and all(name.startswith("report_day=") for name in names)
-    schema = f"{table.schema}, report_day date" if is_by_day else table.schema
-    reader = spark.read.schema(schema).options(**_READ_OPTIONS[file_format])
-    return reader.load(folder, format=file_format, recursiveFileLookup=not is_by_day)
+    source, schema = _source(table, file_format)
+    schema += ", report_day date" if is_by_day else ""
+    rows = spark.read.load(folder, source, schema, recursiveFileLookup=not is_by_day)
+    return _records(rows, table) if file_format == "json" else rows
 
 
 def stream_landed(
@@ -49,7 +55,41 @@ def stream_landed(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The files of a landing folder as they arrive, under the table's declared schema."""
-    reader = spark.readStream.schema(table.schema).options(**_READ_OPTIONS[file_format])
+    reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder, format=file_format, recursiveFileLookup=True)
+    rows = reader.load(folder, *_source(table, file_format), recursiveFileLookup=True)
+    return _records(rows, table) if file_format == "json" else rows
+
+
+def is_torn(rows: DataFrame) -> Column:
+    """Whether one of some landed or stored rows stands for a torn line."""
+    return F.col("torn_line").isNotNull() if "torn_line" in rows.columns else F.lit(False)
+
+
+def _source(table: Table, file_format: str) -> tuple[str, str]:
+    return {"json": ("text", "line string"), "parquet": ("parquet", table.schema)}[file_format]
+
+
+def _records(lines: DataFrame, table: Table) -> DataFrame:
+    """Parse each line that is not blank.
+
+    Spark's parser ignores whatever follows a record, so a lost line break would silently lose the
+    next one. Each line is therefore parsed inside an object that ends in the line's own hash.
+    """
+    line, parsed = F.col("line"), F.col("parsed")
+    seal = F.xxhash64(line)
+    sealed = F.concat(F.lit('{"record":'), line, F.lit(',"seal":'), seal, F.lit("}"))
+    schema = f"record struct<{table.schema}>, seal bigint, refused string"
+    is_intact = (parsed["seal"] == seal) & parsed["refused"].isNull() & parsed["record"].isNotNull()
+    for column in table.key:
+        is_intact &= parsed["record"][column].isNotNull()
+
+    filled = lines.where(line.rlike(r"\S")).withColumn("file", F.col("_metadata.file_path"))
+    opened = with_costly_column(filled, "parsed", F.from_json(sealed, schema, _JSON_READ_OPTIONS))
+    torn = F.struct("file", F.make_valid_utf8(line).alias("text"))
+    return opened.select(
+        *[F.when(is_intact, parsed["record"][name]).alias(name) for name in table.columns],
+        *lines.drop("line").columns,
+        F.when(is_intact, None).otherwise(torn).alias("torn_line"),
+    )

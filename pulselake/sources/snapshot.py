@@ -13,7 +13,7 @@ from pulselake.operators.scans import with_obs_date
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.reuse import scratch_folder
 from pulselake.sources import files
-from pulselake.sources.tables import OBSERVATION_FEED, OBSERVATIONS, PAYLOADS, Table
+from pulselake.sources.tables import CORE_TABLES, OBSERVATION_FEED, OBSERVATIONS, PAYLOADS, Table
 from pulselake.sources.warehouse import Warehouse, user_buckets_for
 
 
@@ -33,6 +33,10 @@ class Snapshot:
         """Whether a table is there."""
         return bool(files.find(self.spark, self.path(table)))
 
+    def is_live(self) -> bool:
+        """Whether the folder is a warehouse, which jobs keep changing, and not an export."""
+        return any(map(self._warehouse().has, CORE_TABLES))
+
     def read(self, table: Table) -> DataFrame:
         """A table's rows under its declared schema."""
         return self._scan(table).select(*table.columns)

@@ -150,6 +150,14 @@ HEART_RATE_VERSIONS = replace(
 )
 ROLLUP_REFRESHES = Table("rollup_refreshes", {"refreshed_at": "timestamp"}, key=("refreshed_at",))
 
+# The user-days with a version that waits for a later refresh, by that refresh's hour since 1970.
+WAITING_DAYS = Table(
+    "waiting_days",
+    {"due_hour": "bigint", "user_id": "bigint", "obs_date": "date"},
+    key=("due_hour", "user_id", "obs_date"),
+    partitioning=Partitioning("due_hour", "bigint", lambda: F.col("due_hour")),
+)
+
 # The raw text behind the stored readings, and how many list items a capped load did not store.
 LOADED_PAYLOADS = Table(
     "loaded_payloads",
@@ -228,6 +236,20 @@ DETAILED_METRICS = Table(
     },
 )
 
+# What each user-day's readings come to, with the time of its last reading of any type.
+DAILY_FIGURES = Table(
+    "daily_figures",
+    {
+        "user_id": "bigint",
+        "metric_date": "date",
+        **dict.fromkeys(DAILY_METRICS, "double"),
+        "last_ts": "timestamp",
+    },
+    key=("user_id", "metric_date"),
+    partitioning=_by_month_of("metric_date"),
+    is_per_user=True,
+)
+
 USER_ANALYTICS = Table(
     "user_analytics",
     {
@@ -276,6 +298,22 @@ HEART_RATE_HOURLY = Table(
     is_per_user=True,
 )
 
+# The append-only rollup keeps sums in place of means, so that a batch can be added to them.
+HEART_RATE_TOTALS = replace(
+    HEART_RATE_HOURLY,
+    name="heart_rate_totals",
+    columns={
+        "user_id": "bigint",
+        "hour_start": "timestamp",
+        "reading_sum": "double",
+        "summed_count": "bigint",
+        "min_heart_rate": "double",
+        "max_heart_rate": "double",
+        "reading_count": "bigint",
+        "late_rows": "bigint",
+    },
+)
+
 DAILY_STEPS = Table(
     "daily_steps",
     {
@@ -311,6 +349,15 @@ REJECTED_PAYLOADS = Table(
     partitioning=_by_block_of("payload_id"),
 )
 
+TORN_LINES = Table(
+    "torn_lines",
+    {"file": "string", "text_digest": "string", "torn_text": "string", "line_count": "bigint"},
+    key=("file", "text_digest"),
+    partitioning=Partitioning(
+        "file_block", "bigint", lambda: F.pmod(F.xxhash64("file"), F.lit(_BLOCKS))
+    ),
+)
+
 REJECTED_FEED = Table(
     "rejected_feed",
     {**OBSERVATION_FEED.columns, "violations": "array<string>"},
@@ -379,12 +426,16 @@ ALL_TABLES = (
     STEP_INTERVALS,
     HEART_RATE_VERSIONS,
     ROLLUP_REFRESHES,
+    WAITING_DAYS,
     LOADED_PAYLOADS,
+    DAILY_FIGURES,
     CURRENT_STATISTICS,
     HEART_RATE_HOURLY,
+    HEART_RATE_TOTALS,
     DAILY_STEPS,
     VALIDATED_DAILY_METRICS,
     REJECTED_PAYLOADS,
+    TORN_LINES,
     REJECTED_FEED,
     QUARANTINE,
     FEED_ERRORS,

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-Readings are corrected and can be months late, so no watermark is used: nothing is dropped for
-lateness. Each batch is applied with writes that can be repeated, and Spark's checkpoint replays
-an unfinished batch after a stop, so every row takes effect exactly once.
+Readings are corrected and can be months late, so only the append-only rollup has a watermark: the
+others drop nothing for lateness. Each batch is applied with writes that can be repeated, and
+Spark's checkpoint replays an unfinished batch after a stop, so every row takes effect exactly once.
 """

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pulselake.jobs import analytics, ingest
+from pulselake.jobs import analytics, cycles, daily_figures, ingest
+from pulselake.operators.cycles import Schedule
+from pulselake.sources.landing import read_landed
+from pulselake.sources.tables import PAYLOADS
 from pulselake.sources.warehouse import Warehouse
-from pulselake.streaming.runner import Clock, start, wall_clock
+from pulselake.streaming.runner import Clock, start, ticks, wall_clock
 
 
 def start_payload_ingest(
@@ -29,10 +32,45 @@ def start_analytics_refresh(
     clock: Clock = wall_clock,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Merge each batch of feed rows, then recompute only the users that it touched."""
+    """Merge each batch of feed rows, then recompute only the users that it touched.
+
+    Their ranges are put together from stored daily figures, which are computed once beforehand.
+    """
+    daily_figures.catch_up(warehouse)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         accepted = ingest.merge_feed(warehouse, batch)
         analytics.refresh_users(warehouse, accepted, clock(), is_streamed=True)
 
     return start(feed, warehouse, "analytics_refresh", apply_batch, interval)
+
+
+def start_daily_restatement(
+    feed: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
+    """Merge each batch of feed rows, then recompute only the days that it touched."""
+    daily_figures.catch_up(warehouse)
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        ingest.merge_feed(warehouse, batch)
+        daily_figures.catch_up(warehouse)
+
+    return start(feed, warehouse, "daily_restatement", apply_batch, interval)
+
+
+def start_cycles(
+    landing_folder: str,
+    warehouse: Warehouse,
+    schedule: Schedule = Schedule(),
+    clock: Clock = wall_clock,
+    file_format: str = "json",
+    max_items: int | None = None,
+) -> StreamingQuery:
+    """Run the cycles that were missed, and then each one as it falls due, until stopped."""
+
+    def apply_tick(_: DataFrame, __: int) -> None:
+        payloads = read_landed(warehouse.spark, PAYLOADS, landing_folder, file_format)
+        cycles.run_due_cycles(warehouse, payloads, clock(), schedule, max_items)
+
+    interval = f"{schedule.interval.total_seconds():.0f} seconds"
+    return start(ticks(warehouse.spark), warehouse, "cycles", apply_tick, interval)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulselake.functions.times import as_instant
 from pulselake.jobs import rollup
-from pulselake.operators import rollups, scans, series, versions
+from pulselake.operators import rollups, series, versions
 from pulselake.plans.joins import with_is_registered
 from pulselake.sources.tables import (
     DAILY_STEPS,
@@ -23,7 +24,7 @@ from pulselake.sources.tables import (
     Table,
 )
 from pulselake.sources.warehouse import Warehouse
-from pulselake.streaming.runner import Clock, start, wall_clock
+from pulselake.streaming.runner import Clock, narrowed, start, ticks, wall_clock
 from pulselake.vocabulary import FROM_FEED
 
 
@@ -34,15 +35,15 @@ def start_hourly_heart_rate(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the hourly heart-rate rollup current, for all time or between two full ``hours``."""
-    readings = _keyed(feed).where(rollups.HEART_RATE.matches())
+    is_wanted = rollups.HEART_RATE.matches()
     if hours is not None:
-        readings = scans.until(readings, *hours)
+        is_wanted &= (F.col("ts") >= as_instant(hours[0])) & (F.col("ts") < as_instant(hours[1]))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         days = _merge_and_read_touched_days(warehouse, HEART_RATE_READINGS, batch)
         warehouse.upsert(HEART_RATE_HOURLY, rollups.hourly_heart_rate(days))
 
-    return start(readings, warehouse, "hourly_heart_rate", apply_batch, interval)
+    return start(narrowed(feed, is_wanted), warehouse, "hourly_heart_rate", apply_batch, interval)
 
 
 def start_sliding_heart_rate(
@@ -63,16 +64,15 @@ def start_sliding_heart_rate(
     if history is not None:
         rows = rows.unionByName(history)
     if interval:
-        # One row without a reading per trigger, so that refreshes also fall due in a quiet feed.
-        ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
-        rows = rows.unionByName(ticks.load().select(), allowMissingColumns=True)
+        # Refreshes also fall due in a quiet feed.
+        rows = rows.unionByName(ticks(warehouse.spark), allowMissingColumns=True)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         marked = with_is_registered(batch, warehouse.read(USERS), spread_by=["ts"])
         is_accepted = F.col("is_registered") | ~F.col("delivery_kind").eqNullSafe(FROM_FEED)
         rollup.slide_rollup(warehouse, clock(), policy, marked.where(is_accepted))
 
-    readings = _keyed(rows).where(rollups.HEART_RATE.matches())
+    readings = narrowed(rows, rollups.HEART_RATE.matches())
     return start(readings, warehouse, "sliding_heart_rate", apply_batch, interval)
 
 
@@ -85,14 +85,10 @@ def start_daily_steps(
         days = series.step_days(_merge_and_read_touched_days(warehouse, STEP_INTERVALS, batch))
         warehouse.upsert(DAILY_STEPS, days.withColumnRenamed("interval_steps", "steps"))
 
-    intervals = _keyed(feed).where(series.is_step_interval())
+    intervals = narrowed(feed, series.is_step_interval())
     return start(intervals, warehouse, "daily_steps", apply_batch, interval)
 
 
-def _keyed(feed: DataFrame) -> DataFrame:
-    return scans.with_obs_date(feed.dropna(subset=["user_id", "ts"]))
-
-
 def _merge_and_read_touched_days(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
     warehouse.upsert(table, versions.newest_fed(batch))
     return warehouse.read_days_of(table, batch)

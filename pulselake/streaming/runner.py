@@ -1,14 +1,18 @@
 """Starting a stream against a warehouse, and replaying a stored table as a stream."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulselake.functions.times import utc_date
+from pulselake.jobs import torn_lines
+from pulselake.operators.scans import with_obs_date
 from pulselake.plans.reuse import scratch_folder
-from pulselake.sources.landing import read_landed, stream_landed
+from pulselake.sources.landing import is_torn, read_landed, stream_landed
 from pulselake.sources.tables import Table
 from pulselake.sources.warehouse import Warehouse
 
@@ -22,12 +26,34 @@ def wall_clock() -> datetime:
     return datetime.now(UTC)
 
 
+def narrowed(feed: DataFrame, is_wanted: Column) -> DataFrame:
+    """The wanted rows that have a user and a time, with ``obs_date``, and all torn lines."""
+    has_key = F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+    return with_obs_date(feed.where((has_key & is_wanted) | is_torn(feed)))
+
+
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
     apply_batch: Callable[[DataFrame, int], None],
     interval: str | None,
+) -> StreamingQuery:
+    """Like :func:`start_plain`, but set each batch's torn lines aside before it is applied."""
+
+    def apply_intact(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(torn_lines.set_aside(warehouse, batch), batch_id)
+
+    return start_plain(stream, warehouse, name, apply_intact, interval)
+
+
+def start_plain(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply_batch: Callable[[DataFrame, int], None],
+    interval: str | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Apply a batch every ``interval``, such as ``1 hour``, or without one until caught up.
 
@@ -36,7 +62,12 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = f"{warehouse.root}/_checkpoints/{name}"
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.foreachBatch(apply_batch).start()
+    return writer.outputMode(output_mode).foreachBatch(apply_batch).start()
+
+
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row without columns per trigger, for work that falls due by the clock."""
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load().select()
 
 
 def replay(rows: DataFrame, table: Table, batches: int = 3) -> DataFrame:
@@ -49,3 +80,18 @@ def replay(rows: DataFrame, table: Table, batches: int = 3) -> DataFrame:
     # Spark's first task writes a file even if it has no rows.
     file_count = 1 + landed.select("_metadata.file_name").distinct().count()
     return stream_landed(spark, table, folder, "parquet", math.ceil(file_count / batches))
+
+
+def replay_by_day(rows: DataFrame, table: Table, arrived: str) -> Iterator[DataFrame]:
+    """Land ``rows`` one UTC date of ``arrived`` at a time, null first; yield the stream each time.
+
+    A query that catches up before the next date is asked for gets each date as one batch.
+    """
+    spark = rows.sparkSession
+    by_day, folder = scratch_folder(spark), scratch_folder(spark)
+    dated = rows.withColumn("day", F.unix_date(utc_date(F.col(arrived))))
+    dated.hint("rebalance", "day").write.parquet(by_day, partitionBy="day")
+    waiting = spark.read.schema(dated.schema).parquet(by_day)
+    for (day,) in waiting.select("day").distinct().orderBy("day").collect():
+        waiting.where(F.col("day").eqNullSafe(day)).drop("day").write.parquet(folder, "append")
+        yield stream_landed(spark, table, folder, "parquet")

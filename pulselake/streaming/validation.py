@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.functions.statistics import percent
-from pulselake.operators import scans, validation
+from pulselake.operators import validation
 from pulselake.plans.concurrency import run_together
 from pulselake.plans.reuse import checkpointed
 from pulselake.sources.tables import FEED_ERROR_COUNTS, FEED_ERRORS, VALIDATED_FEED_IDS
 from pulselake.sources.warehouse import Warehouse
-from pulselake.streaming.runner import start
-from pulselake.vocabulary import OBSERVATION_KEY
+from pulselake.streaming.runner import narrowed, start
 
 # The count columns and the error codes that each of them counts.
 ERROR_COUNTS = {
@@ -44,7 +43,7 @@ def start_feed_validation(
         run_together(warehouse.spark, writes)
         warehouse.append(VALIDATED_FEED_IDS, verdicts)
 
-    stream = scans.with_obs_date(feed.dropna(subset=list(OBSERVATION_KEY)))
+    stream = narrowed(feed, F.col("data_type").isNotNull() & F.col("metric_name").isNotNull())
     return start(stream, warehouse, "feed_validation", apply_batch, interval)
 
 

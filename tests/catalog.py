@@ -32,6 +32,7 @@ SQL_OF_QUERY = {
     analytics.ingest_during_analytics: analytics_sql.DAILY_VALUES_AFTER_TWO_RUNS,
     analytics.explain_missing_figures: analytics_sql.EXPLAIN_MISSING_FIGURES,
     analytics.manual_refresh: analytics_sql.MANUAL_REFRESH,
+    analytics.run_scheduled_cycles: analytics_sql.DOCUMENTS_OF_HOURLY_CYCLES,
     charts.dashboard_overview: charts_sql.DASHBOARD_OVERVIEW,
     charts.dashboard_detail: charts_sql.DASHBOARD_DETAIL,
     charts.publish_live_pages: charts_sql.LIVE_PAGES,
@@ -58,6 +59,7 @@ SQL_OF_QUERY = {
     daily.daily_battery_spo2: daily_sql.DAILY_BATTERY_SPO2,
     daily.daily_intraday_means: daily_sql.DAILY_INTRADAY_MEANS,
     daily.validated_daily_metrics: daily_sql.VALIDATED_DAILY_METRICS,
+    daily.restate_daily_metrics: daily_sql.RESTATED_DAILY_VALUES,
     loading.ingest_payloads: loading_sql.INGEST_PAYLOADS,
     loading.ingest_whole_lists: loading_sql.INGEST_WHOLE_LISTS,
     loading.restore_cut_lists: daily_sql.STEPS_AROUND_RESTORED_LISTS,
@@ -66,6 +68,7 @@ SQL_OF_QUERY = {
     loading.rebuild_observations: loading_sql.REBUILD_OBSERVATIONS,
     loading.load_bare_summaries: loading_sql.LOAD_BARE_SUMMARIES,
     loading.upsert_observations: loading_sql.UPSERT_OBSERVATIONS,
+    loading.read_during_load: loading_sql.INVENTORIES_DURING_LOAD,
     loading.migrate_bare_rows: loading_sql.MIGRATE_BARE_ROWS,
     loading.backfill_requests: loading_sql.BACKFILL_REQUESTS,
     payloads.read_payloads: payloads_sql.READ_PAYLOADS,
@@ -79,6 +82,7 @@ SQL_OF_QUERY = {
     payloads.flatten_payloads: payloads_sql.FLATTEN_PAYLOADS,
     payloads.payload_schema_profile: payloads_sql.PAYLOAD_SCHEMA_PROFILE,
     payloads.payload_revisions: payloads_sql.PAYLOAD_REVISIONS,
+    payloads.audit_empty_fetches: payloads_sql.FETCH_OUTCOMES,
     insights.dashboard_insights: insights_sql.DASHBOARD_INSIGHTS,
     insights.latest_analytics: insights_sql.LATEST_ANALYTICS,
     insights.kpi_summary: insights_sql.KPI_SUMMARY,
@@ -116,6 +120,7 @@ SQL_OF_QUERY = {
     time_series.stream_heart_rate_hourly: time_series_sql.STREAM_HEART_RATE_HOURLY,
     time_series.stream_sliding_rollup: time_series_sql.SLIDING_ROLLUP,
     time_series.stream_daily_steps: time_series_sql.STREAM_DAILY_STEPS,
+    time_series.stream_append_only_rollup: time_series_sql.APPEND_ONLY_ROLLUP,
     access.scan_recent: access_sql.SCAN_RECENT,
     access.scan_user_window: access_sql.SCAN_USER_WINDOW,
     access.scan_date_range: access_sql.SCAN_DATE_RANGE,

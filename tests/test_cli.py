@@ -7,7 +7,7 @@ from pulselake.queries.daily import daily_steps
 from pulselake.sources import landing, relational, tables
 from pulselake.sources.editions import current_edition
 from pulselake.sources.warehouse import Warehouse
-from tests.support import data_files, fed, frame, only, payload, payloads, tuples, users
+from tests.support import data_files, expire, fed, frame, only, payload, payloads, tuples, users
 
 FEED = tables.OBSERVATION_FEED
 
@@ -72,10 +72,14 @@ def test_a_new_warehouse_is_filled_and_queried_step_by_step(
     assert "12345.0" in capsys.readouterr().out
 
 
-def test_pages_and_queries_come_from_the_live_warehouse(spark, warehouse, run, landed, tmp_path):
+def test_pages_and_queries_come_from_the_live_warehouse(
+    spark, warehouse, run, landed, tmp_path, capsys
+):
     run("ingest-and-publish", "--source", landed, "--output", tmp_path / "pages")
     assert only(daily_steps(spark, warehouse.root))["steps"] == 100
     run("compact")
+    run("unused-files")
+    expire(capsys.readouterr().out.split())
     assert not [name for name in data_files(warehouse.root) if "update-" in name]
     run("pages", "--output", tmp_path / "pages")
     overview, detail = (
@@ -118,6 +122,8 @@ def test_a_merged_feed_is_rolled_up(warehouse, run, feed):
     [
         ("ingest", "landed", tables.OBSERVATIONS, 4),
         ("analytics", "feed", tables.OBSERVATIONS, 2),
+        ("daily-figures", "feed", tables.DAILY_FIGURES, 1),
+        ("append-only-heart-rate", "feed", tables.HEART_RATE_TOTALS, 1),
         ("heart-rate", "feed", tables.HEART_RATE_HOURLY, 1),
         ("sliding-heart-rate", "feed", tables.HEART_RATE_HOURLY, 1),
         ("steps", "feed", tables.DAILY_STEPS, 1),
@@ -125,8 +131,23 @@ def test_a_merged_feed_is_rolled_up(warehouse, run, feed):
     ],
 )
 def test_each_stream_catches_up(request, warehouse, run, stream, source, table, rows):
-    run("stream", stream, "--source", request.getfixturevalue(source))
+    folder = request.getfixturevalue(source)
+    # The torn line is made up for the test.
+    (folder / "torn.json").write_text('{"user_id": 1, "da')
+    run("stream", stream, "--source", folder)
     assert warehouse.read(table).count() == rows
+    assert only(warehouse.read(tables.TORN_LINES))["file"].endswith("/torn.json")
+
+
+def test_cycles_are_caught_up_and_audited(spark, warehouse, run, landed, tmp_path):
+    run("cycles", "--source", landed, "--minutes", 7)
+    run("daily-figures")
+    run("audit", "--source", landed, "--output", tmp_path / "audit")
+    assert only(warehouse.read(tables.DAILY_FIGURES))["steps"] == 100
+    assert warehouse.read(tables.USER_ANALYTICS).count() == 3
+    answered = published(spark, tmp_path / "audit", "fetches").where("answered_days = 1")
+    assert tuples(answered, "data_type", "missing_days") == [("spo2", 6), ("steps", 6)]
+    assert tuples(published(spark, tmp_path / "audit", "lines"), "stored_rows") == [(1,), (3,)]
 
 
 def test_a_snapshot_is_loaded_and_a_table_copied_through_a_relational_store(
@@ -138,7 +159,8 @@ def test_a_snapshot_is_loaded_and_a_table_copied_through_a_relational_store(
     url, copy = relational.embedded_database(
         spark, str(tmp_path / "db")
     ).url, str(tmp_path / "copy")
-    run("export", "users", "--url", url)
+    run("export", "users", "--url", url, "--column-types", "email VARCHAR(600)")
+    run("export-merge", "users", "--url", url)
     run("--warehouse", copy, "import", "users", "--url", url, "--split-column", "user_id")
     assert tuples(Warehouse(spark, copy).read(tables.USERS)) == tuples(warehouse.read(tables.USERS))
 

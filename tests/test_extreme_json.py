@@ -3,7 +3,13 @@
 import json
 import math
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from pulselake.functions.json_tokens import MalformedJson, tokens
 from pulselake.operators import nested_json, payload_audit, screening, shredding, validation
+from pulselake.queries.payloads import flatten_payloads, normalize_payload_keys
 from tests.support import observations, only, payload, payloads, reading, tuples
 
 
@@ -27,6 +33,11 @@ def test_validation_judges_the_last_of_two_members_with_one_name(spark):
         '{"a":1,"a":2}': (None, 2),
         '{"a":1,"b":1,"a":2}': (None, None),
         json.dumps('{"steps":-1,"steps":7}'): (None, 7),
+        '{"a":{"x":1,"x":2},"steps":-1}': ("below_min", -1),
+        '{"a":[{"x":"\\"","x":2}],"steps":"-1"}': (None, None),
+        ' [{"x":1,"x":2}]': (None, None),
+        '[{"x":1,"x":2}],1': ("invalid_json", None),
+        '{"a":{"x":1,"x":"\\q"},"steps":1}': ("invalid_json", None),
         '{"steps":1,"steps":2} x': ("invalid_json", None),
         '{"steps":1,"steps":2},{}': ("invalid_json", None),
         '{"steps":1,"steps":NaN}': ("invalid_json", None),
@@ -38,6 +49,53 @@ def test_validation_judges_the_last_of_two_members_with_one_name(spark):
     assert {row.value_json: (row.error_code, row.checked_number) for row in verdicts} == expected
 
 
+def test_a_path_takes_the_last_member_of_a_name_at_every_depth(spark):
+    seen = '{"a":{"b":1},"a":{"b":2,"é":0,"b":{"c":"1","c":"\\"é\\\\"}}}'
+    rule = validation.Rule("steps", "steps", json_path="a.b", check=lambda value: (False, value))
+    verdict = only(validation.validate(observations(spark, reading("steps.count", seen)), [rule]))
+    assert verdict["error_message"] == str(json.loads(seen)["a"]["b"])
+
+
+PIECES = [*"[]{},: ", '"a":', '"\\u00e9"', '"\\x"', '"\t"', "0", "-1.5e3", "1.", "true", "NaN", "٣"]
+DOCUMENTS = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.text(max_size=3),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=2), inner),
+)
+
+
+@settings(max_examples=1000, deadline=None)
+@given(DOCUMENTS.map(json.dumps), st.lists(st.sampled_from(PIECES), max_size=3), st.data())
+def test_tokens_accept_exactly_what_a_strict_parser_accepts(text, damage, data):
+    start = data.draw(st.integers(0, len(text)))
+    text = text[:start] + "".join(damage) + text[start + data.draw(st.integers(0, 1)) :]
+    try:
+        strictly_parsed(text)
+    except ValueError:
+        with pytest.raises(MalformedJson):
+            list(tokens(text))
+    else:
+        assert list(tokens(text))
+
+
+def test_every_valid_document_is_flattened_and_renamed(spark, tmp_path):
+    deep = '{"aB":[' * 2500 + "7" + "]}" * 2500
+    texts = [deep, '{"a":1,"b":{"x":{"y":1},"x":2}}', "9" * 5000, deep[:-1], "[1] 2", "", None]
+    landed = payloads(spark, *[payload(number, "hrv", text) for number, text in enumerate(texts)])
+    landed.write.parquet(f"{tmp_path}/payloads.parquet")
+    leaves = flatten_payloads(spark, str(tmp_path))
+    assert tuples(leaves, "payload_id", "leaf_path", "leaf_number") == [
+        (0, ".".join(["aB[0]"] * 2500), 7),
+        (1, "a", 1),
+        (1, "b.x", 2),
+        (1, "b.x.y", 1),
+    ]
+    assert tuples(normalize_payload_keys(spark, str(tmp_path))) == [
+        (0, deep.replace("aB", "a_b"), "a_b", 2500),
+        (1, '{"a":1,"b":{"x":2}}', "a,b,x", 3),
+        (2, "9" * 5000, "", 0),
+    ]
+
+
 def test_a_number_beyond_a_double_stays_a_json_number(spark):
     landed = payloads(spark, payload(1, "steps", '[{"stepCount":1e400,"b":[-1e400]}]'))
     item = only(shredding.shred(screening.readable(landed)).where("row_no = 1"))["value_json"]

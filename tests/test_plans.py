@@ -1,14 +1,13 @@
 """The plan shapes that the jobs rely on at scale."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pulselake.jobs.dashboard import publish_pages
 from pulselake.operators import (
     daily,
     documents,
@@ -34,17 +33,12 @@ from tests.support import (
     observations,
     payload,
     payloads,
+    plan_of,
     reading,
     tuples,
 )
 
 
-def plan_of(rows) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
-
-
 def steps_of(rows) -> list[str]:
     """The plan's operators, from the scan upwards."""
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
@@ -89,7 +83,7 @@ def test_ingest_and_backfill_open_only_the_landing_folders_of_their_dates(spark,
     ]
     rows = [payload(number, "spo2", 96, day) for number, day in enumerate(days)]
     landing.land(payloads(spark, *rows), PAYLOADS, str(tmp_path))
-    # Corrupted on purpose: opening this file would fail the job.
+    # Corrupted on purpose: opening this file would add a torn line to the result.
     (tmp_path / "report_day=2025-06-03" / "broken.json").write_text("{")
     landed = landing.read_landed(spark, PAYLOADS, str(tmp_path))
     requests = fetch_requests.pending(frame(spark, FETCH_TRIGGERS, [(1, 1, None, "pending", 7)]))
@@ -102,21 +96,33 @@ def test_ingest_and_backfill_open_only_the_landing_folders_of_their_dates(spark,
     assert tuples(covered, "payload_id") == [(1,), (3,)]
 
 
-def test_daily_values_and_observed_periods_come_from_one_scan(spark):
-    scanned = spark.sparkContext.accumulator(0)
+def counted(rows):
+    """The same rows, and how many of them have been scanned so far."""
+    scanned = rows.sparkSession.sparkContext.accumulator(0)
 
-    def counted(batches):
+    def counting(batches):
         for batch in batches:
             scanned.add(len(batch))
             yield batch
 
-    rows = observations(
-        spark, reading("spo2.value", {"value": 96}), reading("floors.up", 1, user=2)
+    return rows.mapInArrow(counting, rows.schema), scanned
+
+
+def test_daily_values_and_observed_periods_come_from_one_scan(spark):
+    rows, scanned = counted(
+        observations(spark, reading("spo2.value", {"value": 96}), reading("floors.up", 1, user=2))
     )
-    values, observed = ranges.values_and_periods(rows.mapInArrow(counted, rows.schema), NOW)
+    values, observed = ranges.values_and_periods(rows, NOW)
     assert (values.count(), observed.count(), scanned.value) == (1, 6, 2)
 
 
+def test_both_pages_of_all_ranges_come_from_one_scan(spark, tmp_path):
+    steps = reading("steps.item_0", {"steps": 5}, "2025-06-01")
+    rows, scanned = counted(observations(spark, reading("spo2.value", {"value": 96}), steps))
+    pages = publish_pages(rows, NOW, str(tmp_path))
+    assert (pages["overview"].count(), pages["detail"].count(), scanned.value) == (2, 5, 2)
+
+
 def test_documents_are_listed_without_python(spark, sample):
     assert not [step for step in steps_of(analytics_document(spark, sample)) if "Python" in step]
 

@@ -1,12 +1,15 @@
 """Stored tables, landing folders, relational stores and SQL."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
+from pulselake.queries import access, present
+from pulselake.queries.time_series import hourly_heart_rate
 from pulselake.sources import landing, relational
 from pulselake.sources.editions import current_edition, new_edition
 from pulselake.sources.snapshot import Snapshot
@@ -14,10 +17,14 @@ from pulselake.sources.sql import run_sql
 from pulselake.sources.tables import OBSERVATIONS, PAYLOADS, USERS
 from pulselake.sources.warehouse import UpdateLimits, Warehouse
 from tests.support import (
+    NOW,
     Stop,
     assert_same_table,
+    at,
     data_files,
     days_ago,
+    expire,
+    frame,
     observations,
     payload,
     payloads,
@@ -57,6 +64,7 @@ def test_an_upsert_keeps_the_newest_version_before_and_after_compaction(
     assert warehouse.read(OBSERVATIONS).count() == len(expected)
     warehouse.compact(OBSERVATIONS)
     assert values_by_name(warehouse) == expected
+    expire(warehouse.unused_files(OBSERVATIONS))
     assert spark.read.parquet(warehouse.path(OBSERVATIONS)).count() == len(expected)
     assert before and data_files(untouched) == before
 
@@ -79,9 +87,10 @@ def test_only_a_partition_at_its_limit_is_compacted(spark, tmp_path):
     warehouse.upsert(OBSERVATIONS, observations(spark, reading("a.quiet", 0, "2025-06-01")))
     for value in range(4):
         warehouse.upsert(OBSERVATIONS, observations(spark, reading("a.busy", value)))
+    expire(warehouse.unused_files(OBSERVATIONS))
     names = sorted(name.partition("-000")[0] for name in data_files(warehouse.path(OBSERVATIONS)))
     assert [name.removeprefix("obs_date=2025-06-") for name in names] == [
-        "01/update", "09/part", "09/update"
+        "01/update", "09/merged", "09/update"
     ]
     assert values_by_name(warehouse) == {"a.busy": "3", "a.quiet": "0"}
 
@@ -107,20 +116,14 @@ def test_work_for_one_user_stays_inside_that_users_bucket(spark, tmp_path):
         Warehouse.start(spark, str(tmp_path), user_buckets=8)
 
 
-def test_a_partition_that_a_killed_commit_left_in_staging_is_brought_back_once(spark, warehouse):
-    warehouse.create(OBSERVATIONS, observations(spark, reading("a.stored", 1)))
-    folder = Path(warehouse.path(OBSERVATIONS))
-    staging = folder / ".spark-staging-killed"
-    staging.mkdir()
-    (staging / "_SUCCESS").touch()
-    (folder / "obs_date=2025-06-09").rename(staging / "obs_date=2025-06-09")
-    with pytest.raises(RuntimeError, match="unfinished"):
-        warehouse.read(OBSERVATIONS)
-
-    for name in ("a.first", "a.second"):
-        warehouse.upsert(OBSERVATIONS, observations(spark, reading(name, 1)))
-    names = tuples(warehouse.read(OBSERVATIONS), "metric_name")
-    assert names == [("a.first",), ("a.second",), ("a.stored",)]
+def test_only_a_live_warehouse_is_read_as_of_the_current_time(spark, warehouse, sample):
+    today = datetime.now(UTC).date()
+    rows = [reading("heart_rate.heartRate", None, str(day)) for day in (today, days_ago(7))]
+    warehouse.create(OBSERVATIONS, observations(spark, *rows))
+    for query in (access.scan_user_window, access.scan_date_range):
+        assert tuples(query(spark, warehouse.root), "obs_date") == [(today,)]
+    assert tuples(hourly_heart_rate(spark, warehouse.root), "hour_start") == [(at(str(today)),)]
+    assert present(spark, sample) == NOW
 
 
 def test_a_missing_table_is_an_error_and_an_existing_one_is_never_recreated(spark, warehouse):
@@ -160,7 +163,7 @@ def test_landed_payloads_come_back_exactly(spark, tmp_path):
     rows = [payload(index, "hrv", text, fetched=fetched) for index, text in enumerate(texts)]
     landing.land(payloads(spark, *rows), PAYLOADS, str(tmp_path))
     landed = landing.read_landed(spark, PAYLOADS, str(tmp_path))
-    assert_same_table(landed.drop("report_day").toArrow(), payloads(spark, *rows).toArrow())
+    assert_same_table(landed.select(*PAYLOADS.columns).toArrow(), payloads(spark, *rows).toArrow())
 
 
 def test_files_landed_beside_the_date_folders_are_read_too(spark, tmp_path):
@@ -208,6 +211,53 @@ def test_an_empty_relational_table_imports_but_failures_are_raised(spark, databa
         relational.import_table(spark, database, "absent", "user_id")
 
 
+SCORES = "id bigint, name string, score double"
+
+
+@pytest.fixture
+def scores(request, spark, database):
+    """The name of a filled relational table, and a function that lists its rows."""
+    name = f"scores_{abs(hash(request.node.name))}"
+    rows = frame(spark, SCORES, [(1, "a", 1.0), (1, "a ", 2.0), (2, "a", 3.0)])
+    relational.export_table(rows, database, name, column_types="name VARCHAR(3)", index=["id"])
+    return name, lambda: tuples(relational.import_table(spark, database, name, "id"))
+
+
+def test_writers_that_run_again_after_their_commit_leave_no_duplicate(
+    spark, database, scores, monkeypatch
+):
+    (name, stored), write = scores, relational._write_pages
+    monkeypatch.setattr(relational, "_write_pages", lambda *args: [write(*args), write(*args)])
+    batch = frame(spark, SCORES, [(1, "a ", None), (1, "A", 5.0), (2, "a ", 6.0)])
+    merged = [(1, "A", 5), (1, "a", 1), (1, "a ", None), (2, "a", 3), (2, "a ", 6)]
+    for _ in range(2):
+        relational.upsert_table(batch, database, name, ["id", "name"])
+        assert stored() == merged
+    relational.export_table(batch.union(batch), database, name, replace=True)
+    assert stored() == tuples(batch.union(batch))
+
+
+def test_a_write_that_fails_at_any_step_leaves_nothing_behind(spark, database, scores):
+    name, stored = scores
+    before, key = stored(), ["id", "name"]
+    fine = [(number, "a", 9.0) for number in range(40)]
+    too_long, negative = (frame(spark, SCORES, [*fine, row]) for row in [(7, "long"), (7, "b", -1)])
+    relational._Target(spark, database, name).run(f'ALTER TABLE {name} ADD CHECK ("score" > 0)')
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        relational.upsert_table(too_long, database, name, key, page_size=2)
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        relational.upsert_table(negative, database, name, key)
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        relational.export_table(negative, database, name, replace=True)
+    with pytest.raises(Py4JJavaError, match="truncation"):
+        relational.export_table(too_long, database, "unborn", column_types="name VARCHAR(3)")
+    with pytest.raises(ValueError, match="share a key"):
+        relational.upsert_table(negative, database, name, ["id"])
+    assert stored() == before
+    names = tuples(spark.read.jdbc(database.url, "SYS.SYSTABLES"), "TABLENAME")
+    assert not [table for (table,) in names if table.startswith(("PULSELAKE", "UNBORN"))]
+
+
 def test_sql_parameters_are_only_values_and_errors_are_raised(spark, warehouse):
     warehouse.create(USERS, users(spark, 1, 2))
     statement = "SELECT user_id FROM Users WHERE email = ?"

@@ -1,14 +1,23 @@
 """Streams under repeats, corrections and late rows, with a stop in the middle of a batch."""
 
+import re
 import time
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pulselake.jobs import rollup
 from pulselake.jobs.analytics import current_statistics
 from pulselake.sources import files, landing, tables
 from pulselake.sources.warehouse import Warehouse
-from pulselake.streaming.ingest import start_analytics_refresh, start_payload_ingest
+from pulselake.streaming import append_only
+from pulselake.streaming.ingest import (
+    start_analytics_refresh,
+    start_daily_restatement,
+    start_payload_ingest,
+)
 from pulselake.streaming.rollups import (
     start_daily_steps,
     start_hourly_heart_rate,
@@ -16,7 +25,20 @@ from pulselake.streaming.rollups import (
 )
 from pulselake.streaming.runner import replay, start
 from pulselake.streaming.validation import start_feed_validation
-from tests.support import NOW, at, days_ago, fed, frame, payload, stopping, tuples, users
+from tests.support import (
+    NOW,
+    at,
+    days_ago,
+    fed,
+    frame,
+    observations,
+    payload,
+    plan_of,
+    reading,
+    stopping,
+    tuples,
+    users,
+)
 
 FEED = tables.OBSERVATION_FEED
 
@@ -158,6 +180,66 @@ def test_the_refresh_range_follows_the_clock_of_a_running_stream(spark, warehous
         stream.stop()
 
 
+def test_a_quiet_refresh_opens_only_the_days_that_waited_for_it(spark, warehouse):
+    beats = [(60, "2025-05-20T08:10"), (70, "2025-06-10T12:10"), (80, "2025-06-11T09:10")]
+    rows = [reading("heart_rate.heartRate", {"value": rate}, ts) for rate, ts in beats]
+    rollup.slide_rollup(warehouse, at("2025-06-10T12:30"), arrived=observations(spark, *rows))
+    hour = int(at("2025-06-10T14:00").timestamp()) // 3600
+    needed = {f"due_hour={hour}", "obs_date=2025-06-10"}
+    for table in (tables.HEART_RATE_VERSIONS, tables.WAITING_DAYS):
+        for file in Path(warehouse.path(table)).rglob("*.parquet"):
+            if needed.isdisjoint(file.parts):
+                # Corrupted on purpose: opening this file would fail the refresh.
+                file.write_text("not Parquet")
+
+    for now, means in [("2025-06-10T13:59", [(60,)]), ("2025-06-10T14:00", [(60,), (70,)])]:
+        rollup.slide_rollup(warehouse, at(now))
+        assert tuples(warehouse.read(tables.HEART_RATE_HOURLY), "avg_heart_rate") == means
+    plan = plan_of(rollup.days_fallen_due(warehouse, hour - 1, hour))
+    assert re.search(rf"PartitionFilters: .*> {hour - 1}\).*<= {hour}\)", plan)
+
+
+def test_a_restated_day_loses_the_figures_that_no_longer_hold(spark, warehouse, run):
+    warehouse.create(tables.USERS, users(spark, 1))
+    first = [fed(1, "spo2.value", {"value": 96}), fed(2, "steps.item_0", {"steps": 5})]
+    second = [fed(3, "spo2.value", None), fed(4, "steps.item_1", {"steps": 6}), *first]
+    run(start_daily_restatement, FEED, first, second, stopping("upsert", tables.DAILY_FIGURES))
+    assert tuples(warehouse.read(tables.DAILY_FIGURES), "steps", "avg_spo2") == [(11, None)]
+
+
+@pytest.mark.parametrize("is_stored_before_the_stop", [False, True])
+def test_the_append_only_rollup_counts_late_rows_and_forgets_closed_hours(
+    spark, warehouse, tmp_path, is_stored_before_the_stop
+):
+    folder = str(tmp_path / "feed")
+
+    def catch_up(*beats):
+        rows = [fed(rate, "heart_rate.heartRate", {"value": rate}, *rest) for rate, *rest in beats]
+        landing.land(frame(spark, FEED, rows), FEED, folder)
+        feed = landing.stream_landed(spark, FEED, folder)
+        stream = append_only.start_append_only_heart_rate(feed, warehouse, timedelta(hours=2))
+        stream.awaitTermination()
+        return stream.lastProgress.stateOperators[0].numRowsTotal
+
+    eight, nine, ten = (f"2025-06-09T{hour:02}:10" for hour in (8, 9, 10))
+    first = [(40, "1970-01-01"), (51, eight), (50, eight), (60, nine), (70, ten, 2)]
+    assert catch_up(*first) == 2
+    second = [(52, eight), (52, eight), (53, eight, 2), (1, nine), (64, "2025-06-09T09:20")]
+    stop = stopping("upsert", tables.HEART_RATE_TOTALS, after=is_stored_before_the_stop)
+    with stop, pytest.raises(StreamingQueryException):
+        catch_up(*second, (70, ten, 2), (80, "2025-06-09T11:00"))
+    assert catch_up((81, "2025-06-09T11:00"), (65, nine), (90, "2025-06-09T12:00")) == 2
+    assert tuples(append_only.hourly_figures(warehouse)) == [
+        (1, at("1970-01-01T00:00"), 40, 40, 40, 1, 0, True),
+        (1, at("2025-06-09T08:00"), 50, 50, 50, 1, 1, True),
+        (1, at("2025-06-09T09:00"), 62, 60, 64, 2, 1, True),
+        (1, at("2025-06-09T11:00"), 80, 80, 80, 1, 0, False),
+        (1, at("2025-06-09T12:00"), 90, 90, 90, 1, 0, False),
+        (2, at("2025-06-09T08:00"), None, None, None, 0, 1, True),
+        (2, at("2025-06-09T10:00"), 70, 70, 70, 1, 0, True),
+    ]
+
+
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse):
     feed = frame(spark, FEED, [fed(index, "a.b", 1) for index in range(50)])
     batches = []

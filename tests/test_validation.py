@@ -4,12 +4,14 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from pulselake.functions import json_values
 from pulselake.jobs.quality import read_report_part, write_quality_report
 from pulselake.operators import quality
-from pulselake.operators.validation import Rule, validate
-from pulselake.queries.quality import validate_custom_check
+from pulselake.operators.validation import Rule, check_error, rejection, validate
+from pulselake.queries.quality import validate_column_check, validate_custom_check
 from pulselake.queries.quality_sql import CUSTOM_CHECK_OUTCOMES
 from tests.support import (
     NOW,
@@ -19,6 +21,7 @@ from tests.support import (
     frame,
     observations,
     only,
+    plan_of,
     reading,
     tuples,
     users,
@@ -75,8 +78,29 @@ def test_competing_rules_paths_types_and_checks(spark):
     assert_verdicts(spark, cases, rules=rules)
 
 
-def test_the_pulse_check_matches_its_sql_and_explains_each_objection(spark, awkward):
-    found = validate_custom_check(spark, awkward)
+def test_a_column_check_follows_the_bounds_and_precedes_the_python_check(spark):
+    def refuses_odd(value):
+        return F.when(json_values.number(value) % 2 == 1, rejection("odd"))
+
+    rules = [
+        Rule("a", "b", max_value=8, check=lambda value: 1 / 0, column_check=refuses_odd),
+        Rule("a", "c", is_required=False, column_check=lambda value: check_error("always")),
+    ]
+    cases = [
+        ("a.b", 9, "above_max"),
+        ("a.b", 7, "rejected"),
+        ("a.b", 6, "check_error"),
+        ("a.c", 7, "check_error"),
+        ("a.c", "null", None),
+        ("a.d", 7, None),
+    ]
+    assert_verdicts(spark, cases, rules=rules)
+
+
+@pytest.mark.parametrize("query", [validate_custom_check, validate_column_check])
+def test_the_pulse_check_matches_its_sql_and_explains_each_objection(spark, awkward, query):
+    found = query(spark, awkward)
+    assert ("Python" in plan_of(found)) == (query is validate_custom_check)
     assert_matches_sql(found.drop("message"), awkward, CUSTOM_CHECK_OUTCOMES)
     assert found.where(F.col("message").isNull() != (F.col("outcome") == "valid")).isEmpty()
 
