@@ -1,14 +1,16 @@
 """Exact deduplication: group by a 128-bit content hash, then compare bytes inside the groups.
 
-Hashes alone show which rows have no copy. Only the others' bytes are compared, so a collision
-costs a little time and never merges two different texts. A group of any size is counted map-side
-and then handled in slices that follow the partitions it came in.
+Bytes are compared wherever hashes are equal, so a collision costs a little time and never merges
+two different texts. A group of any size is counted map-side and then handled in slices that follow
+the partitions it came in. While the repeated hashes are few enough to broadcast, all other rows
+stay where they are. Beyond that only the largest groups are sliced, and the other rows meet their
+copies in a single shuffle of the texts.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.llm.batches import text_or_empty
@@ -17,6 +19,10 @@ from pulselake.plans.reuse import checkpointed
 
 _SLICES = 16_384
 
+# A large group has over this many rows, and over one part in so many of all copies. So there are
+# fewer large groups than shares, and they can be broadcast.
+_LARGE_GROUP, _SHARES = 500, 100_000
+
 
 def without_white_space(text: Column) -> Column:
     """The text without spaces and the control characters from tab to carriage return."""
@@ -56,25 +62,15 @@ def exact_copies(
 
     ``carried`` is the value of ``carry``, for taking other columns along without a join. A null
     text is a copy of the empty one, and a null id comes after all others. Exactly one row of each
-    group is kept, even if a row is repeated in full. An empty table gives no rows.
+    group is kept, even if a row is repeated in full. A very long text is compared whole, and an
+    empty table gives no rows.
     """
-    text = text_or_empty(text_column)
     rows = docs.select(
         F.col(id_column).alias("doc_id"),
-        rule.preference(text).alias("preference"),
-        rule.content(text).cast("binary").alias("content"),
+        F.col(text_column).alias("text"),
         (F.lit(None).cast("string") if carry is None else carry).alias("carried"),
-    ).withColumn("hash", rule.content_hash(F.col("content")))
-    repeated = Lookup(rows.groupBy("hash").count().where("count > 1").select("hash"))
-    alone = repeated.join(rows, "hash", "left_anti", spread_by="doc_id").select(
-        "doc_id",
-        F.col("doc_id").alias("keep_id"),
-        F.lit(1).cast("long").alias("group_size"),
-        F.lit(True).alias("kept"),
-        "carried",
     )
-    suspects = repeated.join(rows, "hash", "left_semi", spread_by="doc_id")
-    return alone.unionByName(_compare_bytes(suspects))
+    return _marked(rows, text_or_empty("text"), rule)
 
 
 def drop_exact_copies(
@@ -84,11 +80,49 @@ def drop_exact_copies(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that ``exact_copies`` keeps, with all their columns unchanged."""
-    marked = exact_copies(docs, rule, id_column, text_column, carry=F.struct("*"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("carried"))
+    marked = _marked(rows, text_or_empty(F.col("carried")[text_column]), rule)
     return marked.where("kept").select("carried.*")
 
 
-def _compare_bytes(suspects: DataFrame) -> DataFrame:
+def _marked(rows: DataFrame, text: Column, rule: CopyRule) -> DataFrame:
+    content = rule.content(text).cast("binary").alias("content")
+    compared = ["doc_id", "hash", rule.preference(text).alias("preference"), content, "carried"]
+    rows = rows.withColumn("hash", rule.content_hash(content))
+    listed = Lookup(rows.groupBy("hash").count().where("count > 1"))
+    if listed.is_small:
+        hashes = F.broadcast(listed.table)
+        others = rows.join(hashes, "hash", "left_anti").select(
+            "doc_id",
+            F.col("doc_id").alias("keep_id"),
+            F.lit(1).cast("long").alias("group_size"),
+            F.lit(True).alias("kept"),
+            "carried",
+        )
+    else:
+        share = (listed.table.agg(F.sum("count")).first()[0] or 0) / _SHARES
+        hashes = F.broadcast(listed.table.where(F.col("count") > max(share, _LARGE_GROUP)))
+        # The content is derived after the shuffle, so that it does not travel beside its text.
+        gathered = rows.join(hashes, "hash", "left_anti").repartition("hash")
+        others = _compare_together(gathered.select(compared))
+    sliced = _compare_in_slices(rows.join(hashes, "hash", "left_semi").select(compared))
+    return others.unionByName(sliced)
+
+
+def _compare_together(rows: DataFrame) -> DataFrame:
+    """Like ``_compare_in_slices``, for groups that are small enough for one task."""
+    copies = Window.partitionBy("hash", "content").orderBy("preference", F.asc_nulls_last("doc_id"))
+    whole_group = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "doc_id",
+        F.first("doc_id").over(whole_group).alias("keep_id"),
+        F.count("*").over(whole_group).alias("group_size"),
+        (F.row_number().over(copies) == 1).alias("kept"),
+        "carried",
+    )
+
+
+def _compare_in_slices(suspects: DataFrame) -> DataFrame:
     """Split each hash group into groups of equal bytes, and choose the row that stays in each."""
     # The row number only separates repeated rows. The checkpoint fixes it before it is compared.
     rank = F.struct(

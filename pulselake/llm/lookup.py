@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.plans.bloom import GroupedBloomFilter
 from pulselake.plans.reuse import scratch_folder
 
 BROADCAST_ROWS_SETTING = "spark.pulselake.llm.broadcastRows"
 _BROADCAST_ROWS = 200_000
 _SALTS = 16_384
 
+# Keys are filtered in parts, so that too many for this room still get some parts filtered.
+_FILTER_BYTES, _FILTER_PARTS = 128_000_000, 64
+
 
 def as_table(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
@@ -27,6 +31,17 @@ class Lookup:
     def __init__(self, table: DataFrame):
         self.table = as_table(table)
         self.size = self.table.count()
+        limit = table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))
+        self.is_small = self.size <= int(limit)
+
+    def narrowed(self, rows: DataFrame, on: str) -> DataFrame:
+        """All ``rows`` whose key is in the table, and few others, without a shuffle."""
+        if self.is_small:
+            return self.join(rows, on, "left_semi")
+        part = F.pmod(F.hash(on), F.lit(_FILTER_PARTS)).alias("_part")
+        keys = self.table.toDF(on, *self.table.columns[1:]).select(on, part)
+        filters = GroupedBloomFilter(keys, ["_part"], [on], _FILTER_BYTES)
+        return filters.split(rows.select("*", part))[0].drop("_part")
 
     def join(
         self, rows: DataFrame, on: str, how: str = "inner", spread_by: str | None = None
@@ -39,8 +54,7 @@ class Lookup:
         salts that its key has.
         """
         table = self.table.toDF(on, *self.table.columns[1:])
-        limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
-        if self.size <= limit:
+        if self.is_small:
             return rows.join(F.broadcast(table), on, how)
         if spread_by is None:
             return rows.join(table.hint("merge"), on, how)

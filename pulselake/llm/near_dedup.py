@@ -8,6 +8,8 @@
    joins a family of close copies in linear time, however large it is.
 3. Where a bucket still holds several classes, its members from two different cells meet in one
    task. So every candidate pair is either verified or already connected, and none is left out.
+4. Pages from one template fill buckets without being near copies. But near copies must also share
+   one of their few rarest shingles, so those take the place of such buckets, and no link is lost.
 
 Tasks return only the merges they found. Pairs of texts never become rows.
 """
@@ -23,14 +25,14 @@ from pyspark.sql import functions as F
 
 from pulselake.llm.batches import lists, offsets_of, ranges, text_or_empty
 from pulselake.llm.components import relabel_by_component
-from pulselake.llm.lookup import Lookup
+from pulselake.llm.lookup import Lookup, as_table
 from pulselake.llm.shingles import BLOCK_BYTES, FAN_IN, Block, damped_idf, map_blocks
 from pulselake.llm.weighted_minhash import band_keys, weighted_samples
 from pulselake.plans.reuse import checkpointed
 
 _SKETCH = (
     "digest string, node long, size long, rarity double, weight double, shared_weight double,"
-    " bands array<long>, ids array<long>, weights array<float>"
+    " bands array<long>, ids array<long>, weights array<float>, rarest array<long>, rivals long"
 )
 
 # Keeps the error of single-precision weights from losing a pair that is right on the threshold.
@@ -70,8 +72,8 @@ def near_copies(
     The class id is the smallest document id in the class, and null only if all its ids are.
     Identical texts are always in one class and count as one text in the document frequencies, so
     repeated rows change no weight. A null text is identical to the empty one. A text without words
-    has no near copies, and a shorter text than a shingle is one shingle. An empty table gives no
-    rows.
+    has no near copies, a shorter text than a shingle is one shingle, and a very long one is read
+    whole. In scripts without spaces each character is a word. An empty table gives no rows.
     """
     members, classes = _find_classes(docs, rule, id_column, text_column)
     return classes.join(members, "digest", "left", spread_by="doc_id").select(
@@ -87,19 +89,26 @@ def drop_near_copies(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Exactly one row of each class of ``near_copies``, one with its smallest id, unchanged."""
-    _, classes = _find_classes(docs, rule, id_column, text_column)
-    rows = docs.select(
-        F.col(id_column).alias("doc_id"), _digest(text_column), F.struct("*").alias("doc")
-    )
-    alone = classes.join(rows, "digest", "left_anti", spread_by="doc_id")
-    firsts = (
-        classes.join(rows, "digest", spread_by="doc_id")
-        .where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-        .groupBy("class")
-        .agg(F.min_by("doc", "digest").alias("doc"))
+    """Exactly one row of each class of ``near_copies``, one with its smallest id, unchanged.
+
+    Which rows go is settled on ids and digests, so the texts are shuffled once at most.
+    """
+    members, classes = _find_classes(docs, rule, id_column, text_column)
+    is_first = F.col("doc_id").eqNullSafe(F.col("class_id")) & F.col("is_first_text")
+    decided = as_table(
+        classes.join(members, "digest", spread_by="doc_id")
+        .groupBy(F.struct("digest", "doc_id").alias("row"), is_first.alias("is_first"))
+        .count()
     )
-    return alone.select("doc.*").union(firsts.select("doc.*"))
+    key = F.struct(_digest(text_column), F.col(id_column).alias("doc_id"))
+    rows = docs.select(key.alias("row"), F.struct("*").alias("doc"))
+    surplus = Lookup(decided.where("NOT is_first OR count > 1").select("row"))
+    kept = surplus.join(rows, "row", "left_anti")
+    repeated = Lookup(decided.where("is_first AND count > 1").select("row"))
+    if repeated.size:
+        one_each = repeated.narrowed(rows, "row").dropDuplicates(["row"])
+        kept = kept.unionByName(repeated.join(one_each, "row", "left_semi"))
+    return kept.select("doc.*")
 
 
 def _digest(text_column: str) -> Column:
@@ -134,13 +143,19 @@ def _find_classes(
         .where(F.col("label").isNotNull() | (F.col("rows") > 1))
         .withColumn("class", F.coalesce(F.col("label").cast("string"), "digest"))
     )
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
     classes = Lookup(
         grouped.groupBy("class")
-        .agg(F.min("doc_id").alias("class_id"), F.sum("rows").alias("class_size"))
+        .agg(first.alias("first"), F.sum("rows").alias("class_size"))
         .where("class_size > 1")
     )
-    by_digest = classes.join(grouped, "class", spread_by="digest")
-    return members, Lookup(by_digest.select("digest", "class", "class_id", "class_size"))
+    by_digest = classes.join(grouped, "class", spread_by="digest").select(
+        "digest",
+        F.col("first.doc_id").alias("class_id"),
+        "class_size",
+        (F.col("digest") == F.col("first.digest")).alias("is_first_text"),
+    )
+    return members, Lookup(by_digest)
 
 
 def _sketch(rule: NearCopyRule, n_texts: int, block: Block) -> pa.Table:
@@ -161,6 +176,8 @@ def _sketch(rule: NearCopyRule, n_texts: int, block: Block) -> pa.Table:
         samples = weighted_samples(block.ids[own], weights[own], rule.bands * rule.samples_per_band)
         bands[row] = band_keys(samples, rule.bands)
     entries, offsets = ranges(starts[chosen], sizes[chosen]), offsets_of(sizes[chosen])
+    rarest, rare_offsets = _rarest(block.frequencies[entries], weights[entries], offsets, rule)
+    rarest = entries[rarest]
     return pa.table(
         {
             "digest": block.digests.take(chosen),
@@ -172,10 +189,29 @@ def _sketch(rule: NearCopyRule, n_texts: int, block: Block) -> pa.Table:
             "bands": lists(bands.ravel(), np.arange(len(chosen) + 1) * rule.bands),
             "ids": lists(block.ids[entries].view(np.int64), offsets),
             "weights": lists(weights[entries], offsets),
+            "rarest": lists(block.ids[rarest].view(np.int64), rare_offsets),
+            "rivals": np.diff(offsets_of(block.frequencies[rarest] - 1)[rare_offsets]),
         }
     )
 
 
+def _rarest(
+    frequencies: np.ndarray, weights: np.ndarray, offsets: np.ndarray, rule: NearCopyRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of which a text shares at least one with each near copy, and their offsets.
+
+    All texts list their shingles in one order, by frequency and then by id. From the first that two
+    near copies share, the rest of either list must still hold the threshold's share of its weight.
+    """
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    order = np.lexsort((frequencies, text))
+    before = np.concatenate([[0], np.cumsum(weights[order], dtype=np.float64)])
+    rest, whole = before[offsets[1:]][text] - before[:-1], np.diff(before[offsets])[text]
+    is_early = rest >= (rule.threshold - 2 * _TOLERANCE) * whole
+    places = np.flatnonzero(is_early & (frequencies[order] > 1))
+    return order[places], np.searchsorted(places, offsets)
+
+
 def _label_components(sketches: DataFrame, rule: NearCopyRule) -> DataFrame:
     """A row for each text that has a candidate, with one ``label`` for all connected texts."""
     keys = checkpointed(_in_buckets(sketches, rule.threshold - _TOLERANCE))
@@ -186,7 +222,14 @@ def _label_components(sketches: DataFrame, rule: NearCopyRule) -> DataFrame:
     by_cell = by_cell.select("node", F.col("cell").alias("meeting"), F.col("node").alias("label"))
     nodes = relabel_by_component(nodes, _verify(by_cell, sketches, rule), spread_by="node")
 
-    across_cells = _open_meetings(keys, nodes)
+    seats = _open_seats(keys, nodes)
+    moving = seats.where("is_coarse").select("node")
+    if not moving.isEmpty():
+        rare_keys = sketches.join(moving.distinct().hint("merge"), "node").select(
+            F.explode("rarest").alias("bucket"), "node", "rarity", "rivals"
+        )
+        seats = seats.where("NOT is_coarse").union(_open_seats(checkpointed(rare_keys), nodes))
+    across_cells = _open_meetings(seats)
     return relabel_by_component(nodes, _verify(across_cells, sketches, rule), spread_by="node")
 
 
@@ -208,7 +251,7 @@ def _in_buckets(sketches: DataFrame, threshold: float) -> DataFrame:
         Lookup(buckets.where("texts > 1"))
         .join(keys, "bucket", spread_by="node")
         .where(F.col("lightest") <= heaviest_partner)
-        .select("bucket", "node", "digest", "size", "rarity", "pivot")
+        .select("bucket", "node", "digest", "size", "rarity", "rivals", "pivot")
     )
 
 
@@ -234,27 +277,32 @@ def _in_cells(keys: DataFrame, cell_shingles: int) -> DataFrame:
     )
 
 
-def _open_meetings(keys: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For each pair of cells, their texts that share a bucket and may not be connected yet.
+def _open_seats(keys: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The texts of the buckets that still hold several labels.
 
-    A text is *settled* in a bucket if it has the label of the most typical text there. Two settled
-    texts have nothing left to verify, so a bucket with only such texts causes no meeting.
+    A text is *settled* in a bucket if it has the label of the most typical text there. A bucket is
+    *coarse* if it has more texts than its average one shares its rarest shingles with.
     """
-    seats = keys.select("bucket", "node", "rarity").join(
+    seats = keys.select("bucket", "node", "rarity", "rivals").join(
         nodes.select("node", "cell", "label").hint("merge"), "node"
     )
-    main_label = F.min_by("label", "rarity").alias("main_label")
     open_buckets = Lookup(
         seats.groupBy("bucket")
-        .agg(main_label, (F.min("label") < F.max("label")).alias("is_open"))
+        .agg(
+            F.min_by("label", "rarity").alias("main_label"),
+            (F.avg("rivals") < F.count("*")).alias("is_coarse"),
+            (F.min("label") < F.max("label")).alias("is_open"),
+        )
         .where("is_open")
         .drop("is_open")
     )
-    seats = checkpointed(
-        open_buckets.join(seats, "bucket", spread_by="node").select(
-            "bucket", "cell", "node", "label", F.expr("label = main_label").alias("is_settled")
-        )
-    )
+    is_settled = F.expr("label = main_label").alias("is_settled")
+    seated = open_buckets.join(seats, "bucket", spread_by="node")
+    return checkpointed(seated.select("bucket", "cell", "node", "label", "is_coarse", is_settled))
+
+
+def _open_meetings(seats: DataFrame) -> DataFrame:
+    """For each pair of cells, their texts that share a bucket and are not both settled in it."""
     cells = seats.groupBy("bucket", "cell").agg(F.every("is_settled").alias("all_settled"))
     others = cells.toDF("bucket", "other", "other_settled")
     unsettled = cells.where(~F.col("all_settled")).join(others.hint("merge"), "bucket")
@@ -297,6 +345,7 @@ def _merge_similar(texts: pa.Table, threshold: float) -> pa.Table:
     starts = offsets_of(sizes)
     shingle = np.unique(ids, return_inverse=True)[1]
     own_weights = np.zeros(len(ids), np.float32)
+    sharing_rarest, rivals = _sharers(texts["rarest"].combine_chunks())
 
     def reach(text: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
         return others[common >= threshold * (weight[text] + weight[others] - common)]
@@ -304,6 +353,8 @@ def _merge_similar(texts: pa.Table, threshold: float) -> pa.Table:
     for text in range(len(texts) - 1):
         others = text + 1 + np.flatnonzero(labels[text + 1 :] != labels[text])
         others = reach(text, others, np.minimum(shared_weight[others], shared_weight[text]))
+        if rivals[text] < sizes[others].sum():
+            others = others[sharing_rarest(text)[others]]
         others = others[(bands[others] == bands[text]).any(axis=1)]
         if not len(others):
             continue
@@ -316,3 +367,19 @@ def _merge_similar(texts: pa.Table, threshold: float) -> pa.Table:
         labels[np.isin(labels, merged)] = merged.min()
     before, first = np.unique(texts["label"].to_numpy(), return_index=True)
     return pa.table({"a": before, "b": labels[first]}).filter(before != labels[first])
+
+
+def _sharers(rarest: pa.ListArray) -> tuple[Callable[[int], np.ndarray], np.ndarray]:
+    """A function from a text to whether each text shares an id with it, and its cost for each."""
+    sizes = rarest.value_lengths().to_numpy()
+    offsets = offsets_of(sizes)
+    _, shingle, counts = np.unique(rarest.flatten(), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(sizes)), sizes)[np.argsort(shingle)]
+    first_holders = offsets_of(counts)
+
+    def sharing(text: int) -> np.ndarray:
+        own, shares = shingle[offsets[text] : offsets[text + 1]], np.zeros(len(sizes), bool)
+        shares[holders[ranges(first_holders[own], counts[own])]] = True
+        return shares
+
+    return sharing, np.diff(offsets_of(counts[shingle])[offsets])

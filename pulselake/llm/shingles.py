@@ -4,32 +4,35 @@ A corpus has about as many distinct shingles as words, so a row per shingle woul
 its size. Instead the distinct texts are dealt into *blocks* of a few megabytes and the shingle ids
 into *ranges*. A block sends each range one packed row of the ids it has there, already counted,
 and gets back one packed row of their totals. However frequent a shingle is, it is sent once per
-block, and where the blocks are too many for one task their rows are added up in a tree.
+block. The ranges are never more than a few thousand, so that rows stay well filled. Where the
+blocks are too many for one task a range, teams of them merge their rows and split the range again.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.llm.batches import buffers, from_buffers, offsets_of, ranges, slices
 from pulselake.llm.weighted_minhash import mix
-from pulselake.llm.words import Words
+from pulselake.llm.words import Words, with_word_breaks
 
 BLOCK_BYTES = 4 << 20
-FAN_IN = 1 << 16
+FAN_IN = 1 << 13
 
 _COUNTS = "range long, sender long, ids binary, counts binary"
 _TOTALS = "range long, sender long, totals binary"
 
-# A range spans at most 2**48 of the 2**56 ids, so the low six bytes tell its ids apart.
-_ID_BITS, _SENT_BYTES, _MIN_RANGES = 56, 6, 256
+# Frequencies are counted by the first 56 of an id's 64 bits. A range fixes at least eight of those,
+# so six bytes tell its ids apart.
+_COUNTED_BITS, _SENT_BYTES = 56, 6
+_MIN_RANGE_BITS, _MAX_RANGE_BITS = 8, 12
 _MAX_REMEMBERED_TEXTS = 200_000
 
 
@@ -83,9 +86,9 @@ def map_blocks(
     n_blocks = max(
         1 + total_bytes // block_bytes, texts.sparkSession.sparkContext.defaultParallelism
     )
-    n_ranges = max(n_blocks // 2, _MIN_RANGES)
+    range_bits = max(_bits_for(n_blocks // 2), _MIN_RANGE_BITS)
     blocks = (
-        texts.mapInArrow(partial(_hash_words, shingle_words), "digest string, words binary")
+        texts.mapInArrow(_with_words, "digest string, text string")
         .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks)))
         .repartition("block")
         .dropDuplicates(["block", "digest"])
@@ -93,7 +96,7 @@ def map_blocks(
     )
 
     def send(block: pa.Table) -> pa.Table:
-        return _counts_by_range(block, shingle_words, n_ranges)
+        return _counts_by_range(block, shingle_words, range_bits)
 
     def receive(block: pa.Table, totals: pa.Table) -> pa.Table:
         block = block.sort_by("digest")
@@ -110,26 +113,36 @@ def map_blocks(
             )
         )
 
-    totals = _totals(blocks.applyInArrow(send, _COUNTS), n_blocks, fan_in)
+    totals = _totals(blocks.applyInArrow(send, _COUNTS), n_blocks, range_bits, fan_in)
     return blocks.cogroup(totals.groupBy("sender")).applyInArrow(receive, schema)
 
 
-def _totals(sent: DataFrame, n_senders: int, fan_in: int) -> DataFrame:
+def _bits_for(n_ranges: int) -> int:
+    return min((n_ranges - 1).bit_length(), _MAX_RANGE_BITS)
+
+
+def _totals(sent: DataFrame, n_senders: int, range_bits: int, fan_in: int) -> DataFrame:
     """Answer every sent row, with no group holding the rows of more than ``fan_in`` senders.
 
-    A shingle that all texts have makes all senders write to its range. Too many senders therefore
-    form teams, each of which sends its merged rows on and shares out the answer.
+    Too many senders form teams. A team sends its merged ids on to narrower ranges, as a block
+    does, and shares out the answers.
     """
     if n_senders <= fan_in:
         return sent.groupBy("range").applyInArrow(_add_up, _TOTALS)
     n_teams = math.ceil(n_senders / fan_in)
+    more_bits = min(_bits_for(n_teams), _COUNTED_BITS - range_bits)
+
+    def send_on(rows: pa.Table) -> pa.Table:
+        return _merge_team(rows, range_bits, more_bits)
+
     teams = sent.withColumn("team", F.col("sender") % n_teams).groupBy("range", "team")
-    answers = _totals(teams.applyInArrow(_merge_team, _COUNTS), n_teams, fan_in)
-    return teams.cogroup(answers.groupBy("range", "sender")).applyInArrow(_share_out, _TOTALS)
+    answers = _totals(teams.applyInArrow(send_on, _COUNTS), n_teams, range_bits + more_bits, fan_in)
+    widened = answers.withColumn("wider", F.shiftright("range", more_bits))
+    return teams.cogroup(widened.groupBy("wider", "sender")).applyInArrow(_share_out, _TOTALS)
 
 
-def _hash_words(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text as 32-bit word hashes, padded to one shingle. A task sends its copies once."""
+def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts that have words, with breaks between those. A task sends its copies once."""
     seen = set()
     for batch in batches:
         for rows in slices(buffers(batch["text"])[1]):
@@ -139,38 +152,41 @@ def _hash_words(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             new = {digest: row for row, digest in enumerate(digests) if digest not in seen}
             seen.update(new)
             texts = batch[rows].take(np.fromiter(new.values(), np.int64))
-            words = Words(texts["text"])
-            spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-            hashes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.uint32)
-            sizes = np.diff(words.offsets)
-            offsets = offsets_of(np.maximum(sizes, shingle_words))
-            padded = np.zeros(offsets[-1], np.uint32)
-            padded[ranges(offsets[:-1], sizes)] = hashes[words.codes]
-            hashed = {"digest": texts["digest"], "words": _pack(padded, offsets)}
-            yield pa.record_batch(hashed).filter(sizes > 0)
+            broken = with_word_breaks(texts["text"]).cast(pa.string())
+            has_words = pc.match_substring_regex(broken, r"[0-9a-z]|[^\0-\x7F]")
+            yield pa.record_batch({"digest": texts["digest"], "text": broken}).filter(has_words)
+
+
+def _word_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' 64-bit word hashes, each text padded to one shingle, and their offsets."""
+    words = Words(texts)
+    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+    sizes = np.diff(words.offsets)
+    offsets = offsets_of(np.maximum(sizes, shingle_words))
+    padded = np.zeros(offsets[-1], np.uint64)
+    padded[ranges(offsets[:-1], sizes)] = hashes[words.codes]
+    return padded, offsets
 
 
 def _shingles(block: pa.Table, shingle_words: int) -> tuple[np.ndarray, ...]:
     """A block's sorted distinct ids, then per entry its text, its id's position and its count."""
-    data, offsets = buffers(block["words"].combine_chunks())
-    words, offsets = data.view(np.uint32), offsets // 4
+    words, offsets = _word_hashes(block["text"].combine_chunks(), shingle_words)
     rolling = np.ones(len(words) - shingle_words + 1, np.uint64)
     for ahead in range(shingle_words):
         rolling = mix(rolling + words[ahead : ahead + len(rolling)])
     sizes = np.diff(offsets) - shingle_words + 1
-    occurring = rolling[ranges(offsets[:-1], sizes)] >> np.uint64(64 - _ID_BITS)
+    occurring = rolling[ranges(offsets[:-1], sizes)]
     ids, shingle = np.unique(occurring, return_inverse=True)
     text = np.repeat(np.arange(len(sizes)), sizes)
     entries, counts = np.unique(text << 32 | shingle, return_counts=True)
     return ids, entries >> 32, entries & 0xFFFFFFFF, counts
 
 
-def _counts_by_range(block: pa.Table, shingle_words: int, n_ranges: int) -> pa.Table:
+def _counts_by_range(block: pa.Table, shingle_words: int, range_bits: int) -> pa.Table:
     ids, _, shingle, _ = _shingles(block, shingle_words)
-    range_of = (ids // np.uint64(math.ceil(2**_ID_BITS / n_ranges))).astype(np.int64)
-    starts = np.flatnonzero(np.diff(range_of, prepend=-1))
-    counts, offsets = np.bincount(shingle).astype(np.int32), np.append(starts, len(ids))
-    return _count_rows(range_of[starts], block["block"][0].as_py(), ids, counts, offsets)
+    counted, counts = ids >> np.uint64(64 - _COUNTED_BITS), np.bincount(shingle).astype(np.int32)
+    return _count_rows(block["block"][0].as_py(), counted, counts, range_bits)
 
 
 def _add_up(sent: pa.Table) -> pa.Table:
@@ -179,17 +195,17 @@ def _add_up(sent: pa.Table) -> pa.Table:
     return _answers(sent, sums[shingle])
 
 
-def _merge_team(sent: pa.Table) -> pa.Table:
-    """One row that stands for all that a team's members sent to one range."""
-    ids, _, sums = _tally(sent)
-    offsets = np.array([0, len(ids)])
-    return _count_rows(sent["range"][:1].to_numpy(), sent["team"][0].as_py(), ids, sums, offsets)
+def _merge_team(sent: pa.Table, range_bits: int, more_bits: int) -> pa.Table:
+    """All that a team's members sent to one range, as one row for each narrower range."""
+    low_bytes, _, sums = _tally(sent)
+    ids = low_bytes | np.uint64(sent["range"][0].as_py() << _COUNTED_BITS - range_bits)
+    return _count_rows(sent["team"][0].as_py(), ids, sums, range_bits + more_bits)
 
 
-def _share_out(sent: pa.Table, answer: pa.Table) -> pa.Table:
-    """Answer a team's members from the answer to their merged row."""
+def _share_out(sent: pa.Table, answers: pa.Table) -> pa.Table:
+    """Answer a team's members from the answers to their merged rows."""
     _, shingle, _ = _tally(sent)
-    return _answers(sent, _unpack(answer["totals"], np.int64)[shingle])
+    return _answers(sent, _unpack(answers.sort_by("range")["totals"], np.int64)[shingle])
 
 
 def _tally(sent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -203,14 +219,16 @@ def _tally(sent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, shingle, np.bincount(shingle, counts).astype(np.int64)
 
 
-def _count_rows(
-    to_ranges: np.ndarray, sender: int, ids: np.ndarray, counts: np.ndarray, offsets: np.ndarray
-) -> pa.Table:
+def _count_rows(sender: int, ids: np.ndarray, counts: np.ndarray, range_bits: int) -> pa.Table:
+    """Sorted ids and their counts, packed into one row for each range that has any."""
+    range_of = (ids >> np.uint64(_COUNTED_BITS - range_bits)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(range_of, prepend=-1))
+    offsets = np.append(starts, len(ids))
     low_bytes = ids.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES]
     return pa.table(
         {
-            "range": to_ranges,
-            "sender": np.full(len(to_ranges), sender),
+            "range": range_of[starts],
+            "sender": np.full(len(starts), sender),
             "ids": _pack(low_bytes.ravel(), offsets * _SENT_BYTES),
             "counts": _pack(counts, offsets),
         }

@@ -68,7 +68,8 @@ def count_tokens(
 
     The content is the text, null read as empty, after ``normalise``. It is what gets digested and
     what gets encoded, so a cached count is always exact. Null ids and repeated rows pass through,
-    and an empty table gives no rows. The cache takes one writer per tokenizer at a time.
+    a very long text is encoded whole, and an empty table gives no rows. The cache takes one writer
+    per tokenizer at a time.
     """
     spark = docs.sparkSession
     partition = f"{cache_folder}/tokenizer_digest={tokenizer.digest()}"
@@ -84,6 +85,8 @@ def count_tokens(
     stored = _stored_counts(spark, partition).hint("merge")
     misses = Lookup(wanted.join(stored, "content_digest", "left_anti"))
     if misses.size:
+        if files.find(spark, partition):
+            contents = misses.narrowed(contents, "content_digest")
         one_each = contents.drop("doc_id").dropDuplicates(["content_digest"])
         misses.join(one_each, "content_digest", "left_semi").select(
             "content_digest", tokenizer.count("content").alias("n_tokens")

@@ -19,6 +19,9 @@ _ENDS_WHITE_SPACE = np.isin(
     [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace() or point == 0x180E],
 )
 
+# Scripts that are written without spaces between their words.
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
+
 
 class Words:
     """The words of some texts: runs of ASCII letters, digits and non-ASCII characters.
@@ -55,6 +58,17 @@ class Words:
         return position - text_start
 
 
+def with_word_breaks(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with spaces wherever ``Words`` should cut them in any script.
+
+    Punctuation and spaces beyond ASCII part words as well. A pictograph, or a character of a script
+    without spaces, is a word by itself.
+    """
+    alone = "".join(rf"\p{{{name}}}" for name in ("So", *_UNSPACED_SCRIPTS))
+    parted = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\0-\x7F\pL\pM\pN\pS]", " ")
+    return pc.replace_substring_regex(parted, f"[{alone}]", r" \0 ")
+
+
 def spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts before spaces that follow a visible character; return parts and text offsets.
 

@@ -1,14 +1,18 @@
 """Exact deduplication against SQL, and with a hash that collides."""
 
+import re
 from dataclasses import replace
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from pulselake.llm import queries
 from pulselake.llm.exact_dedup import SAME_BYTES, drop_exact_copies, exact_copies
+from pulselake.llm.near_dedup import drop_near_copies
 from pulselake.llm.queries_sql import EXACT_DUPLICATES
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support import plan_of
 
 
 def test_report_matches_sql(spark, sample_texts, tmp_path, either_join):
@@ -24,7 +28,7 @@ def test_report_matches_sql(spark, sample_texts, tmp_path, either_join):
     assert sorted(map(tuple, report.collect()), key=str) == sorted(expected.fetchall(), key=str)
 
 
-def test_colliding_texts_stay_apart(spark):
+def test_colliding_texts_stay_apart(spark, either_join):
     colliding = replace(SAME_BYTES, content_hash=F.length)
     marked = exact_copies(documents(spark, ["aa", "bb", "aa", "cc", "bb", "d"]), colliding)
     assert sorted(row[:4] for row in marked.collect()) == [
@@ -52,5 +56,17 @@ def test_one_whole_row_of_each_group_stays(spark, either_join):
     ]
 
 
+@pytest.mark.parametrize("either_join", ["salted"], indirect=True)
+@pytest.mark.parametrize("drop", [drop_exact_copies, drop_near_copies])
+def test_a_large_corpus_is_shuffled_once_to_drop_its_copies(spark, tmp_path, either_join, drop):
+    texts = [prose(seed % 200, 500) for seed in range(240)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents")
+    kept = drop(spark.read.parquet(f"{tmp_path}/documents"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(200))
+    sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", plan_of(kept))
+    shuffled = sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
+    assert 1 <= shuffled / len("".join(texts).encode()) < 1.1
+
+
 def test_empty_table(spark):
     assert exact_copies(documents(spark, [])).collect() == []

@@ -2,14 +2,15 @@
 
 import math
 import random
-import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pytest
+import regex
+import xxhash
 
-from pulselake.llm import queries
+from pulselake.llm import near_dedup, queries
 from pulselake.llm.components import relabel_by_component
 from pulselake.llm.near_dedup import NearCopyRule, drop_near_copies, near_copies
 from pulselake.llm.weighted_minhash import weighted_samples
@@ -23,6 +24,9 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
+ALONE = r"[\p{So}\p{Han}\p{Hiragana}\p{Katakana}]"
+WORD = regex.compile(rf"(?V1){ALONE}|[[0-9a-z[[\pL\pM\pN\pS]--\p{{ASCII}}]]--{ALONE}]+")
+
 
 def components(nodes, links) -> dict:
     """Each node's smallest connected node."""
@@ -37,7 +41,7 @@ def brute_force(texts: dict[int, str | None]) -> dict[int, int]:
     first = {text or "": doc_id for doc_id, text in reversed(texts.items())}
     holders = defaultdict(Counter)
     for text, doc_id in first.items():
-        words = re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())
+        words = WORD.findall(text.lower())
         for at in range(max(len(words) - 4, bool(words))):
             holders[tuple(words[at : at + 5])][doc_id] += 1
     total, common = Counter(), Counter()
@@ -92,7 +96,43 @@ def test_no_link_is_lost_between_cells(spark, either_join):
     assert_classes(near_copies(documents(spark, texts), rule), dict(enumerate(texts)))
 
 
-def test_one_whole_row_of_each_class_stays(spark):
+def test_texts_without_spaces_are_compared_by_their_characters(spark):
+    chance, by_hash = random.Random(0), {}
+
+    def chinese(length):
+        return "".join(map(chr, chance.choices(range(0x4E00, 0x9FA5), k=length))) + "。"
+
+    while (short_hash := xxhash.xxh32_intdigest((text := chinese(30)).encode())) not in by_hash:
+        by_hash[short_hash] = text
+    long = chinese(3000)
+    texts = [text, by_hash[short_hash], long, f"{long[:900]}的{long[901:]}", "«Ёж» — да", "ёж, да"]
+    classes = by_id(near_copies(documents(spark, texts)))
+    assert [classes[row].class_id for row in range(6)] == [0, 1, 2, 2, 4, 4]
+
+
+def test_pages_from_one_template_do_not_all_meet(spark, monkeypatch):
+    chance, template = random.Random(0), prose(1, 300).split()
+    seats, verify = [], near_dedup._verify
+
+    def counting(meetings, *others):
+        seats.append(meetings.count())
+        return verify(meetings, *others)
+
+    def page():
+        words = template.copy()
+        words[15::30] = [f"value{chance.randrange(1000)}" for _ in range(10)]
+        return " ".join(words)
+
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    texts = [page() for _ in range(2000)]
+    texts += [edited(text, seed, 1) for seed, text in enumerate(texts[:100])]
+    classes = by_id(near_copies(documents(spark, texts), NearCopyRule(cell_shingles=10_000)))
+    assert [classes[row].class_id for row in range(2100)] == [*range(2000), *range(100)]
+    # A page shares a band with nearly all of the 60 cells, but a value with only 20 other pages.
+    assert sum(seats) < 20 * len(texts)
+
+
+def test_one_whole_row_of_each_class_stays(spark, either_join):
     base, other = prose(1, 300), prose(2, 300)
     rows = [(5, base), (5, base), (5, edited(base, 1, 1)), (None, edited(base, 2, 1)), (9, base)]
     rows += [(None, other), (None, other), (5, prose(3, 50)), (2, None), (3, ""), (4, "?!")]

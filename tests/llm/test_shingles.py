@@ -5,6 +5,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from pulselake.llm import shingles
 from pulselake.llm.batches import lists
 from pulselake.llm.shingles import FAN_IN, map_blocks
 from tests.llm.corpus import prose
@@ -30,3 +31,17 @@ def test_frequencies_are_exact_however_deep_the_tree_that_adds_them_up(spark, fa
         digest: sorted(expected[shingle] for shingle in shingles_of(text))
         for digest, text in texts.items()
     }
+
+
+def test_a_block_sends_a_bounded_number_of_rows_however_large_the_corpus(spark, monkeypatch):
+    sent, add_up = [], shingles._totals
+
+    def counting(rows, *others):
+        sent.append(rows)
+        return add_up(rows, *others)
+
+    monkeypatch.setattr(shingles, "_totals", counting)
+    text = " ".join(map(str, range(100_000)))
+    rows = spark.createDataFrame([("digest", text)], "digest string, text string")
+    map_blocks(rows, 100 * 10**12, 5, lambda block: pa.table({"id": block.ids}), "id long")
+    assert len(sent) == 2 and sent[0].count() <= 4096
