@@ -3,15 +3,17 @@
 Each task cuts its documents into shards of a few megabytes and indexes a shard's words. The
 benchmark's phrases are searched backwards in the index, their occurrences are located through
 sampled suffix positions, and overlapping or adjacent occurrences merge into removal spans.
-Documents are never shuffled. A benchmark beyond ``block_bytes`` is searched in blocks, one pass
-over the documents each, so that what is sent to the tasks stays bounded.
+Documents are scanned once and never shuffled. The benchmark's phrases lie in the shared folder, in
+blocks of about ``block_bytes`` of text, and a task takes them through each index one at a time.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Sequence
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +28,20 @@ from pulselake.llm.batches import (
     text_or_empty,
 )
 from pulselake.llm.fm_index import ABSENT, FmIndex
+from pulselake.llm.locations import arrow_uri
 from pulselake.llm.words import Words, positions_in
-from pulselake.plans.reuse import checkpointed
+from pulselake.plans.reuse import scratch_folder
+from pulselake.sources import files
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 4 << 20
 
 _SPANS = "array<struct<start:long,end:long,first_word:long,n_words:long>>"
 _FINDINGS = f"struct<n_words:long,n_hit:long,spans:{_SPANS},item_ids:array<string>,rest:string>"
+_BLOCK = (
+    "item_ids array<string>, vocabulary array<string>, phrases array<int>, items array<long>,"
+    " item_offsets array<long>, block long"
+)
 
 
 def find_contamination(
@@ -55,7 +63,7 @@ def find_contamination(
         "found.n_words",
         "found.n_hit",
         "found.spans",
-        F.array_sort("item_ids").alias("item_ids"),
+        F.array_sort(F.array_distinct("found.item_ids")).alias("item_ids"),
     )
 
 
@@ -83,66 +91,104 @@ def _search(
     shard_bytes: int = SLICE_BYTES,
     with_rest: bool = False,
 ) -> DataFrame:
-    """Each input row as ``doc``, what all blocks ``found`` in it, and their ``item_ids``."""
-    rows = docs.select(
-        F.struct("*").alias("doc"),
-        F.struct(F.array().cast(_SPANS).alias("spans")).alias("found"),
-        F.array().cast("array<string>").alias("item_ids"),
-    )
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        start_task = partial(_ShardSearch, items, window_words, with_rest)
-        text, earlier = F.col("doc")[text_column], F.col("found.spans")
-        found = map_texts(start_task, _FINDINGS, text, earlier, slice_bytes=shard_bytes)
-        rows = (checkpointed(rows) if number else rows).withColumn("found", found)
-        rows = rows.withColumn("item_ids", F.array_union("item_ids", "found.item_ids"))
-    return rows
+    """Each input row as ``doc``, and what was ``found`` in it."""
+    blocks = _write_blocks(benchmark, window_words, block_bytes)
+    start_task = partial(_ShardSearch, blocks, window_words, with_rest)
+    found = map_texts(start_task, _FINDINGS, text_column, slice_bytes=shard_bytes)
+    return docs.select(F.struct("*").alias("doc"), found.alias("found"))
+
+
+def _write_blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> list[str]:
+    """Deal the distinct items by hash into blocks, and return a file of each block's phrases."""
 
+    def phrases(block: pa.Table) -> pa.Table:
+        return _phrases_of(block, window_words)
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, dealt by hash into at least one block of about ``block_bytes``."""
+    spark, folder = benchmark.sparkSession, scratch_folder(benchmark.sparkSession)
     items = benchmark.select(
         F.col("item_id").cast("string"), F.make_valid_utf8(text_or_empty("text")).alias("text")
-    ).where(F.col("text") != "")
+    ).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = 1 + size // block_bytes
-    for number in range(count):
-        is_due = F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number
-        yield items.where(is_due).distinct().toArrow()
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(1 + size // block_bytes))
+    blocks = items.withColumn("block", number).groupBy("block").applyInArrow(phrases, _BLOCK)
+    blocks.write.parquet(folder, partitionBy="block")
+    return [arrow_uri(spark, file) for file in files.find(spark, f"{folder}/block=*/*.parquet")]
+
+
+def _phrases_of(items: pa.Table, window_words: int) -> pa.Table:
+    """One row that holds the distinct phrases of a block's items, and the items of each phrase."""
+    item_ids, words = items["item_id"].combine_chunks(), Words(items["text"].combine_chunks())
+    sizes = np.diff(words.offsets)
+    window_counts = np.where(sizes > 0, np.maximum(sizes - window_words + 1, 1), 0)
+    item = np.repeat(np.arange(len(sizes)), window_counts)
+    starts = ranges(words.offsets[:-1], window_counts)
+    windows = np.full((len(item), window_words), ABSENT, np.int32)
+    for column in range(window_words):
+        reaches = sizes[item] > column
+        windows[reaches, column] = words.codes[starts[reaches] + column]
+    phrases, phrase = np.unique(windows, axis=0, return_inverse=True)
+    has_id = item_ids.is_valid().to_numpy(zero_copy_only=False)[item]
+    phrase, item = _distinct_pairs(phrase[has_id], item[has_id])
+    parts = {
+        "item_ids": item_ids,
+        "vocabulary": words.vocabulary,
+        "phrases": phrases.ravel(),
+        "items": item,
+        "item_offsets": np.searchsorted(phrase, np.arange(len(phrases) + 1)),
+    }
+    row = {name: lists(part, np.array([0, len(part)])) for name, part in parts.items()}
+    return pa.table({**row, "block": items["block"][:1]})
+
+
+class _Block:
+    """What ``_phrases_of`` gave, read from its file."""
+
+    def __init__(self, window_words: int, uri: str):
+        file_system, path = FileSystem.from_uri(uri)
+        with file_system.open_input_file(path) as file:
+            row = pq.ParquetFile(file).read(use_threads=False)
+        self._item_ids, self._vocabulary, *numbers = (column[0].values for column in row.columns)
+        phrases, self._items, self._item_offsets = (part.to_numpy() for part in numbers)
+        self._phrases = phrases.reshape(-1, window_words)
+        self.lengths = (self._phrases != ABSENT).sum(axis=1)
+
+    def occurrences(self, words: Words, index: FmIndex) -> tuple[np.ndarray, np.ndarray]:
+        """The phrase and the shard position of every occurrence."""
+        codes = positions_in(self._vocabulary, words.vocabulary)
+        symbols = np.where(codes < 0, ABSENT, codes + len(words.offsets) - 1).astype(np.int32)
+        first_rows, counts = index.search(symbols[self._phrases], self.lengths)
+        return np.repeat(np.arange(len(counts)), counts), index.locate(ranges(first_rows, counts))
+
+    def items_found(self, text: np.ndarray, phrase: np.ndarray) -> pa.Table:
+        """Each ``text`` with the ``item_id`` of each item that one of its phrases is from."""
+        text, phrase = _distinct_pairs(text, phrase)
+        counts = np.diff(self._item_offsets)[phrase]
+        items = self._items[ranges(self._item_offsets[phrase], counts)]
+        text, item = _distinct_pairs(np.repeat(text, counts), items)
+        return pa.table({"text": text, "item_id": self._item_ids.take(item)})
 
 
 class _ShardSearch:
-    """Searches shards for the distinct phrases of one block of items."""
-
-    def __init__(self, items: pa.Table, window_words: int, with_rest: bool):
-        self._with_rest = with_rest
-        self._item_ids = items["item_id"].combine_chunks()
-        words = Words(items["text"].combine_chunks())
-        self._vocabulary = words.vocabulary
-        sizes = np.diff(words.offsets)
-        window_counts = np.where(sizes > 0, np.maximum(sizes - window_words + 1, 1), 0)
-        item = np.repeat(np.arange(len(sizes)), window_counts)
-        starts = ranges(words.offsets[:-1], window_counts)
-        windows = np.full((len(item), window_words), ABSENT, np.int32)
-        for column in range(window_words):
-            reaches = sizes[item] > column
-            windows[reaches, column] = words.codes[starts[reaches] + column]
-        self._phrases, phrase = np.unique(windows, axis=0, return_inverse=True)
-        self._lengths = (self._phrases != ABSENT).sum(axis=1)
-        has_id = self._item_ids.is_valid().to_numpy(zero_copy_only=False)[item]
-        phrase, self._items = _distinct_pairs(phrase[has_id], item[has_id])
-        self._item_offsets = np.searchsorted(phrase, np.arange(len(self._phrases) + 1))
-
-    def __call__(self, texts: pa.Array, earlier_spans: pa.ListArray) -> pa.StructArray:
-        words = Words(texts)
+    """Indexes a shard once, and searches it for the phrases of every block."""
+
+    def __init__(self, blocks: Sequence[str], window_words: int, with_rest: bool):
+        self._blocks, self._with_rest = blocks, with_rest
+        self._read = lru_cache(maxsize=1)(partial(_Block, window_words))
+
+    def __call__(self, texts: pa.Array) -> pa.StructArray:
+        words, rows = Words(texts), np.arange(len(texts) + 1)
         # The shard is each text's words followed by a separator symbol of its own.
-        text_starts = words.offsets + np.arange(len(texts) + 1)
-        phrase, position = self._occurrences(words)
-        earlier = earlier_spans.flatten()
-        earlier_starts = np.repeat(text_starts[:-1], earlier_spans.value_lengths().to_numpy())
-        starts, sizes = _merged(
-            np.concatenate([position, earlier_starts + earlier.field("first_word").to_numpy()]),
-            np.concatenate([self._lengths[phrase], earlier.field("n_words").to_numpy()]),
-        )
+        index = FmIndex(np.insert(words.codes + len(texts), words.offsets[1:], rows[:-1]))
+        text_starts = words.offsets + rows
+        starts = sizes = np.empty(0, np.int64)
+        items = [pa.table({"text": starts, "item_id": pa.array([], pa.string())})]
+        for block in map(self._read, self._blocks):
+            phrase, position = block.occurrences(words, index)
+            starts, sizes = np.append(starts, position), np.append(sizes, block.lengths[phrase])
+            starts, sizes = _merged(starts, sizes)
+            hit_text = np.searchsorted(text_starts, position, "right") - 1
+            items.append(block.items_found(hit_text, phrase))
+
         text = np.searchsorted(text_starts, starts, "right") - 1
         first_byte, end_byte = words.starts[starts - text], words.ends[starts - text + sizes - 1]
         spans = structs(
@@ -152,12 +198,12 @@ class _ShardSearch:
             n_words=sizes,
         )
         span_offsets = np.searchsorted(starts, text_starts)
-        hit_text = np.searchsorted(text_starts, position, "right") - 1
+        hit_text, item_ids = pa.concat_tables(items).sort_by("text").columns
         return structs(
             n_words=np.diff(words.offsets),
             n_hit=np.diff(offsets_of(sizes)[span_offsets]),
             spans=lists(spans, span_offsets),
-            item_ids=self._items_by_text(hit_text, phrase, len(texts)),
+            item_ids=lists(item_ids.combine_chunks(), np.searchsorted(hit_text.to_numpy(), rows)),
             rest=(
                 _without(words, first_byte, end_byte)
                 if self._with_rest
@@ -165,22 +211,6 @@ class _ShardSearch:
             ),
         )
 
-    def _occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The phrase and the shard position of every occurrence."""
-        n_texts = len(words.offsets) - 1
-        index = FmIndex(np.insert(words.codes + n_texts, words.offsets[1:], np.arange(n_texts)))
-        codes = positions_in(self._vocabulary, words.vocabulary)
-        symbols = np.where(codes < 0, ABSENT, codes + n_texts).astype(np.int32)
-        first_rows, counts = index.search(symbols[self._phrases], self._lengths)
-        return np.repeat(np.arange(len(counts)), counts), index.locate(ranges(first_rows, counts))
-
-    def _items_by_text(self, text: np.ndarray, phrase: np.ndarray, n_texts: int) -> pa.ListArray:
-        text, phrase = _distinct_pairs(text, phrase)
-        counts = np.diff(self._item_offsets)[phrase]
-        items = self._items[ranges(self._item_offsets[phrase], counts)]
-        text, item = _distinct_pairs(np.repeat(text, counts), items)
-        return lists(self._item_ids.take(item), np.searchsorted(text, np.arange(n_texts + 1)))
-
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.sort(np.unique(first << 32 | second)), 1 << 32)

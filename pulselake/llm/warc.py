@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.llm.batches import buffers, slices, text_or_empty
+from pulselake.llm.locations import arrow_uri
 from pulselake.llm.lookup import Lookup
 from pulselake.llm.seekable_zstd import SeekableReader, SeekableWriter
 from pulselake.plans.reuse import checkpointed
-from pulselake.sources import files
 
 MIN_REVISIT_BYTES = 100
 FRAME_BYTES = 1 << 20
@@ -64,7 +64,8 @@ def write_archive(
     as a response and the others as revisits of it. Null ids come last and the record id breaks
     ties; a row repeated in full is the same record written again. Null html is an empty payload.
     A null URL becomes ``about:blank``, and characters that no URI may hold are percent-encoded.
-    An empty table gives an archive without records. An existing archive raises an error.
+    A very long page gets a frame of its own, and other columns are ignored. An empty table gives
+    an archive without records. An existing archive raises an error.
     """
     rows = pages.select(
         F.col("page_id").cast("long"),
@@ -88,7 +89,7 @@ def write_archive(
         }
     )
     write = partial(
-        _write_bundles, _qualified(pages.sparkSession, folder), frame_bytes, bundle_bytes
+        _write_bundles, arrow_uri(pages.sparkSession, folder), frame_bytes, bundle_bytes
     )
     records.mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
 
@@ -114,7 +115,7 @@ def read_archive(
         .sortWithinPartitions("bundle", "frame")
     )
     schema = ", ".join([*(f"{column} string" for column in _FIELDS), "payload binary"])
-    records = frames.mapInArrow(partial(_read_frames, _qualified(spark, folder)), schema)
+    records = frames.mapInArrow(partial(_read_frames, arrow_uri(spark, folder)), schema)
     return records.withColumns(
         {
             "page_id": F.col("page_id").cast("long"),
@@ -160,11 +161,6 @@ def _record_id(*columns: str) -> Column:
     return F.format_string("<urn:uuid:%s-%s-8%s-8%s-%s>", *parts)
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder as a URI with the scheme by which PyArrow knows Spark's file system."""
-    return files.qualified(spark, folder).replace("s3a://", "s3://", 1)
-
-
 def _write_bundles(
     folder: str, frame_bytes: int, bundle_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

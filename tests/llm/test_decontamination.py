@@ -14,6 +14,7 @@ from pulselake.llm import queries
 from pulselake.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from pulselake.llm.fm_index import FmIndex, suffix_array
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.support import plan_of
 
 ITEMS = "item_id long, text string"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -73,7 +74,10 @@ def test_odd_rows_in_any_blocks_and_shards(spark, options):
     texts = [*ODD_TEXTS, *half, f"é {passage.upper()}, two; WORDS {other}", "a nameless one"]
     texts += ["la " * 30_000, f"{prose(3, 400_000)} {passage}", passage, passage]
     benchmark = spark.createDataFrame(items, ITEMS)
-    found = by_id(find_contamination(documents(spark, texts), benchmark, **options))
+    searched = find_contamination(documents(spark, texts), benchmark, **options)
+    assert len(re.findall(r"\) ArrowEvalPython", plan_of(searched))) == 1
+    assert "checkpoint" not in plan_of(searched)
+    found = by_id(searched)
     for doc_id, expected in enumerate(brute_force(texts, items)):
         row = found[doc_id]
         assert (row.n_words, row.n_hit, row.item_ids) == expected
