@@ -1,5 +1,10 @@
-"""The notices and short texts of common licences, under their SPDX identifiers."""
+"""The notices and texts of common licences, under their SPDX identifiers.
 
+Notices and short licences are written out here. The long ones are read from a folder of texts.
+"""
+
+from itertools import product
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -11,6 +16,25 @@ class Template(NamedTuple):
     required_words: str = ""
 
 
+# Where Debian and its relatives keep the texts of common licences.
+SYSTEM_FOLDER = "/usr/share/common-licenses"
+
+# Words that make another licence of a notice when they are put into it.
+QUALIFIERS = (
+    "no non not commercial noncommercial derivatives derivs noderivatives noderivs share alike"
+    " sharealike nc nd sa lesser library affero"
+)
+
+# The identifiers of the files in that folder that are named otherwise.
+_IDENTIFIERS = {
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+}
+
+# What follows this in a licence only tells how to apply it, and is often left out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -20,6 +44,14 @@ furnished to do so, subject to the following conditions: The above copyright not
 permission notice shall be included in all copies or substantial portions of the Software.
 """
 
+_MIT_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without
 fee is hereby granted, provided that the above copyright notice and this permission notice appear
@@ -66,6 +98,7 @@ _GNU = [
     ("GPL-2.0", "General", "2"),
     ("GPL-3.0", "General", "3"),
     ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.0", "Lesser General", "2"),
     ("LGPL-2.1", "Lesser General", "2.1"),
     ("LGPL-3.0", "Lesser General", "3"),
     ("AGPL-3.0", "Affero General", "3"),
@@ -75,20 +108,21 @@ _GNU_WORDINGS = (
     _GNU_NOTICE,
     "under the GNU {name} Public License, version {version}",
     "GNU {name} Public License, Version {version}",
+    "GNU {name} Public License v{version}",
 )
 
-# The short name of each Creative Commons licence, and its long names in versions 4.0 and 3.0.
-_CREATIVE_COMMONS = {
-    "BY": ["Attribution"],
-    "BY-SA": ["Attribution-ShareAlike", "Attribution-Share Alike"],
-    "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs"],
-    "BY-NC": ["Attribution-NonCommercial"],
-    "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike", "Attribution-Noncommercial-Share Alike"],
-    "BY-NC-ND": ["Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"],
+# The Creative Commons licences, and the ways in which each of their terms is spelled out.
+_CREATIVE_COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_TERMS = {
+    "BY": ["Creative Commons Attribution"],
+    "SA": ["ShareAlike", "Share Alike"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivatives"],
+    "NC": ["NonCommercial", "Non-Commercial"],
 }
 
-COMMON_LICENSES = (
+_WORDINGS = (
     Template("MIT", _MIT),
+    Template("MIT", _MIT + _MIT_DISCLAIMER),
     Template("MIT", "under the MIT License", "MIT"),
     Template("ISC", _ISC, "notice"),
     Template("ISC", "under the ISC License", "ISC"),
@@ -108,14 +142,36 @@ COMMON_LICENSES = (
     Template("CC0-1.0", "CC0 1.0"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     *(
-        Template(identifier, wording.format(name=name, version=version), f"GNU {name} {version}")
+        Template(
+            identifier,
+            wording.format(name=name, version=version),
+            f"GNU {name} v{version}" if "v{version}" in wording else f"GNU {name} {version}",
+        )
         for identifier, name, version in _GNU
         for wording in _GNU_WORDINGS
     ),
     *(
         Template(f"CC-{short}-{version}", f"{name} {version}", f"{name} {version}")
-        for short, longs in _CREATIVE_COMMONS.items()
-        for name in (f"CC {short}", *(f"Creative Commons {long}" for long in longs))
+        for short in _CREATIVE_COMMONS
+        for name in (f"CC {short}", *map("-".join, product(*map(_TERMS.get, short.split("-")))))
         for version in ("3.0", "4.0")
     ),
 )
+
+COMMON_LICENSES = (
+    *_WORDINGS,
+    *(
+        Template(identifier, f"SPDX-License-Identifier: {identifier}", f"SPDX {identifier}")
+        for identifier in dict.fromkeys(template.license for template in _WORDINGS)
+    ),
+)
+
+
+def whole_texts(folder: str = SYSTEM_FOLDER) -> tuple[Template, ...]:
+    """The terms of each licence in a local folder of files named by identifier; none without it."""
+    files = [file for file in Path(folder).glob("*") if file.is_file() and not file.is_symlink()]
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in sorted(files)}
+    return tuple(
+        Template(_IDENTIFIERS.get(name, name), text.partition(_END_OF_TERMS)[0])
+        for name, text in texts.items()
+    )

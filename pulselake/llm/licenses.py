@@ -1,9 +1,9 @@
 """Finding licence texts and notices in documents by patience alignment with templates.
 
 For each template, counting its words picks out the few stretches of a document that could cover
-it. Each such stretch is aligned with the template, and the share of the template's words that
-find a partner is its coverage. Case, punctuation and comment marks play no part, and words may be
-changed, dropped or inserted. Nothing is shuffled.
+it, and misses none. Each such stretch is aligned with the template. The coverage is the share of
+words that find a partner, in the template or in the stretch, whichever is longer. Case, punctuation
+and comment marks play no part, and words may be changed, dropped or inserted. Nothing is shuffled.
 """
 
 import math
@@ -17,30 +17,37 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from pulselake.llm.batches import lists, map_texts, structs
-from pulselake.llm.license_templates import COMMON_LICENSES, Template
+from pulselake.llm.license_templates import COMMON_LICENSES, QUALIFIERS, Template, whole_texts
 from pulselake.llm.patience import Pair, align
 from pulselake.llm.words import Words, positions_in
 
 MIN_COVERAGE = 0.8
+START_STEP = 0.125
 
-# A finding spans at most this many times its template's number of words.
-_STRETCH = 1.5
+# A template of up to this many words is a notice, into which no qualifier may be inserted.
+_NOTICE_WORDS = 40
 _FINDINGS = "array<struct<license:string,start:long,end:long,coverage:double>>"
 
 
 def find_licenses(
     text: Column | str,
-    templates: Sequence[Template] = COMMON_LICENSES,
+    templates: Sequence[Template] | None = None,
     min_coverage: float = MIN_COVERAGE,
+    start_step: float = START_STEP,
 ) -> Column:
     """A text's findings in order, each a struct of ``license``, ``start``, ``end``, ``coverage``.
 
+    The default templates are the common notices and the system's ``whole_texts``. Stretches start
+    ``start_step`` template lengths apart and are that much longer, so each finding lies inside
+    one. With 0, every word is a start, which is slow for long templates.
+
     Of overlapping findings, the one with the most aligned words less unaligned ones stays, then
     that with fewer unaligned ones, then that of the earlier template. A notice that repeats is
-    found each time. A null or empty text has no findings, and a template without words finds
-    nothing.
+    found each time, however long the text. A null or empty text has no findings, and a template
+    without words finds nothing. Repeated rows get the same findings, and no other column is read.
     """
-    return map_texts(partial(_Scanner, tuple(templates), min_coverage), _FINDINGS, text)
+    chosen = (*COMMON_LICENSES, *whole_texts()) if templates is None else tuple(templates)
+    return map_texts(partial(_Scanner, chosen, min_coverage, start_step), _FINDINGS, text)
 
 
 class _Match(NamedTuple):
@@ -55,15 +62,16 @@ class _Match(NamedTuple):
 
 
 class _Scanner:
-    def __init__(self, templates: Sequence[Template], min_coverage: float):
-        self._min_coverage = min_coverage
+    def __init__(self, templates: Sequence[Template], min_coverage: float, start_step: float):
+        self._min_coverage, self._start_step = min_coverage - 1e-9, start_step
         self._licenses = pa.array([template.license for template in templates], pa.string())
         parts = [
             part for template in templates for part in (template.text, template.required_words)
         ]
-        words = Words(pa.array(parts, pa.string()))
+        words = Words(pa.array([*parts, QUALIFIERS], pa.string()))
         self._vocabulary = words.vocabulary
         coded = [codes.tolist() for codes in np.split(words.codes, words.offsets[1:-1])]
+        self._qualifiers = set(coded.pop())
         self._templates = list(zip(coded[::2], map(set, coded[1::2])))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -94,39 +102,60 @@ class _Scanner:
     def _matches(
         self, number: int, codes: np.ndarray, known: np.ndarray, text_offsets: np.ndarray
     ) -> Iterator[_Match]:
-        """Align one template from each word at which enough of its words follow closely."""
+        """Align one template from the words at which enough of its words follow closely."""
         template, required = self._templates[number]
-        needed = max(1, math.ceil(self._min_coverage * len(template) - 1e-9))
-        reach = math.ceil(_STRETCH * len(template))
+        needed = max(1, math.ceil(self._min_coverage * len(template)))
+        reach, step = int(len(template) / self._min_coverage), int(self._start_step * len(template))
         places = known[np.isin(codes[known], template, kind="table")]
-        lasts = places[needed - 1 :]
-        starts = places[: len(lasts)][lasts - places[: len(lasts)] < reach]
+        starts = _starts(places, codes[places], np.bincount(template), needed, reach)
         text_ends = text_offsets[np.searchsorted(text_offsets, starts, "right")]
         resume = 0
         for start, text_end in zip(starts.tolist(), text_ends.tolist()):
             if start < resume:
                 continue
-            # Twice the reach holds any match that begins before the next start tried.
-            window = codes[start : min(start + 2 * reach, text_end)].tolist()
-            resume = start + 1 + len(template) // 8
-            if not required.issubset(window):
+            resume = min(start + step + 1, text_end)
+            window = codes[start : min(start + step + reach, text_end)].tolist()
+            if len(window) < needed or not required.issubset(window):
+                continue
+            pairs = densest(align(window, template))
+            if len(pairs) < needed:
                 continue
-            pairs = max(
-                (align(window[:reach], template), _densest(align(window, template), reach)), key=len
-            )
-            if len(pairs) >= needed and required <= {template[at] for _, at in pairs}:
+            span = window[pairs[0][0] : pairs[-1][0] + 1]
+            coverage = len(pairs) / max(len(template), len(span))
+            aligned = {template[at] for _, at in pairs}
+            is_qualified = len(template) <= _NOTICE_WORDS and self._qualifiers & {*span} - aligned
+            if coverage >= self._min_coverage and required <= aligned and not is_qualified:
                 first, last = start + pairs[0][0], start + pairs[-1][0]
-                unaligned = len(template) + last + 1 - first - 2 * len(pairs)
-                coverage = len(pairs) / len(template)
+                unaligned = len(template) + len(span) - 2 * len(pairs)
                 yield _Match(unaligned - len(pairs), unaligned, number, first, last, coverage)
-                if not unaligned:
+                if not unaligned and step:
                     resume = last + 1
 
 
-def _densest(pairs: list[Pair], reach: int) -> list[Pair]:
-    """The most pairs that lie within ``reach`` words of the text."""
-    runs = (pairs[at : bisect_left(pairs, (pair[0] + reach, 0))] for at, pair in enumerate(pairs))
-    return max(runs, key=len, default=[])
+def _starts(
+    places: np.ndarray, words: np.ndarray, allowed: np.ndarray, needed: int, reach: int
+) -> np.ndarray:
+    """The places from which ``needed`` words lie within reach, each as often as is ``allowed``."""
+    lasts = places[needed - 1 :]
+    if not (lasts - places[: len(lasts)] < reach).any():
+        return places[:0]
+    # An occurrence counts for the starts within reach that have not already had their fill of it.
+    by_word = np.argsort(words, kind="stable")
+    back = np.arange(len(words)) - allowed[words[by_word]]
+    filling = by_word[np.maximum(back, 0)]
+    after_fill = np.where((back >= 0) & (words[filling] == words[by_word]), filling + 1, 0)
+    firsts = np.maximum(np.searchsorted(places, places[by_word] - reach + 1), after_fill)
+    counted = np.cumsum(np.bincount(firsts, minlength=len(places))) - np.arange(len(places))
+    return places[counted >= needed]
+
+
+def densest(pairs: list[Pair]) -> list[Pair]:
+    """The run of pairs that makes the best finding, without strays far off at either end."""
+    if not pairs:
+        return pairs
+    merits = 3 * np.arange(len(pairs)) - np.array([place for place, _ in pairs])
+    last = int(np.argmax(merits - np.minimum.accumulate(merits)))
+    return pairs[int(np.argmin(merits[: last + 1])) : last + 1]
 
 
 def _without_overlaps(matches: Iterator[_Match]) -> list[_Match]:

@@ -1,5 +1,7 @@
 """Patience alignment against brute force, and licence findings in texts built for the test."""
 
+import random
+import string
 from itertools import combinations, pairwise
 
 import pytest
@@ -7,16 +9,17 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from pulselake.llm import queries
-from pulselake.llm.license_templates import COMMON_LICENSES, Template
+from pulselake.llm.license_templates import COMMON_LICENSES, Template, whole_texts
 from pulselake.llm.licenses import find_licenses
 from pulselake.llm.patience import align
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
 
 MIT = COMMON_LICENSES[0].text
 
 
 def findings(spark, texts, **options):
-    found = by_id(documents(spark, texts).select("doc_id", find_licenses("text", **options)))
+    docs = with_clashing_columns(documents(spark, texts))
+    found = by_id(docs.select("doc_id", find_licenses("text", **options)))
     return [found[row][1] for row in range(len(texts))]
 
 
@@ -81,6 +84,68 @@ def test_odd_texts_own_templates_and_an_empty_table(spark):
     assert findings(spark, []) == []
 
 
+def test_a_restricted_licence_is_never_taken_for_a_freer_one(spark):
+    lesser = (
+        "This library is free software; you can redistribute it and/or modify it under the terms of"
+        " the GNU Lesser General Public License as published by the Free Software Foundation;"
+        " either version 2 of the License, or (at your option) any later version."
+    )
+    expected = {
+        "Creative Commons Attribution Non-Commercial 4.0": ["CC-BY-NC-4.0"],
+        "Creative Commons Attribution-No Derivatives 4.0": ["CC-BY-ND-4.0"],
+        "Creative Commons Attribution NC 4.0": [],
+        lesser: ["LGPL-2.0"],
+        lesser.replace("Lesser", "Affero"): [],
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "GNU General Public License v3.0": ["GPL-3.0"],
+    }
+    found = findings(spark, list(expected))
+    assert [[hit.license for hit in each] for each in found] == list(expected.values())
+
+
+@pytest.mark.skipif(not whole_texts(), reason="this system keeps no licence texts")
+def test_whole_licences_are_found_without_their_titles_and_after_edits(spark):
+    bodies = [template.text[len(template.text) // 20 :] for template in whole_texts()]
+    texts = [f"{prose(1, 9)} {edited(body, 1, len(body) // 300)} {prose(2, 9)}" for body in bodies]
+    for template, found in zip(whole_texts(), findings(spark, texts)):
+        assert [(hit.license, hit.coverage < 1) for hit in found] == [(template.license, True)]
+
+
+def aligned_from_every_word(words, template):
+    """The first word, the last word and the coverage of each finding."""
+    matches, chosen = set(), []
+    for start in range(len(words)):
+        pairs = align(words[start : start + len(template) * 5 // 4], template)
+        runs = [pairs[first:stop] for stop in range(len(pairs) + 1) for first in range(stop)]
+        if runs:
+            run = max(runs, key=lambda run: 3 * len(run) - run[-1][0] + run[0][0])
+            first, last = start + run[0][0], start + run[-1][0]
+            unaligned = len(template) + last + 1 - first - 2 * len(run)
+            coverage = len(run) / max(len(template), last + 1 - first)
+            matches.add((unaligned - len(run), unaligned, first, last, coverage))
+    for *_, first, last, coverage in sorted(matches):
+        if coverage >= 0.8 and all(last < low or high < first for low, high, _ in chosen):
+            chosen.append((first, last, coverage))
+    return sorted(chosen)
+
+
+def test_the_scanner_equals_aligning_from_every_word(spark):
+    chance = random.Random(0)
+    template = chance.choices(string.ascii_lowercase, k=24)
+
+    def changed():
+        fates = ([[word]] * 14 + [[], ["0"], [word, chance.choice(template)]] for word in template)
+        return sum(map(chance.choice, fates), chance.choices(template, k=chance.randint(0, 30)))
+
+    texts = [" ".join(changed() + changed()) for _ in range(150)]
+    expected = [aligned_from_every_word(text.split(), template) for text in texts]
+    own = [Template("Own", " ".join(template))]
+    exact, stepped = (findings(spark, texts, templates=own, start_step=step) for step in (0, 0.125))
+    in_words = [[(hit.start // 2, hit.end // 2, hit.coverage) for hit in each] for each in exact]
+    assert in_words == expected
+    assert sum(map(len, stepped)) >= 0.97 * sum(map(len, expected)) > 200
+
+
 def test_report_lists_the_notices_in_the_sample(spark, sample, sample_texts):
     notices = {
         "Apache-2.0": "Apache License, Version 2.0",
