@@ -4,7 +4,10 @@ Each stage takes a session, the documents that the stage before it kept, and the
 ``documents``, ``labels`` and ``benchmark`` tables. The filters return their rows with all columns
 unchanged, whatever those are called. Everywhere a null text counts as empty, a null id comes after
 all others, and an empty table gives an empty result. Repeated rows are judged alike, and the two
-deduplication stages keep one of them.
+deduplication stages keep one of them. Very long texts are read whole.
+
+A stage that uses Python makes the session's Arrow batches smaller, and leaves them so because its
+result is computed later. :func:`run` puts the setting back.
 """
 
 from collections.abc import Callable
@@ -16,6 +19,7 @@ from pulselake.llm import decontamination, exact_dedup, near_dedup, toxicity
 from pulselake.llm.queries import piece_digests, read_table, toxicity_model
 from pulselake.plans.reuse import scratch_folder
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4_000_000
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -29,7 +33,7 @@ def _in_small_batches(stage: Stage) -> Stage:
 
     @wraps(stage)
     def tuned(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
         return stage(spark, docs, sf_dir)
 
     return tuned
@@ -76,9 +80,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, keeping each one's Parquet in the shared folder."""
-    folder = scratch_folder(spark)
+    folder, batch_bytes = scratch_folder(spark), spark.conf.get(ARROW_BATCH_SETTING)
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    try:
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, batch_bytes)
     return docs
