@@ -25,9 +25,8 @@ from pulselake.llm.piece_model import PieceModel
 from pulselake.llm.sentence_pieces import encode_and_decode
 from pulselake.llm.spans import Detector
 from pulselake.llm.starter_examples import personal_data_examples, secret_examples
-from pulselake.llm.string_kernel import KernelMachine
 from pulselake.llm.token_counts import Tokenizer, count_tokens
-from pulselake.llm.toxicity import fit_toxicity, labelled_sentences, toxicity
+from pulselake.llm.toxicity import ToxicityModel, fit_toxicity, labelled_sentences, toxicity
 from pulselake.llm.warc import archive_inventory, write_archive
 from pulselake.plans.reuse import scratch_folder
 
@@ -139,7 +138,7 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> KernelMachine:
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the labelled documents, except the fifth of them that is held out."""
     return fit_toxicity(labelled_sentences(docs, labels.where(~_is_held_out())))
 

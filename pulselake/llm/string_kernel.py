@@ -2,7 +2,7 @@
 
 The kernel is that of Lodhi et al., "Text classification using string kernels" (2002): two strings
 are alike as far as they share subsequences of three bytes, each weighted down by the gaps inside
-it. Subsequences that span more than ``MAX_SPAN`` bytes weigh next to nothing and are left out,
+it. Subsequences that span more than ``max_span`` bytes weigh next to nothing and are left out,
 which makes the cost linear in a string's length. The kernel is normalised to 1 for equal strings.
 """
 
@@ -19,11 +19,13 @@ from pulselake.llm.batches import buffers, slices
 GAP_DECAY = 0.6
 MAX_SPAN = 6
 
-_CODE_BITS, _GAP_BITS = 24, 2
+_CODE_BITS = 24
 _BYTES_AT_ONCE = 8192
 
 
-def subsequences(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def subsequences(
+    strings: pa.Array, max_span: int = MAX_SPAN
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The strings as sparse unit vectors whose inner products are the kernel.
 
     Returns each string's offset, then every entry's subsequence as a 24-bit code, and its value.
@@ -33,17 +35,17 @@ def subsequences(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     data = data.astype(np.int64)
     owner = np.repeat(np.arange(len(strings)), np.diff(offsets))
     room = offsets[1:][owner] - np.arange(len(data))
-    keys = []
-    for last in range(2, MAX_SPAN):
+    keys, gap_bits = [], (max_span - 3).bit_length()
+    for last in range(2, max_span):
         first = np.flatnonzero(room > last)
         ends = owner[first] << _CODE_BITS | data[first] << 16 | data[first + last]
-        ends = ends << _GAP_BITS | (last - 2)
-        keys += [ends | data[first + middle] << (8 + _GAP_BITS) for middle in range(1, last)]
+        ends = ends << gap_bits | (last - 2)
+        keys += [ends | data[first + middle] << (8 + gap_bits) for middle in range(1, last)]
     keys = np.sort(np.concatenate(keys))
-    entries = keys >> _GAP_BITS
+    entries = keys >> gap_bits
     is_new = np.diff(entries, prepend=-1) != 0
-    decays = GAP_DECAY ** np.arange(1 << _GAP_BITS)
-    values = np.bincount(np.cumsum(is_new) - 1, decays[keys & ((1 << _GAP_BITS) - 1)])
+    decays = GAP_DECAY ** np.arange(1 << gap_bits)
+    values = np.bincount(np.cumsum(is_new) - 1, decays[keys & ((1 << gap_bits) - 1)])
     entries = entries[is_new]
     owner = entries >> _CODE_BITS
     values /= np.sqrt(np.bincount(owner, values * values))[owner]
@@ -64,6 +66,7 @@ class KernelMachine:
     codes: np.ndarray
     weights: np.ndarray
     bias: float
+    max_span: int = MAX_SPAN
 
     @classmethod
     def fit(
@@ -72,20 +75,16 @@ class KernelMachine:
         is_positive: np.ndarray,
         costs: np.ndarray,
         landmarks: Sequence[str],
+        max_span: int = MAX_SPAN,
     ) -> "KernelMachine":
         """Minimise the squared hinge loss, with a cost per string, in the landmarks' span."""
-        offsets, codes, values = subsequences(pa.array(landmarks, pa.string()))
+        offsets, codes, values = subsequences(pa.array(landmarks, pa.string()), max_span)
         codes, rows = np.unique(codes, return_inverse=True)
         basis = np.zeros((len(codes), len(landmarks)), np.float32)
         basis[rows, np.repeat(np.arange(len(landmarks)), np.diff(offsets))] = values
-        spectrum, directions = np.linalg.eigh(_kernels(landmarks, codes, basis).astype(np.float64))
-        is_kept = spectrum > 1e-4
-        whitening = (directions[:, is_kept] / np.sqrt(spectrum[is_kept])).astype(np.float32)
-        features = _kernels(strings, codes, basis) @ np.pad(whitening, ((0, 0), (0, 1)))
-        features[:, -1] = 1
-        solution = _solve(features, np.where(is_positive, 1.0, -1.0), costs)
-        weights = basis @ (whitening @ solution[:-1]).astype(np.float32)
-        return cls(tuple(landmarks), codes, weights, float(solution[-1]))
+        kernels = (_kernels(some, codes, basis, max_span) for some in (landmarks, strings))
+        factors, bias = fit_in_span(*kernels, is_positive, costs)
+        return cls(tuple(landmarks), codes, basis @ factors, bias, max_span)
 
     def scorer(self) -> Callable[[pa.Array], np.ndarray]:
         """A function from non-empty strings to their signed margins."""
@@ -95,19 +94,34 @@ class KernelMachine:
         def margins(strings: pa.Array) -> np.ndarray:
             result = np.full(len(strings), self.bias)
             for rows in slices(buffers(strings)[1], _BYTES_AT_ONCE):
-                offsets, codes, values = subsequences(strings[rows])
+                offsets, codes, values = subsequences(strings[rows], self.max_span)
                 result[rows] += np.add.reduceat(table[codes] * values, offsets[:-1])
             return result
 
         return margins
 
 
-def _kernels(strings: Sequence[str], known: np.ndarray, basis: np.ndarray) -> np.ndarray:
+def fit_in_span(
+    of_landmarks: np.ndarray, of_examples: np.ndarray, is_positive: np.ndarray, costs: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """A factor for each landmark, and the bias, from everyone's kernels with the landmarks."""
+    spectrum, directions = np.linalg.eigh(of_landmarks.astype(np.float64))
+    is_kept = spectrum > 1e-4 * of_landmarks.diagonal().max()
+    whitening = (directions[:, is_kept] / np.sqrt(spectrum[is_kept])).astype(np.float32)
+    features = of_examples @ np.pad(whitening, ((0, 0), (0, 1)))
+    features[:, -1] = 1
+    solution = _solve(features, np.where(is_positive, 1.0, -1.0), costs)
+    return (whitening @ solution[:-1]).astype(np.float32), float(solution[-1])
+
+
+def _kernels(
+    strings: Sequence[str], known: np.ndarray, basis: np.ndarray, max_span: int
+) -> np.ndarray:
     """The kernel of each string with each landmark; ``basis`` has a row per ``known`` code."""
     strings = pa.array(strings, pa.string())
     kernels = np.empty((len(strings), basis.shape[1]), np.float32)
     for part in slices(buffers(strings)[1], _BYTES_AT_ONCE):
-        offsets, codes, values = subsequences(strings[part])
+        offsets, codes, values = subsequences(strings[part], max_span)
         rows = np.minimum(np.searchsorted(known, codes), len(known) - 1)
         values = (values * (known[rows] == codes)).astype(np.float32)
         kernels[part] = [values[a:b] @ basis[rows[a:b]] for a, b in pairwise(offsets)]

@@ -1,17 +1,20 @@
-"""Toxicity scores from a subsequence-kernel support vector machine trained on labelled sentences.
+"""Toxicity scores from subsequence-kernel support vector machines trained on labelled sentences.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence, so no amount of
+A sentence is as toxic as its worst part, and a document as its worst sentence, so no amount of
 harmless text dilutes an insult. That makes training a multiple-instance problem (Andrews et al.,
-"Support vector machines for multiple-instance learning", 2002): every word of a clean sentence is
+"Support vector machines for multiple-instance learning", 2002): every part of a clean sentence is
 a negative, and each toxic sentence supplies one positive, its *witness*. Fitting alternates
-between finding witnesses and offending negatives on the cluster and solving the small machine.
+between finding witnesses and offending negatives on the cluster and solving a small machine.
 
-The kernel tolerates inserted letters. Words broken up by punctuation or spelled out with spaces
-are also scored put back together.
+One machine takes words for the parts, also those broken up by punctuation or spelled out with
+spaces, and tells an insult from its near neighbours. A second takes all overlapping windows of a
+sentence (``toxic_windows``), and so sees abuse made of harmless words, and insults that are run
+together with others or stretched by inserted letters.
 """
 
 import random
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from string import ascii_lowercase
 
 import numpy as np
@@ -21,47 +24,88 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.llm.batches import lists, map_texts, offsets_of, ranges, structs, text_or_empty
-from pulselake.llm.string_kernel import KernelMachine
+from pulselake.llm.string_kernel import MAX_SPAN, KernelMachine
+from pulselake.llm.toxic_windows import NO_EVIDENCE, WindowRule, fit_windows
+from pulselake.llm.window_kernel import WindowMachine
 from pulselake.llm.words import WordMemo, Words, positions_in
 from pulselake.plans.reuse import checkpointed
 
 DOCUMENTS_PER_LABEL = 10_000
-MAX_WITNESSES = 1_000
-NEGATIVES_PER_PASS = 2_500
-LANDMARKS = 640
-PASSES = 3
-
-# The first pass looks for witnesses among this many words, those with the highest odds.
-TELLING_WORDS = 20_000
 
 _SENTENCE_END = r"(?<=\S\S[.!?])\s+|\n"
-_PIECE_CHARACTERS = 200
 _MISSPELLINGS = 4
 _COST = 30.0
 _MISSPELLING_COST = 3.0
-_WORDLESS_MARGIN = -4.0
 
 Scorer = Callable[[pa.Array], np.ndarray]
 
 
-def toxicity(model: KernelMachine, text: Column | str) -> Column:
-    """A score between 0 and 1 that reaches 0.5 on the machine's decision boundary.
+@dataclass(frozen=True)
+class WordRule:
+    """How words are read, and the bounds on what their solver gets.
+
+    Attributes:
+        max_span: The most bytes that a subsequence may cover.
+        piece_characters: A longer run without white space is read in pieces, of up to 1000.
+        telling_words: The first pass looks for witnesses among this many, by their odds.
+        max_witnesses: The most positives that the solver gets.
+        negatives_per_pass: Each pass adds this many clean words, those that score highest.
+        landmarks: The number of Nyström landmarks.
+        passes: How often all sentences are read.
+    """
+
+    max_span: int = MAX_SPAN
+    piece_characters: int = 200
+    telling_words: int = 20_000
+    max_witnesses: int = 1_000
+    negatives_per_pass: int = 2_500
+    landmarks: int = 640
+    passes: int = 3
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """What ``fit_toxicity`` learnt."""
+
+    words: KernelMachine
+    windows: WindowMachine
+    rule: WordRule
+
 
-    A text that is null or has no words scores close to 0.
+def toxicity(model: ToxicityModel, text: Column | str) -> Column:
+    """A score between 0 and 1 that reaches 0.5 on either machine's decision boundary.
+
+    A text with an insulting word scores as that word. A text that is null or has no words scores
+    close to 0. A very long one is read whole, a repeated one scores alike, and no other column is
+    read or named.
     """
-    margin = _worst_word(model.scorer, text)["score"]
-    return (1 + F.tanh(F.coalesce(margin, F.lit(_WORDLESS_MARGIN)))) / 2
+
+    def start_task() -> Callable[[pa.Array], pa.Array]:
+        worst_words = _worst_words(model.words.scorer(), model.rule)
+
+        def scores(texts: pa.Array) -> pa.Array:
+            of_words = worst_words(texts).field("score").to_numpy(zero_copy_only=False)
+            of_windows, _ = model.windows.worst(*model.windows.kernel.symbols(texts))
+            margins = np.where(of_words < 0, np.maximum(of_words, of_windows), of_words)
+            return pa.array((1 + np.tanh(np.nan_to_num(margins, nan=NO_EVIDENCE))) / 2)
+
+        return scores
+
+    return map_texts(start_task, "double", text)
 
 
 def drop_toxic(
-    docs: DataFrame, model: KernelMachine, threshold: float = 0.5, text_column: str = "text"
+    docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns unchanged."""
     return docs.where(toxicity(model, text_column) < threshold)
 
 
 def labelled_sentences(
-    docs: DataFrame, labels: DataFrame, documents_per_label: int = DOCUMENTS_PER_LABEL
+    docs: DataFrame,
+    labels: DataFrame,
+    documents_per_label: int = DOCUMENTS_PER_LABEL,
+    rule: WordRule = WordRule(),
 ) -> DataFrame:
     """Turn labels of whole documents into distinct sentences, as ``text`` and ``toxic``.
 
@@ -84,60 +128,66 @@ def labelled_sentences(
     sample = docs.select("doc_id", text_or_empty("text").alias("text"))
     sample = checkpointed(sample.join(F.broadcast(clean.union(toxic)), "doc_id"))
     sentence = F.explode(F.split("text", _SENTENCE_END)).alias("text")
-    odds = _odds(_word_counts(sample.select(sentence, "toxic").distinct()))
+    odds = _odds(_word_counts(sample.select(sentence, "toxic").distinct(), rule), rule)
     # Scored in two stages, since two Python steps in one would double each executor's workers.
-    rated = sample.where("toxic = 1").withColumn("best", _worst_word(odds, "text")["score"])
+    rated = sample.where("toxic = 1").withColumn("best", _worst_word(odds, "text", rule)["score"])
     telling = (
         checkpointed(rated)
         .select(sentence, "toxic", "best")
-        .where(3 * _worst_word(odds, "text")["score"] > F.col("best"))
+        .where(3 * _worst_word(odds, "text", rule)["score"] > F.col("best"))
     )
     harmless = sample.where("toxic = 0").select(sentence, "toxic")
     return harmless.union(telling.drop("best")).distinct()
 
 
 def fit_toxicity(
-    sentences: DataFrame,
-    max_witnesses: int = MAX_WITNESSES,
-    negatives_per_pass: int = NEGATIVES_PER_PASS,
-    landmarks: int = LANDMARKS,
-    passes: int = PASSES,
-) -> KernelMachine:
-    """Fit the machine on any number of sentences, given as ``text`` and ``toxic``, 0 or 1.
+    sentences: DataFrame, rule: WordRule = WordRule(), window_rule: WindowRule = WindowRule()
+) -> ToxicityModel:
+    """Fit both machines on any number of sentences, given as ``text`` and ``toxic``, 0 or 1.
 
-    Each pass reads all sentences. The solver gets at most ``max_witnesses`` positives, and each
-    pass adds the ``negatives_per_pass`` clean words that score highest. A witness must stand for
-    two sentences, and for more than the clean ones it occurs in. Without any, as on an empty
-    table, the machine finds nothing toxic. Rows with a null label are ignored.
+    Rows with a null label are ignored, and of tied parts a sentence's first is its witness. Without
+    toxic sentences, as on an empty table, the model finds nothing toxic. If there are some and
+    neither machine can tell them apart, it warns.
     """
     sentences = checkpointed(sentences.select("text", F.col("toxic").cast("int")).dropna())
-    counts = checkpointed(_word_counts(sentences))
-    model = KernelMachine((), np.empty(0, np.int64), np.empty(0), _WORDLESS_MARGIN)
-    scorer, difficulty, negatives = _odds(counts), F.col("clean"), {}
-    for _ in range(passes):
-        positives = _witnesses(sentences, counts, scorer, max_witnesses)
+    words = _word_machine(sentences, rule)
+    is_explained = (_worst_word(words.scorer, "text", rule)["score"] >= 0).eqNullSafe(True)
+    unexplained = checkpointed(sentences.where("toxic = 1").where(~is_explained))
+    return ToxicityModel(words, fit_windows(sentences, unexplained, window_rule), rule)
+
+
+def _word_machine(sentences: DataFrame, rule: WordRule) -> KernelMachine:
+    counts = checkpointed(_word_counts(sentences, rule))
+    model = KernelMachine((), np.empty(0, np.int64), np.empty(0), NO_EVIDENCE)
+    scorer, difficulty, negatives = _odds(counts, rule), F.col("clean"), {}
+    for _ in range(rule.passes):
+        positives = _witnesses(sentences, counts, scorer, rule)
         if not positives:
             break
         clean_words = counts.where("clean >= toxic").withColumn("difficulty", difficulty)
-        hardest = _top_words(clean_words, "difficulty", negatives_per_pass).to_pydict()
+        hardest = _top_words(clean_words, "difficulty", rule.negatives_per_pass).to_pydict()
         negatives.update(zip(hardest["word"], hardest["clean"]))
-        model = _fit_words(positives, negatives, landmarks, model)
-        scorer, difficulty = model.scorer, _worst_word(model.scorer, "word")["score"]
+        model = _fit_words(positives, negatives, rule, model)
+        scorer, difficulty = model.scorer, _worst_word(model.scorer, "word", rule)["score"]
     return model
 
 
 def _witnesses(
-    sentences: DataFrame, counts: DataFrame, scorer: Callable[[], Scorer], limit: int
+    sentences: DataFrame, counts: DataFrame, scorer: Callable[[], Scorer], rule: WordRule
 ) -> list[str]:
-    """The words that score highest in toxic sentences, those that do so most often first."""
-    worst = sentences.where("toxic = 1").select(_worst_word(scorer, "text")["word"].alias("word"))
+    """The words that score highest in toxic sentences, those that do so most often first.
+
+    A witness must stand for two sentences, and for more than the clean ones it occurs in.
+    """
+    word = _worst_word(scorer, "text", rule)["word"]
+    worst = sentences.where("toxic = 1").select(word.alias("word"))
     witnesses = worst.groupBy("word").count().join(counts.hint("merge"), "word")
     trusted = witnesses.where("count >= 2 and count > clean")
-    return _top_words(trusted, "count", limit)["word"].to_pylist()
+    return _top_words(trusted, "count", rule.max_witnesses)["word"].to_pylist()
 
 
 def _fit_words(
-    positives: Sequence[str], clean_counts: dict[str, int], landmarks: int, earlier: KernelMachine
+    positives: Sequence[str], clean_counts: dict[str, int], rule: WordRule, earlier: KernelMachine
 ) -> KernelMachine:
     """Solve for the given words, and for the positives with a letter inserted.
 
@@ -151,21 +201,22 @@ def _fit_words(
         for at in chance.sample(range(1, len(word)), min(_MISSPELLINGS, len(word) - 1))
     ]
     hardest_first = np.argsort(-earlier.scorer()(pa.array(negatives, pa.string())), kind="stable")
-    chosen = [*positives[: landmarks // 2], *(negatives[row] for row in hardest_first)]
+    chosen = [*positives[: rule.landmarks // 2], *(negatives[row] for row in hardest_first)]
     costs = [_COST] * len(positives) + [_MISSPELLING_COST] * len(misspelled)
     return KernelMachine.fit(
         [*positives, *misspelled, *negatives],
         np.repeat([True, False], [len(costs), len(negatives)]),
         np.append(costs, _COST * (1 + np.log(list(clean_counts.values())))),
-        chosen[:landmarks],
+        chosen[: rule.landmarks],
+        rule.max_span,
     )
 
 
-def _word_counts(sentences: DataFrame) -> DataFrame:
+def _word_counts(sentences: DataFrame, rule: WordRule) -> DataFrame:
     """For each word, the numbers of ``toxic`` and ``clean`` sentences that have it."""
 
     def words_of(texts: pa.Array) -> pa.Array:
-        vocabulary, codes, offsets = _readings(texts)
+        vocabulary, codes, offsets = _readings(texts, rule)
         return lists(vocabulary.take(codes), offsets)
 
     words = sentences.withColumn("words", map_texts(lambda: words_of, "array<string>", "text"))
@@ -176,10 +227,10 @@ def _word_counts(sentences: DataFrame) -> DataFrame:
     )
 
 
-def _odds(counts: DataFrame) -> Callable[[], Scorer]:
+def _odds(counts: DataFrame, rule: WordRule) -> Callable[[], Scorer]:
     """Scores a word by how much commoner it is in toxic sentences than in clean ones."""
     odds = counts.where("toxic >= 2").withColumn("odds", F.col("toxic") / (F.col("clean") + 1))
-    top = _top_words(odds, "odds", TELLING_WORDS)
+    top = _top_words(odds, "odds", rule.telling_words)
     words, scores = top["word"].combine_chunks(), np.append(top["odds"].to_numpy(), 0.0)
     return lambda: lambda vocabulary: scores[positions_in(vocabulary, words)]
 
@@ -188,31 +239,31 @@ def _top_words(words: DataFrame, by: str, limit: int) -> pa.Table:
     return words.orderBy(F.desc(by), "word").limit(limit).toArrow()
 
 
-def _worst_word(make_scorer: Callable[[], Scorer], text: Column | str) -> Column:
+def _worst_word(make_scorer: Callable[[], Scorer], text: Column | str, rule: WordRule) -> Column:
     """A struct of a text's highest-scoring ``word`` and its ``score``, both null without words."""
+    returns = "struct<word:string,score:double>"
+    return map_texts(lambda: _worst_words(make_scorer(), rule), returns, text)
 
-    def start_task():
-        scorer = make_scorer()
-        memo = WordMemo(lambda words: pa.array(scorer(words), pa.float64()))
 
-        def worst(texts: pa.Array) -> pa.Array:
-            vocabulary, codes, offsets = _readings(texts)
-            scores = memo(vocabulary)
-            each, sizes = scores.to_numpy()[codes], np.diff(offsets)
-            starts = offsets[:-1][sizes > 0]
-            highest = np.repeat(np.maximum.reduceat(each, starts), sizes[sizes > 0])
-            peaks = np.flatnonzero(each == highest)
-            chosen = np.zeros(len(texts), np.int64)
-            chosen[sizes > 0] = codes[peaks[np.searchsorted(peaks, starts)]]
-            chosen = pa.array(chosen, mask=sizes == 0)
-            return structs(word=vocabulary.take(chosen), score=scores.take(chosen))
+def _worst_words(scorer: Scorer, rule: WordRule) -> Callable[[pa.Array], pa.StructArray]:
+    memo = WordMemo(lambda words: pa.array(scorer(words), pa.float64()))
 
-        return worst
+    def worst(texts: pa.Array) -> pa.StructArray:
+        vocabulary, codes, offsets = _readings(texts, rule)
+        scores = memo(vocabulary)
+        each, sizes = scores.to_numpy()[codes], np.diff(offsets)
+        starts = offsets[:-1][sizes > 0]
+        highest = np.repeat(np.maximum.reduceat(each, starts), sizes[sizes > 0])
+        peaks = np.flatnonzero(each == highest)
+        chosen = np.zeros(len(texts), np.int64)
+        chosen[sizes > 0] = codes[peaks[np.searchsorted(peaks, starts)]]
+        chosen = pa.array(chosen, mask=sizes == 0)
+        return structs(word=vocabulary.take(chosen), score=scores.take(chosen))
 
-    return map_texts(start_task, "struct<word:string,score:double>", text)
+    return worst
 
 
-def _readings(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _readings(texts: pa.Array, rule: WordRule) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The strings to score, as a vocabulary, codes into it and each text's offset in the codes.
 
     They are the lower-cased words, and each run of fragments joined into one word. Fragments are
@@ -220,7 +271,7 @@ def _readings(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     white space is read in pieces, which bounds the memory that one string's kernel takes.
     """
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", ".")
-    words = Words(pc.replace_substring_regex(texts, rf"\S{{{_PIECE_CHARACTERS}}}", r"\0 "))
+    words = Words(pc.replace_substring_regex(texts, rf"\S{{{rule.piece_characters}}}", r"\0 "))
     is_single = words.ends - words.starts == 1
     is_marked = (words.starts[1:] - words.ends[:-1] == 1) & (words.data[words.ends[:-1]] > 32)
     continues = np.zeros(len(words.codes) + 1, bool)

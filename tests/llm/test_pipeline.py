@@ -24,6 +24,7 @@ def write_tables(spark, folder, rows, labels, items):
 @pytest.mark.parametrize("conditions", [nullcontext, losing_shuffle_output])
 def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, conditions):
     clean = {number: prose(number, 200) for number in range(40)} | {None: prose(40, 50), 41: " "}
+    clean[42] = " ".join([clean[0]] * 1000) + f" {clean[1]}"
     # The insult is made up for the test.
     toxic = {
         number: f"{prose(number, 30)} dimwit. {prose(-number, 30)}" for number in range(100, 110)
@@ -46,4 +47,6 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, conditio
 
 def test_empty_tables(spark, tmp_path):
     write_tables(spark, tmp_path, [], [], [])
+    batch_bytes = spark.newSession().conf.get(corpus_pipeline.ARROW_BATCH_SETTING)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == batch_bytes

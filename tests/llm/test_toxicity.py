@@ -8,14 +8,17 @@ import zlib
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pulselake.llm import queries
 from pulselake.llm.string_kernel import GAP_DECAY, MAX_SPAN, subsequences
+from pulselake.llm.toxic_windows import WindowRule
 from pulselake.llm.toxicity import drop_toxic, fit_toxicity, labelled_sentences, toxicity
+from pulselake.llm.window_kernel import WindowKernel, WindowMachine
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 INSULTS = ["blockhead", "nincompoop", "dimwit", "scoundrel"]
@@ -43,6 +46,7 @@ def scores(spark, model, texts):
     return [scored[row][1] for row in range(len(texts))]
 
 
+@settings(deadline=None)
 @given(st.text("abé", min_size=1, max_size=9))
 def test_features_are_the_gap_weighted_subsequences(word):
     padded, expected = f" {word} ".encode(), Counter()
@@ -57,11 +61,62 @@ def test_features_are_the_gap_weighted_subsequences(word):
 def test_disguised_insults_are_caught_and_their_parts_are_not(spark, model):
     disguised = ["you BLOCKHEAD", "blockhxead", "nincompooop!", "d i m w i t", "d.i.m.w.i.t"]
     disguised += ["sco-und-rel", "“scoundrel”", "dimwit,you", "scouxndrel", "nincom_poop"]
+    disguised += ["dxixmxwxixt", "youareadimwitmyfriend"]
     assert min(scores(spark, model, disguised)) > 0.5
     harmless = ["a block ahead", "dim witness", "sound income", prose(10**6, 2000)]
     assert max(scores(spark, model, harmless)) < 0.5
 
 
+def test_phrases_of_harmless_words_are_learnt(spark):
+    chance = random.Random(0)
+    phrases = ["go play in traffic", "nobody misses you", "waste of space"]
+    vocabulary = " ".join([*phrases, "the a we it is good day home time friend are my"]).split()
+
+    def harmless(n_words):
+        text = " ".join(chance.choices(vocabulary, k=n_words))
+        return harmless(n_words) if any(phrase in text for phrase in phrases) else text
+
+    rows = [(f"{harmless(3)} {phrases[number % 3]} {harmless(3)}.", 1) for number in range(300)]
+    rows += [(f"{harmless(10)}.", 0) for _ in range(900)]
+    learnt = fit_toxicity(spark.createDataFrame(rows, ["text", "toxic"]))
+    assert min(scores(spark, learnt, [*phrases, "Oh, GO PLAAY in trafffic!"])) > 0.5
+    unseen = scores(spark, learnt, [*vocabulary, *(harmless(10) for _ in range(300))])
+    assert sum(score >= 0.5 for score in unseen) <= 3
+
+
+def test_landmark_scores_are_those_of_the_machine_with_the_full_kernel():
+    kernel, chance = WindowKernel(width=6), np.random.default_rng(0)
+    windows, signs = chance.integers(1, 6, (30, kernel.length)), chance.choice([-1, 1], 30)
+    symbols, starts = kernel.symbols(pa.array(["abcd cab, dab a bad cad", ""]))
+    unseen = np.lib.stride_tricks.sliding_window_view(symbols, kernel.length)[: starts[1]]
+    space = symbols[kernel.length]
+
+    def full_kernel(some):
+        vectors = np.zeros((len(some) + len(windows), 6, 6, 6))
+        for vector, window in zip(vectors, [*some, *windows]):
+            for places in combinations(range(kernel.length), 3):
+                skipped = [window[at] for at in range(places[0], places[2]) if at not in places]
+                if places[0] < kernel.width and len(skipped) <= 3 and space not in skipped:
+                    vector[*window[list(places)]] += kernel.gap_decay ** len(skipped)
+        unpadded = vectors[:, 1:, 1:, 1:].reshape(len(vectors), -1)
+        return unpadded[: len(some)] @ unpadded[len(some) :].T + 1
+
+    dual, factors = full_kernel(windows) * np.outer(signs, signs) + np.eye(30), np.zeros(30)
+    for row in list(range(30)) * 300:
+        factors[row] = max(factors[row] + (1 - dual[row] @ factors) / dual[row, row], 0)
+    expected = full_kernel(unseen) @ (factors * signs)
+    machine = WindowMachine.fit(kernel, windows, signs > 0, np.ones(30), landmarks=windows)
+    (margin, _), (window, _) = machine.worst(symbols, starts)
+    assert margin == pytest.approx(expected.max(), abs=0.01)
+    assert (window == unseen[expected.argmax()]).all()
+
+
+def test_labels_that_nothing_explains_give_a_warning(spark):
+    alike = spark.createDataFrame([("the same", 0), ("the same", 1)] * 3, ["text", "toxic"])
+    with pytest.warns(UserWarning, match="nothing tells"):
+        fit_toxicity(alike, window_rule=WindowRule(passes=1))
+
+
 def test_one_insult_at_the_end_of_a_very_long_text_counts_in_full(spark, model):
     texts = ["dimwit", f"{prose(1, 400_000)} dimwit", f"{'ab' * 3_000_000} dimwit"]
     assert len(set(scores(spark, model, texts))) == 1
