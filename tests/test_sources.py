@@ -196,7 +196,8 @@ def test_each_writer_is_a_task_of_its_own(spark, database, writers):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
-    assert max(tracker.getStageInfo(max(job.stageIds)).numTasks for job in jobs) == writers
+    last_stages = [tracker.getStageInfo(max(job.stageIds)) for job in jobs if job.stageIds]
+    assert max(stage.numTasks for stage in last_stages) == writers
     assert tuples(relational.import_table(spark, database, name, "id")) == tuples(rows)
 
 
@@ -240,19 +241,19 @@ def test_writers_that_run_again_after_their_commit_leave_no_duplicate(
 def test_a_write_that_fails_at_any_step_leaves_nothing_behind(spark, database, scores):
     name, stored = scores
     before, key = stored(), ["id", "name"]
-    fine = [(number, "a", 9.0) for number in range(40)]
-    too_long, negative = (frame(spark, SCORES, [*fine, row]) for row in [(7, "long"), (7, "b", -1)])
-    relational._Target(spark, database, name).run(f'ALTER TABLE {name} ADD CHECK ("score" > 0)')
+    fine = [(number, "a", 10 + number) for number in range(40)]
+    too_long, clashing = (frame(spark, SCORES, [*fine, row]) for row in [(7, "long"), (7, "b", 2)])
+    relational._Target(spark, database, name).run(f'CREATE UNIQUE INDEX once ON {name} ("score")')
     with pytest.raises(Py4JJavaError, match="truncation"):
         relational.upsert_table(too_long, database, name, key, page_size=2)
-    with pytest.raises(Py4JJavaError, match="check constraint"):
-        relational.upsert_table(negative, database, name, key)
-    with pytest.raises(Py4JJavaError, match="check constraint"):
-        relational.export_table(negative, database, name, replace=True)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        relational.upsert_table(clashing, database, name, key)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        relational.export_table(clashing, database, name, replace=True)
     with pytest.raises(Py4JJavaError, match="truncation"):
         relational.export_table(too_long, database, "unborn", column_types="name VARCHAR(3)")
     with pytest.raises(ValueError, match="share a key"):
-        relational.upsert_table(negative, database, name, ["id"])
+        relational.upsert_table(clashing, database, name, ["id"])
     assert stored() == before
     names = tuples(spark.read.jdbc(database.url, "SYS.SYSTABLES"), "TABLENAME")
     assert not [table for (table,) in names if table.startswith(("PULSELAKE", "UNBORN"))]
