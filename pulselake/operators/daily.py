@@ -6,6 +6,7 @@ involved, and both aggregations in this module combine rows before they shuffle.
 """
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -170,6 +171,15 @@ def _with_amounts(rows: DataFrame, data_types: Sequence[str]) -> DataFrame:
 
     ``source`` is a position in :data:`SOURCES`, since every aggregate tests it again.
     """
+    own_columns = rows.columns
+    for name, column in _amount_steps(tuple(data_types)).items():
+        rows = rows.withColumn(name, column)
+    return rows.select(*own_columns, "source", "tally.*")
+
+
+# These expressions take thousands of calls into the JVM to build, and every stream batch needs them.
+@cache
+def _amount_steps(data_types: tuple[str, ...]) -> dict[str, Column]:
     text, name, value = F.col("value_json"), F.col("metric_name"), F.col("value")
     is_steps = F.col("data_type") == "steps"
     is_legacy_steps = is_steps & (name == "steps") & json_values.is_quoted(text)
@@ -193,14 +203,13 @@ def _with_amounts(rows: DataFrame, data_types: Sequence[str]) -> DataFrame:
         .when(value.startswith("[") & (F.col("member") == _SAMPLE_LIST_MEMBER), _list_tally(value))
         .otherwise(_tally(json_values.any_number(value), F.lit(1)))
     )
-    return (
-        rows.withColumn("members", members)
-        .withColumn("source", source)
-        .withColumn("member", F.get(F.lit([each.member for each in SOURCES]), "source"))
-        .withColumn("value", F.col("members")[F.col("member")])
-        .withColumn("tally", tally)
-        .select(*rows.columns, "source", "tally.*")
-    )
+    return {
+        "members": members,
+        "source": source,
+        "member": F.get(F.lit([each.member for each in SOURCES]), "source"),
+        "value": F.col("members")[F.col("member")],
+        "tally": tally,
+    }
 
 
 def _deciding_source(data_type: str) -> Column:
@@ -231,6 +240,7 @@ def _list_tally(array_json: Column) -> Column:
     )
 
 
+@cache
 def _metric_aggregates() -> dict[str, Column]:
     last_night, weekly = _winner("hrv_last_night_avg"), _winner("hrv_weekly_avg")
     hrv_readings = _mean("hrv_readings_avg")

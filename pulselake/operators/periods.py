@@ -1,5 +1,7 @@
 """Summaries and linear trends of ranged values; see :mod:`pulselake.operators.ranges`."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +74,18 @@ def _summary_aggregates() -> list[Column]:
 
 
 def _fitted(ranged: DataFrame) -> DataFrame:
+    in_date_order = Window.partitionBy(*SERIES_KEY).orderBy("metric_date")
+    return (
+        ranged.withColumn("position", F.row_number().over(in_date_order))
+        .groupBy(*SERIES_KEY)
+        .agg(*_fit_aggregates())
+        .withColumns(_fit_quality())
+        .withColumn("significant", F.col("p_value") < SIGNIFICANCE_LEVEL)
+    )
+
+
+@cache
+def _fit_aggregates() -> list[Column]:
     value = F.col("metric_value")
     has_trend = F.count("*") >= MIN_TREND_DAYS
 
@@ -81,24 +95,21 @@ def _fitted(ranged: DataFrame) -> DataFrame:
     def slope(x: Column) -> Column:
         return snap_to_zero(unless_constant(F.regr_slope(value, x)))
 
-    in_date_order = Window.partitionBy(*SERIES_KEY).orderBy("metric_date")
     first, last = F.min_by(value, "metric_date"), F.max_by(value, "metric_date")
     change = F.when(has_trend, F.try_divide(last - first, first) * 100)
-    fits = (
-        ranged.withColumn("position", F.row_number().over(in_date_order))
-        .groupBy(*SERIES_KEY)
-        .agg(
-            *_summary_aggregates(),
-            slope(F.col("position")).alias("slope"),
-            slope(F.unix_date("metric_date")).alias("slope_per_day"),
-            unless_constant(pearson(F.col("position"), value)).alias("r"),
-            snap_to_zero(change).alias("pct_change"),
-        )
-    )
+    return [
+        *_summary_aggregates(),
+        slope(F.col("position")).alias("slope"),
+        slope(F.unix_date("metric_date")).alias("slope_per_day"),
+        unless_constant(pearson(F.col("position"), value)).alias("r"),
+        snap_to_zero(change).alias("pct_change"),
+    ]
+
+
+@cache
+def _fit_quality() -> dict[str, Column]:
     r = F.col("r")
-    return fits.withColumns(
-        {
-            "r_squared": snap_to_zero(r * r),
-            "p_value": snap_to_zero(correlation_p_value(r, F.col("day_count"))),
-        }
-    ).withColumn("significant", F.col("p_value") < SIGNIFICANCE_LEVEL)
+    return {
+        "r_squared": snap_to_zero(r * r),
+        "p_value": snap_to_zero(correlation_p_value(r, F.col("day_count"))),
+    }

@@ -241,8 +241,8 @@ def test_writers_that_run_again_after_their_commit_leave_no_duplicate(
 def test_a_write_that_fails_at_any_step_leaves_nothing_behind(spark, database, scores):
     name, stored = scores
     before, key = stored(), ["id", "name"]
-    fine = [(number, "a", 10 + number) for number in range(40)]
-    too_long, clashing = (frame(spark, SCORES, [*fine, row]) for row in [(7, "long"), (7, "b", 2)])
+    fine = [(number, "a", 9 + number) for number in range(40)]
+    too_long, clashing = (frame(spark, SCORES, [*fine, row]) for row in [(7, "long"), (7, "b", 9)])
     relational._Target(spark, database, name).run(f'CREATE UNIQUE INDEX once ON {name} ("score")')
     with pytest.raises(Py4JJavaError, match="truncation"):
         relational.upsert_table(too_long, database, name, key, page_size=2)
