@@ -31,7 +31,11 @@ _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
 def encode(model: PieceModel, text: Column | str) -> Column:
-    """A text's ids, without begin or end ids. A null or empty text has none."""
+    """A text's ids, without begin or end ids.
+
+    A null or empty text has none, a very long one is encoded whole, and a repeated one alike. No
+    other column is read or named, and an empty table gives no rows.
+    """
     return map_texts(lambda: Encoder(model).encode, "array<int>", text)
 
 
