@@ -177,7 +177,7 @@ def _with_amounts(rows: DataFrame, data_types: Sequence[str]) -> DataFrame:
     return rows.select(*own_columns, "source", "tally.*")
 
 
-# These expressions take thousands of calls into the JVM to build, and every stream batch needs them.
+# These expressions take thousands of calls into the JVM to build, and a stream needs them often.
 @cache
 def _amount_steps(data_types: tuple[str, ...]) -> dict[str, Column]:
     text, name, value = F.col("value_json"), F.col("metric_name"), F.col("value")

@@ -143,9 +143,9 @@ def stream_append_only_rollup(
 ) -> DataFrame:
     """The rollup with bounded state after the feed has streamed in, a day's arrivals at a time."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse, rows = snapshot.working_copy(), snapshot.read(OBSERVATION_FEED)
-    for feed in replay_by_day(rows, OBSERVATION_FEED, arrived="created_at"):
-        append_only.start_append_only_heart_rate(feed, warehouse, lateness).awaitTermination()
+    warehouse = snapshot.working_copy()
+    feed = replay_by_day(snapshot.read(OBSERVATION_FEED), OBSERVATION_FEED, arrived="created_at")
+    append_only.start_append_only_heart_rate(feed, warehouse, lateness).awaitTermination()
     return append_only.hourly_figures(warehouse)
 
 

@@ -1,7 +1,7 @@
 """Starting a stream against a warehouse, and replaying a stored table as a stream."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pulselake.functions.times import utc_date
 from pulselake.jobs import torn_lines
 from pulselake.operators.scans import with_obs_date
 from pulselake.plans.reuse import scratch_folder
+from pulselake.sources import files
 from pulselake.sources.landing import is_torn, read_landed, stream_landed
 from pulselake.sources.tables import Table
 from pulselake.sources.warehouse import Warehouse
@@ -82,16 +83,21 @@ def replay(rows: DataFrame, table: Table, batches: int = 3) -> DataFrame:
     return stream_landed(spark, table, folder, "parquet", math.ceil(file_count / batches))
 
 
-def replay_by_day(rows: DataFrame, table: Table, arrived: str) -> Iterator[DataFrame]:
-    """Land ``rows`` one UTC date of ``arrived`` at a time, null first; yield the stream each time.
-
-    A query that catches up before the next date is asked for gets each date as one batch.
-    """
+def replay_by_day(rows: DataFrame, table: Table, arrived: str) -> DataFrame:
+    """A stream of all ``rows`` with one batch per UTC date of ``arrived``, in order, null first."""
     spark = rows.sparkSession
     by_day, folder = scratch_folder(spark), scratch_folder(spark)
     dated = rows.withColumn("day", F.unix_date(utc_date(F.col(arrived))))
     dated.hint("rebalance", "day").write.parquet(by_day, partitionBy="day")
     waiting = spark.read.schema(dated.schema).parquet(by_day)
-    for (day,) in waiting.select("day").distinct().orderBy("day").collect():
-        waiting.where(F.col("day").eqNullSafe(day)).drop("day").write.parquet(folder, "append")
-        yield stream_landed(spark, table, folder, "parquet")
+    days = waiting.groupBy("day").agg(F.count_distinct("_metadata.file_name")).orderBy("day")
+    file_counts = dict(days.collect())
+    per_batch = max(file_counts.values(), default=1)
+    files.touch(spark, f"{folder}/_SUCCESS")
+    for number, day in enumerate(file_counts):
+        batch, of_day = f"{folder}/{number:07}", waiting.where(F.col("day").eqNullSafe(day))
+        of_day.drop("day").coalesce(per_batch).write.parquet(batch)
+        # A batch is a fixed number of files, the oldest first, so empty ones make up the number.
+        for filler in range(len(files.find(spark, f"{batch}/*.parquet")), per_batch):
+            files.touch(spark, f"{batch}/unfilled-{filler}")
+    return stream_landed(spark, table, folder, "parquet", per_batch)

@@ -23,7 +23,7 @@ from pulselake.streaming.rollups import (
     start_hourly_heart_rate,
     start_sliding_heart_rate,
 )
-from pulselake.streaming.runner import replay, start
+from pulselake.streaming.runner import replay, replay_by_day, start
 from pulselake.streaming.validation import start_feed_validation
 from tests.support import (
     NOW,
@@ -250,3 +250,17 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse):
     start(replay(feed, FEED), warehouse, "notes", note, interval=None).awaitTermination()
     assert len(batches) == 3
     assert sorted(sum(batches, [])) == tuples(feed, "feed_id")
+
+
+def test_a_replay_by_day_gives_each_date_one_batch_however_many_files_it_fills(spark, warehouse):
+    small_files = spark.newSession()
+    small_files.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 100)
+    created = ["2025-06-09T23:59", "2025-06-10", None, "2025-06-09", "2025-06-09T12:00"]
+    rows = [fed(index, "a.b", 1, created=when) for index, when in enumerate(created)]
+    feed, batches = replay_by_day(frame(small_files, FEED, rows), FEED, "created_at"), []
+
+    def note(batch, _):
+        batches.append(tuples(batch, "feed_id"))
+
+    start(feed, warehouse, "notes", note, interval=None).awaitTermination()
+    assert batches == [[(2,)], [(0,), (3,), (4,)], [(1,)]]
