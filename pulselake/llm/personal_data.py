@@ -57,7 +57,8 @@ CUES = {
     "email": "email mail contact write kontakt courriel correo",
     "ip": "ip ipv4 ipv6 host client server login connection",
     "card": "card visa mastercard amex credit debit payment karte kreditkarte carte tarjeta",
-    "phone": "phone tel telephone mobile cell call fax telefon handy téléphone portable teléfono",
+    "phone": """phone tel telephone mobile cell call ring dial reach text sms fax voicemail telefon
+        handy anrufen erreichbar téléphone portable appeler teléfono móvil llamar""",
     "national_id": "ssn social security taxpayer passport insurance steuernummer passeport",
     "iban": "iban account bank transfer konto compte cuenta",
     "birth_date": "born birth birthday dob geboren geburtsdatum né née naissance nacimiento",
@@ -65,6 +66,8 @@ CUES = {
     "business": "order invoice serial isbn sku tracking ticket part ref id total price rechnung",
     "technical": "version build release section chapter oid timestamp mac time port commit",
     "event": "published updated posted due expires meeting released",
+    "owner": "my our your his her their meine unsere mon notre mi nuestro",
+    "number": "number nummer numéro número",
 }
 _CUE_GROUPS = {word: group for group, cues in enumerate(CUES.values()) for word in cues.split()}
 _CONTEXT_CHARACTERS = 48

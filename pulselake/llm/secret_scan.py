@@ -1,9 +1,9 @@
 """Finding and redacting secrets with a character-level convolutional network.
 
 Strict base patterns catch assignments to a few telling names, cloud access key ids and long
-hexadecimal strings. The candidates add every assigned value, every long token with digits or mixed
-case, passwords inside URLs and the bodies of armoured blocks. The network reads each candidate
-whole, together with the text on either side. Nothing is shuffled.
+hexadecimal strings. The candidates add every assigned value, also one of several quoted words,
+every long token with digits or mixed case, passwords inside URLs and the bodies of armoured blocks.
+The network reads each candidate whole, together with the text on either side. Nothing is shuffled.
 """
 
 import re
@@ -34,12 +34,15 @@ _BASE_PATTERNS = {
     "access": (re.compile(r"(AKIA[A-Z0-9]+)"), 16),
     "hex": (re.compile(r"([0-9a-f]{32,})"), 32),
 }
+_QUOTED_WORDS = r"""(?<=["'])[\w-]++(?: [\w-]++){2,}+(?=["'])"""
 _GENERATORS = {
     "key_block": re.compile(
         r"-----BEGIN [A-Z ]+-----\s++([A-Za-z0-9+/=]++(?:\s++[A-Za-z0-9+/=]++)*+)"
     ),
     "url_password": re.compile(r"://[^\s:/@]++:([^\s/@]{4,}+)@"),
-    "assign": re.compile(r"""(?::=|=>|=|:(?!//))[ \t]*+["']?([^\s"'`,;]{6,})"""),
+    "assign": re.compile(
+        rf"""(?::=|=>|=|:(?!//))[ \t]*+["']?({_QUOTED_WORDS}|[^\s"'`,;]{{6,}})"""
+    ),
     "token": re.compile(
         r"(?<![\w+/.-])(?=[\w+/.-]*?(?:[0-9]|[a-z][A-Z]))([\w+/.-]{19,}[\w+/]={0,2})", re.ASCII
     ),

@@ -73,7 +73,9 @@ class Detector:
         A span has ``kind``, ``start``, ``end``, ``is_base`` and the model's ``probability``, which
         is null for a base span that is no candidate. Base spans may overlap each other. Accepted
         candidates are added, the likeliest and then the longest first, unless they lie inside base
-        spans or overlap one added before. Redacting puts ``[KIND]`` in place of each run of spans.
+        spans or overlap one added before. Further ties go to the kind that sorts first, and then
+        to the leftmost span. Redacting puts ``[KIND]`` in place of each run of spans.
+
         A null text is an empty one and has no spans. A very long one is read whole, a repeated one
         gets the same spans, and no other column is read or named.
         """

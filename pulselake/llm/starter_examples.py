@@ -29,6 +29,8 @@ _SPELLED_OUT = [(" [at] ", " [dot] "), ("(at)", "."), (" at ", " dot "), (" @ ",
 # Layouts in which # stands for a digit and % for a digit from 2 to 9.
 _TELLING_PHONES = ["(%##) ###-####", "%##-###-####", "%##.###.####", "+1 (###) ###-####"]
 _TELLING_PHONES += ["+%# ## #### ####", "+%# # ## ## ## ##", "+%##########", "0% ## ## ## ##"]
+_TELLING_PHONES += ["0%# #### ####", "01## ### ####", "07### ######", "(0%) #### ####"]
+_TELLING_PHONES += ["04## ### ###", "0%# ### ## ##", "0%#-#######", "1-%##-###-####"]
 _PLAIN_PHONES = ["%#########", "###-####", "### ### ####", "0%## #######", "### ## ## ##"]
 _CARDS = ["4##############", "5### #### #### ###", "4###-####-####-###", "37## ###### ####"]
 _CARDS += ["37############", "6011.####.####.###", "4###########"]
@@ -43,9 +45,13 @@ _SECRET_NAMES = """password passwd pwd pass passphrase secret client_secret secr
     passwort"""
 _PLAIN_NAMES = """id request_id uuid commit sha256 checksum etag digest integrity version name user
     path file host class model trace_id revision build color image public_key session_count"""
+_PASSWORD_NAMES = "password passwd pwd pass passphrase passcode passwort"
+_PROSE_NAMES = "title label message description help text error alt class content summary hint"
 _PLACEHOLDERS = """<your-key-here> ${SECRET_VALUE} xxxxxxxxxxxx ******** changeme YOUR_API_KEY
     os.environ[name] getPassword() undefined required REDACTED {{password}} process.env.TOKEN"""
 _ASSIGNMENTS = ["{} = ", "{}=", "{}: ", '"{}": ', "--{}=", "{} := ", "'{}' => ", "'{}':      "]
+_AUTHORIZATIONS = ["Bearer ", "Authorization: Bearer ", "Authorization: Basic ", "key "]
+_LEET = str.maketrans("aeio", "4310")
 _KEY_PREFIXES = ["ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "AIza", "npm_", "hf_"]
 
 
@@ -99,10 +105,19 @@ def _numbered(chance: Random, layouts: Sequence[str]) -> str:
 
 
 def _cue(chance: Random, group: str, share: float = 1.0) -> str:
-    """In the given share of cases, one of a group's cue words and what may follow it."""
-    word = chance.choice([str.lower, str.title])(chance.choice(personal_data.CUES[group].split()))
+    """In the given share of cases, one of a group's cue words and what may surround it.
+
+    Somebody's number, with nothing more said of it, is that of their phone.
+    """
+    word, owner, number = (
+        chance.choice(personal_data.CUES[name].split()) for name in (group, "owner", "number")
+    )
+    phrases = [word] * 4 + [f"{owner} {word}", f"{word} {number}", f"{owner} {word} {number}"]
+    if group == "phone":
+        phrases += [f"{owner} {number}"] * 2
+    phrase = chance.choice([str.lower, str.capitalize])(chance.choice(phrases))
     link = chance.choice([": ", " ", " is ", " no. ", f" {_word(chance)} {_word(chance)} "])
-    return word + link if chance.random() < share else ""
+    return phrase + link if chance.random() < share else ""
 
 
 def _date(chance: Random) -> str:
@@ -200,10 +215,12 @@ def _secret_example(chance: Random) -> tuple[str, list[Span]]:
     ]
 
 
-def _assignment(chance: Random, names: str) -> tuple[str, str]:
+def _assignment(
+    chance: Random, names: str, quotes: Sequence[str] = ("", '"', "'")
+) -> tuple[str, str]:
     name = chance.choice(["", "", f"{_word(chance)}_"]) + chance.choice(names.split())
     name = chance.choice([name, name, name.upper(), name.title().replace("_", "")])
-    quote = chance.choice(["", '"', "'"])
+    quote = chance.choice(quotes)
     new_line = chance.choice(["", "\n" + " " * chance.randrange(32)])
     return new_line + chance.choice(_ASSIGNMENTS).format(name) + quote, quote
 
@@ -219,7 +236,17 @@ def _random_string(chance: Random) -> str:
 def _password(chance: Random) -> str:
     ending = _drawn(chance, digits, 2, 4) + chance.choice(["", "!", "#"])
     worded = _word(chance).title() + _word(chance) + ending
-    return chance.choice([worded, _drawn(chance, _BASE62 + "!#$%&*", 8, 20)])
+    first, second = _word(chance) + _word(chance), _word(chance)
+    joined = first + _drawn(chance, digits, 1, 2) + second + chance.choice(["", *digits[:3]])
+    respelled = f"{first}{chance.choice('!#$&')}{second}".translate(_LEET)
+    drawn = _drawn(chance, _BASE62 + "!#$%&*", 8, 20)
+    return chance.choice([worded, worded.lower(), joined, respelled, drawn, drawn])
+
+
+def _quoted_words(chance: Random, names: str) -> tuple[str, str, str]:
+    before, quote = _assignment(chance, names, quotes="\"'")
+    words = [_word(chance) for _ in range(chance.randint(3, 6))]
+    return before, chance.choice("  -").join(words), quote
 
 
 def _armoured(chance: Random, titles: Sequence[str]) -> tuple[str, str, str]:
@@ -235,6 +262,7 @@ def _url_around(chance: Random, password: str) -> tuple[str, str, str]:
 
 def _secret(chance: Random) -> Snippet:
     before, after = _assignment(chance, _SECRET_NAMES)
+    named, quote = _assignment(chance, _PASSWORD_NAMES)
     issued = chance.choice(
         [
             chance.choice(_KEY_PREFIXES) + _drawn(chance, _BASE62, 20, 48),
@@ -249,11 +277,9 @@ def _secret(chance: Random) -> Snippet:
         (before, chance.choice([issued, _password(chance)]), after),
         (after, issued, after),
         (after, issued, after),
-        (
-            chance.choice(["Bearer ", "Authorization: Bearer ", "key "]),
-            _drawn(chance, _BASE62, 24, 64),
-            "",
-        ),
+        (chance.choice(_AUTHORIZATIONS), _drawn(chance, _BASE62, 24, 64), ""),
+        (named, _password(chance), quote),
+        _quoted_words(chance, _PASSWORD_NAMES),
         _url_around(chance, _password(chance)),
         _armoured(chance, [f"{kind}PRIVATE KEY" for kind in ("", "RSA ", "EC ", "OPENSSH ")]),
     ]
@@ -278,7 +304,12 @@ def _harmless(chance: Random) -> Snippet:
     before, after = _assignment(chance, _PLAIN_NAMES)
     secret_before, secret_after = _assignment(chance, _SECRET_NAMES)
     placeholder = chance.choice(_PLACEHOLDERS.split())
+    bits = chance.choice([256, 384, 512])
+    checksum = f"sha{bits}-{_drawn(chance, _BASE64, -(-bits // 6))}" + "=" * (-bits // 8 % 3)
+    checked, quote = _assignment(chance, "integrity hash checksum digest")
     snippets = [
+        (checked, checksum, quote),
+        _quoted_words(chance, _PROSE_NAMES),
         (before, _random_string(chance), after),
         (before, chance.choice([readable, words[0] + words[1], number * 6]), after),
         (

@@ -1,7 +1,9 @@
-"""Exact deduplication against SQL, and with a hash that collides."""
+"""Exact deduplication against SQL and brute force, and with a hash that collides."""
 
+import random
 import re
 from dataclasses import replace
+from hashlib import sha256
 
 import duckdb
 import pytest
@@ -28,6 +30,21 @@ def test_report_matches_sql(spark, sample_texts, tmp_path, either_join):
     assert sorted(map(tuple, report.collect()), key=str) == sorted(expected.fetchall(), key=str)
 
 
+def test_report_equals_comparing_every_pair(spark, tmp_path, either_join):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("aé🙂 \t\x0b\xa0", k=chance.randrange(6))) for _ in range(600)]
+    texts += ODD_TEXTS * 2
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    contents = [re.sub("[ \t-\r]", "", text or "") for text in texts]
+    expected = []
+    for row, content in enumerate(contents):
+        group = [other for other, rival in enumerate(contents) if rival == content]
+        stays = max(group, key=lambda other: len(texts[other] or ""))
+        digest = sha256(content.encode()).hexdigest()
+        expected.append((row, stays, len(group), row == stays, digest))
+    assert sorted(map(tuple, queries.exact_duplicates(spark, str(tmp_path)).collect())) == expected
+
+
 def test_colliding_texts_stay_apart(spark, either_join):
     colliding = replace(SAME_BYTES, content_hash=F.length)
     marked = exact_copies(documents(spark, ["aa", "bb", "aa", "cc", "bb", "d"]), colliding)

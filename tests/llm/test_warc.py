@@ -1,6 +1,7 @@
 """WARC bundles: exact round trips, the file format, and random access."""
 
 import io
+import random
 from datetime import UTC, datetime
 from hashlib import sha256
 
@@ -35,6 +36,19 @@ def test_report_matches_sql(spark, sample, tmp_path, either_join):
     assert_matches_sql(queries.archived_pages(spark, str(tmp_path)), str(tmp_path), ARCHIVED_PAGES)
 
 
+def test_inventory_equals_comparing_every_pair(spark, tmp_path, either_join):
+    chance = random.Random(0)
+    htmls = [chance.choice("aé") * chance.choice([49, 50, 99, 100, 101]) for _ in range(200)]
+    htmls += ODD_TEXTS * 2
+    write_archive(pages(spark, htmls), str(tmp_path))
+    payloads, expected = [(html or "").encode() for html in htmls], []
+    for row, payload in enumerate(payloads):
+        first = payloads.index(payload)
+        record = ("revisit", first) if len(payload) >= 100 and first < row else ("response", None)
+        expected.append((row, len(payload), sha256(payload).hexdigest(), *record))
+    assert sorted(map(tuple, archive_inventory(spark, str(tmp_path)).collect())) == expected
+
+
 def test_payloads_come_back_exactly_from_many_frames_and_bundles(spark, tmp_path):
     htmls = [*ODD_TEXTS, LOOKS_LIKE_A_RECORD, *(prose(seed, 100) for seed in range(200))]
     folder, moment = tmp_path / "an archive é", datetime(2025, 6, 10, 12, tzinfo=UTC)
