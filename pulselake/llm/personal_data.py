@@ -37,6 +37,7 @@ _BASE_PATTERNS = {
 _AT = r"(?: ?@ ?| ?[\[(](?i:at)[\])] ?)"
 _DOT = r"(?: ?[\[(](?i:dot)[\])] ?| (?i:dot) )"
 _NAME = r"(?<![\w.%+-])[\w.%+-]{1,64}+"
+_DATE_END = r"(?:[0-9]{4}|[0-9]{1,2})"
 _STREET = r"(?:St|Street|Ave|Avenue|Rd|Road|Lane|Drive|Way)\b"
 _GENERATORS = [
     ("email", regex.compile(rf"{_NAME}{_AT}[\w-]++(?:(?:\.|{_DOT})[\w-]++)*+")),
@@ -44,7 +45,7 @@ _GENERATORS = [
     ("ip", regex.compile(r"(?<![0-9])[0-9]++(?:(?:\.|\[\.\])[0-9]++){3,}+")),
     ("ip", regex.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{1,4}+(?![\w:])")),
     ("iban", regex.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b")),
-    ("birth_date", regex.compile(r"(?<![0-9./-])[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{1,4}\b")),
+    ("birth_date", regex.compile(rf"(?<![0-9./-]){_DATE_END}([./-])[0-9]{{1,2}}\1{_DATE_END}\b")),
     ("birth_date", regex.compile(r"\b(?:[0-9]{1,2} \pL{3,9}|\pL{3,9} [0-9]{1,2},) [0-9]{4}\b")),
     ("address", regex.compile(r"\b[0-9]{1,5}(?: \p{Lu}\pL++){1,3}? " + _STREET)),
 ]

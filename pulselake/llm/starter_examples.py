@@ -32,6 +32,7 @@ _TELLING_PHONES += ["+%# ## #### ####", "+%# # ## ## ## ##", "+%##########", "0%
 _TELLING_PHONES += ["0%# #### ####", "01## ### ####", "07### ######", "(0%) #### ####"]
 _TELLING_PHONES += ["04## ### ###", "0%# ### ## ##", "0%#-#######", "1-%##-###-####"]
 _PLAIN_PHONES = ["%#########", "###-####", "### ### ####", "0%## #######", "### ## ## ##"]
+_PLAIN_PHONES += ["0%########", "0%#########"]
 _CARDS = ["4##############", "5### #### #### ###", "4###-####-####-###", "37## ###### ####"]
 _CARDS += ["37############", "6011.####.####.###", "4###########"]
 _DATES = ["19##-0%-1#", "0%/1#/19##", "1#.0%.19##", "200#-0%-2#", "%/%/##"]
@@ -130,8 +131,11 @@ def _dotted(chance: Random, parts: int, limit: int, dot: str = ".") -> str:
 
 
 def _personal(chance: Random) -> Snippet:
-    """A true value. Those whose format alone proves nothing always come with a cue."""
-    kind, share = chance.choice(personal_data.KINDS), 0.4
+    """A true value. Those whose format alone proves nothing always come with a cue.
+
+    Phone numbers have the most layouts and cues to learn, so they are drawn most often.
+    """
+    kind, share = chance.choice([*personal_data.KINDS, "phone", "phone"]), 0.4
     match kind:
         case "email":
             at, dot = chance.choice([("@", ".")] * 3 + _SPELLED_OUT)
