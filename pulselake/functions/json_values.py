@@ -58,8 +58,11 @@ def compact(text: Column) -> Column:
 
 
 def may_overflow(text: Column) -> Column:
-    """Whether raw JSON may hold a number beyond a double, and has no word for one."""
-    return text.rlike(_HUGE_NUMBER) & ~text.contains("Infinity")
+    """Whether raw JSON may hold a number beyond a double, and has no word for one.
+
+    Only a text that could spell that word with escapes has to be searched for such a number.
+    """
+    return ~text.contains("Infinity") & (~text.contains("\\u00") | text.rlike(_HUGE_NUMBER))
 
 
 def keep_numbers(respelled: Column, has_overflow: Column) -> Column:

@@ -104,6 +104,14 @@ def test_a_number_beyond_a_double_stays_a_json_number(spark):
     assert strictly_parsed(renamed) == [{"step_count": math.inf, "b": [-math.inf]}]
 
 
+def test_the_word_for_infinity_stays_a_string_however_it_is_spelled(spark):
+    texts = ['["Infinity"]', '["\\u0049nfinity"]', '["-Infinit\\u0079"]', '[{"\\u00e9":1e400}]']
+    landed = payloads(spark, *[payload(number, "steps", text) for number, text in enumerate(texts)])
+    items = shredding.shred(screening.readable(landed)).where("row_no = 1")
+    stored = [strictly_parsed(text) for _, text in tuples(items, "payload_id", "value_json")]
+    assert stored == [json.loads(text)[0] for text in texts]
+
+
 def test_payloads_that_the_parser_refuses_are_reported_with_the_reason(spark):
     texts = ["[" * 990 + "]" * 990, "[" * 1500 + "]" * 1500, '{"a":1,"a":2}', "[NaN]", "{", None]
     landed = payloads(spark, *[payload(number, "hrv", text) for number, text in enumerate(texts)])
