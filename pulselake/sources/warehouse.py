@@ -224,18 +224,26 @@ class Warehouse:
         """One row per key. Only rows that an update may replace are shuffled.
 
         Those are found by a hash of the key while the updates are few enough to broadcast, and
-        else by their partition's Bloom filter. A false match merely shuffles one row more.
+        else by their partition's Bloom filter. A false match merely shuffles one row more. They are
+        sought only in partitions that have updates, so all others are scanned once.
         """
         if not listing.update_counts():
             return self._shown(table, stored)
-        updates = stored.where(table_files.is_update())
-        if updates.count() <= self.limits.broadcast_rows:
+        updates, folders = stored.where(table_files.is_update()), self._folder_columns(table)
+        # One expression for all partitions, since each literal takes several calls to hand over.
+        partition = f"xxhash64({', '.join(['0', *folders])})"
+        found = updates.selectExpr("count(*)", f"concat_ws(',', collect_set({partition}))")
+        update_count, updated_partitions = found.first()
+        if not update_count:
+            return self._shown(table, stored)
+        if update_count <= self.limits.broadcast_rows:
             marks = F.broadcast(updates.select(F.xxhash64(*table.key).alias("_mark")))
             is_marked = F.xxhash64(*table.key) == F.col("_mark")
             contested, others = (stored.join(marks, is_marked, how) for how in ("semi", "anti"))
         else:
-            folders, room = self._folder_columns(table), self.limits.filter_bytes
+            room = self.limits.filter_bytes
             contested, others = GroupedBloomFilter(updates, folders, table.key, room).split(stored)
+        contested = contested.where(f"{partition} IN ({updated_partitions})")
         return self._shown(table, others.unionByName(self._newest(table, contested)))
 
     def _newest(self, table: Table, rivals: DataFrame) -> DataFrame:

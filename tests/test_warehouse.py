@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pulselake.plans.bloom import GroupedBloomFilter
 from pulselake.sources.tables import DETAILED_METRICS, OBSERVATIONS
-from pulselake.sources.warehouse import UpdateLimits
-from tests.support import Stop, daily_values, expire, observations, plan_of, reading, tuples
+from pulselake.sources.warehouse import UpdateLimits, Warehouse
+from tests.support import Stop, daily_values, expire, observations, plan_of, reading, tuples, users
 
 DAYS = ["2025-06-07", "2025-06-08", "2025-06-09"]
 
@@ -23,6 +23,18 @@ def values(rows):
     return [value for (value,) in tuples(rows, "value_json")]
 
 
+def rows_scanned(collected):
+    """How many rows each file scan of a frame gave when it was collected."""
+    waiting = [collected._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        elif step.nodeName().startswith("Scan parquet"):
+            yield step.metrics().apply("numOutputRows").value()
+        waiting += map(step.children().apply, range(step.children().size()))
+
+
 def stop(table):
     raise Stop
 
@@ -47,6 +59,31 @@ def test_one_percent_of_updates_on_every_day_shuffles_under_five_percent(spark,
     assert len(re.findall(r"PartitionFilters: .*1970-01-03", plan_of(one_day))) == 2
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_only_partitions_with_updates_are_scanned_a_second_time(spark, tmp_path, broadcast_rows):
+    warehouse = Warehouse.start(spark, str(tmp_path / "bucketed"), user_buckets=4)
+    rows = [reading("a.b", 1, day, user) for day in DAYS for user in range(20)]
+    warehouse.create(OBSERVATIONS, observations(spark, *rows))
+    warehouse.upsert(OBSERVATIONS, observations(spark, reading("a.b", 2, DAYS[1], user=7)))
+    limits = UpdateLimits(broadcast_rows=broadcast_rows)
+    current = replace(warehouse, limits=limits).read(OBSERVATIONS)
+    found = current.collect()
+    (updated,) = [row for row in found if row.value_json == "2"]
+    assert len(found) == len(rows) and updated.user_id == 7
+    partitions = [(row.obs_date, row.user_bucket) for row in found]
+    beside_update = partitions.count((updated.obs_date, updated.user_bucket))
+    assert sorted(rows_scanned(current))[-2:] == [beside_update + 1, len(rows) + 1]
+
+
+def test_updates_in_other_buckets_cost_a_read_no_shuffle(spark, tmp_path):
+    warehouse = Warehouse.start(spark, str(tmp_path / "bucketed"), user_buckets=1000)
+    rows = [reading("a.b", 1, user=user) for user in (1, 2)]
+    warehouse.create(OBSERVATIONS, observations(spark, *rows))
+    warehouse.upsert(OBSERVATIONS, observations(spark, reading("a.b", 2, user=2)))
+    own = warehouse.read_buckets_of(OBSERVATIONS, users(spark, 1))
+    assert values(own) == ["1"] and "Exchange" not in plan_of(own)
+
+
 def test_without_room_for_all_filters_only_the_fullest_groups_pass_whole(spark):
     rows = spark.range(40_000).selectExpr("id", "id % 4 AS part")
     members = rows.where("part = 0 OR (part < 3 AND id < 400)")
