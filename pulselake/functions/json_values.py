@@ -7,6 +7,8 @@ of the member's value. That keeps every state apart: a missing member is SQL nul
 take such text.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -114,6 +116,16 @@ def members(text: Column, *, unwrap: bool = False, repeats: bool = False) -> Col
     return F.when(text.rlike(_SMALL_OBJECT), cut).otherwise(parsed)
 
 
+# The expression takes over a thousand calls into the JVM to build, and most jobs need it.
+@cache
+def reading_members(*, unwrap: bool = False) -> Column:
+    """The :func:`members` of a row's ``value_json``, where the last of a repeated name counts.
+
+    Validation, daily metrics, rollups and charts share this, so the number judged is the one used.
+    """
+    return members(F.col("value_json"), unwrap=unwrap, repeats=True)
+
+
 def _may_repeat_validly(text: Column) -> Column:
     """Whether raw text has room for a repeated name, and is one valid value if that is allowed."""
     seal = F.xxhash64(text).cast("string")

@@ -57,7 +57,7 @@ def nights(observations: DataFrame) -> DataFrame:
     ratio = clamp(F.coalesce(F.try_divide("overnight_hrv", usual), F.lit(1.0)), 0.0, _MAX_RATIO)
     return (
         collapse_daily(rows)
-        .withColumn("members", json_values.members(F.col("value_json")))
+        .withColumn("members", json_values.reading_members())
         .groupBy("user_id", F.col("metric_date").alias("obs_date"))
         .agg(
             F.max(F.when(name == _READING_NAME, reading)).alias("overnight_hrv"),

@@ -185,7 +185,7 @@ def _amount_steps(data_types: tuple[str, ...]) -> dict[str, Column]:
     is_legacy_steps = is_steps & (name == "steps") & json_values.is_quoted(text)
     members = F.when(
         is_legacy_steps, F.create_map(F.lit(_LEGACY_STEPS.member), json_values.decoded(text))
-    ).otherwise(json_values.members(text, unwrap=True))
+    ).otherwise(json_values.reading_members(unwrap=True))
 
     source = F.when(
         is_steps,

@@ -43,7 +43,7 @@ def readings(observations: DataFrame, series: Series, keep: Sequence[str] = ())
     return (
         with_obs_date(observations)
         .where(series.matches())
-        .withColumn("members", json_values.members(F.col("value_json")))
+        .withColumn("members", json_values.reading_members())
         .withColumn("value", F.coalesce(*candidates))
         .withColumn("reading", json_values.number_or_text(F.col("value")))
         .select("user_id", "ts", "obs_date", "reading", *keep)

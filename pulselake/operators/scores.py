@@ -88,7 +88,7 @@ def _activity(observations: DataFrame, end_date: date) -> DataFrame:
     data_types = sorted({name.partition(".")[0] for name in ACTIVITY_MEMBERS})
     wanted = F.col("data_type").isin(data_types) & F.col("metric_name").isin(*ACTIVITY_MEMBERS)
     member = lookup(ACTIVITY_MEMBERS, F.col("metric_name"))
-    members = json_values.members(F.col("value_json"), unwrap=True)
+    members = json_values.reading_members(unwrap=True)
     amount = json_values.number_or_text(F.col("value"))
     return (
         daily.collapse_daily(rows.where(wanted))

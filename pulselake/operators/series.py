@@ -84,7 +84,7 @@ def step_days(observations: DataFrame) -> DataFrame:
     )
     steps = F.col("point_value")
     if not _is_parsed(rows):
-        members = json_values.members(F.col("value_json"), unwrap=True)
+        members = json_values.reading_members(unwrap=True)
         rows = rows.withColumn("value", members[_step_member()])
         steps = json_values.any_number(F.col("value"))
     return (
@@ -164,7 +164,7 @@ def charted_readings(observations: DataFrame) -> DataFrame:
         F.when(stands_alone, F.array(whole_value)),
     )
     members = (
-        rows.withColumn("members", json_values.members(text, unwrap=True))
+        rows.withColumn("members", json_values.reading_members(unwrap=True))
         .withColumn("entries", entries)
         .select("*", F.inline_outer("entries").alias("member_name", "value"))
     )

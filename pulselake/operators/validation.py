@@ -184,7 +184,7 @@ def _with_checked_value(matched: DataFrame, is_ruled: Column, has_paths: bool) -
         by_path = F.when(is_json, F.coalesce(_at_path(members), F.lit("null")))
         value = F.when(F.col("json_path") != "", by_path).otherwise(usual_place)
 
-    parsed = json_values.members(text, unwrap=True, repeats=True)
+    parsed = json_values.reading_members(unwrap=True)
     opened = matched.withColumn("members", F.when(is_ruled, parsed))
     return with_costly_column(opened, "found", F.when(is_ruled, value)).withColumns(
         {

@@ -8,7 +8,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pulselake.functions.json_tokens import MalformedJson, tokens
-from pulselake.operators import nested_json, payload_audit, screening, shredding, validation
+from pulselake.operators import (
+    daily,
+    nested_json,
+    payload_audit,
+    rollups,
+    screening,
+    series,
+    shredding,
+    validation,
+)
 from pulselake.queries.payloads import flatten_payloads, normalize_payload_keys
 from tests.support import observations, only, payload, payloads, reading, tuples
 
@@ -49,6 +58,25 @@ def test_validation_judges_the_last_of_two_members_with_one_name(spark):
     assert {row.value_json: (row.error_code, row.checked_number) for row in verdicts} == expected
 
 
+@pytest.mark.parametrize(
+    "figures",
+    [daily.daily_metrics, rollups.hourly_heart_rate, series.chart_points, series.step_days],
+)
+def test_figures_use_the_member_that_validation_judged(spark, figures):
+    repeating = {
+        "heart_rate.heartRate": '{"value":300,"value":61}',
+        "heart_rate.restingHeartRate": '{"device":{"id":1,"id":2},"restingHeartRate":"57"}',
+        "sleep.hrvStatus": '{"hrvStatus":"HIGH","hrvStatus":"LOW"}',
+        "spo2.avgSpo2": '{"avgSpo2":null,"low":91,"avgSpo2":96.5}',
+        "steps.item_0": '{"steps":-1,"steps":70}',
+        "steps.item_1": '{"steps":5,"steps":null}',
+    }
+    as_sent = [reading(name, text) for name, text in repeating.items()]
+    once_each = [reading(name, json.loads(text)) for name, text in repeating.items()]
+    expected = tuples(figures(observations(spark, *once_each)))
+    assert expected and tuples(figures(observations(spark, *as_sent))) == expected
+
+
 def test_a_path_takes_the_last_member_of_a_name_at_every_depth(spark):
     seen = '{"a":{"b":1},"a":{"b":2,"é":0,"b":{"c":"1","c":"\\"é\\\\"}}}'
     rule = validation.Rule("steps", "steps", json_path="a.b", check=lambda value: (False, value))
