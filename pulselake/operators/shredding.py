@@ -8,7 +8,7 @@ The input is a frame of described payloads; see :mod:`pulselake.operators.screen
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -195,7 +195,13 @@ def _named(member: Column, value: Column) -> Column:
 
 
 def _concatenated(sections: Sequence[Section]) -> Column:
-    return F.concat(*[or_empty(section()) for section in sections])
+    return F.concat(*map(_readings_of, sections))
+
+
+# These expressions take thousands of calls into the JVM to build, and a stream needs them often.
+@lru_cache
+def _readings_of(section: Section) -> Column:
+    return or_empty(section())
 
 
 def _is_scalar(value: Column) -> Column:

@@ -22,6 +22,16 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_JAVA_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:ReservedCodeCacheSize=512m",
+    # Wide aggregations generate methods so long that the JVM would only ever interpret them.
+    "-XX:-DontCompileHugeMethods",
+    # Huge pages spare a growing heap most of its page faults. Only Linux knows the option.
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on whatever master ``spark-submit`` or ``settings`` names."""
@@ -31,12 +41,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int, memory: str = "8g", java_options: str = "") -> SparkSession:
     """Return a session sized for one machine and tables of a few gigabytes at most."""
-    java_options = f"-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m {java_options}"
     return build_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": " ".join([*_LOCAL_JAVA_OPTIONS, java_options]),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
             # Readings compress so well that a small split or shuffle block is still worth a core.
