@@ -8,8 +8,8 @@
    number of links and one node that it is connected to. Pairs never become rows.
 
 A crowded bucket is cut into segments, and each pair of segments is a *tile* for one task. A large
-family of near copies is spared that: vectors within half the threshold's angle of one centre are
-all linked, so they are only counted, and compared with the vectors outside the family.
+family of near copies (``vector_families``) is spared that: its members are all linked, so they are
+only counted, and compared with the vectors outside the family.
 """
 
 import math
@@ -26,7 +26,8 @@ from pulselake.llm.batches import lists
 from pulselake.llm.components import relabel_by_component
 from pulselake.llm.lookup import Lookup, as_table
 from pulselake.llm.rotation_codes import CODE_COLUMNS, Codes, Encoder
-from pulselake.llm.vectors import as_matrix, has_only_finite, matrices, of_equal_length
+from pulselake.llm.vector_families import Families, find_families
+from pulselake.llm.vectors import as_matrix, has_only_finite, matrices, rescaled, unit_vectors
 
 # The members of a family share a negative label. Any other node's label is its own number.
 _SKETCH = f"node long, label long, length long, keys array<int>, {CODE_COLUMNS}"
@@ -37,9 +38,6 @@ _MAX_BAND_BITS = 31
 _ROWS_AT_ONCE = 256
 _PRODUCTS_AT_ONCE = 1 << 19
 
-# Far more than rounding adds to a cosine, so that no pair within a family is below the threshold.
-_FAMILY_MARGIN = 1e-9
-
 
 @dataclass(frozen=True)
 class NearVectorRule:
@@ -52,9 +50,10 @@ class NearVectorRule:
         bucket_vectors: Bands get as many bits as bring the average bucket down to this size. At or
             above the table's size, there is one bucket and every pair is estimated.
         segment_vectors: The size of the segments that a crowded bucket is cut into.
-        sample_size: About how many vectors, and at most twice as many, the families' centres are
-            fitted on. Families save work and change no link.
-        family_vectors: The size from which a family gets a centre.
+        sample_size: About how many vectors, and at most twice as many, one pass fits the families'
+            centres on. Families save work and change no link.
+        family_vectors: The size from which a family gets a centre, in a table of any size.
+        family_passes: How often at most the table is searched for further families.
         seed: Fixes the rotation, the rounding and the hyperplanes.
     """
 
@@ -64,6 +63,7 @@ class NearVectorRule:
     segment_vectors: int = 4096
     sample_size: int = 2048
     family_vectors: int = 256
+    family_passes: int = 3
     seed: int = 0
 
     def __post_init__(self):
@@ -114,7 +114,9 @@ def near_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     n_nodes = nodes.count()
-    sketch = partial(_sketches, rule, n_nodes, _family_centres(nodes, n_nodes, rule))
+    search = rule.family_vectors, rule.sample_size, rule.family_passes
+    families = find_families(nodes, n_nodes, rule.threshold, *search, seed=rule.seed)
+    sketch = partial(_sketches, rule, n_nodes, families)
     sketches = as_table(nodes.select("node", "vector").mapInArrow(sketch, _SKETCH))
     links = _links(_in_tiles(sketches, n_nodes, rule), nodes, rule)
     linked = _linked_nodes(nodes, sketches, links)
@@ -128,34 +130,10 @@ def near_vectors(
     )
 
 
-def _family_centres(nodes: DataFrame, n_nodes: int, rule: NearVectorRule) -> dict[int, np.ndarray]:
-    """By vector length, the mean directions of the large families that a sample shows."""
-    stride = max(math.ceil(n_nodes / rule.sample_size), 1)
-    drawn = nodes.where(F.col("digest.low") % stride == 0).limit(2 * rule.sample_size)
-    sample = drawn.select("vector").toArrow()["vector"].combine_chunks()
-    fewest, centres = max(rule.family_vectors / stride, 3), {}
-    for rows in of_equal_length(sample):
-        units = _units(as_matrix(sample.take(rows)))
-        is_near = units @ units.T >= rule.threshold
-        is_free, means = np.ones(len(rows), bool), []
-        for leader in np.argsort(-is_near.sum(axis=1)):
-            members = is_near[leader] & is_free
-            if members.sum() >= fewest:
-                means.append(units[members].mean(axis=0))
-                is_free &= ~members
-        if means:
-            centres[units.shape[1]] = _units(np.array(means))
-    return centres
-
-
 def _sketches(
-    rule: NearVectorRule,
-    n_nodes: int,
-    centres: dict[int, np.ndarray],
-    batches: Iterator[pa.RecordBatch],
+    rule: NearVectorRule, n_nodes: int, families: Families, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     bands, bits = rule.banding(n_nodes)
-    in_family = math.cos(math.acos(rule.threshold) / 2) + _FAMILY_MARGIN
 
     @cache
     def drawn(length: int) -> tuple[Encoder, np.ndarray]:
@@ -164,17 +142,13 @@ def _sketches(
 
     for rows, vectors in matrices(batches):
         count, length = vectors.shape
-        units, (encode, hyperplanes) = _units(vectors), drawn(length)
+        units, (encode, hyperplanes) = unit_vectors(vectors), drawn(length)
         keys = (units @ hyperplanes >= 0).reshape(count, bands, bits) @ (1 << np.arange(bits))
-        labels = rows["node"].to_numpy()
-        if length in centres:
-            cosines = units @ centres[length].T
-            family = -(length << 32 | cosines.argmax(axis=1))
-            labels = np.where(cosines.max(axis=1) >= in_family, family, labels)
+        family = families.labels(units)
         yield pa.record_batch(
             {
                 "node": rows["node"],
-                "label": labels,
+                "label": np.where(family < 0, family, rows["node"].to_numpy()),
                 "length": np.full(count, length),
                 "keys": lists(keys.ravel().astype(np.int32), np.arange(count + 1) * bands),
                 **encode(units),
@@ -292,7 +266,7 @@ def _open_pairs(tile: pa.Table, rule: NearVectorRule) -> Iterator[tuple[np.ndarr
 
 
 def _verified(tile: pa.Table, rule: NearVectorRule) -> pa.Table:
-    vectors, copies = _rescaled(as_matrix(tile["vector"])), tile["copies"].to_numpy()
+    vectors, copies = rescaled(as_matrix(tile["vector"])), tile["copies"].to_numpy()
     norms = np.linalg.norm(vectors, axis=1)
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     step = 1 + _PRODUCTS_AT_ONCE // vectors.shape[1]
@@ -315,13 +289,3 @@ def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
         while (roots[roots] != roots).any():
             roots[:] = roots[roots]
-
-
-def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Each vector times a power of two, which changes no cosine and keeps its squares in range."""
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _units(vectors: np.ndarray) -> np.ndarray:
-    vectors = _rescaled(vectors)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -27,6 +27,17 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) ->
     return components.reshape(len(vectors), len(components) // len(vectors))
 
 
+def rescaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector times a power of two, which changes no cosine and keeps its squares in range."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """The direction of each row of a matrix that has no zero row."""
+    vectors = rescaled(vectors)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def of_equal_length(vectors: pa.Array) -> Iterator[np.ndarray]:
     """The row numbers of each length that the vectors have."""
     lengths = vectors.value_lengths().to_numpy()

@@ -9,6 +9,8 @@ from pulselake.llm import embedding_dedup, queries
 from pulselake.llm.embedding_dedup import NearVectorRule, near_vectors
 from pulselake.llm.queries_sql import NEAR_DUPLICATE_EMBEDDINGS
 from pulselake.llm.rotation_codes import Codes, Encoder
+from pulselake.llm.vector_families import find_families
+from pulselake.llm.vectors import unit_vectors
 from tests.llm.embeddings import UNUSABLE, at_cosine, embeddings
 from tests.support import assert_matches_sql, tuples
 
@@ -86,6 +88,18 @@ def test_the_work_on_a_hot_family_follows_its_size(spark, monkeypatch):
     assert seats == [3000 * rule.banding(3000)[0]]
 
 
+def test_families_too_rare_for_a_uniform_sample_are_found_beside_a_hot_one(spark):
+    chance, sizes = np.random.default_rng(5), [10_000, 300, 300]
+    centres = chance.standard_normal((len(sizes), 64))
+    members = [at_cosine(chance, centre, 0.995) for centre in np.repeat(centres, sizes, axis=0)]
+    units = unit_vectors(np.array([*members, *chance.standard_normal((20_000, 64))]))
+    nodes = spark.createDataFrame(pa.table({"node": range(len(units)), "vector": list(units)}))
+    families = find_families(nodes, len(units), 0.95, family_vectors=256, sample_size=64, passes=3)
+    *inside, outside = map(set, np.split(families.labels(units), np.cumsum(sizes)))
+    assert [len(labels) for labels in inside] == [1, 1, 1]
+    assert outside == {0} and len(outside.union(*inside)) == 4
+
+
 def test_odd_rows(spark):
     lonely = [*UNUSABLE, [], [0.0, -0.0]] * 2 + [[-1.0, -1.0], [1.0, 1.0, 0.0]]
     rows = [(100 + n, vector, None) for n, vector in enumerate(lonely)]
