@@ -62,6 +62,15 @@ def is_update() -> Column:
     return F.col("_file").startswith(UPDATES)
 
 
+def origin() -> Column:
+    """The write that first stored a row of :meth:`TableFiles.read`, named ``_origin``.
+
+    A compaction stores this beside the row. Other files have it in their names.
+    """
+    in_name = F.regexp_extract("_file", rf"\A{_NUMBERED.pattern}", 2).try_cast("bigint")
+    return F.coalesce("_origin", in_name, F.lit(0)).alias("_origin")
+
+
 class TableFiles:
     """One listing of a table whose files lie ``depth`` partition folders deep."""
 
@@ -69,7 +78,7 @@ class TableFiles:
         # The marks come first: a write that ends during the listing may be in it only in part.
         finished = finished_writes(spark, folder)
         self._depth = depth
-        self._reader = spark.read.schema(schema).option("basePath", folder)
+        self._reader = spark.read.schema(f"_origin bigint, {schema}").option("basePath", folder)
         self._scan = self._reader.parquet(folder)
         self._listed = [self._described(path) for path in files.scanned_by(self._scan)]
 

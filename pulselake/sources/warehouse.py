@@ -118,11 +118,13 @@ class Warehouse:
         return self._shown(table, self._newest(table, wanted))
 
     def written_after(self, table: Table, write: int) -> DataFrame:
-        """The versions stored since :meth:`last_write` gave ``write``, whether or not they won.
+        """The versions stored since :meth:`last_write` gave ``write``, from only their files.
 
-        Only their files are opened. A partition that was compacted since is returned whole.
+        Those that lost are among them until a compaction drops them. Older rows that it merely
+        moved are not, so work that follows the changes is not repeated for whole partitions.
         """
-        return self._files(table).read(lambda file: file.write > write).drop("_file")
+        newer_files = self._files(table).read(lambda file: file.write > write)
+        return newer_files.where(table_files.origin() > write).drop("_file", "_origin")
 
     def last_write(self, table: Table) -> int:
         """A number that rises with every change to a table."""
@@ -202,7 +204,8 @@ class Warehouse:
         # or else a partition might get no file to supersede its others.
         rivals = listing.read(lambda file: file.partition in partitions)
         merged = self._newest(table, rivals.repartitionByRange(*self._full_key(table)))
-        self._write(table, merged.select(*self._stored_columns(table)), MERGED)
+        stored = merged.select(*self._stored_columns(table), table_files.origin())
+        self._write(table, stored, MERGED)
 
     def _write(self, table: Table, arranged: DataFrame, kind: str, bookmark: Bookmark = ()) -> None:
         with table_files.new_write(self.spark, self.path(table), kind, bookmark) as name:

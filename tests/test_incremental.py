@@ -19,6 +19,7 @@ from tests.support import (
     assert_same_table,
     at,
     days_ago,
+    expire,
     fed,
     frame,
     observations,
@@ -90,6 +91,24 @@ def test_the_figures_follow_any_writer_even_across_a_compaction(spark, warehouse
     assert warehouse.last_write(tables.DAILY_FIGURES) == 2
 
 
+def test_a_compaction_has_no_day_parsed_again_that_it_merely_moved(spark, warehouse, parsed_days):
+    def of_users(value, *ids):
+        return observations(spark, *[reading("spo2.value", {"value": value}, user=n) for n in ids])
+
+    warehouse.create(tables.OBSERVATIONS, of_users(90, 1, 2, 3, 4))
+    warehouse.upsert(tables.OBSERVATIONS, of_users(92, 2))
+    daily_figures.catch_up(warehouse)
+    parsed_days.clear()
+    for user in (3, 4):
+        warehouse.upsert(tables.OBSERVATIONS, of_users(90 + user, user))
+        warehouse.compact(tables.OBSERVATIONS)
+        expire(warehouse.unused_files(tables.OBSERVATIONS))
+    daily_figures.catch_up(warehouse)
+    figures = tuples(warehouse.read(tables.DAILY_FIGURES), "user_id", "avg_spo2")
+    assert figures == [(1, 90), (2, 92), (3, 93), (4, 94)]
+    assert parsed_days == {(3, days_ago(1)), (4, days_ago(1))}
+
+
 def test_each_payload_is_taken_by_the_first_cycle_that_covers_it(spark):
     cases = [
         ("2025-06-09", "2025-06-09T06:00", "2025-06-09T06:00"),
