@@ -38,10 +38,18 @@ class Lookup:
         """All ``rows`` whose key is in the table, and few others, without a shuffle."""
         if self.is_small:
             return self.join(rows, on, "left_semi")
-        part = F.pmod(F.hash(on), F.lit(_FILTER_PARTS)).alias("_part")
-        keys = self.table.toDF(on, *self.table.columns[1:]).select(on, part)
-        filters = GroupedBloomFilter(keys, ["_part"], [on], _FILTER_BYTES)
-        return filters.split(rows.select("*", part))[0].drop("_part")
+        return self._filtered(rows, on)[0]
+
+    def excluded_from(self, rows: DataFrame, on: str) -> DataFrame:
+        """The ``rows`` whose key is not in the table. Only those that it may hold are shuffled."""
+        if self.is_small:
+            return self.join(rows, on, "left_anti")
+        suspects, others = self._filtered(rows, on)
+        return self.join(suspects, on, "left_anti").unionByName(others)
+
+    def join_few(self, rows: DataFrame, on: str) -> DataFrame:
+        """An inner :meth:`join` that does not shuffle wide ``rows`` only to drop them."""
+        return self.join(rows if self.is_small else self.narrowed(rows, on), on)
 
     def join(
         self, rows: DataFrame, on: str, how: str = "inner", spread_by: str | None = None
@@ -61,3 +69,10 @@ class Lookup:
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
         copies = salted.select(on, "_salt").distinct().join(table.hint("merge"), on)
         return salted.join(copies.hint("merge"), [on, "_salt"], how).drop("_salt")
+
+    def _filtered(self, rows: DataFrame, on: str) -> list[DataFrame]:
+        """The rows whose key may be in the table, and those whose key surely is not."""
+        part = F.pmod(F.hash(on), F.lit(_FILTER_PARTS)).alias("_part")
+        keys = self.table.toDF(on, *self.table.columns[1:]).select(on, part)
+        filters = GroupedBloomFilter(keys, ["_part"], [on], _FILTER_BYTES)
+        return [side.drop("_part") for side in filters.split(rows.select("*", part))]

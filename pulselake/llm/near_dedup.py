@@ -91,7 +91,7 @@ def drop_near_copies(
 ) -> DataFrame:
     """Exactly one row of each class of ``near_copies``, one with its smallest id, unchanged.
 
-    Which rows go is settled on ids and digests, so the texts are shuffled once at most.
+    Which rows go is settled on ids and digests, and dropping them shuffles few texts but theirs.
     """
     members, classes = _find_classes(docs, rule, id_column, text_column)
     is_first = F.col("doc_id").eqNullSafe(F.col("class_id")) & F.col("is_first_text")
@@ -103,7 +103,7 @@ def drop_near_copies(
     key = F.struct(_digest(text_column), F.col(id_column).alias("doc_id"))
     rows = docs.select(key.alias("row"), F.struct("*").alias("doc"))
     surplus = Lookup(decided.where("NOT is_first OR count > 1").select("row"))
-    kept = surplus.join(rows, "row", "left_anti")
+    kept = surplus.excluded_from(rows, "row")
     repeated = Lookup(decided.where("is_first AND count > 1").select("row"))
     if repeated.size:
         one_each = repeated.narrowed(rows, "row").dropDuplicates(["row"])
@@ -328,7 +328,7 @@ def _verify(meetings: DataFrame, sketches: DataFrame, rule: NearCopyRule) -> Dat
     def merges(meeting: pa.Table) -> pa.Table:
         return _merge_similar(meeting, rule.threshold - _TOLERANCE)
 
-    seated = Lookup(meetings).join(sketches.drop("digest"), "node")
+    seated = Lookup(meetings).join_few(sketches.drop("digest"), "node")
     return seated.groupBy("meeting").applyInArrow(merges, "a long, b long")
 
 

@@ -74,15 +74,17 @@ def test_one_whole_row_of_each_group_stays(spark, either_join):
 
 
 @pytest.mark.parametrize("either_join", ["salted"], indirect=True)
-@pytest.mark.parametrize("drop", [drop_exact_copies, drop_near_copies])
-def test_a_large_corpus_is_shuffled_once_to_drop_its_copies(spark, tmp_path, either_join, drop):
+@pytest.mark.parametrize(("drop", "share"), [(drop_exact_copies, 1), (drop_near_copies, 1 / 6)])
+def test_dropping_copies_shuffles_a_large_corpus_once_or_only_the_copies(
+    spark, tmp_path, either_join, drop, share
+):
     texts = [prose(seed % 200, 500) for seed in range(240)]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents")
     kept = drop(spark.read.parquet(f"{tmp_path}/documents"))
     assert sorted(row.doc_id for row in kept.collect()) == list(range(200))
     sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", plan_of(kept))
     shuffled = sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
-    assert 1 <= shuffled / len("".join(texts).encode()) < 1.1
+    assert share <= shuffled / len("".join(texts).encode()) < 1.1 * share
 
 
 def test_empty_table(spark):
