@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulselake.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, bucket_start, utc_date
 from pulselake.jobs import torn_lines
 from pulselake.operators import rollups
-from pulselake.plans.reuse import checkpointed
+from pulselake.plans.reuse import checkpointed, in_session
 from pulselake.sources.landing import is_torn
 from pulselake.sources.tables import HEART_RATE_TOTALS
 from pulselake.sources.warehouse import Warehouse
@@ -50,7 +50,9 @@ def start_append_only_heart_rate(
         is_needed = F.when(F.col("is_first"), ~is_late).otherwise(is_late)
         # A replayed batch is read as well, since that is what brings the state store up to date.
         needed = checkpointed(batch.where(is_needed | is_torn(batch)))
-        rows = torn_lines.set_aside(warehouse, needed)
+        # A stream with state turns adaptive execution off, and with it the packing of small writes:
+        # every task would leave a file in every date's folder, and each batch compact them again.
+        rows = torn_lines.set_aside(warehouse, in_session(warehouse.spark, needed))
         latest_hour = rows.agg(F.unix_seconds(F.max("hour_start"))).first()[0]
         if batch_id > last_batch and latest_hour is not None:
             progress = batch_id, max(closed_through, latest_hour + -lateness // _SECOND)

@@ -28,6 +28,7 @@ from pulselake.streaming.validation import start_feed_validation
 from tests.support import (
     NOW,
     at,
+    data_files,
     days_ago,
     fed,
     frame,
@@ -240,6 +241,21 @@ def test_the_append_only_rollup_counts_late_rows_and_forgets_closed_hours(
     ]
 
 
+def test_a_small_batch_of_the_append_only_rollup_writes_one_file_per_partition(
+    spark, warehouse, tmp_path
+):
+    folder = str(tmp_path / "feed")
+    rows = [
+        fed(number, "heart_rate.heartRate", {"value": 60}, str(days_ago(number % 2)), number)
+        for number in range(40)
+    ]
+    landing.land(frame(spark, FEED, rows), FEED, folder)
+    feed = landing.stream_landed(spark, FEED, folder)
+    append_only.start_append_only_heart_rate(feed, warehouse).awaitTermination()
+    assert append_only.hourly_figures(warehouse).count() == 40
+    assert len(data_files(warehouse.path(tables.HEART_RATE_TOTALS))) == 2 * warehouse.user_buckets
+
+
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, warehouse):
     feed = frame(spark, FEED, [fed(index, "a.b", 1) for index in range(50)])
     batches = []
