@@ -1,12 +1,15 @@
 """How much of a table one task is given."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from pulselake.operators import documents
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import OBSERVATIONS
 from pulselake.sources.warehouse import Warehouse
-from tests.support import tuples
+from tests.support import NOW, TODAY, plan_of, tuples
 
 
 @pytest.fixture
@@ -55,3 +58,18 @@ def test_smaller_splits_that_a_session_asks_for_are_kept(plain, tmp_path):
     assert export.read(OBSERVATIONS).rdd.getNumPartitions() < 10
     plain.conf.set("spark.sql.files.maxPartitionBytes", "32KB")
     assert export.read(OBSERVATIONS).rdd.getNumPartitions() > 20
+
+
+def test_more_periods_get_more_tasks_and_the_same_documents(plain, monkeypatch):
+    tasks = 3 * plain.sparkContext.defaultParallelism
+    plain.conf.set("spark.sql.shuffle.partitions", tasks)
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    period = {"time_range": F.lit("week"), "as_of": F.lit(NOW)}
+    periods = plain.range(tasks).toDF("user_id").withColumns(period).toArrow()
+    observed = plain.createDataFrame(periods)
+    value = {"metric_date": F.lit(TODAY), "metric_name": F.lit("steps"), "metric_value": F.lit(5.0)}
+    expected = tuples(documents.documents_by_end(observed.withColumns(value), observed))
+    monkeypatch.setattr(documents, "PERIODS_PER_TASK", 1)
+    built = documents.documents_by_end(observed.withColumns(value), observed)
+    assert re.search(rf", {tasks}\), REPARTITION_BY_NUM", plan_of(built))
+    assert tuples(built) == expected
