@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulselake.plans.bloom import GroupedBloomFilter
+from pulselake.sources.table_files import TableFiles, origin
 from pulselake.sources.tables import DETAILED_METRICS, OBSERVATIONS
 from pulselake.sources.warehouse import UpdateLimits, Warehouse
 from tests.support import Stop, daily_values, expire, observations, plan_of, reading, tuples, users
@@ -133,6 +134,15 @@ def test_a_stopped_compaction_leaves_the_table_readable_and_a_rerun_finishes_it(
     assert "Exchange" not in plan_of(compacted)
 
 
+def test_the_write_of_a_row_is_found_without_a_cast_that_fails(spark, warehouse):
+    warehouse.create(OBSERVATIONS, on_each_day(spark, 1))
+    warehouse.upsert(OBSERVATIONS, on_each_day(spark, 2))
+    stored = TableFiles(spark, warehouse.path(OBSERVATIONS), "value_json string", 1).read()
+    origins = stored.select("value_json", origin())
+    assert tuples(origins) == [("1", 0)] * 3 + [("2", 1)] * 3
+    assert "try_cast" not in plan_of(origins)
+
+
 def test_large_update_files_are_compacted_however_few_they_are(spark, warehouse):
     warehouse = replace(warehouse, limits=UpdateLimits(bytes_per_partition=20_000))
     bulky = [str(hash((number,))) for number in range(5000)]
