@@ -127,6 +127,13 @@ def test_documents_are_listed_without_python(spark, sample):
     assert not [step for step in steps_of(analytics_document(spark, sample)) if "Python" in step]
 
 
+def test_documents_are_listed_in_as_many_tasks_as_their_periods_need(spark, sample, monkeypatch):
+    monkeypatch.setattr(documents, "PERIODS_PER_TASK", 20)
+    leaves = analytics_document(spark, sample)
+    (tasks,) = set(re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(leaves)))
+    assert int(tasks) * 20 >= leaves.select("user_id", "time_range").distinct().count() > 100
+
+
 def test_a_rule_table_is_broadcast_only_after_its_size_is_checked(spark, sample, monkeypatch):
     plain = spark.newSession()
     plain.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
