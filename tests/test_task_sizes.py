@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pulselake.operators import documents
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import OBSERVATIONS
-from pulselake.sources.warehouse import Warehouse
-from tests.support import NOW, TODAY, plan_of, tuples
+from pulselake.sources.warehouse import UpdateLimits, Warehouse
+from tests.support import NOW, TODAY, observations, plan_of, reading, tuples
 
 
 @pytest.fixture
@@ -73,3 +73,13 @@ def test_more_periods_get_more_tasks_and_the_same_documents(plain, monkeypatch):
     built = documents.documents_by_end(observed.withColumns(value), observed)
     assert re.search(rf", {tasks}\), REPARTITION_BY_NUM", plan_of(built))
     assert tuples(built) == expected
+
+
+def test_a_large_table_of_only_updates_is_scanned_once_and_broadcasts_nothing(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), UpdateLimits(broadcast_rows=1))
+    for load in (1, 2):
+        batch = reading("a.b", load), reading("a.c", load, user=load)
+        warehouse.upsert(OBSERVATIONS, observations(spark, *batch))
+    rows = warehouse.read(OBSERVATIONS).select("user_id", "metric_name", "value_json")
+    assert "Broadcast" not in plan_of(rows) and plan_of(rows).count("ReadSchema") == 1
+    assert tuples(rows) == [(1, "a.b", "2"), (1, "a.c", "1"), (2, "a.c", "2")]
