@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pulselake.operators import documents
+from pulselake.jobs import ingest
+from pulselake.operators import documents, screening
+from pulselake.plans.reuse import checkpointed
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import OBSERVATIONS
 from pulselake.sources.warehouse import UpdateLimits, Warehouse
-from tests.support import NOW, TODAY, observations, plan_of, reading, tuples
+from tests.support import NOW, TODAY, observations, payload, payloads, plan_of, reading, tuples
 
 
 @pytest.fixture
@@ -83,3 +85,10 @@ def test_a_large_table_of_only_updates_is_scanned_once_and_broadcasts_nothing(sp
     rows = warehouse.read(OBSERVATIONS).select("user_id", "metric_name", "value_json")
     assert "Broadcast" not in plan_of(rows) and plan_of(rows).count("ReadSchema") == 1
     assert tuples(rows) == [(1, "a.b", "2"), (1, "a.c", "1"), (2, "a.c", "2")]
+
+
+def test_payloads_that_compress_well_are_shredded_by_several_tasks(spark, warehouse):
+    lists = [payload(user, "steps", ["a" * 1000] * 50, user=user) for user in range(400)]
+    accepted = checkpointed(screening.readable(payloads(spark, *lists)).coalesce(1))
+    assert largest_share(ingest.store_readings(warehouse, accepted)) < 0.4
+    assert warehouse.read(OBSERVATIONS).count() == 400 * 51
