@@ -3,6 +3,7 @@
 import json
 import time
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -178,3 +179,14 @@ def test_the_running_service_uses_the_current_time(spark, warehouse, tmp_path):
         service.stop()
     week = warehouse.read(tables.USER_ANALYTICS).where(F.col("time_range") == "week")
     assert only(week)["created_at"] == at(today)
+
+
+def test_a_streamed_refresh_fits_once_for_documents_and_typed_figures(spark, warehouse):
+    week = [reading("spo2.value", {"value": 90 + age}, str(days_ago(age))) for age in (1, 2, 3)]
+    rows = observations(spark, *week)
+    with patch.object(periods, "statistics", wraps=periods.statistics) as fit:
+        analytics.refresh_users(warehouse, users(spark, 1), NOW, rows, is_streamed=True)
+    assert fit.call_count == 1
+    assert tuples(analytics.current_statistics(warehouse), "slope") == [(-1,)] * 3
+    saved = tuples(warehouse.read(tables.USER_ANALYTICS), "metrics_json")
+    assert [json.loads(text)["avg_spo2_trend"]["slope"] for (text,) in saved] == [-1] * 3
