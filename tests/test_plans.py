@@ -213,3 +213,9 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         reuse.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_observed_days_take_one_shuffle_and_equal_the_daily_metrics(stored):
+    days = daily.observed_days(stored.where(F.col("data_type").isin(*daily.DAILY_TYPES)))
+    assert steps_of(days).count("Exchange") == 1 and "HashAggregate" in steps_of(days)
+    assert_same_table(days.drop("last_ts").toArrow(), daily.daily_metrics(stored).toArrow())
