@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pulselake.jobs import dashboard
 from pulselake.jobs.dashboard import publish_pages
 from pulselake.operators import (
     daily,
@@ -219,3 +220,29 @@ def test_observed_days_take_one_shuffle_and_equal_the_daily_metrics(stored):
     days = daily.observed_days(stored.where(F.col("data_type").isin(*daily.DAILY_TYPES)))
     assert steps_of(days).count("Exchange") == 1 and "HashAggregate" in steps_of(days)
     assert_same_table(days.drop("last_ts").toArrow(), daily.daily_metrics(stored).toArrow())
+
+
+def test_pages_add_up_step_intervals_once_for_all_ranges(spark, tmp_path, monkeypatch):
+    kept = []
+
+    def keeping(rows):
+        kept.append(reuse.checkpointed(rows))
+        return kept[-1]
+
+    monkeypatch.setattr(dashboard, "checkpointed", keeping)
+    # The week starts at noon of this date. The last interval has no number, but counts as recorded.
+    values = [{"steps": 2}] * 79 + [None]
+    intervals = [
+        reading(f"steps.item_{number}", value, f"2025-06-03T{number // 4:02}:00")
+        for number, value in enumerate(values)
+    ]
+    twice = [reading("spo2.value", {"value": 96})] * 2
+    pages = publish_pages(observations(spark, *intervals, *twice), NOW, str(tmp_path))
+    assert [rows.count() for rows in kept] == [4]
+    assert tuples(pages["overview"], "time_range", "point_value", "data_status") == [
+        ("month", 158, series.COMPLETE_DATA),
+        ("quarter", 158, series.COMPLETE_DATA),
+        ("week", 62, series.PARTIAL_DATA),
+    ]
+    oxygen = pages["detail"].where("data_type = 'spo2'")
+    assert tuples(oxygen, "mean_value", "point_count") == [(96, 2)] * 3
