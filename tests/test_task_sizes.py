@@ -11,7 +11,17 @@ from pulselake.plans.reuse import checkpointed
 from pulselake.sources.snapshot import Snapshot
 from pulselake.sources.tables import OBSERVATIONS
 from pulselake.sources.warehouse import UpdateLimits, Warehouse
-from tests.support import NOW, TODAY, observations, payload, payloads, plan_of, reading, tuples
+from tests.support import (
+    NOW,
+    TODAY,
+    data_files,
+    observations,
+    payload,
+    payloads,
+    plan_of,
+    reading,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -92,3 +102,12 @@ def test_payloads_that_compress_well_are_shredded_by_several_tasks(spark, wareho
     accepted = checkpointed(screening.readable(payloads(spark, *lists)).coalesce(1))
     assert largest_share(ingest.store_readings(warehouse, accepted)) < 0.4
     assert warehouse.read(OBSERVATIONS).count() == 400 * 51
+
+
+def test_a_busy_day_is_copied_by_several_tasks(plain, tmp_path):
+    settings = plain.conf.getAll
+    bulky_readings(plain, 700_000).write.parquet(str(tmp_path / "observations.parquet"))
+    copy = Snapshot(plain, str(tmp_path)).copy_to(str(tmp_path / "copy"), [OBSERVATIONS])
+    assert len(data_files(copy.path(OBSERVATIONS))) > 1
+    assert copy.read(OBSERVATIONS).count() == 700_000
+    assert plain.conf.getAll == settings
