@@ -246,3 +246,29 @@ def test_pages_add_up_step_intervals_once_for_all_ranges(spark, tmp_path, monkey
     ]
     oxygen = pages["detail"].where("data_type = 'spo2'")
     assert tuples(oxygen, "mean_value", "point_count") == [(96, 2)] * 3
+
+
+def test_touched_days_are_resolved_and_recomputed_in_one_shuffle(spark, warehouse):
+    for value in (90, 95):
+        warehouse.upsert(OBSERVATIONS, observations(spark, reading("spo2.value", {"value": value})))
+    rows = warehouse.read_days_of(OBSERVATIONS, warehouse.written_after(OBSERVATIONS, 1))
+    days = daily.observed_days(rows)
+    assert steps_of(days).count("Exchange") == 1
+    assert tuples(days, "avg_spo2") == [(95,)]
+
+
+def test_restatements_join_whole_days_and_only_then_list_their_figures(spark):
+    def day_of(**values):
+        rows = [reading(f"{name}.value", {"value": value}) for name, value in values.items()]
+        return reuse.checkpointed(daily.daily_metrics(observations(spark, *rows)))
+
+    restated = daily.restatements(day_of(spo2=90, stress=9), day_of(spo2=95, resting_hr=60))
+    assert [step for step in steps_of(restated) if "Join" in step or step == "Generate"] == [
+        "SortMergeJoin",
+        "Generate",
+    ]
+    assert tuples(restated, "metric_name", "old_value", "new_value", "outcome") == [
+        ("avg_spo2", 90, 95, "changed"),
+        ("avg_stress", 9, None, "withdrawn"),
+        ("resting_hr", None, 60, "added"),
+    ]
